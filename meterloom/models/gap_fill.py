@@ -15,9 +15,9 @@ from meterloom.operators.summaries import MONTH_COLUMNS, typical_year_wide
 from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.staging import stage
 
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-12
 _ACCEPTABLE_ERROR = 1e-7
-_MAX_STEPS = 2_000
+_MAX_STEPS = 500
 
 
 def fill_typical_year(profile: DataFrame) -> DataFrame:
@@ -63,18 +63,12 @@ def _fit_utility(patterns: pd.DataFrame) -> pd.DataFrame:
 
 
 def _solve_factors(usage: np.ndarray) -> np.ndarray:
-    """Alternate proportional fitting, which crawls where months are weakly linked, with Newton steps."""
+    """Alternate proportional fitting, which crawls where months are weakly linked, with damped Newton steps."""
     seen, row_totals, month_totals = usage > 0, usage.sum(axis=1), usage.sum(axis=0)
 
     def shares(factors: np.ndarray) -> np.ndarray:
         return seen * factors / (seen @ factors)[:, None]
 
-    def error(factors: np.ndarray) -> float:
-        return np.abs(row_totals @ shares(factors) / month_totals - 1).max()
-
-    def log_likelihood(factors: np.ndarray) -> float:
-        return (usage[seen] * np.log(shares(factors)[seen])).sum()
-
     factors = np.ones(usage.shape[1])
     for _ in range(_MAX_STEPS):
         factors *= month_totals / (row_totals @ shares(factors))
@@ -82,11 +76,9 @@ def _solve_factors(usage: np.ndarray) -> np.ndarray:
         fitted = row_totals @ split
         jacobian = np.eye(len(factors)) - (split.T * row_totals) @ split / fitted[:, None]
         step = np.linalg.lstsq(jacobian, month_totals / fitted - 1, rcond=1e-13)[0]
-        stepped = factors * np.exp(step / max(1.0, np.abs(step).max()))
-        if log_likelihood(stepped) > log_likelihood(factors) or error(stepped) < error(factors) / 2:
-            factors = stepped
-        if error(factors) < _TOLERANCE:
+        if np.ptp(step) < _TOLERANCE:
             break
-    if not error(factors) < _ACCEPTABLE_ERROR:
+        factors *= np.exp((step - step.mean()) / (1 + np.ptp(step)))
+    if not np.allclose(row_totals @ shares(factors), month_totals, rtol=_ACCEPTABLE_ERROR, atol=0):
         raise ArithmeticError("The seasonal factors did not converge")
     return factors

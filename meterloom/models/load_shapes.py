@@ -35,11 +35,13 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 6, restarts: int = 3) ->
     mean, and the clusters with their ``mean_shape``.
     """
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    if shapes.isEmpty():
+    # MLlib fails if its seeding finds fewer than k distinct points. Each seeding step finds at least one.
+    k = shapes.select("shape").distinct().limit(n_clusters).count()
+    if k < 2:
         labelled = shapes.withColumn("cluster_no", F.lit(0))
     else:
         fits = [
-            partial(KMeans(k=n_clusters, seed=seed, tol=1e-3, predictionCol="cluster_no").fit, points)
+            partial(KMeans(k=k, initSteps=k - 1, seed=seed, tol=1e-3, predictionCol="cluster_no").fit, points)
             for seed in range(restarts)
         ]
         best = min(side_by_side(shapes.sparkSession, fits), key=lambda model: model.summary.trainingCost)

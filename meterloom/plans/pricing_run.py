@@ -12,7 +12,7 @@ from meterloom.operators.submissions import clean_submissions
 from meterloom.settings import RunSettings
 from meterloom.sources.inputs import Inputs
 from meterloom.toolkit.joins import hot_keys, small_table
-from meterloom.toolkit.staging import stage
+from meterloom.toolkit.staging import side_by_side, stage
 
 
 class PricingRun:
@@ -125,6 +125,11 @@ class PricingRun:
 class StagedPricingRun(PricingRun):
     """A run that computes its submissions, reads and monthly usage once, for jobs with several outputs."""
 
+    def prepared(self) -> "StagedPricingRun":
+        """Stage the submissions and the reads now, side by side, and not one by one on first use."""
+        side_by_side(self.raw_reads.sparkSession, [lambda: self.submissions, lambda: self.reads])
+        return self
+
     @cached_property
     def read_amounts(self) -> DataFrame:
         return self.reads

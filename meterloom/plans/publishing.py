@@ -29,9 +29,9 @@ from meterloom.toolkit.staging import side_by_side, stage
 
 TABLES = "tables"
 WORKBOOKS = "workbooks"
+SHEET_SIZES = ["status_rows", "read_rows", "cal_rows", "tab_rows", "ts_rows"]
 
 _ROW_TABLES = ("submissions", *FEED_TABLES)
-_DETAIL_TABLES = ("account_status", "usage_by_rfp")
 
 
 class ReportArchive:
@@ -84,52 +84,28 @@ class Publication:
         if not formats or set(formats) - {TABLES, WORKBOOKS}:
             raise ValueError(f"formats must name {TABLES!r}, {WORKBOOKS!r} or both, got {formats!r}")
         inputs.require("utility_profiles", "published_reports", *_ROW_TABLES)
+        chosen = choose_utilities(inputs, utilities)
         if isinstance(utilities, str):
-            chosen = F.col("utility") == utilities
-            own_rows = inputs.replacing(**{name: inputs[name].where(chosen) for name in _ROW_TABLES})
-            self.run = StagedPricingRun(own_rows, settings, chosen)
-            if self.run.profiles.isEmpty():
-                raise InputError(f"Unknown utility {utilities!r}")
-        else:
-            self.run = StagedPricingRun(inputs, settings, F.col("in_all") if utilities is None else utilities)
+            inputs = inputs.replacing(**{name: inputs[name].where(chosen) for name in _ROW_TABLES})
+        self.run = StagedPricingRun(inputs, settings, chosen)
         self._archive = archive
         self._formats = formats
 
     def publish(self) -> DataFrame:
-        """Take all steps, and return the run's log: each RFP's decision and the size of its report."""
-        for step in self.steps().values():
-            step()
-        run_date = F.lit(self.run.settings.run_date)
-        log, _ = side_by_side(
-            self.run.spark,
-            [
-                lambda: self._archive.run_log.append(self.rfps.withColumn("run_date", run_date)),
-                lambda: self._archive.input_issues.append(input_issues(self.run).withColumn("run_date", run_date)),
-            ],
-        )
+        """Publish what is due, and return the run's log: each RFP's decision and the size of its report."""
+        log, *_ = side_by_side(self.run.spark, [self._log_rfps, self._log_issues, *self._report_writes()])
+        self._record()
+        self._notify()
         return log
 
-    def steps(self) -> dict[str, Callable[[], object]]:
-        """What remains to be stored, in order. The run may stop between or within any of these."""
-        archive, due, steps = self._archive, due_reports(self.rfps), {}
-        if not due.isEmpty():
-            tables = self.run.report_tables()
-            if TABLES in self._formats:
-                details = {name: tables[name] for name in _DETAIL_TABLES}
-                summaries = {name: rows for name, rows in tables.items() if name not in details}
-                steps["detail_tables"] = partial(archive.tables.write, details, due)
-                steps["summary_tables"] = partial(archive.tables.write, summaries, due)
-            if WORKBOOKS in self._formats:
-                sized = due.withColumn("longest_sheet", F.greatest("status_rows", "read_rows", "tab_rows", "ts_rows"))
-                steps["workbooks"] = partial(archive.workbooks.write, tables, sized, self._existing)
-            steps["ledger"] = partial(archive.ledger.append, due.select(*RFP, *LOCATION, "not_back", "report_path"))
-        steps["outbox"] = lambda: archive.outbox.queue(archive.ledger.read())
-        return steps
+    def steps(self) -> list[Callable[[], None]]:
+        """The writes that publish the reports, one by one. A run may stop between or within any of them."""
+        return [*self._report_writes(), self._record, self._notify]
 
     @cached_property
     def rfps(self) -> DataFrame:
         """Each RFP's decision and sheet sizes, fixed before the run changes the ledger they depend on."""
-        run = self.run
+        run = self.run.prepared()
         usage = (
             _account_totals(run.monthly_usage)
             .groupBy(*RFP)
@@ -153,7 +129,39 @@ class Publication:
             .fillna(0)
         )
         decided = lookup(accounts, self.rfps.select(*RFP, "decision", "report_path"), RFP, "left")
-        return self._archive.account_log.append(decided.withColumn("run_date", F.lit(run.settings.run_date)))
+        return self._log(self._archive.account_log, decided)
+
+    def _report_writes(self) -> list[Callable[[], None]]:
+        if self._due is None:
+            return []
+        tables, writes = self.run.report_tables(), []
+        if TABLES in self._formats:
+            writes += [partial(self._archive.tables.write, *table, self._due) for table in tables.items()]
+        if WORKBOOKS in self._formats:
+            sized = self._due.withColumn("longest_sheet", F.greatest(*SHEET_SIZES))
+            writes.append(partial(self._archive.workbooks.write, tables, sized, self._existing))
+        return writes
+
+    def _record(self) -> None:
+        if self._due is not None:
+            self._archive.ledger.append(self._due.select(*RFP, *LOCATION, "not_back", "report_path"))
+
+    def _notify(self) -> None:
+        self._archive.outbox.queue(self._archive.ledger.read())
+
+    def _log_rfps(self) -> DataFrame:
+        return self._log(self._archive.run_log, self.rfps)
+
+    def _log_issues(self) -> DataFrame:
+        return self._log(self._archive.input_issues, input_issues(self.run))
+
+    def _log(self, table: Table, rows: DataFrame) -> DataFrame:
+        return table.append(rows.withColumn("run_date", F.lit(self.run.settings.run_date)))
+
+    @cached_property
+    def _due(self) -> DataFrame | None:
+        due = due_reports(self.rfps)
+        return None if due.isEmpty() else due
 
     @cached_property
     def _existing(self) -> DataFrame:
@@ -161,6 +169,16 @@ class Publication:
         return self.run.inputs["published_reports"].select("path").unionByName(recorded)
 
 
+def choose_utilities(inputs: Inputs, utilities: str | Column | None) -> Column:
+    """The condition on the profiles that ``utilities`` stands for. An unknown name raises ``InputError``."""
+    if not isinstance(utilities, str):
+        return F.col("in_all") if utilities is None else utilities
+    chosen = F.col("utility") == utilities
+    if inputs["utility_profiles"].where(chosen).isEmpty():
+        raise InputError(f"Unknown utility {utilities!r}")
+    return chosen
+
+
 def input_issues(run: PricingRun) -> DataFrame:
     """What the run had to do without: ``utility``, input ``table`` and ``issue``.
 
@@ -174,7 +192,7 @@ def input_issues(run: PricingRun) -> DataFrame:
 
     present = utilities_of({name: run.inputs[name] for name in _ROW_TABLES})
     unknown = with_profile(present, run.inputs["utility_profiles"], how="left_anti")
-    delivered = utilities_of({"usage_reads": run.raw_reads, "account_responses": run.raw_responses})
+    delivered = utilities_of({"usage_reads": run.read_accounts, "account_responses": run.raw_responses})
     expected = run.profiles.select("utility", F.explode(F.lit(list(FEED_TABLES))).alias("table"))
     silent = expected.join(delivered, ["utility", "table"], "left_anti")
     return unknown.withColumn("issue", F.lit("no_profile")).unionByName(silent.withColumn("issue", F.lit("no_data")))

@@ -13,7 +13,7 @@ from meterloom.operators.decisions import due_reports, ledger_from_listing
 from meterloom.operators.submissions import list_rfps
 from meterloom.plans.landing import LandingZone
 from meterloom.plans.pricing_run import StagedPricingRun
-from meterloom.plans.publishing import TABLES, WORKBOOKS, Publication, ReportArchive
+from meterloom.plans.publishing import SHEET_SIZES, TABLES, WORKBOOKS, Publication, ReportArchive
 from meterloom.queries.common import DEFAULT_SETTINGS, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
@@ -24,8 +24,7 @@ from meterloom.toolkit.staging import stage, temporary_staging
 
 DEFAULT_UTILITY = "VELMAR"
 
-_SHEET_SIZES = ["status_rows", "read_rows", "cal_rows", "tab_rows", "ts_rows"]
-_RUN_SUMMARY = [*RFP, "not_back", "decision", "report_path", *_SHEET_SIZES, "total_use"]
+_RUN_SUMMARY = [*RFP, "not_back", "decision", "report_path", *SHEET_SIZES, "total_use"]
 
 
 def publish_decision(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -160,7 +159,7 @@ def report_restart(
     inputs, root = Inputs(spark, data_dir), output_folder(spark, output_root)
     with temporary_staging(spark):
         steps = Publication(inputs, settings, ReportArchive(spark, root)).steps()
-        for step in list(steps.values())[:steps_before_stop]:
+        for step in steps[:steps_before_stop]:
             step()
     for _ in ("restart", "rerun"):
         with temporary_staging(spark):

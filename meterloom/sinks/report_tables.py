@@ -18,6 +18,7 @@ from meterloom.keys import RFP
 from meterloom.operators.summaries import MONTH_COLUMNS
 from meterloom.session import shuffle_partitions
 from meterloom.sinks.tables import KeyedTable
+from meterloom.toolkit.folders import exists
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.staging import side_by_side, stage
 
@@ -52,9 +53,13 @@ class ReportTables:
         self._spark = spark
         self._root = root
 
-    def write(self, tables: Mapping[str, DataFrame], index: DataFrame) -> None:
-        """Store those rows of ``tables`` that belong to the RFPs in ``index``."""
-        side_by_side(self._spark, [partial(self._write, name, rows, index) for name, rows in tables.items()])
+    def write(self, dataset: str, rows: DataFrame, index: DataFrame) -> None:
+        """Store those ``rows`` of one table that belong to the RFPs in ``index``."""
+        columns = StructType.fromDDL(REPORT_SCHEMAS[dataset]).fieldNames()
+        located = lookup(rows.select(*columns), index.select(*RFP, *LOCATION), RFP)
+        # Rebalancing splits the shard of a very large RFP over several tasks and files.
+        clustered = located.hint("rebalance", "shard").sortWithinPartitions(*LOCATION, "rfp_name")
+        clustered.write.mode("append").partitionBy(*LOCATION).parquet(f"{self._root}/{dataset}")
 
     def read(self, dataset: str, index: DataFrame) -> DataFrame:
         """The stored rows of the slices in ``index``."""
@@ -79,14 +84,9 @@ class ReportTables:
 
     def _scan(self, dataset: str) -> DataFrame:
         schema = f"{REPORT_SCHEMAS[dataset]}, quarter string, run_id string, shard int"
-        return self._spark.read.schema(schema).parquet(f"{self._root}/{dataset}")
-
-    def _write(self, dataset: str, rows: DataFrame, index: DataFrame) -> None:
-        columns = StructType.fromDDL(REPORT_SCHEMAS[dataset]).fieldNames()
-        located = lookup(rows.select(*columns), index.select(*RFP, *LOCATION), RFP)
-        # Rebalancing splits the shard of a very large RFP over several tasks and files.
-        clustered = located.hint("rebalance", "shard").sortWithinPartitions(*LOCATION, *RFP, "account")
-        clustered.write.mode("append").partitionBy(*LOCATION).parquet(f"{self._root}/{dataset}")
+        folder = f"{self._root}/{dataset}"
+        reader = self._spark.read.schema(schema)
+        return reader.parquet(folder) if exists(self._spark, folder) else reader.parquet()
 
 
 class ReportSlices:
@@ -100,7 +100,7 @@ class ReportSlices:
         """Replace the quarter's slices of ``rfps``, also where they no longer have rows. Others stay."""
         slices = rfps.select("utility", F.lit(quarter).alias("quarter"), "rfp_name")
         index = stage(with_new_location(slices), "slices")
-        self._tables.write(tables, index)
+        side_by_side(index.sparkSession, [partial(self._tables.write, *table, index) for table in tables.items()])
         self._index.upsert(index)
 
     def read(self, dataset: str) -> DataFrame:

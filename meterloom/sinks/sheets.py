@@ -1,13 +1,9 @@
-"""The layout of a report's five sheets, rendered to spreadsheet XML by Spark expressions.
+"""The layout of a report's five sheets: which cells each row has, and in which order the rows stand."""
 
-Rendering happens before rows are gathered per workbook, so it stays parallel however large an RFP is.
-"""
-
-import string
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -49,15 +45,18 @@ SHEETS = {
     },
 }
 
-# Stands for a row's number until its place is known. Escaped text cannot contain it.
-ROW_NUMBER = "&#;"
-
 # Rows of all sheets sort by these columns; each sheet fills the ones it needs.
 SORT_COLUMNS = {"src_rank": "int", "file_date": "date", "label": "string", "major": "long", "minor": "long"}
 
+_MONTH_HEADERS = {"cal_summary": "month_numbers", "tab_summary": "months"}
+
 
 class ReportSheets:
-    """Header and body rows of the reports: utility, RFP, ``sheet_no`` and the XML of the row's ``cells``."""
+    """The rows of the reports' sheets: utility, RFP, ``sheet_no`` and ``cells``, an array of text.
+
+    The typical year has a column for each month number of the utility, and the monthly history one for
+    each month of the RFP.
+    """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
@@ -67,34 +66,26 @@ class ReportSheets:
         self._utility_months = small_table(months.groupBy("utility").agg(numbers))
 
     def headers(self, reports: DataFrame) -> DataFrame:
-        """Five header rows for each row of ``reports``.
-
-        The typical year has a column per month number of the utility, the history one per month of the RFP.
-        """
-        extra_titles = {"cal_summary": "month_numbers", "tab_summary": "months"}
-        headers = []
-        for name, layout in SHEETS.items():
-            cells = "".join(_TEXT_CELL % (letter, title) for letter, title in zip(string.ascii_uppercase, layout))
-            months = [_cell_run(F.col(extra_titles[name]), _TEXT_CELL, len(layout))] if name in extra_titles else []
-            headers.append(F.concat_ws("", F.lit(cells), *months))
+        """Five header rows for each row of ``reports``."""
+        headers = [
+            F.concat(F.lit(list(layout)), F.expr(_as_cells(_MONTH_HEADERS.get(name, "NULL"))))
+            for name, layout in SHEETS.items()
+        ]
         described = lookup(self._with_month_numbers(reports), self._rfp_months, RFP, "left")
         rows = described.select(*reports.columns, F.posexplode(F.array(*headers)).alias("index", "cells"))
         return rows.withColumn("sheet_no", F.col("index") + 1).drop("index")
 
     def bodies(self) -> DataFrame:
-        """The rows below the headers, for all RFPs, with the ``SORT_COLUMNS``."""
+        """The rows below the headers, for all RFPs, with the ``SORT_COLUMNS``.
+
+        Bit i of ``number_cells`` is set if cell i holds a number.
+        """
         tables = self._tables
         typical_year = self._with_month_numbers(tables["cal_summary"])
-        typical_use = F.transform("month_numbers", lambda number: F.element_at(F.array(*MONTH_COLUMNS), number))
+        typical_use = f"transform(month_numbers, number -> array({', '.join(MONTH_COLUMNS)})[number - 1])"
         history = lookup(history_lines(tables["monthly_usage"]), self._rfp_months, RFP)
-        monthly_use = F.transform("months", lambda month: F.try_element_at("history", month))
-        as_delivered = {
-            "src_rank": "src_rank",
-            "file_date": "file_date",
-            "label": "path",
-            "major": "row_no",
-            "minor": "submission_row",
-        }
+        monthly_use = "transform(months, month -> history[month])"
+        as_delivered = dict(zip(SORT_COLUMNS, ("src_rank", "file_date", "path", "row_no", "submission_row")))
         sheets = [
             _body("Acct_Data", tables["account_status"], {"major": "row_no"}),
             _body("867 Data", tables["usage_by_rfp"], as_delivered),
@@ -108,55 +99,18 @@ class ReportSheets:
         return join_small(rows, self._utility_months, ["utility"], "month_numbers", how="left")
 
 
-_TEXT_CELL = f'<c r="%s{ROW_NUMBER}" t="inlineStr"><is><t xml:space="preserve">%s</t></is></c>'
-_NUMBER_CELL = f'<c r="%s{ROW_NUMBER}"><v>%s</v></c>'
-
-
-def _body(name: str, rows: DataFrame, order: Mapping[str, str], amounts: Column | None = None) -> DataFrame:
+def _body(name: str, rows: DataFrame, order: Mapping[str, str], amounts: str = "NULL") -> DataFrame:
     columns = list(SHEETS[name].values())
-    cells = _fixed_cells(rows, columns)
-    if amounts is not None:
-        cells.append(_cell_run(amounts, _NUMBER_CELL, len(columns)))
-    sort_key = [F.expr(f"CAST({order.get(key, 'NULL')} AS {kind}) AS {key}") for key, kind in SORT_COLUMNS.items()]
-    sheet_no = F.lit(list(SHEETS).index(name) + 1).alias("sheet_no")
-    return rows.select(*RFP, sheet_no, *sort_key, F.concat_ws("", *cells).alias("cells"))
-
-
-def _fixed_cells(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Numbers become number cells and all else text. A null gives no cell."""
-    cells = []
-    for letter, column in zip(string.ascii_uppercase, columns):
-        value = F.col(column).cast("string")
-        if isinstance(rows.schema[column].dataType, NumericType):
-            cells.append(_cell(_NUMBER_CELL, F.lit(letter), value))
-        else:
-            cells.append(_cell(_TEXT_CELL, F.lit(letter), _escape(value)))
-    return cells
-
-
-def _cell_run(values: Column, template: str, cells_before: int) -> Column:
-    """Cells for an array of numbers or dates, which need no escaping."""
-    return F.transform(
-        values, lambda value, index: _cell(template, _column_letters(index + cells_before), value.cast("string"))
+    text_cells = [i for i, column in enumerate(columns) if not isinstance(rows.schema[column].dataType, NumericType)]
+    fixed = ", ".join(f"string({column})" for column in columns)
+    return rows.selectExpr(
+        *RFP,
+        f"{list(SHEETS).index(name) + 1} AS sheet_no",
+        *[f"CAST({order.get(key, 'NULL')} AS {kind}) AS {key}" for key, kind in SORT_COLUMNS.items()],
+        f"concat(array({fixed}), {_as_cells(amounts)}) AS cells",
+        f"~{sum(1 << i for i in text_cells)}L AS number_cells",
     )
 
 
-def _cell(template: str, letters: Column, value: Column) -> Column:
-    opening, middle, closing = template.split("%s")
-    return F.concat(F.lit(opening), letters, F.lit(middle), value, F.lit(closing))
-
-
-def _column_letters(index: Column) -> Column:
-    """A to Z, AA to ZZ, then AAA onwards, counting from 0."""
-
-    def letter(first_index: int, step: int) -> Column:
-        return F.when(index >= first_index, F.char(F.floor((index - first_index) / step) % 26 + ord("A")))
-
-    return F.concat_ws("", letter(26 + 26 * 26, 26 * 26), letter(26, 26), letter(0, 1))
-
-
-def _escape(text: Column) -> Column:
-    escaped = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return escaped
+def _as_cells(array: str) -> str:
+    return f"coalesce(CAST({array} AS array<string>), array())"

@@ -5,19 +5,20 @@ can hold continues in further files, each of which is a task's work of its own.
 """
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.paths import WORKBOOK_SUFFIX, parent_folder, partial_title
 from meterloom.keys import RFP
 from meterloom.session import shuffle_partitions
-from meterloom.sinks.sheets import ROW_NUMBER, SHEETS, SORT_COLUMNS, ReportSheets
+from meterloom.sinks.sheets import SHEETS, SORT_COLUMNS, ReportSheets
 from meterloom.sinks.tables import Table
-from meterloom.sinks.xlsx import file_exists, open_folder, pack_workbook, put_file
+from meterloom.sinks.xlsx import file_exists, open_folder, pack_workbook, put_file, render_rows
 from meterloom.sources.workbooks import decode_sheets
 from meterloom.toolkit.folders import full_uri
 from meterloom.toolkit.joins import lookup
@@ -56,10 +57,9 @@ class ReportWorkbooks:
         files = files.select(*RFP, "report_path", "part", _part_path().alias("path"))
 
         sheets = ReportSheets(tables)
-        headers = sheets.headers(files).select("path", "sheet_no", F.lit(0).alias("section"), "cells")
-        bodies = self._assign_parts(sheets.bodies(), reports).select(
-            _part_path().alias("path"), "sheet_no", F.lit(1).alias("section"), *SORT_COLUMNS, "cells"
-        )
+        headers = sheets.headers(files).selectExpr("path", "sheet_no", "true AS is_header", "cells", "0L AS number_cells")
+        bodies = self._assign_parts(sheets.bodies(), reports).withColumn("path", _part_path())
+        bodies = bodies.selectExpr("path", "sheet_no", "false AS is_header", "cells", "number_cells", *SORT_COLUMNS)
         self._write_rows(bodies.unionByName(headers, allowMissingColumns=True))
         self.files.append(files.join(self.files.read(), "path", "left_anti"))
 
@@ -105,26 +105,30 @@ class ReportWorkbooks:
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filesystem, root = open_folder(root_uri)
-            records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-            for path, in_file in groupby(records, itemgetter(0)):
+            for path, in_file in groupby(_rendered_runs(batches), itemgetter(0)):
                 if not file_exists(filesystem, f"{root}/{path}"):
                     sheets = (
-                        (names[sheet_no - 1], size, map(itemgetter(3), in_sheet))
-                        for (sheet_no, size), in_sheet in groupby(in_file, itemgetter(1, 2))
+                        (names[sheet_no - 1], map(itemgetter(2), in_sheet))
+                        for sheet_no, in_sheet in groupby(in_file, itemgetter(1))
                     )
                     put_file(filesystem, f"{root}/{path}", pack_workbook(sheets))
                     yield pa.record_batch({"path": [path]})
 
-        sheet = Window.partitionBy("path", "sheet_no").orderBy("section", *SORT_COLUMNS)
-        whole_sheet = sheet.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        row = F.concat(F.lit(f'<row r="{ROW_NUMBER}">'), "cells", F.lit("</row>"))
-        ordered = rows.repartition(shuffle_partitions(self._spark), "path").select(
-            "path",
-            "sheet_no",
-            F.sum(F.octet_length("cells")).over(whole_sheet).alias("size"),
-            F.replace(row, F.lit(ROW_NUMBER), F.row_number().over(sheet).cast("string")).alias("row"),
-        )
-        ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+        by_file = rows.repartition(shuffle_partitions(self._spark), "path")
+        ordered = by_file.sortWithinPartitions(F.xxhash64("path"), "path", "sheet_no", F.desc("is_header"), *SORT_COLUMNS)
+        ordered.drop(*SORT_COLUMNS).mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def _rendered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.StringArray]]:
+    """Number and render whole batches of sorted rows, then cut them where a header opens the next sheet."""
+    rows_so_far = 0
+    for batch in batches:
+        index, is_header = np.arange(batch.num_rows), batch["is_header"].to_numpy(zero_copy_only=False)
+        row_numbers = index + 1 - np.maximum.accumulate(np.where(is_header, index, -rows_so_far))
+        rows_so_far = row_numbers[-1]
+        rendered = render_rows(batch["cells"], row_numbers, batch["number_cells"].to_numpy())
+        for start, end in pairwise(sorted({0, *index[is_header].tolist(), batch.num_rows})):
+            yield batch["path"][start].as_py(), batch["sheet_no"][start].as_py(), rendered[start:end]
 
 
 def _with_stem(reports: DataFrame, existing: DataFrame) -> DataFrame:

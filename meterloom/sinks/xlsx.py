@@ -1,4 +1,4 @@
-"""Zipping finished sheet rows into one xlsx file. Runs inside Spark tasks; see ``sinks.workbooks``."""
+"""Encoding rows of cells as an xlsx file. Runs inside Spark tasks; see ``sinks.workbooks``."""
 
 import io
 import posixpath
@@ -6,9 +6,12 @@ import re
 import uuid
 import zipfile
 from collections.abc import Iterable
-from itertools import islice
+from itertools import chain
 from xml.sax.saxutils import quoteattr
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 # Namespaces and content types of the format (ECMA-376).
@@ -19,23 +22,51 @@ _SPREADSHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml
 _RELATIONS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
-# Characters that XML cannot carry, or, like the carriage return, would not keep.
-_UNWRITABLE = re.compile(r"[^\t\n\x20-\U0000fffd\U00010000-\U0010ffff]")
-_ROWS_PER_WRITE = 500
+# Written as _xHHHH_: what XML cannot carry or would not keep, and text that looks like such a code.
+_UNWRITABLE = "[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]"
+_NEEDS_CODE = re.compile(_UNWRITABLE + "|_(?=x[0-9a-fA-F]{4})")
 
+# A sheet that outgrows this might pass 4 GB, and so is given ZIP64 headers, which old programs reject.
+_PLAIN_ZIP_BYTES = 128 << 20
 
-def pack_workbook(sheets: Iterable[tuple[str, int, Iterable[str]]]) -> bytes:
-    """The file for sheets given as name, size of the rows in bytes, and their ``<row>`` elements."""
+
+def render_rows(cells: pa.ListArray, row_numbers: np.ndarray, number_cells: np.ndarray) -> pa.StringArray:
+    """The ``<row>`` element of each array of cell text. A null gives no cell.
+
+    Bit i of a row's ``number_cells`` marks cell i as a number, the sign bit standing for all later cells.
+    """
+    starts = cells.offsets.to_numpy() - cells.offsets[0].as_py()
+    row = np.repeat(np.arange(len(cells)), np.diff(starts))
+    column = np.arange(len(row)) - starts[row]
+    is_number = pa.array((number_cells[row] >> np.minimum(column, 63)) & 1 == 1)
+    numbers = pa.array(row_numbers).cast(pa.string())
+    letters = pa.array([_column_letters(index) for index in range(column.max() + 1)])
+    elements = pc.binary_join_element_wise(
+        '<c r="',
+        letters.take(column),
+        numbers.take(row),
+        pc.if_else(is_number, '"><v>', '" t="inlineStr"><is><t>'),
+        _escape(cells.flatten()),
+        pc.if_else(is_number, "</v></c>", "</t></is></c>"),
+        "",
+    )
+    contents = pc.binary_join(pa.ListArray.from_arrays(starts.astype(np.int32), elements.fill_null("")), "")
+    return pc.binary_join_element_wise('<row r="', numbers, '">', contents, "</row>", "")
+
+
+def pack_workbook(sheets: Iterable[tuple[str, Iterable[pa.StringArray]]]) -> bytes:
+    """The file for sheets given by name and runs of rendered rows."""
     buffer, names = io.BytesIO(), []
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
-        for name, size, rows in sheets:
+        for name, runs in sheets:
             names.append(name)
-            member, rows = f"xl/worksheets/sheet{len(names)}.xml", iter(rows)
-            with archive.open(member, "w", force_zip64=size > zipfile.ZIP64_LIMIT // 8) as sheet:
-                sheet.write(f'{_PROLOG}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                while text := "".join(islice(rows, _ROWS_PER_WRITE)):
-                    sheet.write(_UNWRITABLE.sub(lambda match: f"_x{ord(match[0]):04X}_", text).encode())
-                sheet.write(b"</sheetData></worksheet>")
+            chunks = (pc.binary_join(pa.ListArray.from_arrays([0, len(run)], run), "")[0].as_buffer() for run in runs)
+            head = bytearray(f'{_PROLOG}<worksheet xmlns="{_MAIN}" xml:space="preserve"><sheetData>'.encode())
+            while len(head) < _PLAIN_ZIP_BYTES and (chunk := next(chunks, None)):
+                head += chunk
+            member = f"xl/worksheets/sheet{len(names)}.xml"
+            with archive.open(member, "w", force_zip64=len(head) >= _PLAIN_ZIP_BYTES) as sheet:
+                sheet.writelines(chain([head], chunks, [b"</sheetData></worksheet>"]))
         for member, text in _directory(names).items():
             archive.writestr(member, _PROLOG + text)
     return buffer.getvalue()
@@ -61,6 +92,18 @@ def put_file(filesystem: fs.FileSystem, path: str, content: bytes) -> None:
     filesystem.move(hidden, path)
 
 
+def _escape(texts: pa.StringArray) -> pa.StringArray:
+    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        texts = pc.replace_substring(texts, character, entity)
+    rare = pc.match_substring_regex(texts, _UNWRITABLE + "|_x").fill_null(False)
+    coded = [_NEEDS_CODE.sub(lambda match: f"_x{ord(match[0]):04X}_", text) for text in texts.filter(rare).tolist()]
+    return pc.replace_with_mask(texts, rare, pa.array(coded, texts.type)) if coded else texts
+
+
+def _column_letters(index: int) -> str:
+    return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
+
+
 def _directory(names: list[str]) -> dict[str, str]:
     def relations(kind: str, targets: list[str]) -> str:
         links = [

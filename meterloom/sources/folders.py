@@ -1,27 +1,88 @@
-"""Real folders as the file tables that the jobs take. Paths are relative to a common root."""
+"""Real folders as the file tables that the jobs take. All paths are relative to a common root.
 
+Spark does not list empty files, nor names that start with ``_`` or ``.``.
+"""
+
+import re
+from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.toolkit.folders import full_uri
+from meterloom.sources.inputs import CONFIGURATION_TABLES, SCHEMAS, Inputs
+from meterloom.sources.snapshots import latest_snapshot_files
+from meterloom.toolkit.folders import exists, full_uri
+from meterloom.toolkit.ordering import number_rows
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def inputs_from_folders(spark: SparkSession, root: str, submissions_folder: str, output_root: str) -> Inputs:
+    """The inputs of a run that starts from workbooks on a file share.
+
+    ``root`` holds ``utility_profiles.csv`` and ``feed_patterns.csv``, which name all other folders.
+    Earlier reports are looked for below ``output_root``.
+    """
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
+    inputs = Inputs(spark, **{name: reader.csv(f"{root}/{name}.csv", SCHEMAS[name]) for name in CONFIGURATION_TABLES})
+    return inputs.replacing(
+        master_workbooks=read_files(spark, root, [submissions_folder]),
+        feed_files=read_files(spark, root, _configured(inputs["feed_patterns"], "folder")),
+        published_reports=read_files(spark, output_root, _configured(inputs["utility_profiles"], "output_folder")),
+    )
+
+
+def with_snapshot_folders(inputs: Inputs, root: str) -> Inputs:
+    """Add the snapshot folders that the profiles name. Only each utility's newest file is opened."""
+    profiles = inputs["utility_profiles"]
+    files = read_files(inputs.spark, root, _configured(profiles, "snapshot_folder"))
+    newest = _configured(latest_snapshot_files(files, profiles), "path")
+    return inputs.replacing(snapshot_files=files, snapshot_lines=read_csv_lines(inputs.spark, root, newest))
 
 
-def read_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
-    """``path``, ``modified_at`` and ``content`` of the files below ``root/folder``.
+def read_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    """``path``, ``modified_at`` and ``content`` of the files in and below those ``folders`` that exist.
 
     Content is read only if a query uses it, and filters on ``path`` apply before files are opened.
-    Spark does not list empty files, nor names that start with ``_`` or ``.``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{folder}")
-    return files.select(_relative_path(spark, root), F.col("modificationTime").alias("modified_at"), "content")
+    folders = set(folders)
+    outermost = [folder for folder in folders if not any(folder.startswith(f"{other}/") for other in folders)]
+    reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    return _as_file_table(reader.load(_existing(spark, root, outermost)), root)
+
+
+def watch_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """``read_files`` as a stream that delivers each new file once."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    return _as_file_table(reader.load(f"{root}/{folder}"), root)
+
+
+def read_csv_lines(spark: SparkSession, root: str, paths: Iterable[str]) -> DataFrame:
+    """``path``, ``line_no`` and ``line`` of the non-empty lines below each header. Large files are split."""
+    lines = spark.read.text(_existing(spark, root, paths)).select(
+        _relative_path(spark, root),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    numbered = number_rows(lines, ["path"], ["split", "place"], "line_no")
+    return numbered.where("line_no > 1 AND line != ''").select("path", "line_no", "line")
+
+
+def _configured(configuration: DataFrame, column: str) -> set[str]:
+    return {value for (value,) in configuration.select(column).collect()}
+
+
+def _existing(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
+    """Full paths, with the characters escaped that Spark would take for a pattern."""
+    full_paths = sorted(f"{root}/{path}" for path in paths)
+    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in full_paths if exists(spark, path)]
 
 
-def csv_lines(files: DataFrame) -> DataFrame:
-    """``path``, ``line_no`` and ``line`` of the non-empty lines below the header of each UTF-8 file."""
-    lines = files.select("path", F.posexplode(F.split(F.col("content").cast("string"), r"\r?\n")))
-    return lines.where("pos > 0 AND col != ''").selectExpr("path", "bigint(pos + 1) AS line_no", "col AS line")
+def _as_file_table(files: DataFrame, root: str) -> DataFrame:
+    modified_at = F.col("modificationTime").alias("modified_at")
+    return files.select(_relative_path(files.sparkSession, root), modified_at, "content")
 
 
 def _relative_path(spark: SparkSession, root: str) -> Column:

@@ -66,7 +66,15 @@ class Inputs:
         return self._opened[name]
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """Follow a table's Parquet files as they appear. ``options`` go to Spark's file source."""
+        """A table as a stream: the one given under its name, or else its Parquet files as they appear.
+
+        ``options`` go to Spark's file source. To limit the size of a job's batches, pass it a stream that
+        was opened with ``maxBytesPerTrigger``.
+        """
+        if name in self._given:
+            if not self._given[name].isStreaming:
+                raise InputError(f"{name} must be a streaming DataFrame")
+            return self._given[name]
         # A file stream refuses a path that names a single file, but accepts a pattern that matches it.
         pattern = self._path(name).removesuffix("t") + "[t]"
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

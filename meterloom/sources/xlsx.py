@@ -36,22 +36,21 @@ class Workbook:
 
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Row number and ``{column number: text}`` of each row with any cell that is not empty or an error."""
-        row_no = 0
-        with self._archive.open(self.sheets[sheet]) as member:
-            for _, element in ElementTree.iterparse(member):
-                if not element.tag.endswith("}row"):
-                    continue
-                row_no = int(element.get("r", row_no + 1))
-                value_tag = element.tag.removesuffix("row") + "v"
-                cells, column = {}, 0
-                for cell in element:
-                    address = cell.get("r")
-                    column = _column_number(address.rstrip("0123456789")) if address else column + 1
-                    if text := self._text(cell, cell.findtext(value_tag)):
-                        cells[column] = text
-                element.clear()
-                if cells:
-                    yield row_no, cells
+        row_no, columns = 0, {}
+        for element in self._elements(self.sheets[sheet], "row"):
+            row_no = int(element.get("r", row_no + 1))
+            value_tag = element.tag.removesuffix("row") + "v"
+            cells, column = {}, 0
+            for cell in element:
+                if letters := cell.get("r", "").rstrip("0123456789"):
+                    column = columns.get(letters) or columns.setdefault(letters, _column_number(letters))
+                else:
+                    column += 1
+                if text := self._text(cell, cell.findtext(value_tag)):
+                    cells[column] = text
+            element.clear()
+            if cells:
+                yield row_no, cells
 
     def count_rows(self, sheet: str) -> int:
         """The number of rows in a sheet that this library wrote, found without decoding their cells."""
@@ -65,7 +64,7 @@ class Workbook:
     def _text(self, cell: Element, value: str | None) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(_string(child) for child in cell if child.tag.endswith("}is"))
+            return "".join([_string(child) for child in cell if child.tag.endswith("}is")])
         if not value or kind == "e":
             return None
         if kind == "s":
@@ -103,14 +102,28 @@ class Workbook:
         formats = [int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf")]
         return {str(index) for index, number in enumerate(formats) if shows_date.get(number)}
 
+    def _elements(self, member: str, name: str) -> Iterator[Element]:
+        """Parse in growing chunks, so that a caller who wants only the header pays for little more."""
+        parser, size, suffix = ElementTree.XMLPullParser(), 1 << 11, "}" + name
+        with self._archive.open(member) as stream:
+            while size:
+                if chunk := stream.read(size):
+                    parser.feed(chunk)
+                else:
+                    parser.close()
+                size = min(8 * len(chunk), 1 << 18)
+                yield from [element for _, element in parser.read_events() if element.tag.endswith(suffix)]
+
     def _parse(self, member: str) -> Element:
         return ElementTree.fromstring(self._archive.read(member))
 
 
 def _string(item: Element) -> str:
     """Plain or rich text, without phonetic hints."""
-    pieces = [piece for child in item for piece in (child if child.tag.endswith("}r") else (child,))]
-    text = "".join([piece.text or "" for piece in pieces if piece.tag.endswith("}t")])
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        text = item[0].text or ""
+    else:
+        text = "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 

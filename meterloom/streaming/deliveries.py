@@ -21,7 +21,7 @@ class WorkbookLanding(StreamJob):
     """Loads each matching feed workbook once as it arrives. A broken file is logged and stops nothing."""
 
     name = "stream_workbook_landing"
-    output_mode = "append"
+    stateful = False
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs, root)
@@ -66,7 +66,7 @@ class MonthlyHistory(StreamJob):
     """
 
     name = "stream_monthly_history"
-    output_mode = "append"
+    stateful = False
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs, root)

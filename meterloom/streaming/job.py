@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.staging import temporary_staging
+from meterloom.toolkit.staging import stage, temporary_staging
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_STORE_CONF = {
@@ -31,7 +31,7 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "update"
+    stateful = True
 
     def __init__(self, inputs: Inputs, root: str):
         self.spark = inputs.spark
@@ -53,7 +53,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new files at an interval such as ``"5 minutes"``, or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.changes().writeStream.outputMode(self.output_mode).trigger(**trigger)
+        writer = self.changes().writeStream.outputMode("update" if self.stateful else "append").trigger(**trigger)
         with _state_store_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 
@@ -64,6 +64,10 @@ class StreamJob(ABC):
 
     def _on_batch(self, changes: DataFrame, batch: int) -> None:
         with temporary_staging(self.spark):
+            if self.stateful:
+                # State is committed only if the whole batch is read, which a replayed write would skip.
+                # Reading it back in the job's session also brings back adaptive execution.
+                changes = stage(changes, "batch", self.spark)
             self.store(changes, batch)
 
 

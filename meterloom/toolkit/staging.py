@@ -19,9 +19,9 @@ from meterloom.toolkit.folders import hadoop_path, new_shared_folder
 _staged_in_block: ContextVar[list[str] | None] = ContextVar("staged_in_block", default=None)
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to a new shared folder and read them back, which also cuts their lineage."""
-    spark = rows.sparkSession
+def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to a new shared folder and read them back, in their own session or in ``spark``."""
+    spark = spark or rows.sparkSession
     folder = new_shared_folder(spark, f"staged-{label}")
     if (folders := _staged_in_block.get()) is not None:
         folders.append(folder)
