@@ -96,7 +96,7 @@ def check_read_types(history: DataFrame, profiles: DataFrame) -> DataFrame:
             F.expr("count_if(step = 2) AS one_day_gaps"),
         )
     )
-    correction = F.expr("CASE WHEN 2 * one_day_overlaps > n_pairs THEN 1 WHEN 2 * one_day_gaps > n_pairs THEN -1 ELSE 0 END")
+    correction = F.expr("int(2 * one_day_overlaps > n_pairs) - int(2 * one_day_gaps > n_pairs)")
     utilities = profiles.select("utility", "read_type").join(pairs, "utility", "left").fillna(0)
     return utilities.withColumn("suggested_read_type", F.col("read_type") + correction)
 
@@ -104,11 +104,11 @@ def check_read_types(history: DataFrame, profiles: DataFrame) -> DataFrame:
 def spikes(history: DataFrame) -> DataFrame:
     """Per meter: its highest daily rate against its exact median rate."""
     rates = stage(with_daily_rate(history).select(*METER, "start_date", "daily_use"), "daily-rates")
-    peaks = rates.groupBy(*METER).agg(
+    peaks = [
         F.count("*").alias("n_reads"),
         F.max("daily_use").alias("peak_daily"),
         F.expr("min_by(start_date, struct(-daily_use, start_date)) AS peak_start"),
-    )
-    meters = peaks.join(exact_median(rates, METER, "daily_use", "median_daily"), METER)
+    ]
+    meters = exact_median(rates, METER, "daily_use", "median_daily", *peaks)
     spike_ratio = ratio("peak_daily", "median_daily").alias("spike_ratio")
     return meters.select(*METER, "n_reads", "median_daily", "peak_daily", "peak_start", spike_ratio)

@@ -17,7 +17,7 @@ from meterloom.toolkit.staging import stage
 OTHER = "other"
 
 # Words that say nothing about a cause. Negations are not among them.
-STOP_WORDS = ("a", "an", "and", "are", "at", "been", "by", "for", "has", "in", "is", "of", "on", "the", "this", "to", "was")
+STOP_WORDS = "a an and are at been by for has in is of on the this to was".split()
 
 _CLAUSE_BREAK = r"[\r\n:;()\[\]]|\.\s|\s\p{Pd}\s"
 _WORD = r"(?<![\p{L}\p{N}])\p{L}+(?![\p{L}\p{N}])"
@@ -69,7 +69,7 @@ def assign_topics(reasons: DataFrame) -> DataFrame:
 
 
 def _clauses(reasons: DataFrame) -> DataFrame:
-    words = F.array_except(F.regexp_extract_all(F.lower("clause"), F.lit(_WORD), 0), F.lit(list(STOP_WORDS)))
+    words = F.array_except(F.regexp_extract_all(F.lower("clause"), F.lit(_WORD), 0), F.lit(STOP_WORDS))
     stems = F.sort_array(F.array_distinct(F.transform(words, lambda word: F.regexp_replace(word, _ENDING, ""))))
     pieces = reasons.select("*", F.posexplode(F.split("reason", _CLAUSE_BREAK)).alias("position", "clause"))
     return pieces.withColumn("stems", stems).where("size(stems) > 0")

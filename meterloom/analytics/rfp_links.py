@@ -116,7 +116,8 @@ class RfpLinks:
     def _shared(self) -> DataFrame:
         """The memberships of accounts that stand in more than one RFP, which are few of all."""
         accounts = self._members.groupBy(*ACCOUNT).agg(F.count("*").alias("n_rfps")).where("n_rfps > 1")
-        return stage(lookup(lookup(self._members.drop("row_no"), accounts, ACCOUNT), self._rfps, RFP), "shared-accounts")
+        memberships = lookup(self._members.drop("row_no"), accounts, ACCOUNT)
+        return stage(lookup(memberships, self._rfps, RFP), "shared-accounts")
 
 
 def _with_common_accounts(pairs: DataFrame, common: DataFrame) -> DataFrame:
@@ -161,4 +162,5 @@ def _with_common_accounts(pairs: DataFrame, common: DataFrame) -> DataFrame:
 
 def _pair_by_account(left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
     """Rows multiply in this join, so accounts are salted long before their input alone would be large."""
-    return salted_join(left, right, ACCOUNT, hot_keys(left, ACCOUNT, _PAIRED_ROWS_PER_SALT), [spread_by])
+    hot = hot_keys(left.groupBy(*ACCOUNT).count(), ACCOUNT, "count", _PAIRED_ROWS_PER_SALT)
+    return salted_join(left, right, ACCOUNT, hot, [spread_by])

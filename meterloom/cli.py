@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from meterloom.operators.decisions import EXISTS, NO_DATA, PUBLISH
 from meterloom.plans.landing import LandingZone
 from meterloom.plans.publishing import TABLES, WORKBOOKS, Publication, ReportArchive, choose_utilities
 from meterloom.queries.catalog import QUERIES
@@ -18,11 +19,20 @@ from meterloom.sources.folders import inputs_from_folders
 from meterloom.sources.inputs import InputError, Inputs
 from meterloom.streaming.accounts import AccountStatus, ResponseFollowUp, RfpReadiness
 from meterloom.streaming.deliveries import DistinctReads, FeedArrivals, MonthlyHistory, WorkbookLanding
+from meterloom.toolkit.joins import SMALL_TABLE_ROWS
 from meterloom.toolkit.staging import temporary_staging
 
 STREAM_JOBS = {
     job.name: job
-    for job in (WorkbookLanding, DistinctReads, MonthlyHistory, FeedArrivals, AccountStatus, RfpReadiness, ResponseFollowUp)
+    for job in (
+        WorkbookLanding,
+        DistinctReads,
+        MonthlyHistory,
+        FeedArrivals,
+        AccountStatus,
+        RfpReadiness,
+        ResponseFollowUp,
+    )
 }
 
 
@@ -56,12 +66,14 @@ def _publish(spark: SparkSession, args: argparse.Namespace, settings: RunSetting
         inputs = zone.load_for_run(inputs, settings, choose_utilities(inputs, args.utility))
     archive = ReportArchive(spark, args.output)
     log = Publication(inputs, settings, archive, args.utility, args.formats).publish()
-    log.groupBy("utility").pivot("decision", ["publish", "exists", "no_data"]).count().fillna(0).sort("utility").show(200)
+    counts = log.groupBy("utility").pivot("decision", [PUBLISH, EXISTS, NO_DATA]).count()
+    counts.fillna(0).sort("utility").show(SMALL_TABLE_ROWS)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     query = QUERIES[args.name]
-    result = query(spark, args.data, **_accepted(query, settings=settings, output_root=args.output, utility=args.utility))
+    options = _accepted(query, settings=settings, output_root=args.output, utility=args.utility)
+    result = query(spark, args.data, **options)
     if args.save:
         result.write.parquet(args.save)
     else:

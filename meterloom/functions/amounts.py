@@ -29,6 +29,12 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(whole > 0, F.try_divide(part, whole))
 
 
+def median_of(amounts: ColumnOrName) -> Column:
+    """The median of a non-empty array: its middle value, or the mean of the middle two."""
+    ordered, size = F.sort_array(amounts), F.size(amounts)
+    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
+
+
 def total(amount: ColumnOrName) -> Column:
     """Aggregate: the sum of an amount, which is zero rather than null when no row has one."""
     return F.coalesce(F.sum(amount), F.lit(0))

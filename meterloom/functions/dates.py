@@ -1,5 +1,8 @@
 """Date parsing and calendar arithmetic. No result depends on the session's time zone."""
 
+import calendar
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +11,8 @@ from meterloom.functions import ColumnOrName, as_column
 # The accepted spellings. Years run from 1678 to 2261, which rules out placeholders like 9999-12-31.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DATE_TEXT = rf"\A(?:{_YEAR}-\d\d-\d\d(?: {_TIME})?|\d\d?/\d\d?/{_YEAR}|{_YEAR}\d\d\d\d)\z"
-_DATE_KEY = rf"\A{_YEAR}\d\d\d\d\z"
+_ISO_DATE = rf"\A *{_YEAR}-\d\d-\d\d(?: {_TIME})? *\z"
+_OTHER_DATE = rf"\A *(?:(\d\d?)/(\d\d?)/({_YEAR})|({_YEAR})(\d\d)(\d\d)) *\z"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -20,17 +23,15 @@ def parse_date(text: ColumnOrName) -> Column:
     The text is rearranged and cast once. Trying one format after another would cost an exception
     for every miss, and a bare cast would take a spreadsheet serial such as ``45306`` for a year.
     """
-    text = F.trim(text)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    from_slashes = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
-    iso = F.when(text.contains("-"), text).when(text.contains("/"), from_slashes).otherwise(_with_dashes(text))
-    return F.when(text.rlike(_DATE_TEXT), iso.try_cast("date"))
+    text = as_column(text)
+    # Text in no accepted spelling matches only the catch-all, which leaves two dashes and so casts to null.
+    rearranged = F.regexp_replace(text, rf"(?s){_OTHER_DATE}|\A.*", "$3$4-$1$5-$2$6")
+    return F.when(text.rlike(_ISO_DATE), text).otherwise(rearranged).try_cast("date")
 
 
 def parse_date_key(text: ColumnOrName) -> Column:
     """Read ``yyyyMMdd`` only; all else gives null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DATE_KEY), _with_dashes(text).try_cast("date"))
+    return F.regexp_replace(text, rf"(?s)\A({_YEAR})(\d\d)(\d\d)\z|\A.*", "$1-$2-$3").try_cast("date")
 
 
 def date_key(day: ColumnOrName) -> Column:
@@ -38,11 +39,21 @@ def date_key(day: ColumnOrName) -> Column:
     return F.replace(as_column(day).cast("string"), F.lit("-"), F.lit(""))
 
 
+def quarter_label(day: ColumnOrName) -> Column:
+    """The day's quarter as report folders are named, such as ``Q2_2024``."""
+    return F.format_string("Q%d_%d", F.quarter(day), F.year(day))
+
+
 def utc_day(moment: ColumnOrName) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
+def utc_midnight(day: date) -> Column:
+    """The moment at which a UTC day begins. Parquet scans can prune by a comparison with it."""
+    return F.timestamp_seconds(F.lit(calendar.timegm(day.timetuple())))
+
+
 def days_spanned(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The number of days from ``first`` through ``last``; zero or less if there are none."""
     return F.datediff(last, first) + 1
@@ -53,6 +64,11 @@ def month_index(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def previous_month_end(day: ColumnOrName) -> Column:
+    """The last day of the month before the day's."""
+    return F.date_sub(day, F.dayofmonth(day))
+
+
 def month_length(day: ColumnOrName) -> Column:
     """The real number of days in the day's month."""
     return F.dayofmonth(F.last_day(day))
@@ -64,15 +80,14 @@ def standard_month_length(month_number: ColumnOrName) -> Column:
 
 
 def month_offsets(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """``[0, 1, ...]`` with one entry per month from ``first`` through ``last``; null if there is none."""
-    months_later = month_index(last) - month_index(first)
-    return F.when(months_later >= 0, F.sequence(F.lit(0), months_later))
+    """``[0, 1, ...]`` with one entry per month from ``first`` through ``last``, which must not be earlier."""
+    return F.sequence(F.lit(0), month_index(last) - month_index(first))
 
 
 def month_ends(first: ColumnOrName, last: ColumnOrName) -> Column:
     """The last day of every month from that of ``first`` through that of ``last``, possibly none."""
     ends = F.transform(month_offsets(first, last), lambda offset: F.last_day(F.add_months(first, offset)))
-    return F.coalesce(ends, F.array().cast("array<date>"))
+    return F.when(month_index(first) <= month_index(last), ends).otherwise(F.array().cast("array<date>"))
 
 
 def day_mask(first: ColumnOrName, n_days: ColumnOrName) -> Column:
@@ -82,7 +97,3 @@ def day_mask(first: ColumnOrName, n_days: ColumnOrName) -> Column:
     """
     ones = F.call_function("shiftleft", F.lit(1).cast("long"), as_column(n_days)) - 1
     return F.call_function("shiftleft", ones, F.dayofmonth(first) - 1)
-
-
-def _with_dashes(digits: Column) -> Column:
-    return F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))

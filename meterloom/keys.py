@@ -8,6 +8,9 @@ RFP = ["utility", "rfp_name"]
 METER = [*ACCOUNT, "meter_no"]
 METER_READ = [*METER, "start_date", "end_date"]
 
+# A delivered row, paired with the sheet row of one submission of its account.
+JOINED_READ = ["utility", "path", "row_no", "submission_row"]
+
 # Calendar months are labelled by their last day, in a column named ``attr``.
 ACCOUNT_MONTH = [*ACCOUNT, "attr"]
 

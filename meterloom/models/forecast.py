@@ -7,7 +7,7 @@ histories contain misread amounts that are many times too large.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterloom.functions.amounts import ratio
+from meterloom.functions.amounts import median_of, ratio
 from meterloom.keys import ACCOUNT, ACCOUNT_MONTH
 from meterloom.toolkit.joins import join_small, small_table
 
@@ -23,7 +23,7 @@ def fit_forecast(months: DataFrame) -> DataFrame:
     """
     account = Window.partitionBy(*ACCOUNT)
     points = months.selectExpr("*", "month(attr) AS month", "prorated_use / month_days AS daily")
-    levelled = points.withColumn("level", _median(F.collect_list("daily").over(account)))
+    levelled = points.withColumn("level", median_of(F.collect_list("daily").over(account)))
     seasons = small_table(
         levelled.groupBy("utility", "month")
         .agg(F.avg(F.least(F.greatest(ratio("daily", "level"), F.lit(0.0)), F.lit(3.0))).alias("index"))
@@ -34,12 +34,12 @@ def fit_forecast(months: DataFrame) -> DataFrame:
         F.expr("sum(prorated_use) / sum(month_days) AS mean_daily"),
         F.collect_list(F.struct("month", "daily")).alias("seen"),
     )
-    trained = histories.where(F.size("seen") >= MIN_TRAINING_MONTHS).withColumn("level", _median(F.col("seen.daily")))
+    trained = histories.where(F.size("seen") >= MIN_TRAINING_MONTHS).withColumn("level", median_of("seen.daily"))
 
     def rate(month: Column) -> Column:
         own = F.filter("seen", lambda point: point["month"] == month)["daily"]
         prior = F.col("level") * F.coalesce(F.try_element_at("season", month), F.lit(1.0))
-        return _median(F.concat(own, own, F.array(prior)))
+        return median_of(F.concat(own, own, F.array(prior)))
 
     rates = F.transform(F.sequence(F.lit(1), F.lit(12)), rate).alias("daily_rates")
     return join_small(trained, seasons, ["utility"], "season").select(*ACCOUNT, "mean_daily", rates)
@@ -64,8 +64,3 @@ def mean_errors(results: DataFrame) -> DataFrame:
         for name in ("forecast", "baseline")
     ]
     return results.agg(F.count("*").alias("n_rows"), *errors)
-
-
-def _median(values: Column) -> Column:
-    ordered, size = F.sort_array(values), F.size(values)
-    return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2

@@ -70,7 +70,8 @@ def with_risk(examples: DataFrame, scorecard: DataFrame) -> DataFrame:
     base = scorecard.where(F.col("feature") == _BASE).select("weight").scalar()
     scored, log_odds = examples, F.coalesce(base, F.lit(0.0))
     for feature in FEATURES:
-        weights = scorecard.where(F.col("feature") == feature).selectExpr(f"value AS {feature}", f"weight AS {feature}_weight")
+        values = scorecard.where(F.col("feature") == feature)
+        weights = values.selectExpr(f"value AS {feature}", f"weight AS {feature}_weight")
         scored = lookup(scored, weights, [feature], "left")
         log_odds += F.coalesce(f"{feature}_weight", F.lit(0.0))
     return scored.select(*examples.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))

@@ -17,24 +17,34 @@ _QUARTER = r"\AQ[1-4]_\d{4}\z"
 _REPORT_NAME = r"(?s)\A(.*?)(?: - \((\d{1,9})\))?\.xlsx\z"
 
 
+def with_report_paths(rfps: DataFrame, profiles: DataFrame, quarter: str) -> DataFrame:
+    """Add ``quarter``, each RFP's ``complete_path`` and ``partial_path``, and the ``report_path`` that applies."""
+    paths = {
+        "quarter": F.lit(quarter),
+        "complete_path": report_path("output_folder", F.lit(quarter), "rfp_name"),
+        "partial_path": report_path("output_folder", F.lit(quarter), partial_title("rfp_name", "not_back")),
+    }
+    named = with_profile(rfps, profiles, "output_folder").withColumns(paths)
+    return named.withColumn("report_path", F.expr("IF(not_back > 0, partial_path, complete_path)"))
+
+
 def decide(completeness: DataFrame, profiles: DataFrame, existing: DataFrame, quarter: str) -> DataFrame:
     """Add ``quarter``, ``decision`` and, for reports that are due, ``report_path`` to each RFP.
 
     ``existing`` lists the ``path`` of every report issued so far. A complete report closes its RFP for
     the quarter. A partial one blocks only another with the same number of missing accounts.
     """
-    rfps = with_profile(completeness, profiles, "output_folder").withColumn("quarter", F.lit(quarter))
+    rfps = with_report_paths(completeness, profiles, quarter)
     issued = existing.where(F.col("path").contains(f"/{quarter}/")).select("path").distinct()
-    for kind, title in (("complete", F.col("rfp_name")), ("partial", partial_title("rfp_name", "not_back"))):
+    for kind in ("complete", "partial"):
         found = issued.selectExpr(f"path AS {kind}_path", f"true AS {kind}_exists")
-        rfps = rfps.withColumn(f"{kind}_path", report_path("output_folder", "quarter", title))
         rfps = rfps.join(found, f"{kind}_path", "left")
     decision = (
         F.when(F.col("joined_reads") == 0, NO_DATA)
         .when(F.col("complete_exists") | F.col("partial_exists"), EXISTS)
         .otherwise(PUBLISH)
     )
-    due_path = F.when(decision == PUBLISH, F.expr("IF(not_back > 0, partial_path, complete_path)"))
+    due_path = F.when(decision == PUBLISH, F.col("report_path"))
     return rfps.select(*completeness.columns, "quarter", decision.alias("decision"), due_path.alias("report_path"))
 
 
@@ -43,10 +53,9 @@ def due_reports(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("decision") == PUBLISH)
 
 
-def ledger_from_listing(listing: DataFrame, profiles: DataFrame) -> DataFrame:
+def listed_reports(listing: DataFrame, profiles: DataFrame) -> DataFrame:
     """Read utility, quarter, RFP and missing count back out of the paths in the output folders.
 
-    ``issue_no`` orders an RFP's reports of one quarter, and ``closed`` tells whether one was complete.
     Files that are not reports are left out.
     """
     quarter_folder = parent_folder("path")
@@ -57,7 +66,7 @@ def ledger_from_listing(listing: DataFrame, profiles: DataFrame) -> DataFrame:
     }
     files = listing.where(quarter_folder.contains("/")).withColumns(parts)
     named = files.where(F.col("quarter").rlike(_QUARTER) & F.col("name").rlike(_REPORT_NAME))
-    reports = join_small(named, profiles, ["output_folder"], "utility").select(
+    return join_small(named, profiles, ["output_folder"], "utility").select(
         "path",
         "modified_at",
         "utility",
@@ -65,6 +74,11 @@ def ledger_from_listing(listing: DataFrame, profiles: DataFrame) -> DataFrame:
         F.regexp_extract("name", _REPORT_NAME, 1).alias("rfp_name"),
         F.coalesce(F.regexp_extract("name", _REPORT_NAME, 2).try_cast("long"), F.lit(0)).alias("not_back"),
     )
+
+
+def ledger_from_listing(listing: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The listed reports. ``issue_no`` orders an RFP's in one quarter, which is ``closed`` by a complete one."""
+    reports = listed_reports(listing, profiles)
     series = [*RFP, "quarter"]
     closed = reports.groupBy(*series).agg((F.min("not_back") == 0).alias("closed"))
     issues = lookup(number_rows(reports, series, ["modified_at", "path"], "issue_no"), closed, series)

@@ -24,6 +24,11 @@ def dated_reads(reads: DataFrame) -> DataFrame:
     return with_period(reads).where("start_date IS NOT NULL AND end_date IS NOT NULL")
 
 
+def undated_reads(reads: DataFrame) -> DataFrame:
+    """The reads that ``dated_reads`` leaves out, as they are."""
+    return reads.where(parse_date("from_date").isNull() | parse_date("to_date").isNull())
+
+
 def unproratable_reads(reads: DataFrame) -> DataFrame:
     """The reads that reach no month, with the ``cause``: ``bad_date`` or ``no_days``."""
     cause = F.expr(
@@ -44,13 +49,15 @@ def split_by_month(periods: DataFrame) -> DataFrame:
 
     ``attr`` is the month's last day. The period has ``attr_days`` days in it, from ``attr_start`` on.
     """
-    month_start = F.add_months(F.trunc("start_date", "month"), "month_offset")
     return (
         periods.where("start_date <= end_date")
-        .withColumn("month_offset", F.explode(month_offsets("start_date", "end_date")))
-        .withColumns({"attr": F.last_day(month_start), "attr_start": F.greatest("start_date", month_start)})
-        .withColumn("attr_days", days_spanned("attr_start", F.least("end_date", "attr")))
-        .drop("month_offset")
+        .select("*", F.explode(month_offsets("start_date", "end_date")).alias("month_offset"))
+        .selectExpr(
+            *periods.columns,
+            "last_day(add_months(start_date, month_offset)) AS attr",
+            "IF(month_offset = 0, start_date, trunc(attr, 'month')) AS attr_start",
+            "datediff(least(end_date, attr), attr_start) + 1 AS attr_days",
+        )
     )
 
 

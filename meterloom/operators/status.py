@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.functions.amounts import total
 from meterloom.keys import ACCOUNT, READING_ORDER, RFP
 from meterloom.operators.submissions import first_submissions
 from meterloom.operators.usage import reads_per_account
@@ -20,10 +19,13 @@ def status_label(has_usage: Column) -> Column:
 
 
 def label_accounts(submissions: DataFrame, reads: DataFrame) -> DataFrame:
-    """Each account's first submission and ``status``. Any keyed read, however faulty, makes it Back."""
-    delivered = reads.select(*ACCOUNT).distinct().withColumn("delivered", F.lit(True))
-    accounts = first_submissions(submissions).join(delivered, ACCOUNT, "left")
-    return accounts.withColumn("status", status_label(F.col("delivered"))).drop("delivered")
+    """``first_submissions``, with each account's ``n_reads`` among the keyed ``reads`` and its ``status``.
+
+    Any read, however faulty, makes an account Back.
+    """
+    accounts = first_submissions(submissions).join(reads_per_account(reads), ACCOUNT, "left")
+    n_reads = F.coalesce("n_reads", F.lit(0))
+    return accounts.withColumns({"n_reads": n_reads, "status": status_label(n_reads > 0)})
 
 
 def with_first_response(accounts: DataFrame, responses: DataFrame) -> DataFrame:
@@ -32,22 +34,21 @@ def with_first_response(accounts: DataFrame, responses: DataFrame) -> DataFrame:
     return accounts.join(first.drop(*READING_ORDER), ACCOUNT, "left")
 
 
-def rfp_completeness(submissions: DataFrame, reads: DataFrame) -> DataFrame:
-    """Per named RFP: ``first_row``, ``n_accounts``, ``not_back`` and ``joined_reads``.
+def rfp_completeness(submissions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per named RFP: ``first_row``, ``n_submissions``, ``n_accounts``, ``not_back`` and ``joined_reads``.
 
-    An account counts under its first submission only, but its distinct ``reads`` count under each. They
-    are counted before the join, so reads and submissions are never actually paired.
+    ``accounts`` comes from ``label_accounts``. An account counts under its first submission only, but its
+    reads count under each. They arrive here as a number, so reads and submissions are never paired.
     """
-    first_rows = submissions.groupBy(*ACCOUNT).agg(F.min("row_no").alias("account_row"))
-    accounts = first_rows.join(reads_per_account(reads), ACCOUNT, "left")
-    is_first = F.col("row_no") == F.col("account_row")
+    sizes = accounts.selectExpr(*ACCOUNT, "row_no AS account_row", "n_reads")
     return (
-        lookup(submissions.where("rfp_name IS NOT NULL"), accounts, ACCOUNT)
+        lookup(submissions.where("rfp_name IS NOT NULL"), sizes, ACCOUNT)
         .groupBy(*RFP)
         .agg(
-            F.min("row_no").alias("first_row"),
-            F.count_if(is_first).alias("n_accounts"),
-            F.count_if(is_first & F.isnull("n_reads")).alias("not_back"),
-            total("n_reads").alias("joined_reads"),
+            F.expr("min(row_no) AS first_row"),
+            F.expr("count(*) AS n_submissions"),
+            F.expr("count_if(row_no = account_row) AS n_accounts"),
+            F.expr("count_if(row_no = account_row AND n_reads = 0) AS not_back"),
+            F.expr("sum(n_reads) AS joined_reads"),
         )
     )

@@ -8,19 +8,24 @@ from meterloom.functions.text import strip_space, tidy_rfp_name
 from meterloom.keys import ACCOUNT, RFP
 from meterloom.operators.profiles import key_typed_accounts, with_profile
 from meterloom.toolkit.joins import small_table
-from meterloom.toolkit.ordering import first_by, forward_fill
+from meterloom.toolkit.ordering import forward_fill
 
 # The desk writes these on an RFP's first row only; a blank means "as above".
 CARRIED_COLUMNS = ["day_submitted", "rfp_name", "broker"]
 
 
+def account_rows(submissions: DataFrame) -> DataFrame:
+    """The four columns that a run uses, as typed, without blank rows and headings."""
+    return submissions.where("account IS NOT NULL").select("utility", "row_no", "account", *CARRIED_COLUMNS)
+
+
 def sheet_extents(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per utility: its ``latest_day`` of submission, and its ``first_row`` and ``last_row``.
 
     Carrying days down adds no new day, so this needs no cleaned sheet and no row is shuffled.
     """
     extents = (
-        submissions.where("account IS NOT NULL")
+        account_rows(submissions)
         .groupBy("utility")
         .agg(
             F.max(parse_date("day_submitted")).alias("latest_day"),
@@ -33,7 +38,7 @@ def sheet_extents(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def tidy_submissions(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
     """The rows that name an account, with the account keyed, names tidied and the day parsed."""
-    return key_typed_accounts(submissions.where("account IS NOT NULL"), profiles).select(
+    return key_typed_accounts(account_rows(submissions), profiles).select(
         "utility",
         "row_no",
         "account",
@@ -54,8 +59,11 @@ def clean_submissions(submissions: DataFrame, profiles: DataFrame, row_span: int
 
 
 def first_submissions(submissions: DataFrame) -> DataFrame:
-    """Each account's topmost cleaned submission, which decides the RFP that its status belongs to."""
-    return first_by(submissions, ACCOUNT, ["row_no"], *CARRIED_COLUMNS)
+    """The topmost of each account's ``n_submissions``, which decides the RFP that its status belongs to."""
+    topmost = [F.min_by(column, "row_no").alias(column) for column in CARRIED_COLUMNS]
+    return submissions.groupBy(*ACCOUNT).agg(
+        F.min("row_no").alias("row_no"), *topmost, F.count("*").alias("n_submissions")
+    )
 
 
 def list_rfps(submissions: DataFrame) -> DataFrame:

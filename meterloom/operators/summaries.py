@@ -1,6 +1,6 @@
 """The usage summaries of a report: monthly history, typical year and complete months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import total
@@ -21,29 +21,26 @@ def monthly_usage(reads: DataFrame, submissions: DataFrame) -> DataFrame:
     prorated once and the totals multiplied, so the join sees a row per month and never a hot account.
     A read without an amount adds days but no usage.
     """
-    months = (
-        prorate(dated_reads(reads))
-        .groupBy(*ACCOUNT_MONTH)
-        .agg(F.sum("attr_days").alias("days"), total("prorated_use").alias("use"))
-    )
-    return months.join(usage_claims(submissions), ACCOUNT).selectExpr(
-        *ACCOUNT_MONTH,
-        "rfp_name",
-        "days * n_submissions AS attr_days_sum",
-        "use * n_submissions AS prorated_use",
-    )
+    return _claimed_totals(reads, submissions, F.col("attr"))
 
 
-def calendar_profile(monthly: DataFrame) -> DataFrame:
+def calendar_profile(reads: DataFrame, submissions: DataFrame) -> DataFrame:
     """The typical year: each month number's daily use over all years, scaled to a standard month."""
-    return (
-        monthly.groupBy(*ACCOUNT, F.month("attr").alias("attr_month"), "rfp_name")
-        .agg(
-            F.sum("attr_days_sum").alias("attr_days_sum"),
-            (F.sum("prorated_use") / F.sum("attr_days_sum")).alias("daily_use"),
-        )
-        .withColumn("typical_use", F.col("daily_use") * standard_month_length("attr_month"))
+    return _with_typical_use(_claimed_totals(reads, submissions, F.month("attr").alias("attr_month")))
+
+
+def pool_years(monthly: DataFrame) -> DataFrame:
+    """The rows of ``calendar_profile``, for a caller who already has those of ``monthly_usage``."""
+    pooled = monthly.groupBy(*ACCOUNT, F.month("attr").alias("attr_month"), "rfp_name").agg(
+        F.sum("attr_days_sum").alias("attr_days_sum"), F.sum("prorated_use").alias("prorated_use")
     )
+    return _with_typical_use(pooled)
+
+
+def month_numbers(monthly: DataFrame) -> DataFrame:
+    """Each utility's ``month_numbers``: those that any of its accounts has, ascending."""
+    numbers = monthly.select("utility", F.month("attr").alias("number")).distinct()
+    return numbers.groupBy("utility").agg(F.sort_array(F.collect_list("number")).alias("month_numbers"))
 
 
 def typical_year_wide(profile: DataFrame) -> DataFrame:
@@ -72,6 +69,15 @@ def complete_months(monthly: DataFrame) -> DataFrame:
     return months.where("attr_days_sum = month_days")
 
 
+def account_totals(monthly: DataFrame) -> DataFrame:
+    """Per account: its ``months``, how many are ``full_months``, and its ``total_use`` over all of them."""
+    return monthly.groupBy(*ACCOUNT, "rfp_name").agg(
+        F.count("*").alias("months"),
+        F.sum("prorated_use").alias("total_use"),
+        F.count_if(F.col("attr_days_sum") == month_length("attr")).alias("full_months"),
+    )
+
+
 def rfp_monthly_totals(months: DataFrame) -> DataFrame:
     """Usage per RFP and month, with the number of month-ends and of accounts that went into it."""
     return months.groupBy(*RFP, "attr").agg(
@@ -104,3 +110,22 @@ def history_grid(monthly: DataFrame) -> DataFrame:
     return cells.selectExpr(
         *RFP, "account", "attr", "sheet_row", "index + 1 AS month_col", "history[attr] AS prorated_use"
     )
+
+
+def _claimed_totals(reads: DataFrame, submissions: DataFrame, period: Column) -> DataFrame:
+    totals = (
+        prorate(dated_reads(reads))
+        .groupBy(*ACCOUNT, period)
+        .agg(F.sum("attr_days").alias("days"), total("prorated_use").alias("use"))
+    )
+    return totals.join(usage_claims(submissions), ACCOUNT).selectExpr(
+        "* EXCEPT (days, use, n_submissions)",
+        "days * n_submissions AS attr_days_sum",
+        "use * n_submissions AS prorated_use",
+    )
+
+
+def _with_typical_use(pooled: DataFrame) -> DataFrame:
+    daily_use = F.col("prorated_use") / F.col("attr_days_sum")
+    rates = {"daily_use": daily_use, "typical_use": daily_use * standard_month_length("attr_month")}
+    return pooled.withColumns(rates).drop("prorated_use")

@@ -1,6 +1,6 @@
 """The usage feed (EDI 867) as a pricing run sees it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import first_finite
@@ -20,13 +20,23 @@ def with_usage(reads: DataFrame) -> DataFrame:
     return reads.withColumn("usage", first_finite("projected_usage", "total_usage"))
 
 
+def ldc_or_default() -> Column:
+    """The LDC code that the file gave, or else the profile's ``ldc_code``."""
+    return F.coalesce("ldc", F.col("ldc_code").cast("string"))
+
+
+def keyed_reads(reads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The reads with their account keyed and their utility's ``read_type``, which proration needs."""
+    profiled = with_profile(reads, profiles, "acct_len", "read_type")
+    return profiled.withColumn("account", account_key("account", "acct_len")).drop("acct_len")
+
+
 def distinct_reads(reads: DataFrame, profiles: DataFrame) -> DataFrame:
     """Account key, date texts, usage and ``read_type`` of each distinct read.
 
-    This is all that sums and counts need, and is much cheaper than finding the first delivery.
+    This is all that sums and counts need, and shuffles far less than finding the first delivery.
     """
-    distinct = with_profile(with_usage(reads).select(*RAW_READ).distinct(), profiles, "acct_len", "read_type")
-    return distinct.withColumn("account", account_key("account", "acct_len")).drop("acct_len")
+    return keyed_reads(with_usage(reads).select(*RAW_READ).distinct(), profiles)
 
 
 def first_deliveries(reads: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -34,29 +44,24 @@ def first_deliveries(reads: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Reads are compared before accounts are padded or dates parsed. A read that comes again in another
     spelling or with a corrected amount therefore stays twice; ``operators.history`` has no such flaw.
-    A read without an LDC code gets its utility's.
     """
     first = first_by(with_usage(reads), RAW_READ, READING_ORDER, *READ_DETAILS)
-    harmonized = {
-        "account": account_key("account", "acct_len"),
-        "ldc": F.coalesce("ldc", F.col("ldc_code").cast("string")),
-    }
+    harmonized = {"account": account_key("account", "acct_len"), "ldc": ldc_or_default()}
     profiled = with_profile(first, profiles, "acct_len", "ldc_code", "read_type")
     return profiled.withColumns(harmonized).drop("acct_len", "ldc_code")
 
 
-def attach_to_rfps(reads: DataFrame, submissions: DataFrame, hot_accounts: DataFrame | None = None) -> DataFrame:
+def attach_to_rfps(reads: DataFrame, submissions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Pair each read with every submission of its account under a named RFP.
 
-    Summary accounts with thousands of meters are salted. ``hot_accounts`` lets the caller find them,
-    with ``hot_keys``, in a table that is cheaper to scan than ``reads``.
+    ``accounts`` tells each account's ``n_reads`` and ``n_submissions``, which may be overestimates. Those
+    that will give many pairs are salted, such as a summary account with thousands of meters.
     """
-    if hot_accounts is None:
-        hot_accounts = hot_keys(reads, ACCOUNT)
+    hot = hot_keys(accounts, ACCOUNT, F.expr("double(n_reads) * n_submissions"))
     requests = submissions.where("rfp_name IS NOT NULL").select(
         *ACCOUNT, F.col("row_no").alias("submission_row"), "rfp_name", "broker"
     )
-    return salted_join(reads, requests, ACCOUNT, hot_accounts, spread_by=["path", "row_no"])
+    return salted_join(reads, requests, ACCOUNT, hot, spread_by=["path", "row_no"])
 
 
 def reads_per_account(reads: DataFrame) -> DataFrame:

@@ -53,9 +53,9 @@ class LandingZone:
                 [
                     lambda: store(self.usage, feed_files.usage_rows(decoded)),
                     lambda: store(self.responses, feed_files.response_rows(decoded)),
+                    lambda: store(self.load_log, feed_files.load_log(decoded)),
                 ],
             )
-            store(self.load_log, feed_files.load_log(decoded))
 
     def load_for_run(self, inputs: Inputs, settings: RunSettings, utilities: Column | None = None) -> Inputs:
         """Land all that a pricing run needs, and return inputs in which the landed rows are the loaded tables.

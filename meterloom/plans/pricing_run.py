@@ -1,18 +1,21 @@
 """The tables of one pricing run, and how they derive from each other."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterloom.keys import ACCOUNT
+from meterloom.functions.text import account_key
+from meterloom.keys import ACCOUNT, RFP
 from meterloom.operators import decisions, status, summaries, usage
 from meterloom.operators.lookback import Lookback
-from meterloom.operators.profiles import feed_rows_with_accounts
+from meterloom.operators.profiles import feed_rows_with_accounts, with_profile
 from meterloom.operators.submissions import clean_submissions
 from meterloom.settings import RunSettings
 from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.joins import hot_keys, small_table
-from meterloom.toolkit.staging import side_by_side, stage
+from meterloom.toolkit.joins import lookup, small_table
+from meterloom.toolkit.staging import computed_once, stage
+
+# A narrowed run broadcasts eight bytes for each submission that it covers, so 16 MB at most.
+MAX_NARROWED_SUBMISSIONS = 2_000_000
 
 
 class PricingRun:
@@ -29,114 +32,169 @@ class PricingRun:
         profiles = inputs["utility_profiles"]
         self.profiles = profiles if utilities is None else small_table(profiles.where(utilities))
 
-    @cached_property
+    @computed_once
     def lookback(self) -> Lookback:
         """Each utility's window of submission days and file dates."""
         return Lookback.of(self.inputs["submissions"], self.profiles, self.settings)
 
-    @cached_property
+    @computed_once
     def submissions(self) -> DataFrame:
         """The cleaned submissions within the lookback."""
         clean = clean_submissions(self.inputs["submissions"], self.profiles, self.lookback.row_span)
         return self._shared(self.lookback.since_start(clean, "day_submitted"), "submissions")
 
-    @cached_property
+    @computed_once
     def raw_reads(self) -> DataFrame:
         """The usage rows in the window, as delivered."""
         return self.lookback.within(self.inputs["usage_reads"])
 
-    @cached_property
-    def raw_responses(self) -> DataFrame:
-        """The response rows in the window, as delivered."""
-        return self.lookback.within(self.inputs["account_responses"])
-
-    @cached_property
+    @computed_once
     def reads(self) -> DataFrame:
         """Each distinct read with the details of its first delivery."""
         return self._shared(usage.first_deliveries(self.raw_reads, self.profiles), "reads")
 
-    @cached_property
+    @computed_once
     def read_amounts(self) -> DataFrame:
         """Each distinct read, possibly without its details."""
         return usage.distinct_reads(self.raw_reads, self.profiles)
 
-    @cached_property
-    def read_accounts(self) -> DataFrame:
-        """The account key of each read, possibly with repeats."""
-        return feed_rows_with_accounts(self.raw_reads, self.profiles).select(*ACCOUNT)
+    @computed_once
+    def accounts(self) -> DataFrame:
+        """Each account's first submission, and whether it is Back.
 
-    @cached_property
-    def usage_by_rfp(self) -> DataFrame:
-        """Each read, once for every submission of its account."""
-        return usage.attach_to_rfps(self.reads, self.submissions, hot_keys(self.read_accounts, ACCOUNT))
+        ``n_reads`` includes repeats here. That spares the feed its shuffle, and only three columns are read.
+        """
+        delivered = feed_rows_with_accounts(self.raw_reads, self.profiles)
+        return self._shared(status.label_accounts(self.submissions, delivered), "accounts")
 
-    @cached_property
-    def accounts(self) -> DataFrame:
-        """Each account's first submission, and whether it is Back."""
-        return status.label_accounts(self.submissions, self.read_accounts)
+    @computed_once
+    def responses(self) -> DataFrame:
+        """The responses in the window that name an account, keyed."""
+        return feed_rows_with_accounts(self.lookback.within(self.inputs["account_responses"]), self.profiles)
 
-    @cached_property
+    @computed_once
     def account_status(self) -> DataFrame:
         """The accounts with the utility's first response."""
-        responses = feed_rows_with_accounts(self.raw_responses, self.profiles)
         accounts = self.accounts.select(*ACCOUNT, "row_no", "rfp_name", "status")
-        return status.with_first_response(accounts, responses)
+        return status.with_first_response(accounts, self.responses)
 
-    @cached_property
+    @computed_once
+    def usage_by_rfp(self) -> DataFrame:
+        """Each read, once for every submission of its account."""
+        return usage.attach_to_rfps(self.reads, self.submissions, self.accounts)
+
+    @computed_once
     def completeness(self) -> DataFrame:
-        """Accounts, missing accounts and reads of each RFP."""
-        return status.rfp_completeness(self.submissions, self.read_amounts)
+        """Accounts, missing accounts and distinct reads of each RFP."""
+        return status.rfp_completeness(self.submissions, status.label_accounts(self.submissions, self.read_amounts))
 
-    @cached_property
+    @computed_once
     def monthly_usage(self) -> DataFrame:
         """Usage per submitted account and calendar month."""
         return self._shared(summaries.monthly_usage(self.read_amounts, self.submissions), "monthly-usage")
 
-    @cached_property
+    @computed_once
     def calendar_profile(self) -> DataFrame:
         """Each account's typical year."""
-        return summaries.calendar_profile(self.monthly_usage)
+        return summaries.calendar_profile(self.read_amounts, self.submissions)
 
-    @cached_property
-    def complete_months(self) -> DataFrame:
+    @computed_once
+    def cal_summary(self) -> DataFrame:
+        """The typical year with one row per account and one column per month."""
+        return summaries.typical_year_wide(self.calendar_profile)
+
+    @computed_once
+    def ts_summary(self) -> DataFrame:
         """The account-months that the reads cover in full."""
         return summaries.complete_months(self.monthly_usage)
 
+    @computed_once
+    def month_numbers(self) -> DataFrame:
+        """Per utility: the month numbers that head the typical year in its workbooks."""
+        return summaries.month_numbers(self.monthly_usage)
+
+    @computed_once
+    def sheet_sizes(self) -> DataFrame:
+        """Per RFP: the rows in each of its report's five sheets, and its ``total_use``."""
+        usage_sheets = (
+            summaries.account_totals(self.monthly_usage)
+            .groupBy(*RFP)
+            .agg(
+                F.count("*").alias("cal_rows"),
+                F.count("*").alias("tab_rows"),
+                F.sum("full_months").alias("ts_rows"),
+                F.sum("total_use").alias("total_use"),
+            )
+        )
+        other_sheets = self.completeness.selectExpr(*RFP, "n_accounts AS status_rows", "joined_reads AS read_rows")
+        return self._shared(other_sheets.join(usage_sheets, RFP, "left").fillna(0), "sheet-sizes")
+
     def decide(self, existing: DataFrame | None = None) -> DataFrame:
-        """Each RFP's publishing decision, given the ``path`` of ``existing`` reports or the input listing."""
+        """Each RFP's publishing decision, given the ``path`` of ``existing`` reports or the input listing.
+
+        Deciding needs no distinct reads, so ``delivered_rows`` counts the RFP's reads with their repeats.
+        """
         if existing is None:
             existing = self.inputs["published_reports"]
-        return decisions.decide(self.completeness, self.profiles, existing, self.settings.quarter)
-
-    def report_tables(self) -> dict[str, DataFrame]:
-        """The five tables that make up the reports, for all RFPs."""
-        return {
-            "account_status": self.account_status,
-            "usage_by_rfp": self.usage_by_rfp,
-            "cal_summary": summaries.typical_year_wide(self.calendar_profile),
-            "monthly_usage": self.monthly_usage,
-            "ts_summary": self.complete_months,
-        }
+        rfps = status.rfp_completeness(self.submissions, self.accounts)
+        decided = decisions.decide(rfps, self.profiles, existing, self.settings.quarter)
+        return decided.withColumnRenamed("joined_reads", "delivered_rows")
+
+    def report_table(self, dataset: str, rfps: DataFrame | None = None) -> DataFrame:
+        """One of the five tables that make up the reports, for the given RFPs or else all that have a name."""
+        if rfps is None:
+            return getattr(self, dataset).where("rfp_name IS NOT NULL")
+        if dataset == "usage_by_rfp":
+            # Choosing the RFPs ahead of the join spares the largest table a shuffle.
+            return usage.attach_to_rfps(self.reads, _of_rfps(self.submissions, rfps), self.accounts)
+        return _of_rfps(getattr(self, dataset), rfps)
 
     def _shared(self, table: DataFrame, label: str) -> DataFrame:
         return table
 
 
 class StagedPricingRun(PricingRun):
-    """A run that computes its submissions, reads and monthly usage once, for jobs with several outputs."""
+    """A run for jobs with several outputs. What they share is staged on first use, from whichever thread."""
 
-    def prepared(self) -> "StagedPricingRun":
-        """Stage the submissions and the reads now, side by side, and not one by one on first use."""
-        side_by_side(self.raw_reads.sparkSession, [lambda: self.submissions, lambda: self.reads])
-        return self
-
-    @cached_property
+    @computed_once
     def read_amounts(self) -> DataFrame:
         return self.reads
 
-    @cached_property
-    def read_accounts(self) -> DataFrame:
-        return self.reads.select(*ACCOUNT)
+    @computed_once
+    def calendar_profile(self) -> DataFrame:
+        return summaries.pool_years(self.monthly_usage)
+
+    def narrowed_to(self, rfps: DataFrame, n_submissions: int) -> "StagedPricingRun":
+        """A run that is right for ``rfps``, which hold ``n_submissions``, and may skip the reads of others."""
+        return _NarrowedRun(self, rfps) if n_submissions <= MAX_NARROWED_SUBMISSIONS else self
 
     def _shared(self, table: DataFrame, label: str) -> DataFrame:
         return stage(table, label)
+
+
+class _NarrowedRun(StagedPricingRun):
+    """Drops the reads of all accounts outside some RFPs straight after the scan, before any shuffle.
+
+    All submissions stay, because those under other RFPs still multiply an account's usage or take the
+    credit for it. Accounts are matched by hash; a collision only keeps a few reads too many.
+    """
+
+    def __init__(self, whole: StagedPricingRun, rfps: DataFrame):
+        super().__init__(whole.inputs, whole.settings)
+        self._whole = whole
+        self.profiles, self.lookback = whole.profiles, whole.lookback
+        self.submissions, self.accounts = whole.submissions, whole.accounts
+
+        wanted = _of_rfps(whole.submissions, rfps).select(F.xxhash64(*ACCOUNT).alias("wanted"))
+        is_wanted = F.xxhash64("utility", account_key("account", "acct_len")) == F.col("wanted")
+        reads = with_profile(whole.raw_reads, self.profiles, "acct_len")
+        self.raw_reads = reads.join(F.broadcast(wanted), is_wanted, "left_semi").drop("acct_len")
+
+    @computed_once
+    def month_numbers(self) -> DataFrame:
+        all_reads = usage.keyed_reads(usage.with_usage(self._whole.raw_reads), self.profiles)
+        return summaries.month_numbers(summaries.monthly_usage(all_reads, self.submissions))
+
+
+def _of_rfps(rows: DataFrame, rfps: DataFrame) -> DataFrame:
+    return lookup(rows, rfps.select(*RFP), RFP, "left_semi")

@@ -6,26 +6,27 @@ are derived from the ledger, so a run that stopped just before them is completed
 """
 
 from collections.abc import Callable, Collection
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import total
-from meterloom.functions.dates import month_length
 from meterloom.keys import ACCOUNT, RFP
-from meterloom.operators.decisions import due_reports
+from meterloom.operators.decisions import PUBLISH, due_reports
 from meterloom.operators.profiles import with_profile
-from meterloom.operators.summaries import annual_usage
+from meterloom.operators.summaries import account_totals, annual_usage
 from meterloom.plans.pricing_run import PricingRun, StagedPricingRun
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
-from meterloom.sinks.report_tables import INDEX_SCHEMA, LOCATION, ReportTables, with_new_location
+from meterloom.sinks.report_tables import INDEX_SCHEMA, REPORT_SCHEMAS, Location, ReportTables
+from meterloom.sinks.sheets import ReportSheets
 from meterloom.sinks.tables import Table
 from meterloom.sinks.workbooks import MAX_DATA_ROWS, ReportWorkbooks
 from meterloom.sources.inputs import FEED_TABLES, InputError, Inputs
-from meterloom.toolkit.joins import lookup
-from meterloom.toolkit.staging import side_by_side, stage
+from meterloom.toolkit.joins import lookup, small_table
+from meterloom.toolkit.staging import computed_once, side_by_side, stage
 
 TABLES = "tables"
 WORKBOOKS = "workbooks"
@@ -42,9 +43,12 @@ class ReportArchive:
         self.workbooks = ReportWorkbooks(spark, root, rows_per_sheet)
         self.ledger = Table(spark, f"{root}/ledger", f"{INDEX_SCHEMA}, not_back bigint, report_path string")
         self.outbox = Outbox(spark, f"{root}/outbox")
-        self.run_log = Table(spark, f"{root}/run_log")
-        self.account_log = Table(spark, f"{root}/account_log")
-        self.input_issues = Table(spark, f"{root}/input_issues")
+        self._spark = spark
+        self._root = root
+
+    def log(self, name: str) -> Table:
+        """One of the logs that runs append to, such as ``decisions`` or ``input_issues``."""
+        return Table(self._spark, f"{self._root}/logs/{name}")
 
     def read(self, dataset: str) -> DataFrame:
         """One of the five tables, over all published reports. ``run_id`` tells an RFP's issues apart."""
@@ -66,11 +70,20 @@ class ReportArchive:
         )
 
 
+class _DueReports(NamedTuple):
+    rfps: DataFrame
+    source: PricingRun
+    location: Location
+
+
 class Publication:
     """One publishing run. Its inputs are checked before anything is written.
 
     ``utilities`` is one utility's name or a condition on the profiles; by default it is ``in_all``.
     ``formats`` chooses between Parquet tables, workbooks or both.
+
+    The run decides first, from a light pass over the feed. If few reports are due, as on most days of a
+    quarter, only their reads are de-duplicated and prorated.
     """
 
     def __init__(
@@ -92,8 +105,15 @@ class Publication:
         self._formats = formats
 
     def publish(self) -> DataFrame:
-        """Publish what is due, and return the run's log: each RFP's decision and the size of its report."""
-        log, *_ = side_by_side(self.run.spark, [self._log_rfps, self._log_issues, *self._report_writes()])
+        """Publish what is due, and return each RFP's decision as it was logged."""
+        log, *_ = side_by_side(
+            self.run.spark,
+            [
+                lambda: self._log("decisions", self._decisions),
+                lambda: self._log("input_issues", input_issues(self.run)),
+                *self._report_writes(),
+            ],
+        )
         self._record()
         self._notify()
         return log
@@ -102,71 +122,71 @@ class Publication:
         """The writes that publish the reports, one by one. A run may stop between or within any of them."""
         return [*self._report_writes(), self._record, self._notify]
 
-    @cached_property
-    def rfps(self) -> DataFrame:
-        """Each RFP's decision and sheet sizes, fixed before the run changes the ledger they depend on."""
-        run = self.run.prepared()
-        usage = (
-            _account_totals(run.monthly_usage)
-            .groupBy(*RFP)
-            .agg(
-                F.count("*").alias("cal_rows"),
-                F.count("*").alias("tab_rows"),
-                F.sum("full_months").alias("ts_rows"),
-                F.sum("total_use").alias("total_use"),
-            )
-        )
-        decisions = run.decide(self._existing).drop("first_row")
-        sized = decisions.withColumnsRenamed({"n_accounts": "status_rows", "joined_reads": "read_rows"})
-        return stage(with_new_location(sized.join(usage, RFP, "left").fillna(0)), "decisions")
-
-    def log_accounts(self) -> DataFrame:
-        """Store and return, account by account, its status, its report and the usage that it contributes."""
-        run = self.run
-        accounts = (
-            run.account_status.join(_account_totals(run.monthly_usage).drop("rfp_name"), ACCOUNT, "left")
-            .join(annual_usage(run.calendar_profile).select(*ACCOUNT, "annual_use"), ACCOUNT, "left")
-            .fillna(0)
-        )
-        decided = lookup(accounts, self.rfps.select(*RFP, "decision", "report_path"), RFP, "left")
-        return self._log(self._archive.account_log, decided)
+    def publish_and_describe(self, name: str, describe: Callable[[PricingRun], DataFrame]) -> DataFrame:
+        """Publish, and meanwhile fill the log ``name`` with the rows of ``describe`` and their RFP's decision."""
+
+        def log_description() -> DataFrame:
+            rows = describe(self.run).drop("not_back")
+            decisions = self._decisions.select(*RFP, "not_back", "decision", "report_path")
+            return self._log(name, lookup(rows, decisions, RFP, "left"))
+
+        _, description = side_by_side(self.run.spark, [self.publish, log_description])
+        return description
+
+    @computed_once
+    def _existing(self) -> DataFrame:
+        """The listed reports and the recorded ones. Workbooks of this archive count only once recorded."""
+        listed = self.run.inputs["published_reports"].join(self._archive.workbooks.begun.read(), "path", "left_anti")
+        return listed.select("path").union(self._archive.ledger.read().select("report_path"))
+
+    @computed_once
+    def _decisions(self) -> DataFrame:
+        """Fixed before the run changes the ledger that they depend on."""
+        return stage(self.run.decide(self._existing), "decisions")
+
+    @computed_once
+    def _due(self) -> _DueReports | None:
+        is_due = F.col("decision") == PUBLISH
+        n_submissions, due_rows, all_rows = self._decisions.agg(
+            total(F.when(is_due, F.col("n_submissions"))),
+            total(F.when(is_due, F.col("delivered_rows"))),
+            total("delivered_rows"),
+        ).first()
+        if n_submissions == 0:
+            return None
+        rfps = due_reports(self._decisions).select(*RFP, "not_back", "report_path")
+        source = self.run.narrowed_to(rfps, n_submissions) if 2 * due_rows < all_rows else self.run
+        return _DueReports(rfps, source, Location.new(self.run.spark, self.run.settings.quarter, due_rows))
 
     def _report_writes(self) -> list[Callable[[], None]]:
-        if self._due is None:
-            return []
-        tables, writes = self.run.report_tables(), []
-        if TABLES in self._formats:
-            writes += [partial(self._archive.tables.write, *table, self._due) for table in tables.items()]
-        if WORKBOOKS in self._formats:
-            sized = self._due.withColumn("longest_sheet", F.greatest(*SHEET_SIZES))
-            writes.append(partial(self._archive.workbooks.write, tables, sized, self._existing))
-        return writes
+        tables = [partial(self._write_table, dataset) for dataset in REPORT_SCHEMAS]
+        writes = {TABLES: tables, WORKBOOKS: [self._write_workbooks]}
+        return [write for kind in writes if kind in self._formats for write in writes[kind]]
+
+    def _write_table(self, dataset: str) -> None:
+        if due := self._due:
+            self._archive.tables.write(dataset, due.source.report_table(dataset, due.rfps), due.location)
+
+    def _write_workbooks(self) -> None:
+        if due := self._due:
+            sheets, sizes = side_by_side(
+                self.run.spark,
+                [
+                    lambda: ReportSheets(partial(due.source.report_table, rfps=due.rfps), due.source.month_numbers),
+                    lambda: due.source.sheet_sizes.select(*RFP, F.greatest(*SHEET_SIZES).alias("longest_sheet")),
+                ],
+            )
+            self._archive.workbooks.write(sheets, due.rfps.join(sizes, RFP), self._existing)
 
     def _record(self) -> None:
-        if self._due is not None:
-            self._archive.ledger.append(self._due.select(*RFP, *LOCATION, "not_back", "report_path"))
+        if due := self._due:
+            self._archive.ledger.append(due.location.assign_to(due.rfps))
 
     def _notify(self) -> None:
         self._archive.outbox.queue(self._archive.ledger.read())
 
-    def _log_rfps(self) -> DataFrame:
-        return self._log(self._archive.run_log, self.rfps)
-
-    def _log_issues(self) -> DataFrame:
-        return self._log(self._archive.input_issues, input_issues(self.run))
-
-    def _log(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.append(rows.withColumn("run_date", F.lit(self.run.settings.run_date)))
-
-    @cached_property
-    def _due(self) -> DataFrame | None:
-        due = due_reports(self.rfps)
-        return None if due.isEmpty() else due
-
-    @cached_property
-    def _existing(self) -> DataFrame:
-        recorded = self._archive.ledger.read().select(F.col("report_path").alias("path"))
-        return self.run.inputs["published_reports"].select("path").unionByName(recorded)
+    def _log(self, name: str, rows: DataFrame) -> DataFrame:
+        return self._archive.log(name).append(rows.withColumn("run_date", F.lit(self.run.settings.run_date)))
 
 
 def choose_utilities(inputs: Inputs, utilities: str | Column | None) -> Column:
@@ -185,22 +205,21 @@ def input_issues(run: PricingRun) -> DataFrame:
     ``no_profile`` marks a utility whose rows were ignored, and ``no_data`` a feed that brought nothing
     within the utility's window. Neither stops the run.
     """
+    # Each table is scanned once, and reduced to a row per utility and day.
+    days = [run.inputs[name].select("utility", F.lit(name).alias("table"), "file_date") for name in FEED_TABLES]
+    days.append(run.inputs["submissions"].selectExpr("utility", "'submissions' AS table", "date(NULL) AS file_date"))
+    present = small_table(reduce(DataFrame.unionByName, days).distinct())
 
-    def utilities_of(tables: dict[str, DataFrame]) -> DataFrame:
-        named = [rows.select("utility", F.lit(name).alias("table")) for name, rows in tables.items()]
-        return reduce(DataFrame.unionByName, named).distinct()
-
-    present = utilities_of({name: run.inputs[name] for name in _ROW_TABLES})
-    unknown = with_profile(present, run.inputs["utility_profiles"], how="left_anti")
-    delivered = utilities_of({"usage_reads": run.read_accounts, "account_responses": run.raw_responses})
+    unknown = with_profile(present, run.inputs["utility_profiles"], how="left_anti").drop("file_date").distinct()
     expected = run.profiles.select("utility", F.explode(F.lit(list(FEED_TABLES))).alias("table"))
-    silent = expected.join(delivered, ["utility", "table"], "left_anti")
+    silent = expected.join(run.lookback.within(present), ["utility", "table"], "left_anti")
     return unknown.withColumn("issue", F.lit("no_profile")).unionByName(silent.withColumn("issue", F.lit("no_data")))
 
 
-def _account_totals(monthly: DataFrame) -> DataFrame:
-    return monthly.groupBy(*ACCOUNT, "rfp_name").agg(
-        F.count("*").alias("months"),
-        F.sum("prorated_use").alias("total_use"),
-        F.count_if(F.col("attr_days_sum") == month_length("attr")).alias("full_months"),
+def describe_accounts(run: PricingRun) -> DataFrame:
+    """Each account's status with the usage that it contributes, whichever RFP that usage is credited to."""
+    return (
+        run.account_status.join(account_totals(run.monthly_usage).drop("rfp_name"), ACCOUNT, "left")
+        .join(annual_usage(run.calendar_profile).select(*ACCOUNT, "annual_use"), ACCOUNT, "left")
+        .fillna(0)
     )

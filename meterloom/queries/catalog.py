@@ -6,11 +6,11 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from meterloom.queries import accounts, cleaning, files, history, models, portfolio, reports, streams, usage
+from meterloom.queries import accounts, cleaning, files, history, models, portfolio, reports, streams, tracing, usage
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (files, cleaning, usage, accounts, reports, history, portfolio, models, streams)
+    for module in (files, cleaning, usage, accounts, reports, history, portfolio, models, streams, tracing)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -26,7 +26,8 @@ def account_key(spark: SparkSession, data_dir: str) -> DataFrame:
         spellings = inputs[source].where("account IS NOT NULL").groupBy(*ACCOUNT).count()
         key_accounts = key_feed_accounts if source in FEED_TABLES else key_typed_accounts
         keyed = key_accounts(spellings.withColumn("raw_account", F.col("account")), inputs["utility_profiles"])
-        crosswalks.append(keyed.selectExpr("utility", f"'{source}' AS source", "raw_account", "account", "count AS n_rows"))
+        labelled = keyed.withColumn("source", F.lit(source))
+        crosswalks.append(labelled.selectExpr("utility", "source", "raw_account", "account", "count AS n_rows"))
     return reduce(DataFrame.unionByName, crosswalks)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.analytics import data_quality, feed_statistics, load
-from meterloom.functions.dates import utc_day
+from meterloom.functions.dates import utc_midnight
 from meterloom.keys import METER_READ
 from meterloom.operators import history
 from meterloom.queries.common import DEFAULT_SETTINGS, clean_history, keyed_feed, output_folder, pricing_run
@@ -50,10 +50,11 @@ def usage_store_merge(
     """
     inputs = Inputs(spark, data_dir)
     store = UsageStore(spark, output_folder(spark, output_root), inputs["utility_profiles"])
-    batch_of_row = sum(((utc_day("received_at") >= start).cast("int") for start in batch_starts), F.lit(1))
+    bounds = [utc_midnight(day) for day in (date.min, *batch_starts, date.max)]
     for batch in batches:
+        in_batch = (F.col("received_at") >= bounds[batch - 1]) & (F.col("received_at") < bounds[batch])
         with temporary_staging(spark):
-            store.merge(inputs["usage_reads"].where(batch_of_row == batch), batch)
+            store.merge(inputs["usage_reads"].where(in_batch), batch)
     return store.history.read().select(*METER_READ, "usage", "file_date", "first_batch", "stored_batch")
 
 
@@ -66,7 +67,8 @@ def usage_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_inflation_audit(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """How far repeated submissions, respelled copies and corrections inflate each account's reported usage."""
     run = pricing_run(spark, data_dir, settings)
-    return data_quality.inflation(run.monthly_usage, history.monthly_history(clean_history(run.inputs)), run.submissions)
+    clean_months = history.monthly_history(clean_history(run.inputs))
+    return data_quality.inflation(run.monthly_usage, clean_months, run.submissions)
 
 
 def feed_quality_by_file(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:

@@ -13,23 +13,22 @@ from meterloom.operators.decisions import due_reports, ledger_from_listing
 from meterloom.operators.submissions import list_rfps
 from meterloom.plans.landing import LandingZone
 from meterloom.plans.pricing_run import StagedPricingRun
-from meterloom.plans.publishing import SHEET_SIZES, TABLES, WORKBOOKS, Publication, ReportArchive
+from meterloom.plans.publishing import SHEET_SIZES, TABLES, WORKBOOKS, Publication, ReportArchive, describe_accounts
 from meterloom.queries.common import DEFAULT_SETTINGS, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
-from meterloom.sinks.report_tables import ReportSlices
+from meterloom.sinks.report_tables import Location, ReportSlices
 from meterloom.sinks.tables import Table
 from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.staging import stage, temporary_staging
+from meterloom.toolkit.staging import side_by_side, temporary_staging
 
 DEFAULT_UTILITY = "VELMAR"
 
-_RUN_SUMMARY = [*RFP, "not_back", "decision", "report_path", *SHEET_SIZES, "total_use"]
-
 
 def publish_decision(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Whether each recent RFP is due a report this quarter, and under which path. Nothing is written."""
-    return pricing_run(spark, data_dir, settings).decide().select(*RFP, "quarter", "not_back", "decision", "report_path")
+    decisions = pricing_run(spark, data_dir, settings).decide()
+    return decisions.select(*RFP, "quarter", "not_back", "decision", "report_path")
 
 
 def published_report_ledger(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -50,11 +49,11 @@ def all_utilities_report(
     """The whole job on the loaded tables: publish every report that is due, for all utilities.
 
     Returns each RFP's decision and sheet sizes. Utilities without a profile and feeds without data are
-    listed in the table ``input_issues``.
+    listed in the table ``logs/input_issues``.
     """
     archive = ReportArchive(spark, output_folder(spark, output_root))
     with temporary_staging(spark):
-        return Publication(Inputs(spark, data_dir), settings, archive, formats=formats).publish().select(*_RUN_SUMMARY)
+        return _publish_with_sizes(Publication(Inputs(spark, data_dir), settings, archive, formats=formats))
 
 
 def utility_report(
@@ -69,8 +68,7 @@ def utility_report(
     archive = ReportArchive(spark, output_folder(spark, output_root))
     with temporary_staging(spark):
         publication = Publication(Inputs(spark, data_dir), settings, archive, utility, formats)
-        publication.publish()
-        accounts = publication.log_accounts()
+        accounts = publication.publish_and_describe("accounts", describe_accounts)
     status = ["account", "rfp_name", "status", "description", "reason", "decision", "report_path"]
     return accounts.select(*status, "months", "total_use", "full_months", "annual_use")
 
@@ -89,7 +87,7 @@ def report_from_workbooks(
     root = output_folder(spark, output_root)
     with temporary_staging(spark):
         landed = LandingZone(spark, f"{root}/landing").load_for_run(Inputs(spark, data_dir), settings, F.col("in_all"))
-        return Publication(landed, settings, ReportArchive(spark, root), formats=formats).publish().select(*_RUN_SUMMARY)
+        return _publish_with_sizes(Publication(landed, settings, ReportArchive(spark, root), formats=formats))
 
 
 def report_workbooks(
@@ -109,7 +107,8 @@ def report_partitions(
     slices = ReportSlices(spark, f"{output_folder(spark, output_root)}/report_slices")
     with temporary_staging(spark):
         run = StagedPricingRun(Inputs(spark, data_dir), settings)
-        slices.replace(settings.quarter, list_rfps(run.submissions), run.report_tables())
+        rfps, n_reads = side_by_side(spark, [lambda: list_rfps(run.submissions), lambda: run.reads.count()])
+        slices.replace(rfps, run.report_table, Location.new(spark, settings.quarter, n_reads))
     return slices.sizes()
 
 
@@ -118,8 +117,7 @@ def report_outbox(
 ) -> DataFrame:
     """Queue a notification for each report that is due, unless it has one, and return the outbox."""
     outbox = Outbox(spark, f"{output_folder(spark, output_root)}/outbox")
-    with temporary_staging(spark):
-        outbox.queue(stage(due_reports(pricing_run(spark, data_dir, settings).decide()), "due-reports"))
+    outbox.queue(due_reports(pricing_run(spark, data_dir, settings).decide()))
     return outbox.read()
 
 
@@ -138,10 +136,12 @@ def report_rerun_late_files(
     logs = []
     for run_no, day in enumerate((settings.run_date, settings.run_date + timedelta(days=days_later)), start=1):
         with temporary_staging(spark):
-            publication = Publication(inputs.received_by(day), replace(settings, run_date=day), ReportArchive(spark, root))
-            logs.append(publication.publish().withColumn("run_no", F.lit(run_no)))
+            archive = ReportArchive(spark, root)
+            publication = Publication(inputs.received_by(day), replace(settings, run_date=day), archive)
+            log = publication.publish_and_describe("completeness", lambda run: run.completeness)
+        logs.append(log.withColumn("run_no", F.lit(run_no)))
     both = reduce(DataFrame.unionByName, logs)
-    return both.selectExpr("run_no", *RFP, "not_back", "read_rows AS joined_reads", "decision", "report_path")
+    return both.select("run_no", *RFP, "not_back", "joined_reads", "decision", "report_path")
 
 
 def report_restart(
@@ -165,3 +165,8 @@ def report_restart(
         with temporary_staging(spark):
             Publication(inputs, settings, ReportArchive(spark, root)).publish()
     return ReportArchive(spark, root).inventory()
+
+
+def _publish_with_sizes(publication: Publication) -> DataFrame:
+    rfps = publication.publish_and_describe("sheet_sizes", lambda run: run.sheet_sizes)
+    return rfps.select(*RFP, "not_back", "decision", "report_path", *SHEET_SIZES, "total_use")

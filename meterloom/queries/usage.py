@@ -5,32 +5,48 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.keys import ACCOUNT, RFP
+from meterloom.keys import ACCOUNT, JOINED_READ, RFP
 from meterloom.operators import summaries
-from meterloom.operators.proration import dated_reads, prorate, unproratable_reads, with_daily_rate, with_month_ends
-from meterloom.operators.usage import attach_to_rfps
+from meterloom.operators.proration import (
+    dated_reads,
+    prorate,
+    undated_reads,
+    unproratable_reads,
+    with_daily_rate,
+    with_month_ends,
+)
+from meterloom.operators.submissions import usage_claims
+from meterloom.operators.usage import first_deliveries
 from meterloom.plans.pricing_run import StagedPricingRun
 from meterloom.queries.common import DEFAULT_SETTINGS, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
 from meterloom.sources.inputs import Inputs
+from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import number_rows
 from meterloom.toolkit.staging import side_by_side, temporary_staging
 
-_JOINED_READ = ["utility", "path", "row_no", "submission_row"]
 
+def period_daily_rate(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_root: str | None = None
+) -> DataFrame:
+    """The inclusive period, length and daily rate of each joined read whose dates are readable.
 
-def period_daily_rate(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The inclusive period, length and daily rate of each joined read whose dates are readable."""
-    periods = with_daily_rate(dated_reads(pricing_run(spark, data_dir, settings).usage_by_rfp))
-    return periods.select(*_JOINED_READ, "account", "rfp_name", "usage", "start_date", "end_date", "mtr_days", "daily_use")
+    The window's reads with an unreadable date are set aside in the table ``undated_reads``.
+    """
+    run = pricing_run(spark, data_dir, settings)
+    undated = first_deliveries(undated_reads(run.raw_reads), run.profiles)
+    Table(spark, f"{output_folder(spark, output_root)}/undated_reads").replace(undated)
+    return with_daily_rate(dated_reads(run.usage_by_rfp)).select(
+        *JOINED_READ, "account", "rfp_name", "usage", "start_date", "end_date", "mtr_days", "daily_use"
+    )
 
 
 def period_prorate(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each joined read split over the calendar months it touches, in proportion to days."""
     months = prorate(dated_reads(pricing_run(spark, data_dir, settings).usage_by_rfp))
     attr_month = F.month("attr").alias("attr_month")
-    return months.select(*_JOINED_READ, "attr", "account", "rfp_name", attr_month, "attr_days", "prorated_use")
+    return months.select(*JOINED_READ, "attr", "account", "rfp_name", attr_month, "attr_days", "prorated_use")
 
 
 def month_end_list(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -70,12 +86,12 @@ def rfp_active_months(spark: SparkSession, data_dir: str, settings: RunSettings
 
 def ts_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each account's monthly series, limited to months whose days are all accounted for."""
-    return pricing_run(spark, data_dir, settings).complete_months
+    return pricing_run(spark, data_dir, settings).ts_summary
 
 
 def rfp_monthly_rollup(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each RFP's usage per calendar month, over its complete account-months."""
-    return summaries.rfp_monthly_totals(pricing_run(spark, data_dir, settings).complete_months)
+    return summaries.rfp_monthly_totals(pricing_run(spark, data_dir, settings).ts_summary)
 
 
 def usage_summaries(
@@ -86,21 +102,23 @@ def usage_summaries(
     A rerun replaces the three tables, and ``unprorated_reads``, which lists the reads that reach no month.
     """
     root = output_folder(spark, output_root)
+    run = StagedPricingRun(Inputs(spark, data_dir), settings)
+    tables = {
+        "cal_summary": lambda: run.calendar_profile,
+        "tab_summary": lambda: run.monthly_usage,
+        "ts_summary": lambda: run.ts_summary,
+        "unprorated_reads": lambda: lookup(unproratable_reads(run.reads), usage_claims(run.submissions), ACCOUNT),
+    }
+
+    def store(name: str) -> DataFrame:
+        return Table(spark, f"{root}/{name}").replace(tables[name]())
+
     with temporary_staging(spark):
-        run = StagedPricingRun(Inputs(spark, data_dir), settings)
-        tables = {
-            "cal_summary": run.calendar_profile,
-            "tab_summary": run.monthly_usage,
-            "ts_summary": run.complete_months,
-            "unprorated_reads": attach_to_rfps(unproratable_reads(run.reads), run.submissions),
-        }
-        writes = [partial(Table(spark, f"{root}/{name}").replace, rows) for name, rows in tables.items()]
-        cal, tab, ts, _ = side_by_side(spark, writes)
+        cal, tab, ts, _ = side_by_side(spark, [partial(store, name) for name in tables])
 
     def long_form(summary: str, rows: DataFrame, period: str, amount: str) -> DataFrame:
-        return rows.selectExpr(
-            f"'{summary}' AS summary", *ACCOUNT, f"{period} AS period", "rfp_name", "attr_days_sum", f"{amount} AS amount"
-        )
+        labels = [f"'{summary}' AS summary", *ACCOUNT, f"{period} AS period"]
+        return rows.selectExpr(*labels, "rfp_name", "attr_days_sum", f"{amount} AS amount")
 
     parts = [
         long_form("cal", cal, "lpad(string(attr_month), 2, '0')", "typical_use"),

@@ -23,9 +23,7 @@ class Outbox:
             F.col("rfp_name").alias("body"),
             F.col("report_path").alias("attachment_path"),
         )
-        new = notifications.join(self.read(), [*RFP, "attachment_path"], "left_anti")
-        if not new.isEmpty():
-            self._table.append(new)
+        self._table.append(notifications.join(self.read(), [*RFP, "attachment_path"], "left_anti"))
 
     def read(self) -> DataFrame:
         """All notifications queued so far."""

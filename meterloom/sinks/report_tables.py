@@ -7,10 +7,11 @@ appears in all five tables at once when its index row is written.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ from meterloom.session import shuffle_partitions
 from meterloom.sinks.tables import KeyedTable
 from meterloom.toolkit.folders import exists
 from meterloom.toolkit.joins import lookup
-from meterloom.toolkit.staging import side_by_side, stage
+from meterloom.toolkit.staging import side_by_side
 
 _ACCOUNT_OF_RFP = "utility string, rfp_name string, account string"
 REPORT_SCHEMAS = {
@@ -36,57 +37,79 @@ REPORT_SCHEMAS = {
 }
 
 SLICE = ["utility", "quarter", "rfp_name"]
-LOCATION = ["quarter", "run_id", "shard"]
 INDEX_SCHEMA = "utility string, quarter string, rfp_name string, run_id string, shard int"
 
+_MIN_READS_PER_SHARD = 50_000
 
-def with_new_location(slices: DataFrame) -> DataFrame:
-    """Assign ``run_id`` and ``shard`` to slices that are about to be written."""
-    shard = F.pmod(F.xxhash64(*RFP), F.lit(shuffle_partitions(slices.sparkSession))).cast("int")
-    return slices.withColumns({"run_id": F.lit(f"run{uuid.uuid4().hex[:16]}"), "shard": shard})
+
+@dataclass(frozen=True)
+class Location:
+    """Where one run stores its slices."""
+
+    quarter: str
+    run_id: str
+    n_shards: int
+
+    @classmethod
+    def new(cls, spark: SparkSession, quarter: str, n_reads: int) -> "Location":
+        """An unused location, with as many shards as about ``n_reads`` joined reads call for."""
+        n_shards = min(n_reads // _MIN_READS_PER_SHARD + 1, shuffle_partitions(spark))
+        return cls(quarter, f"run{uuid.uuid4().hex[:16]}", n_shards)
+
+    def shard(self) -> Column:
+        """The shard of a row's RFP."""
+        return F.pmod(F.xxhash64(*RFP), F.lit(self.n_shards)).cast("int")
+
+    def assign_to(self, rfps: DataFrame) -> DataFrame:
+        """Index rows for ``rfps``."""
+        return rfps.withColumns({"quarter": F.lit(self.quarter), "run_id": F.lit(self.run_id), "shard": self.shard()})
 
 
 class ReportTables:
-    """The Parquet files. Every method takes index rows: utility, quarter, RFP, run and shard."""
+    """The Parquet files. Reading takes index rows: utility, quarter, RFP, run and shard."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
 
-    def write(self, dataset: str, rows: DataFrame, index: DataFrame) -> None:
-        """Store those ``rows`` of one table that belong to the RFPs in ``index``."""
+    def write(self, dataset: str, rows: DataFrame, location: Location) -> None:
+        """Store the ``rows`` of one table."""
         columns = StructType.fromDDL(REPORT_SCHEMAS[dataset]).fieldNames()
-        located = lookup(rows.select(*columns), index.select(*RFP, *LOCATION), RFP)
+        sharded = rows.select(*columns, location.shard().alias("shard"))
         # Rebalancing splits the shard of a very large RFP over several tasks and files.
-        clustered = located.hint("rebalance", "shard").sortWithinPartitions(*LOCATION, "rfp_name")
-        clustered.write.mode("append").partitionBy(*LOCATION).parquet(f"{self._root}/{dataset}")
+        clustered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "rfp_name")
+        clustered.write.partitionBy("shard").parquet(self._run_folder(dataset, location.quarter, location.run_id))
 
     def read(self, dataset: str, index: DataFrame) -> DataFrame:
         """The stored rows of the slices in ``index``."""
-        location = [*LOCATION, *RFP]
-        return lookup(self._scan(dataset), index.select(*location), location, "left_semi")
+        entry = ["run_id", "shard", *SLICE]
+        return lookup(self._scan(dataset), index.select(*entry), entry, "left_semi")
 
     def fetch(self, dataset: str, entry: Mapping) -> DataFrame:
-        """The stored rows of one slice. Only its own shard is opened."""
-        stored = self._scan(dataset)
-        return reduce(DataFrame.where, [F.col(name) == entry[name] for name in (*LOCATION, *RFP)], stored)
+        """The stored rows of one slice. Only its own shard is listed and opened."""
+        folder = f"{self._run_folder(dataset, entry['quarter'], entry['run_id'])}/shard={entry['shard']}"
+        in_slice = (F.col("utility") == entry["utility"]) & (F.col("rfp_name") == entry["rfp_name"])
+        return self._scan(dataset, folder).where(in_slice)
 
     def sizes(self, index: DataFrame) -> DataFrame:
         """``n_rows`` and ``n_accounts`` stored per slice, run and ``dataset``, where there are any."""
         keys = [*SLICE, "run_id", "dataset"]
-        parts = [self._scan(name).withColumn("dataset", F.lit(name)).select(*keys, "account") for name in REPORT_SCHEMAS]
+        tables = [self._scan(name).withColumn("dataset", F.lit(name)) for name in REPORT_SCHEMAS]
         sizes = (
-            reduce(DataFrame.unionByName, parts)
+            reduce(DataFrame.unionByName, [rows.select(*keys, "account") for rows in tables])
             .groupBy(*keys)
             .agg(F.count("*").alias("n_rows"), F.count_distinct("account").alias("n_accounts"))
         )
         return sizes.join(index, [*SLICE, "run_id"], "left_semi")
 
-    def _scan(self, dataset: str) -> DataFrame:
-        schema = f"{REPORT_SCHEMAS[dataset]}, quarter string, run_id string, shard int"
-        folder = f"{self._root}/{dataset}"
-        reader = self._spark.read.schema(schema)
-        return reader.parquet(folder) if exists(self._spark, folder) else reader.parquet()
+    def _run_folder(self, dataset: str, quarter: str, run_id: str) -> str:
+        return f"{self._root}/{dataset}/quarter={quarter}/run_id={run_id}"
+
+    def _scan(self, dataset: str, folder: str | None = None) -> DataFrame:
+        base = f"{self._root}/{dataset}"
+        folder = folder or base
+        reader = self._spark.read.schema(f"{REPORT_SCHEMAS[dataset]}, quarter string, run_id string, shard int")
+        return reader.option("basePath", base).parquet(folder) if exists(self._spark, folder) else reader.parquet()
 
 
 class ReportSlices:
@@ -96,12 +119,17 @@ class ReportSlices:
         self._tables = ReportTables(spark, root)
         self._index = KeyedTable(spark, f"{root}/index", SLICE, INDEX_SCHEMA)
 
-    def replace(self, quarter: str, rfps: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-        """Replace the quarter's slices of ``rfps``, also where they no longer have rows. Others stay."""
-        slices = rfps.select("utility", F.lit(quarter).alias("quarter"), "rfp_name")
-        index = stage(with_new_location(slices), "slices")
-        side_by_side(index.sparkSession, [partial(self._tables.write, *table, index) for table in tables.items()])
-        self._index.upsert(index)
+    def replace(self, rfps: DataFrame, table: Callable[[str], DataFrame], location: Location) -> None:
+        """Replace the quarter's slices of ``rfps``, also where they no longer have rows. Others stay.
+
+        ``table`` gives the rows of a dataset by its name.
+        """
+
+        def write(dataset: str) -> None:
+            self._tables.write(dataset, table(dataset), location)
+
+        side_by_side(rfps.sparkSession, [partial(write, dataset) for dataset in REPORT_SCHEMAS])
+        self._index.upsert(location.assign_to(rfps.select(*RFP)))
 
     def read(self, dataset: str) -> DataFrame:
         """One of the five tables, over all slices."""

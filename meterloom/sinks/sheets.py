@@ -1,6 +1,6 @@
 """The layout of a report's five sheets: which cells each row has, and in which order the rows stand."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from meterloom.keys import RFP
 from meterloom.operators.summaries import MONTH_COLUMNS, active_months, history_lines
 from meterloom.toolkit.joins import join_small, lookup, small_table
-from meterloom.toolkit.staging import stage
+from meterloom.toolkit.staging import side_by_side, stage
 
 # Sheet names in order, with their fixed headers and the columns shown under them.
 SHEETS = {
@@ -54,16 +54,16 @@ _MONTH_HEADERS = {"cal_summary": "month_numbers", "tab_summary": "months"}
 class ReportSheets:
     """The rows of the reports' sheets: utility, RFP, ``sheet_no`` and ``cells``, an array of text.
 
-    The typical year has a column for each month number of the utility, and the monthly history one for
-    each month of the RFP.
+    ``table`` gives the rows of a report table by its name. The typical year has a column for each of the
+    utility's ``month_numbers``, and the monthly history one for each month of the RFP.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = tables
-        self._rfp_months = stage(active_months(tables["monthly_usage"]), "active-months")
-        numbers = F.sort_array(F.collect_set(F.month("attr"))).alias("month_numbers")
-        months = self._rfp_months.select("utility", F.explode("months").alias("attr"))
-        self._utility_months = small_table(months.groupBy("utility").agg(numbers))
+    def __init__(self, table: Callable[[str], DataFrame], month_numbers: DataFrame):
+        self._table = table
+        self._utility_months, self._rfp_months = side_by_side(
+            month_numbers.sparkSession,
+            [lambda: small_table(month_numbers), lambda: stage(active_months(table("monthly_usage")), "rfp-months")],
+        )
 
     def headers(self, reports: DataFrame) -> DataFrame:
         """Five header rows for each row of ``reports``."""
@@ -76,22 +76,22 @@ class ReportSheets:
         return rows.withColumn("sheet_no", F.col("index") + 1).drop("index")
 
     def bodies(self) -> DataFrame:
-        """The rows below the headers, for all RFPs, with the ``SORT_COLUMNS``.
+        """The rows below the headers, with the ``SORT_COLUMNS``.
 
         Bit i of ``number_cells`` is set if cell i holds a number.
         """
-        tables = self._tables
-        typical_year = self._with_month_numbers(tables["cal_summary"])
+        table = self._table
+        typical_year = self._with_month_numbers(table("cal_summary"))
         typical_use = f"transform(month_numbers, number -> array({', '.join(MONTH_COLUMNS)})[number - 1])"
-        history = lookup(history_lines(tables["monthly_usage"]), self._rfp_months, RFP)
+        history = lookup(history_lines(table("monthly_usage")), self._rfp_months, RFP)
         monthly_use = "transform(months, month -> history[month])"
         as_delivered = dict(zip(SORT_COLUMNS, ("src_rank", "file_date", "path", "row_no", "submission_row")))
         sheets = [
-            _body("Acct_Data", tables["account_status"], {"major": "row_no"}),
-            _body("867 Data", tables["usage_by_rfp"], as_delivered),
+            _body("Acct_Data", table("account_status"), {"major": "row_no"}),
+            _body("867 Data", table("usage_by_rfp"), as_delivered),
             _body("cal_summary", typical_year, {"label": "account"}, typical_use),
             _body("tab_summary", history, {"label": "account"}, monthly_use),
-            _body("ts_data", tables["ts_summary"], {"label": "account", "major": "unix_date(attr)"}),
+            _body("ts_data", table("ts_summary"), {"label": "account", "major": "unix_date(attr)"}),
         ]
         return reduce(DataFrame.unionByName, sheets)
 

@@ -17,6 +17,8 @@ from meterloom.toolkit.folders import create_marker, list_names
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import last_by
 
+# Appends cost a reader only their listing, whereas upserts must be merged on every read.
+MAX_APPENDS_BEFORE_COMPACTION = 1_000
 MAX_UPSERTS_BEFORE_COMPACTION = 32
 
 
@@ -32,17 +34,31 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that is appended to or replaced. With a ``schema``, it reads as empty until written."""
+    """A table that is appended to or replaced. With a ``schema``, it reads as empty until written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    Once more than ``compact_after`` writes have piled up, the next append first rewrites them as one.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        compact_after: int = MAX_APPENDS_BEFORE_COMPACTION,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._schema = schema
+        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
         return bool(self._commits())
 
+    def has_tag(self, tag: str) -> bool:
+        """Whether a write with this tag has been completed."""
+        return any(commit.tag == tag for commit in self._commits())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the DataFrame."""
         return self._read(self._current_commits())
@@ -57,6 +73,8 @@ class Table:
         A second write with the same ``tag`` stores nothing and returns the rows of the first, so a
         retried batch lands exactly once.
         """
+        if len(self._current_commits()) > self._compact_after:
+            self.replace(self.read())
         return self._write(rows, "append", tag)
 
     def obsolete_folders(self) -> list[str]:
@@ -95,7 +113,7 @@ class KeyedTable(Table):
     """A table with one row per non-null ``key``, kept current by upserts.
 
     An upsert writes only the rows it is given, so its cost follows the change and not the table. Reads
-    let newer rows hide older ones, and the table is rewritten once ``compact_after`` upserts pile up.
+    let newer rows hide older ones.
     """
 
     def __init__(
@@ -106,14 +124,11 @@ class KeyedTable(Table):
         schema: StructType | str | None = None,
         compact_after: int = MAX_UPSERTS_BEFORE_COMPACTION,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, compact_after)
         self.key = list(key)
-        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key at most once. ``tag`` works as in ``append``."""
-        if len(self._current_commits()) > self._compact_after:
-            self.replace(self.read())
         return self.append(rows, tag)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ A workbook is written by one task, so its size must be bounded: a report with mo
 can hold continues in further files, each of which is a task's work of its own.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -21,9 +21,8 @@ from meterloom.sinks.tables import Table
 from meterloom.sinks.xlsx import file_exists, open_folder, pack_workbook, put_file, render_rows
 from meterloom.sources.workbooks import decode_sheets
 from meterloom.toolkit.folders import full_uri
-from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.ordering import number_rows
-from meterloom.toolkit.staging import stage
 
 # The format allows 1,048,576 rows per sheet, one of which is the header.
 MAX_DATA_ROWS = 1_048_575
@@ -32,34 +31,39 @@ MAX_DATA_ROWS = 1_048_575
 _UNSAFE_IN_NAME = r'[\\/:*?"<>|~\p{Cntrl}]|\A[._]|\A\z|\A(?=(?i:con|prn|aux|nul|com\d|lpt\d)(\.|\z))'
 _MAX_NAME_BYTES = 180
 
+_FILE = [*RFP, "part"]
+
 
 class ReportWorkbooks:
-    """The workbooks below ``root``. The table ``files`` tells where each part of each report is stored."""
+    """The workbooks below ``root``.
+
+    The table ``files`` tells where each part of each report is stored. ``begun`` lists the same before
+    writing starts, so that a file left by an interrupted run can be told from a published report.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rows_per_sheet: int = MAX_DATA_ROWS):
         if not 0 < rows_per_sheet <= MAX_DATA_ROWS:
             raise ValueError(f"rows_per_sheet must lie between 1 and {MAX_DATA_ROWS}")
         schema = "utility string, rfp_name string, report_path string, part bigint, path string"
         self.files = Table(spark, f"{root}/workbook_files", schema)
+        self.begun = Table(spark, f"{root}/workbooks_begun", schema)
         self._spark = spark
         self._root_uri = full_uri(spark, str(root))
         self._rows_per_sheet = rows_per_sheet
 
-    def write(self, tables: Mapping[str, DataFrame], reports: DataFrame, existing: DataFrame) -> None:
+    def write(self, sheets: ReportSheets, reports: DataFrame, existing: DataFrame) -> None:
         """Write ``reports``: utility, RFP, ``not_back``, ``report_path`` and the rows of its ``longest_sheet``.
 
-        ``tables`` are the five report tables of all RFPs, and ``existing`` has the ``path`` of earlier
-        reports. A file that is already there is left as it is.
+        ``sheets`` holds the rows of exactly these reports, and ``existing`` has the ``path`` of earlier
+        ones. A file that is already there is left as it is.
         """
         n_parts = F.greatest(F.ceil(F.col("longest_sheet") / self._rows_per_sheet), F.lit(1))
-        reports = stage(_with_stem(reports, existing).withColumn("n_parts", n_parts), "workbooks")
-        files = reports.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
-        files = files.select(*RFP, "report_path", "part", _part_path().alias("path"))
-
-        sheets = ReportSheets(tables)
-        headers = sheets.headers(files).selectExpr("path", "sheet_no", "true AS is_header", "cells", "0L AS number_cells")
-        bodies = self._assign_parts(sheets.bodies(), reports).withColumn("path", _part_path())
-        bodies = bodies.selectExpr("path", "sheet_no", "false AS is_header", "cells", "number_cells", *SORT_COLUMNS)
+        parts = _with_stem(reports, existing).withColumn("part", F.explode(F.sequence(F.lit(1), n_parts)))
+        files = self.begun.append(parts.select(*RFP, "report_path", "part", _part_path().alias("path")))
+
+        # Only header rows carry the path, so the many rows below them need no join to find their file.
+        headers = sheets.headers(files).selectExpr(*_FILE, "sheet_no", "path", "cells", "0L AS number_cells")
+        bodies = self._assign_parts(sheets.bodies(), oversized=small_table(files.where("part = 2").select(*RFP)))
         self._write_rows(bodies.unionByName(headers, allowMissingColumns=True))
         self.files.append(files.join(self.files.read(), "path", "left_anti"))
 
@@ -91,13 +95,12 @@ class ReportWorkbooks:
             .agg(F.max(F.array_join("header", ",")).alias("header"), F.sum("data_rows").alias("data_rows"))
         )
 
-    def _assign_parts(self, bodies: DataFrame, reports: DataFrame) -> DataFrame:
+    def _assign_parts(self, bodies: DataFrame, oversized: DataFrame) -> DataFrame:
         """Only the rows of oversized reports need a number to find their ``part``."""
-        fitting, oversized = (reports.where(test).select(*RFP, "stem") for test in ("n_parts = 1", "n_parts > 1"))
-        whole = lookup(bodies, fitting, RFP).withColumn("part", F.lit(1))
         if oversized.isEmpty():
-            return whole
-        numbered = number_rows(lookup(bodies, oversized, RFP), ["stem", "sheet_no"], list(SORT_COLUMNS), "part")
+            return bodies.withColumn("part", F.lit(1))
+        whole = join_small(bodies, oversized, RFP, how="left_anti").withColumn("part", F.lit(1))
+        numbered = number_rows(join_small(bodies, oversized, RFP), [*RFP, "sheet_no"], list(SORT_COLUMNS), "part")
         return whole.unionByName(numbered.withColumn("part", F.ceil(F.col("part") / self._rows_per_sheet)))
 
     def _write_rows(self, rows: DataFrame) -> None:
@@ -114,21 +117,28 @@ class ReportWorkbooks:
                     put_file(filesystem, f"{root}/{path}", pack_workbook(sheets))
                     yield pa.record_batch({"path": [path]})
 
-        by_file = rows.repartition(shuffle_partitions(self._spark), "path")
-        ordered = by_file.sortWithinPartitions(F.xxhash64("path"), "path", "sheet_no", F.desc("is_header"), *SORT_COLUMNS)
-        ordered.drop(*SORT_COLUMNS).mapInArrow(write, "path string").write.format("noop").mode("append").save()
+        (
+            rows.repartition(shuffle_partitions(self._spark), *_FILE)
+            .sortWithinPartitions(F.xxhash64(*_FILE), *_FILE, "sheet_no", F.isnull("path"), *SORT_COLUMNS)
+            .select("path", "sheet_no", "cells", "number_cells")
+            .mapInArrow(write, "path string")
+            .write.format("noop")
+            .mode("append")
+            .save()
+        )
 
 
 def _rendered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, pa.StringArray]]:
     """Number and render whole batches of sorted rows, then cut them where a header opens the next sheet."""
-    rows_so_far = 0
+    path, rows_so_far = None, 0
     for batch in batches:
-        index, is_header = np.arange(batch.num_rows), batch["is_header"].to_numpy(zero_copy_only=False)
+        index, is_header = np.arange(batch.num_rows), batch["path"].is_valid().to_numpy(zero_copy_only=False)
         row_numbers = index + 1 - np.maximum.accumulate(np.where(is_header, index, -rows_so_far))
         rows_so_far = row_numbers[-1]
         rendered = render_rows(batch["cells"], row_numbers, batch["number_cells"].to_numpy())
         for start, end in pairwise(sorted({0, *index[is_header].tolist(), batch.num_rows})):
-            yield batch["path"][start].as_py(), batch["sheet_no"][start].as_py(), rendered[start:end]
+            path = batch["path"][start].as_py() or path
+            yield path, batch["sheet_no"][start].as_py(), rendered[start:end]
 
 
 def _with_stem(reports: DataFrame, existing: DataFrame) -> DataFrame:

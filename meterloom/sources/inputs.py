@@ -1,13 +1,16 @@
 """The input tables and their schemas."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.functions.dates import utc_day
+from meterloom.functions.dates import utc_midnight
 from meterloom.toolkit.joins import small_table
+from meterloom.toolkit.staging import side_by_side
 
 _FEED_ROW = "utility string, src_rank int, file_date date, path string, row_no bigint, received_at timestamp"
 _FILE = "path string, modified_at timestamp"
@@ -36,6 +39,8 @@ SCHEMAS = {
 CONFIGURATION_TABLES = ("utility_profiles", "feed_patterns")
 FEED_TABLES = ("usage_reads", "account_responses")
 
+_STREAM_OPTIONS = {"maxBytesPerTrigger": 1 << 40}
+
 
 class InputError(ValueError):
     """The inputs cannot support the job that was asked for."""
@@ -68,8 +73,8 @@ class Inputs:
     def stream(self, name: str, **options: str | int) -> DataFrame:
         """A table as a stream: the one given under its name, or else its Parquet files as they appear.
 
-        ``options`` go to Spark's file source. To limit the size of a job's batches, pass it a stream that
-        was opened with ``maxBytesPerTrigger``.
+        ``options`` go to Spark's file source. By default they cut a large backlog into batches, so that
+        a failure does not repeat all of it.
         """
         if name in self._given:
             if not self._given[name].isStreaming:
@@ -77,7 +82,7 @@ class Inputs:
             return self._given[name]
         # A file stream refuses a path that names a single file, but accepts a pattern that matches it.
         pattern = self._path(name).removesuffix("t") + "[t]"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**(options or _STREAM_OPTIONS)).parquet(pattern)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, with some tables swapped for the given ones."""
@@ -87,19 +92,22 @@ class Inputs:
 
     def received_by(self, day: date) -> "Inputs":
         """The inputs as they stood at the end of a UTC day, without the feed rows loaded since."""
-        return self.replacing(**{name: self[name].where(utc_day("received_at") <= day) for name in FEED_TABLES})
+        received = F.col("received_at") < utc_midnight(day + timedelta(days=1))
+        return self.replacing(**{name: self[name].where(received) for name in FEED_TABLES})
 
     def require(self, *names: str) -> None:
         """Raise ``InputError`` if a table lacks a column, which Parquet would quietly read as nulls."""
-        faults = []
-        for name in names:
-            table = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
-            expected = StructType.fromDDL(SCHEMAS[name]).fieldNames()
-            if missing := [column for column in expected if column not in table.columns]:
-                faults.append(f"{name} lacks {', '.join(missing)}")
-        if faults:
+        missing = side_by_side(self.spark, [partial(self._missing_columns, name) for name in names])
+        if faults := [f"{name} lacks {', '.join(columns)}" for name, columns in zip(names, missing) if columns]:
             raise InputError("; ".join(faults))
 
+    def _missing_columns(self, name: str) -> list[str]:
+        try:
+            table = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
+        except AnalysisException as error:
+            raise InputError(f"Cannot open table {name} at {self._path(name)}") from error
+        return [column for column in StructType.fromDDL(SCHEMAS[name]).fieldNames() if column not in table.columns]
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise InputError(f"No DataFrame and no folder was given for table {name}")

@@ -34,7 +34,7 @@ def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") ->
     All other columns of ``files`` are passed on. Each file and ``sheet`` gives one log row, which has
     ``outcome``, ``header`` and ``data_rows``. With detail ``rows``, each row below the header follows,
     with its ``row_no`` and its ``cells`` by header; of repeated headers the leftmost counts. ``counts``
-    omits those rows. ``outline`` does not decode them either, and so cannot vouch for them.
+    omits those rows. ``outline`` counts them without decoding their cells, so blank rows count too.
 
     A damaged file is logged as unreadable and gives no rows at all.
     """

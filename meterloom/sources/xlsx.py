@@ -5,16 +5,24 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 from functools import cached_property
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 # Built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 _BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
+_DAY_ZERO_1900 = date(1899, 12, 30).toordinal()
+_DAY_ZERO_1904 = date(1904, 1, 1).toordinal()
+
+# A caller who wants only the header pays for little more than the first chunk.
+_FIRST_CHUNK_BYTES = 1 << 11
+_MAX_CHUNK_BYTES = 1 << 16
+
 
 class Workbook:
     """An open workbook. Damaged content raises an error, either here or while a sheet is read."""
@@ -37,40 +45,42 @@ class Workbook:
     def rows(self, sheet: str) -> Iterator[tuple[int, dict[int, str]]]:
         """Row number and ``{column number: text}`` of each row with any cell that is not empty or an error."""
         row_no, columns = 0, {}
-        for element in self._elements(self.sheets[sheet], "row"):
-            row_no = int(element.get("r", row_no + 1))
-            value_tag = element.tag.removesuffix("row") + "v"
+        for row in self._row_elements(self.sheets[sheet]):
+            row_no = int(row.get("r", row_no + 1))
+            value_tag = row.tag.removesuffix("row") + "v"
             cells, column = {}, 0
-            for cell in element:
+            for cell in row:
                 if letters := cell.get("r", "").rstrip("0123456789"):
                     column = columns.get(letters) or columns.setdefault(letters, _column_number(letters))
                 else:
                     column += 1
                 if text := self._text(cell, cell.findtext(value_tag)):
                     cells[column] = text
-            element.clear()
             if cells:
                 yield row_no, cells
 
     def count_rows(self, sheet: str) -> int:
-        """The number of rows in a sheet that this library wrote, found without decoding their cells."""
-        end_tag, count, tail = b"</row>", 0, b""
+        """The number of rows that have cells. The XML is checked for damage, but no cell is decoded."""
+        checker, end_tag, count, tail = expat.ParserCreate(), b"</row>", 0, b""
         with self._archive.open(self.sheets[sheet]) as member:
-            while chunk := member.read(1 << 20):
+            while chunk := member.read(_MAX_CHUNK_BYTES):
+                checker.Parse(chunk)
                 text = tail + chunk
                 count, tail = count + text.count(end_tag), text[1 - len(end_tag) :]
+        checker.Parse(b"", True)
         return count
 
     def _text(self, cell: Element, value: str | None) -> str | None:
         kind = cell.get("t", "n")
-        if kind == "inlineStr":
-            return "".join([_string(child) for child in cell if child.tag.endswith("}is")])
-        if not value or kind == "e":
-            return None
+        if not value:
+            inline = kind == "inlineStr"
+            return "".join([_string(child) for child in cell if child.tag.endswith("}is")]) if inline else None
         if kind == "s":
             return self._shared_strings[int(value)]
         if kind == "n":
             return self._day(value) if cell.get("s", "0") in self._date_styles else value
+        if kind == "e":
+            return None
         if kind == "b":
             return "TRUE" if value == "1" else "FALSE"
         return value.partition("T")[0] if kind == "d" else value
@@ -78,10 +88,9 @@ class Workbook:
     def _day(self, serial: str) -> str:
         try:
             days = int(float(serial))
-            if self._from_1904:
-                return (date(1904, 1, 1) + timedelta(days)).isoformat()
             # The 1900 system counts a 29 February 1900 that never was.
-            return (date(1899, 12, 30 if days > 59 else 31) + timedelta(days)).isoformat()
+            day_zero = _DAY_ZERO_1904 if self._from_1904 else _DAY_ZERO_1900 + (days < 60)
+            return date.fromordinal(day_zero + days).isoformat()
         except (OverflowError, ValueError):
             return serial
 
@@ -102,17 +111,20 @@ class Workbook:
         formats = [int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/{*}xf")]
         return {str(index) for index, number in enumerate(formats) if shows_date.get(number)}
 
-    def _elements(self, member: str, name: str) -> Iterator[Element]:
-        """Parse in growing chunks, so that a caller who wants only the header pays for little more."""
-        parser, size, suffix = ElementTree.XMLPullParser(), 1 << 11, "}" + name
+    def _row_elements(self, member: str) -> Iterator[Element]:
+        """Parse in growing chunks and take finished rows out of the tree, so that it stays small."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser, size = ElementTree.XMLParser(target=builder), _FIRST_CHUNK_BYTES
         with self._archive.open(member) as stream:
-            while size:
-                if chunk := stream.read(size):
-                    parser.feed(chunk)
-                else:
-                    parser.close()
-                size = min(8 * len(chunk), 1 << 18)
-                yield from [element for _, element in parser.read_events() if element.tag.endswith(suffix)]
+            while chunk := stream.read(size):
+                parser.feed(chunk)
+                size = min(16 * size, _MAX_CHUNK_BYTES)
+                if (rows := document.find("*/{*}sheetData")) is not None:
+                    yield from rows[:-1]
+                    del rows[:-1]
+        parser.close()
+        yield from document.iterfind("*/{*}sheetData/*")
 
     def _parse(self, member: str) -> Element:
         return ElementTree.fromstring(self._archive.read(member))

@@ -11,8 +11,9 @@ from meterloom.plans.pricing_run import PricingRun
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sources.inputs import Inputs
-from meterloom.streaming.job import StreamJob, batch_tag, first_sightings
+from meterloom.streaming.job import StreamJob, batch_tag, first_sightings, write_batch
 from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.staging import stage
 
 FOLLOW_UP_DAYS = 7
 
@@ -32,7 +33,8 @@ class AccountStatus(StreamJob):
         self._status = KeyedTable(self.spark, f"{self.folder}/account_status", ACCOUNT)
         if not self._status.exists():
             nothing = F.lit(None).cast("struct<description: string, reason: string>")
-            accounts = first_submissions(self._run.submissions).withColumns({"back": F.lit(False), "response": nothing})
+            waiting = {"back": F.lit(False), "response": nothing}
+            accounts = first_submissions(self._run.submissions).withColumns(waiting)
             self._status.replace(self._as_status(accounts))
 
     def changes(self) -> DataFrame:
@@ -45,7 +47,7 @@ class AccountStatus(StreamJob):
         return events.groupBy(*ACCOUNT).agg(F.max("back").alias("back"), F.min("response").alias("response"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        submitted = self._status.read().join(changes, ACCOUNT)
+        submitted = self._status.read().join(stage(changes, "batch", self.spark), ACCOUNT)
         self._status.upsert(self._as_status(submitted), batch_tag(batch))
 
     def result(self) -> DataFrame:
@@ -81,7 +83,7 @@ class RfpReadiness(StreamJob):
         return accounts.agg(F.min("received_at").alias("back_at"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        submitted = self._accounts.read().drop("back_at").join(changes, ACCOUNT)
+        submitted = self._accounts.read().drop("back_at").join(stage(changes, "batch", self.spark), ACCOUNT)
         arrived = self._accounts.upsert(submitted, batch_tag(batch))
         accounts = self._accounts.read(matching=arrived.select(*RFP).distinct())
         self._rfps.upsert(self._readiness(accounts), batch_tag(batch))
@@ -112,7 +114,8 @@ class ResponseFollowUp(StreamJob):
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs, root)
         schema = "utility string, account string, response_date date, usage_date date, usage_files bigint"
-        self._follow_ups = KeyedTable(self.spark, f"{self.folder}/response_followup", [*ACCOUNT, "response_date"], schema)
+        key = [*ACCOUNT, "response_date"]
+        self._follow_ups = KeyedTable(self.spark, f"{self.folder}/response_followup", key, schema)
         self._sightings = Table(self.spark, f"{self.folder}/sightings")
 
     def changes(self) -> DataFrame:
@@ -122,7 +125,7 @@ class ResponseFollowUp(StreamJob):
         return first_sightings(feed_rows_with_accounts(both, self.inputs["utility_profiles"]))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        new = self._sightings.append(changes, batch_tag(batch))
+        new = write_batch(self._sightings, changes, batch)
         sightings = lookup(self._sightings.read(), new.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
         responses = sightings.where("usage_path IS NULL").selectExpr(*ACCOUNT, "file_date AS response_date")
         # A delivery is listed under each response day that it could follow, so the range join is an equi-join.

@@ -13,7 +13,7 @@ from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sinks.usage_store import UsageStore
 from meterloom.sources.feed_files import RESPONSE_FEED, USAGE_FEED, FeedMatcher
 from meterloom.sources.inputs import Inputs
-from meterloom.streaming.job import StreamJob, batch_tag, first_sightings
+from meterloom.streaming.job import StreamJob, batch_tag, first_sightings, write_batch
 from meterloom.toolkit.staging import stage
 
 
@@ -52,7 +52,7 @@ class DistinctReads(StreamJob):
         return first_sightings(with_usage(self.inputs.stream("usage_reads")).select(*RAW_READ))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self._reads.append(changes, batch_tag(batch))
+        write_batch(self._reads, changes, batch)
 
     def result(self) -> DataFrame:
         return self._reads.read()
@@ -117,7 +117,7 @@ class FeedArrivals(StreamJob):
         )
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self._files.upsert(changes, batch_tag(batch))
+        write_batch(self._files, changes, batch)
 
     def result(self) -> DataFrame:
         days = self._files.read().groupBy(*self._DAY)

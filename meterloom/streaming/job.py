@@ -7,13 +7,15 @@ therefore grows with the number of keys, and is kept in RocksDB rather than on t
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meterloom.sinks.tables import Table
 from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.staging import stage, temporary_staging
+from meterloom.toolkit.staging import temporary_staging
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_STORE_CONF = {
@@ -22,6 +24,9 @@ STATE_STORE_CONF = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Starting a job briefly changes the session's settings, so jobs start one at a time.
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and tables lie in ``root/<name>``. Starting it again resumes it.
@@ -44,7 +49,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, changes: DataFrame, batch: int) -> None:
-        """Write one batch to the job's tables."""
+        """Write one batch to the job's tables. A stateful job must read it in full, and should do so once."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -54,7 +59,7 @@ class StreamJob(ABC):
         """Start the job. It looks for new files at an interval such as ``"5 minutes"``, or else only once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode("update" if self.stateful else "append").trigger(**trigger)
-        with _state_store_defaults(self.spark):
+        with _starting, _state_store_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
 
     def catch_up(self) -> DataFrame:
@@ -64,10 +69,6 @@ class StreamJob(ABC):
 
     def _on_batch(self, changes: DataFrame, batch: int) -> None:
         with temporary_staging(self.spark):
-            if self.stateful:
-                # State is committed only if the whole batch is read, which a replayed write would skip.
-                # Reading it back in the job's session also brings back adaptive execution.
-                changes = stage(changes, "batch", self.spark)
             self.store(changes, batch)
 
 
@@ -76,6 +77,16 @@ def batch_tag(batch: int) -> str:
     return f"batch_{batch}"
 
 
+def write_batch(table: Table, changes: DataFrame, batch: int) -> DataFrame:
+    """Add a stateful job's batch to a table once, and return its rows as stored.
+
+    Spark commits state only if the whole batch is read, so a replay must read what it need not write.
+    """
+    if table.has_tag(batch_tag(batch)):
+        changes.write.format("noop").mode("append").save()
+    return table.append(changes, batch_tag(batch))
+
+
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first appears. Needs update mode.
 

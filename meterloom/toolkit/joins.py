@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterloom.functions import ColumnOrName, as_column
 from meterloom.session import shuffle_partitions
 from meterloom.toolkit.staging import stage
 
@@ -12,6 +13,9 @@ SMALL_TABLE_ROWS = 20_000
 ROWS_PER_SALT = 50_000
 SALTED_KEYS = 10_000
 
+# Salts land in partitions by hash, so it takes many of them to load all partitions evenly.
+_SALTS_PER_PARTITION = 16
+
 
 def small_table(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Evaluate a table that should be small, such as one row per utility, and check that it is.
@@ -45,15 +49,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, "_extra_key"], how).drop("_extra_key")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The keys worth salting, and into how many ``_salts`` each should be split.
+def hot_keys(
+    sizes: DataFrame, keys: Sequence[str], size: ColumnOrName, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """From one row per key with its ``size``: the keys worth salting, and into how many ``_salts`` each.
 
-    Only the ``SALTED_KEYS`` largest are listed, which bounds the table. Any other key holds a tiny
-    share of the rows, and ``salted_join`` joins it in the ordinary way.
+    Only the ``SALTED_KEYS`` largest are listed, and only by their hash, which bounds the table in bytes.
+    Any other key holds a tiny share of the rows, and ``salted_join`` joins it in the ordinary way.
     """
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    large = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
-    return large.orderBy(F.desc("count"), *keys).limit(SALTED_KEYS).select(*keys, salts.alias("_salts"))
+    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    large = sizes.where(as_column(size) > rows_per_salt)
+    hashed = large.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.sum(size).alias("size"))
+    salts = F.least(F.ceil(F.col("size") / rows_per_salt), F.lit(most_salts))
+    return hashed.orderBy(F.desc("size"), "_key").limit(SALTED_KEYS).select("_key", salts.alias("_salts"))
 
 
 def salted_join(
@@ -64,8 +72,12 @@ def salted_join(
     The salt is a hash of the ``spread_by`` columns rather than a random number, so a retried task
     sends every row to the same place.
     """
-    keys, hot = list(keys), F.broadcast(hot)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    spread = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")

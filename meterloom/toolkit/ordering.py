@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.functions.amounts import median_of
 from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.staging import stage
 
 FILL_BLOCK_BITS = 16
-MEDIAN_LIST_ROWS = 100_000
+GROUP_ROWS_PER_TASK = 100_000
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns: str) -> DataFrame:
@@ -25,24 +26,20 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns
     return rows.groupBy(*keys).agg(F.max(F.struct(*order, *columns)).alias("_row")).select(*keys, "_row.*")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, task_rows: int = GROUP_ROWS_PER_TASK
+) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, as the bigint column ``name``.
 
-    Range partitioning cuts the sorted table into blocks of similar size, whatever the sizes of the
-    groups. Rows are numbered within their block and shifted by their group's rows in earlier blocks.
-    The blocks are staged because their boundaries come from a sample and must be drawn only once.
+    Groups of up to ``task_rows`` rows get a plain window, and larger ones are numbered across tasks.
     """
-    blocks = stage(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), name)
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    piece = F.struct(*keys, "_block").alias("_piece")
-    # Only the first group of a block can have begun earlier: at most one row per shuffle partition.
-    shifts = blocks.groupBy(*keys, "_block").count().select(piece, F.sum("count").over(earlier).alias("_shift"))
-    place = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
-    return (
-        blocks.select(*rows.columns, piece, place.alias("_place"))
-        .join(F.broadcast(shifts.where("_shift > 0")), "_piece", "left")
-        .select(*rows.columns, (F.col("_place") + F.coalesce("_shift", F.lit(0))).alias(name))
-    )
+    rows = stage(rows, name)
+    large = _large_groups(rows, keys, task_rows)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    if large.isEmpty():
+        return rows.withColumn(name, place)
+    in_one_task = join_small(rows, large, keys, how="left_anti").select(*rows.columns, place.alias(name))
+    return in_one_task.unionByName(_number_across_tasks(join_small(rows, large, keys), keys, order, name))
 
 
 def forward_fill(
@@ -92,25 +89,42 @@ def forward_fill(
 
 
 def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, list_rows: int = MEDIAN_LIST_ROWS
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, *also: Column, task_rows: int = GROUP_ROWS_PER_TASK
 ) -> DataFrame:
-    """Each group's exact median of the non-null column ``value``. ``rows`` is scanned more than once.
+    """Per group: the exact median of the non-null column ``value``, and any other aggregates in ``also``.
 
-    Groups of up to ``list_rows`` rows are sorted as a list. Larger ones are ranked across tasks.
+    Groups of up to ``task_rows`` rows are sorted as a list, and larger ones are ranked across tasks.
+    ``rows`` is scanned more than once.
     """
-    large = small_table(rows.groupBy(*keys).count().where(F.col("count") > list_rows))
-    values = rows.select(*keys, value)
-    lists = join_small(values, large, keys, how="left_anti").groupBy(*keys)
-    medians = lists.agg(F.sort_array(F.collect_list(value)).alias("sorted")).select(
-        *keys, F.expr("(sorted[(size(sorted) - 1) >> 1] + sorted[size(sorted) >> 1]) / 2").alias(name)
-    )
+    large = _large_groups(rows, keys, task_rows)
+    ordinary = join_small(rows, large, keys, how="left_anti")
+    medians = ordinary.groupBy(*keys).agg(median_of(F.collect_list(value)).alias(name), *also)
     if large.isEmpty():
         return medians
-    ranked = number_rows(_with_tiebreak(join_small(values, large, keys, "count")), keys, [value, "_tie"], "rank")
-    middle = ranked.where("abs(2 * rank - count - 1) <= 1")
-    return medians.unionByName(middle.groupBy(*keys).agg(F.avg(value).alias(name)))
+    # The hash lets range partitioning split a long run of equal values.
+    tied = join_small(rows, large, keys, "count").withColumn("_tie", F.xxhash64(*rows.columns))
+    ranked = _number_across_tasks(tied, keys, [value, "_tie"], "_rank")
+    in_the_middle = F.when(F.expr("abs(2 * _rank - count - 1) <= 1"), F.col(value))
+    return medians.unionByName(ranked.groupBy(*keys).agg(F.avg(in_the_middle).alias(name), *also))
+
 
+def _large_groups(rows: DataFrame, keys: Sequence[str], task_rows: int) -> DataFrame:
+    return small_table(rows.groupBy(*keys).count().where(F.col("count") > task_rows))
 
-def _with_tiebreak(rows: DataFrame) -> DataFrame:
-    """Give every row a lasting id, so that range partitioning can split a long run of equal values."""
-    return stage(rows.withColumn("_tie", F.monotonically_increasing_id()), "tiebreak")
+
+def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Cut the sorted rows into blocks of similar size, number each block, and shift by the earlier blocks.
+
+    The blocks are staged because Spark draws their boundaries at random, which must happen only once.
+    """
+    blocks = stage(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "blocks")
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    piece = F.struct(*keys, "_block").alias("_piece")
+    # Only the first group of a block can have begun earlier: at most one row per shuffle partition.
+    shifts = blocks.groupBy(*keys, "_block").count().select(piece, F.sum("count").over(earlier).alias("_shift"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
+    return (
+        blocks.select(*rows.columns, piece, place.alias("_place"))
+        .join(F.broadcast(shifts.where("_shift > 0")), "_piece", "left")
+        .select(*rows.columns, (F.col("_place") + F.coalesce("_shift", F.lit(0))).alias(name))
+    )

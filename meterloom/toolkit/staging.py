@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cached_property
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -46,6 +48,16 @@ def temporary_staging(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(location, True)
 
 
+class computed_once(cached_property):
+    """A cached property that other threads wait for, so that a table they all need is staged only once."""
+
+    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", RLock()):
+            return super().__get__(instance, owner)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -41,7 +41,13 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
 
 
 def _profiles() -> list[dict]:
-    settings = [("VELMAR", 4, 1, True), ("007", 6, 0, True), ("a b/c", 2, 0, False), ("future", 4, 0, True), ("idle", 4, 2, True)]
+    settings = [
+        ("VELMAR", 4, 1, True),
+        ("007", 6, 0, True),
+        ("a b/c", 2, 0, False),
+        ("future", 4, 0, True),
+        ("idle", 4, 2, True),
+    ]
     return [
         {
             "utility": utility,
@@ -56,14 +62,21 @@ def _profiles() -> list[dict]:
 
 
 def _patterns() -> list[dict]:
-    patterns = [("VELMAR", 0, "d[1]", 2), ("VELMAR", 1, "d[1]", 2), ("007", 0, "d 2", 3), ("007", 1, "d[1]", 2), ("future", 0, "f", 0)]
+    patterns = [
+        ("VELMAR", 0, "d[1]", 2),
+        ("VELMAR", 1, "d[1]", 2),
+        ("007", 0, "d 2", 3),
+        ("007", 1, "d[1]", 2),
+        ("future", 0, "f", 0),
+    ]
     return [dict(zip(("utility", "src_rank", "folder", "prefix_len"), pattern)) for pattern in patterns]
 
 
 def _spell(rng: random.Random, day: date) -> str | None:
     if rng.random() < 0.06:
         return rng.choice(_JUNK_DATES)
-    forms = [f"{day}", f"{day}", f" {day} 23:59:59 ", f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}", f"{day:%Y%m%d}"]
+    unpadded = f"{day.month}/{day.day}/{day.year}"
+    forms = [f"{day}", f"{day}", f" {day} 23:59:59 ", unpadded, f"{day:%m/%d/%Y}", f"{day:%Y%m%d}"]
     return rng.choice(forms)
 
 
@@ -105,7 +118,8 @@ def _feed_row(rng: random.Random, row_no: int) -> dict:
 
 def _reads(rng: random.Random) -> list[dict]:
     def amount() -> float | None:
-        return rng.choice([None, math.nan, math.inf, 0.0, -0.0, -rng.random(), *(rng.uniform(1, 900) for _ in range(9))])
+        awkward = [None, math.nan, math.inf, 0.0, -0.0, -rng.random()]
+        return rng.choice([*awkward, *(rng.uniform(1, 900) for _ in range(9))])
 
     rows = []
     for row_no in range(-40, 1500):
@@ -141,7 +155,8 @@ def _responses(rng: random.Random) -> list[dict]:
 
 def _feed_files() -> list[dict]:
     days = ["20240301", "20240403", "20240404", "20230101", "20240230", "3/1/2024", "99991231"]
-    names = [f"{prefix}{day}123456{suffix}" for prefix in ("", "a_", "é__") for day in days for suffix in (".xlsx", ".XLSX")]
+    stems = [f"{prefix}{day}123456" for prefix in ("", "a_", "é__") for day in days]
+    names = [stem + suffix for stem in stems for suffix in (".xlsx", ".XLSX")]
     folders = ["d[1]/", "d1/", "d 2/", "d 2/old/", "f/", ""]
     return [{"path": folder + name, "content": b"not a workbook"} for folder in folders for name in [*names, ".xlsx"]]
 

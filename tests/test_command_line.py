@@ -2,17 +2,18 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from meterloom import Inputs
+from meterloom import Inputs, Publication, ReportArchive
 from meterloom.cli import main
 from meterloom.queries.catalog import QUERIES
-from meterloom.sources.feed_files import FEED_SHEETS
+from meterloom.sources.feed_files import FEED_SHEETS, FeedMatcher
 from meterloom.sources.folders import inputs_from_folders, watch_files, with_snapshot_folders
 from meterloom.sources.snapshots import load_snapshots
 from meterloom.streaming.deliveries import WorkbookLanding
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 from tests.xlsx_files import make_workbook, read_workbook, records
 
 FEED_FILE = "drop/E&W [1] 5%+/f_20240325120000.xlsx"
@@ -30,7 +31,8 @@ def share(tmp_path):
     contents = {
         "utility_profiles.csv": b"utility,acct_len,ldc_code,read_type,in_all,output_folder,snapshot_folder\n"
         b"EW,4,9,1,true,reports/EW,snapshots\n",
-        "feed_patterns.csv": b"utility,feed,src_rank,folder,prefix_len\nEW,867,0,drop/E&W [1] 5%+,2\nEW,814,0,absent,2\n",
+        "feed_patterns.csv": b"utility,feed,src_rank,folder,prefix_len\n"
+        b"EW,867,0,drop/E&W [1] 5%+,2\nEW,814,0,absent,2\n",
         "desk/book 1.xlsx": make_workbook({"EW": [header, [7, date(2024, 3, 20), "Mill", "Acme"]]}),
         "desk/book 2.xlsx": make_workbook({"EW": [header, [8]]}),
         FEED_FILE: make_workbook({FEED_SHEETS["867"]: usage}),
@@ -56,6 +58,30 @@ def test_publishing_from_a_share_twice(share, tmp_path, capsys):
     assert "|EW|0|1|0|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_workbook_left_by_a_crash_is_still_announced(spark, share, monkeypatch):
+    def crash(_):
+        raise OSError("crash made up for the test")
+
+    command = ["publish", "--share", str(share), "--output", str(share), "--run-date", "2024-04-02"]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        patch.setattr(Publication, "_record", crash)
+        main(command)
+    assert (share / "reports/EW/Q2_2024/Mill - (1).xlsx").exists()
+    assert main(command) == 0
+    assert_rows(ReportArchive(spark, str(share)).outbox.read().select("subject"), [("EW--Mill",)])
+
+
+def test_the_example_configuration_tells_shared_folders_apart(spark):
+    root = str(Path(__file__).parents[1] / "examples/us_utilities")
+    inputs = inputs_from_folders(spark, root, "desk", root)
+    assert (inputs["utility_profiles"].count(), inputs["feed_patterns"].count()) == (18, 72)
+    prefixes = [("OhioEd", 39), ("PSEG", 37), ("PSEG", 38)]
+    paths = [(f"{folder}/867Response/Output/{'x' * n}20240325120000.xlsx",) for folder, n in prefixes]
+    manifest = FeedMatcher(inputs["feed_patterns"]).manifest(frame(spark, "path string", paths))
+    expected = [("OHIO", 1), ("Cleveland", 1), ("Toledo", 1), ("PSEG", 0), ("PSEG_NG", 1)]
+    assert_rows(manifest.select("utility", "src_rank"), expected)
+
+
 def test_an_unknown_utility_is_an_error(share, tmp_path, capsys):
     assert main(["publish", "--share", str(share), "--output", f"{tmp_path}/out", "--utility", "XX"]) == 1
     assert "Unknown utility" in capsys.readouterr().err and not (tmp_path / "out").exists()

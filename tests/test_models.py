@@ -39,7 +39,8 @@ def test_gap_filling_reproduces_both_margins(spark, request, tables):
 
 
 def test_gap_filling_follows_chains_and_leaves_unlinked_months_open(spark):
-    cells = [("a", 1, 10.0), ("a", 2, 20.0), ("b", 2, 200.0), ("b", 3, 50.0), ("c", 7, 5.0), ("c", 1, 0.0), ("d", 9, -1.0)]
+    cells = [("a", 1, 10.0), ("a", 2, 20.0), ("b", 2, 200.0), ("b", 3, 50.0), ("c", 7, 5.0)]
+    cells += [("c", 1, 0.0), ("d", 9, -1.0)]
     filled = fill_typical_year(frame(spark, PROFILE, [("U", *cell) for cell in cells]))
     years = {"a": [10.0, 20.0, 5.0, None], "b": [100.0, 200.0, 50.0, None], "c": [None, None, None, 5.0]}
     expected = [(account, month, use) for account, year in years.items() for month, use in zip([1, 2, 3, 7], year)]

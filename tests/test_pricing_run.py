@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from meterloom import Inputs, PricingRun, RunSettings, StagedPricingRun
 from meterloom.operators.proration import prorate
+from meterloom.queries.common import DEFAULT_SETTINGS
+from meterloom.sinks.report_tables import REPORT_SCHEMAS
 from tests.support import assert_rows, frame, rows_of, write_tables
 
 SETTINGS = RunSettings(lookback_days=10, run_date=date(2024, 4, 2))
@@ -72,13 +74,14 @@ def test_worked_example(spark, tmp_path, kind):
             ("E0000000555", date(2024, 1, 31), 31, 62.0),
         ],
     )
-    assert_rows(run.complete_months.select("prorated_use"), [(1260.0,), (450.0,), (62.0,)])
+    assert_rows(run.ts_summary.select("prorated_use"), [(1260.0,), (450.0,), (62.0,)])
     assert_rows(
         run.calendar_profile.select("account", "attr_month", "typical_use"),
         [(KEY, 1, 310.0), (KEY, 2, 840.0), (KEY, 3, 620.0), ("E0000000555", 1, 62.0)],
     )
+    decided = run.decide().join(run.completeness.select("rfp_name", "joined_reads"), "rfp_name")
     assert_rows(
-        run.decide().select("rfp_name", "joined_reads", "not_back", "decision", "report_path"),
+        decided.select("rfp_name", "joined_reads", "not_back", "decision", "report_path"),
         [
             ("Acme  HQ", 5, 1, "publish", "out/U/Q2_2024/Acme  HQ - (1).xlsx"),
             ("Beta 2", 0, 1, "no_data", None),
@@ -109,8 +112,8 @@ def test_a_resubmitted_account_is_doubled_and_split_between_rfps(run_of):
     run = run_of([{}], [{"rfp_name": "B"}, {"rfp_name": "A"}])
     assert_rows(run.monthly_usage, [("U", KEY, APRIL, "A", 60, 600.0)])
     assert_rows(run.calendar_profile.select("typical_use"), [(300.0,)])
-    assert_rows(run.complete_months, [])
-    assert_rows(run.completeness.drop("utility", "first_row"), [("A", 0, 0, 1), ("B", 1, 0, 1)])
+    assert_rows(run.ts_summary, [])
+    assert_rows(run.completeness.drop("utility", "first_row"), [("A", 1, 0, 0, 1), ("B", 1, 1, 0, 1)])
 
 
 def test_a_leap_february_is_scaled_to_28_days(run_of):
@@ -120,11 +123,12 @@ def test_a_leap_february_is_scaled_to_28_days(run_of):
 
 def test_a_gap_and_an_equal_overlap_pass_as_complete(run_of):
     run = run_of([{"to_date": "2023-04-15"}, {"from_date": "2023-04-11", "to_date": "2023-04-25"}])
-    assert_rows(run.complete_months.select("attr"), [(APRIL,)])
+    assert_rows(run.ts_summary.select("attr"), [(APRIL,)])
 
 
 def test_a_read_without_usage_adds_only_days(run_of):
-    run = run_of([{"to_date": "2023-04-15", "projected_usage": 150.0}, {"from_date": "2023-04-16", "projected_usage": None}])
+    first_half = {"to_date": "2023-04-15", "projected_usage": 150.0}
+    run = run_of([first_half, {"from_date": "2023-04-16", "projected_usage": None}])
     assert_rows(run.calendar_profile.select("attr_days_sum", "typical_use"), [(30, 150.0)])
 
 
@@ -155,3 +159,15 @@ def test_proration_preserves_days_and_usage(spark, periods):
     months = prorate(frame(spark, "id int, start_date date, end_date date, usage double", rows))
     totals = months.groupBy("id").agg(F.sum("attr_days"), F.sum("prorated_use"), F.min("attr_days") > 0)
     assert_rows(totals, [(number, days, 1000.0, True) for number, (_, days) in enumerate(periods) if days > 0])
+
+
+def test_a_narrowed_run_gives_the_same_reports_from_fewer_reads(spark, messy_dir):
+    whole = StagedPricingRun(Inputs(spark, messy_dir), DEFAULT_SETTINGS)
+    rfps = frame(spark, "utility string, rfp_name string", rows_of(whole.ts_summary, "utility", "rfp_name")[:1])
+    narrowed = whole.narrowed_to(rfps, n_submissions=10)
+    assert 0 < narrowed.reads.count() < whole.reads.count() / 2
+    for dataset in REPORT_SCHEMAS:
+        assert_rows(narrowed.report_table(dataset, rfps), whole.report_table(dataset, rfps))
+    assert_rows(narrowed.sheet_sizes.join(rfps, rfps.columns), whole.sheet_sizes.join(rfps, rfps.columns))
+    assert_rows(narrowed.month_numbers, whole.month_numbers)
+    assert whole.narrowed_to(rfps, n_submissions=10**9) is whole

@@ -34,9 +34,12 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, tmp_path):
     folder, root = worked_example(tmp_path), tmp_path / "out"
     with pytest.raises(InputError, match="Unknown utility 'u'"):
         reports.utility_report(spark, folder, output_root=root, utility="u")
-    pq.write_table(pq.read_table(f"{folder}/usage_reads.parquet").drop_columns("to_date"), f"{folder}/usage_reads.parquet")
+    reads = f"{folder}/usage_reads.parquet"
+    pq.write_table(pq.read_table(reads).drop_columns("to_date"), reads)
     with pytest.raises(InputError, match="usage_reads lacks to_date"):
         reports.all_utilities_report(spark, folder, output_root=root)
+    with pytest.raises(InputError, match="Cannot open table"):
+        reports.all_utilities_report(spark, f"{tmp_path}/nowhere", output_root=root)
     assert not root.exists()
 
 
@@ -54,7 +57,7 @@ def test_utilities_share_an_output_without_touching_each_other(spark, tmp_path):
     archive = ReportArchive(spark, f"{tmp_path}/out")
     assert rows_of(archive.read("monthly_usage"), "utility") == [("U",), ("V",)]
     assert rows_of(archive.outbox.read(), "subject") == [("U--A",), ("V--A",)]
-    assert set(rows_of(archive.input_issues.read(), "utility", "table", "issue")) == {
+    assert set(rows_of(archive.log("input_issues").read(), "utility", "table", "issue")) == {
         ("V", "account_responses", "no_data"),
         ("W", "usage_reads", "no_data"),
         ("X", "submissions", "no_profile"),

@@ -20,6 +20,10 @@ SUBMISSION_HEADER = ["AccountNumber", "Day Submitted", "RFP Name", "Broker"]
 USAGE_SHEET = FEED_SHEETS["867"]
 
 
+def usage_file(*rows: list) -> bytes:
+    return make_workbook({USAGE_SHEET: list(rows)})
+
+
 def test_every_kind_of_cell():
     cells = {
         '<c t="s"><v>0</v></c>': " rich text",
@@ -54,7 +58,8 @@ def test_a_sheet_longer_than_one_batch(spark):
 
 
 def test_submission_sheets_and_their_problems(spark, tmp_path):
-    shuffled = [["Notes", *reversed(SUBMISSION_HEADER), "Broker"], [None, "B", "R", date(2024, 3, 1), 12, "later"], ["note"]]
+    header = ["Notes", *reversed(SUBMISSION_HEADER), "Broker"]
+    shuffled = [header, [None, "B", "R", date(2024, 3, 1), 12, "later"], ["note"]]
     whole = make_workbook({"Cover": [["x"]], "U": shuffled, "u": [SUBMISSION_HEADER, ["1"]]})
     # The third workbook is cut off on purpose.
     books = {"a": whole, "b": make_workbook({"U": [SUBMISSION_HEADER[:3], ["1"]]}), "c": whole[:200]}
@@ -67,8 +72,8 @@ def test_submission_sheets_and_their_problems(spark, tmp_path):
 def test_usage_files_stack_by_name_and_broken_ones_give_no_rows(spark, tmp_path):
     # The last three files are damaged on purpose.
     contents = [
-        make_workbook({USAGE_SHEET: [["TotalUsage", "AccountNumber", "b", "B c", "B", None], [" 5", "01", "x", "y", 3, "z"]]}),
-        make_workbook({USAGE_SHEET: [["ProjectedUsage", "TotalUsage", "LDC"], ["NaN", 7, 41], [], [None, None, None, "z"]]}),
+        usage_file(["TotalUsage", "AccountNumber", "b", "B c", "B", None], [" 5", "01", "x", "y", 3, "z"]),
+        usage_file(["ProjectedUsage", "TotalUsage", "LDC"], ["NaN", 7, 41], [], [None, None, None, "z"]),
         make_workbook({"Cover": [["x"]]}),
         make_workbook({USAGE_SHEET: "<row><c><v>1</v></c></row>" * 500 + "<row>"}),
         b"<html>",
@@ -82,6 +87,7 @@ def test_usage_files_stack_by_name_and_broken_ones_give_no_rows(spark, tmp_path)
         files.feed_availability(spark, folder),
         [("U", "867", 6, 3, 1, 3, date(2024, 3, 25), "partial"), ("U", "814", 0, 0, 0, 0, None, "no_files")],
     )
+    assert files.feed_header_drift(spark, folder).count() == 2
 
 
 class PlainReading:
@@ -135,7 +141,9 @@ def test_sample_submission_workbooks(spark, data_dir, plain):
     assert_rows(files.scan_submissions(spark, data_dir), plain.submissions())
 
 
-@pytest.mark.parametrize(("query", "feed"), [(files.scan_usage_workbooks, "867"), (files.scan_response_workbooks, "814")])
+@pytest.mark.parametrize(
+    ("query", "feed"), [(files.scan_usage_workbooks, "867"), (files.scan_response_workbooks, "814")]
+)
 def test_sample_feed_workbooks(spark, data_dir, plain, query, feed):
     result = query(spark, data_dir)
     assert_rows(result, [tuple(map(row.get, result.columns)) for row in plain.feed_rows(feed)])
@@ -150,6 +158,23 @@ def test_sample_feed_availability(spark, data_dir, plain):
     assert_rows(files.feed_availability(spark, data_dir).drop("last_file_date", "status"), expected)
 
 
+def test_sample_load_log(spark, data_dir, plain):
+    outcomes = [(file, *plain.outcome(file["path"], file["feed"])) for file in plain.manifest()]
+    expected = [(*list(file.values())[:5], outcome, len(rows)) for file, outcome, rows in outcomes]
+    assert_rows(files.scan_feed_workbooks(spark, data_dir), expected)
+
+
+def test_sample_stacked_columns(spark, data_dir, plain):
+    n_files, filled_rows = Counter(), Counter()
+    for file in plain.manifest():
+        feed, (outcome, rows) = (file["utility"], file["feed"]), plain.outcome(file["path"], file["feed"])
+        if outcome == "loaded":
+            sheet = plain.books[file["path"]][FEED_SHEETS[file["feed"]]]
+            n_files.update({(*feed, header) for header in sheet.get(1, {}).values()})
+            filled_rows.update((*feed, header) for row in rows.values() for header in row)
+    assert_rows(files.feed_union(spark, data_dir), [(*key, n, filled_rows[key]) for key, n in n_files.items()])
+
+
 def test_sample_header_drift(spark, data_dir, plain):
     seen = defaultdict(lambda: defaultdict(list))
     for path, book in plain.books.items():

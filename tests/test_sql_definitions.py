@@ -1,27 +1,45 @@
-"""Every query that SQL can state gives the rows of its SQL definition."""
+"""Every query that SQL can state gives the rows of its SQL definition, and every query copes with no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
+from meterloom import temporary_staging
 from meterloom.queries.catalog import QUERIES, has_sql, sql_definition
 from tests.support import assert_rows, run_sql, write_tables
 
-DEFINED = [name for name in QUERIES if has_sql(name)]
 
+@pytest.fixture(scope="module")
+def folders(tiny_dir, messy_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), utility_profiles=[{"utility": "VELMAR"}])
+    return {"sample": tiny_dir, "messy": messy_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The pending result of each selected test. Queries run several at a time, since each leaves cores idle."""
+
+    def run(tables: str, name: str) -> pa.Table:
+        with temporary_staging(spark):
+            return QUERIES[name](spark, folders[tables]).toArrow()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, tiny_dir, name):
-    assert_rows(QUERIES[name](spark, tiny_dir), run_sql(tiny_dir, sql_definition(name)))
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_tables(spark, messy_dir, name):
-    expected = run_sql(messy_dir, sql_definition(name))
-    assert expected.num_rows > 0
-    assert_rows(QUERIES[name](spark, messy_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "messy"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
+def test_query_matches_its_sql(results, folders, tables, name):
+    expected = run_sql(folders[tables], sql_definition(name))
+    assert tables != "messy" or expected.num_rows > 0
+    assert_rows(results[tables, name].result(), expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, tmp_path, name):
-    folder = write_tables(tmp_path, utility_profiles=[{"utility": "VELMAR"}])
+def test_query_copes_without_rows(results, tables, name):
     one_row_per_profile = {"read_type_check": 1, "feed_availability": 2}
-    assert len(QUERIES[name](spark, folder).collect()) == one_row_per_profile.get(name, 0)
+    assert results[tables, name].result().num_rows == one_row_per_profile.get(name, 0)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from meterloom import Inputs
 from meterloom.queries.catalog import sql_definition
 from meterloom.queries.history import feed_quality_by_file, usage_store_merge
-from meterloom.queries.usage import usage_summaries
+from meterloom.queries.usage import period_daily_rate, usage_summaries
 from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sinks.usage_store import UsageStore
 from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
@@ -81,6 +81,13 @@ def test_every_faulty_row_is_quarantined_once(spark, messy_dir, tmp_path):
     assert len(causes) == 5 and causes == {cause: counts[f"sum({cause})"] for cause in causes}
 
 
+def test_reads_with_an_unreadable_date_are_set_aside(spark, tmp_path):
+    reads = [{"account": "1"}, {"account": "1", "to_date": "TBD"}, {"account": "1", "from_date": None}]
+    folder = write_tables(tmp_path, submissions=[{"account": "1"}], usage_reads=reads + reads)
+    assert rows_of(period_daily_rate(spark, folder, output_root=tmp_path), "row_no", "daily_use") == [(1, 10.0)]
+    assert rows_of(Table(spark, tmp_path / "undated_reads").read(), "row_no") == [(2,), (3,)]
+
+
 def test_a_rerun_replaces_the_summaries(spark, tmp_path):
     for usage in (300.0, 600.0):
         reads = [{"account": "1", "projected_usage": usage}, {"account": "1", "to_date": "TBD"}]

@@ -19,7 +19,13 @@ def grouped(pairs) -> dict:
 
 def test_spellings_merge_but_similar_firms_stay_apart(spark, tmp_path):
     firms = {
-        "Marlowe Énergie": ["MARLOWE ENERGIE", "Marlowe Énergie, L.L.C.", "Marlowe", "Marlwe Énergie", "Malrowe Énergie"],
+        "Marlowe Énergie": [
+            "MARLOWE ENERGIE",
+            "Marlowe Énergie, L.L.C.",
+            "Marlowe",
+            "Marlwe Énergie",
+            "Malrowe Énergie",
+        ],
         "Harlowe Énergie": ["harlowe énergie"],
         "Finch & Webb": ["Finch and Webb Inc."],
         "Northway Gas": [],
@@ -33,7 +39,8 @@ def test_spellings_merge_but_similar_firms_stay_apart(spark, tmp_path):
     expected = {firm: {firm, *variants} for firm, variants in firms.items()} | {name: {name} for name in loners}
     assert grouped(rows_of(result, "broker", "firm")) == expected
     relations = dict(rows_of(result, "broker", "relation"))
-    assert [relations[name] for name in firms["Marlowe Énergie"]] == ["styling", "styling", "abbreviation", "typo", "typo"]
+    found = [relations[name] for name in firms["Marlowe Énergie"]]
+    assert found == ["styling", "styling", "abbreviation", "typo", "typo"]
 
 
 def test_a_slip_above_a_long_rfp_does_not_name_the_firm(spark, tmp_path):

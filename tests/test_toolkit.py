@@ -2,6 +2,7 @@
 
 import random
 import statistics
+import time
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from meterloom.toolkit.folders import new_shared_folder
 from meterloom.toolkit.graphs import connected_components, resolve_roots
 from meterloom.toolkit.joins import hot_keys, join_small, lookup, salted_join, small_table
 from meterloom.toolkit.ordering import exact_median, forward_fill, number_rows
-from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
+from meterloom.toolkit.staging import computed_once, side_by_side, stage, temporary_staging
 from tests.support import assert_rows, final_plan, frame
 
 
@@ -26,7 +27,8 @@ def many_partitions(set_conf):
 
 @pytest.fixture
 def skewed(spark):
-    return spark.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
+    ids = spark.range(0, 30_000, 1, 8)
+    return ids.selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
 
 
 @pytest.mark.parametrize(("gaps", "block_bits"), [([1], 3), ([1, 2, 500], 6), ([1, 2**50], 16)])
@@ -43,24 +45,27 @@ def test_forward_fill_matches_one_window(spark, gaps, block_bits, keep_own):
     assert_rows(filled, expected)
 
 
-def test_number_rows_matches_one_window(skewed, many_partitions):
+@pytest.mark.parametrize("task_rows", [1, 100, 100_000])
+def test_number_rows_matches_one_window(skewed, many_partitions, task_rows):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("text")))
-    assert_rows(number_rows(skewed, ["key"], ["text"], "n"), expected)
+    assert_rows(number_rows(skewed, ["key"], ["text"], "n", task_rows), expected)
 
 
 def test_exact_median_of_small_and_large_groups(spark, many_partitions):
     rng = random.Random(2)
-    groups = {size: [float(rng.choice([5, rng.randrange(-50, 50)])) for _ in range(size)] for size in (1, 2, 9, 400, 501)}
+    sizes = (1, 2, 9, 400, 501)
+    groups = {size: [float(rng.choice([5, rng.randrange(-50, 50)])) for _ in range(size)] for size in sizes}
     groups[0] = [float(value) for value in range(300)]
     table = frame(spark, "key int, value double", [(key, value) for key, values in groups.items() for value in values])
     expected = [(key, statistics.median(values)) for key, values in groups.items()]
-    assert_rows(exact_median(table, ["key"], "value", "median", list_rows=10), expected)
+    assert_rows(exact_median(table, ["key"], "value", "median", task_rows=10), expected)
 
 
 def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed, many_partitions, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     table = spark.range(1500).selectExpr("id % 900 AS key", "id AS other")
-    joined = salted_join(skewed, table, ["key"], hot_keys(skewed, ["key"], rows_per_salt=200), ["id"])
+    hot = hot_keys(skewed.groupBy("key").count(), ["key"], "count", rows_per_salt=200)
+    joined = salted_join(skewed, table, ["key"], hot, ["id"])
     assert_rows(joined, skewed.join(table, "key"))
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.25 * sum(sizes)
@@ -104,7 +109,8 @@ def test_connected_components_of_a_long_chain_a_star_and_random_links(spark):
 
 def test_resolve_roots_of_deep_and_bushy_trees(spark):
     rng = random.Random(4)
-    parents = {node: None if node in (0, 150, 151) else node - 1 if node < 150 else rng.randrange(node) for node in range(300)}
+    parents = dict.fromkeys((0, 150, 151)) | {node: node - 1 for node in range(1, 150)}
+    parents |= {node: rng.randrange(node) for node in range(152, 300)}
     found = defaultdict(tuple)
     for node, parent in parents.items():
         found[node] = (node, 0) if parent is None else (found[parent][0], found[parent][1] + 1)
@@ -123,6 +129,20 @@ def test_temporary_staging_removes_only_what_was_staged_inside(spark):
     assert outside.exists() and not any(folder.exists() for folder in inside)
 
 
+def test_threads_share_one_computation(spark):
+    class Slow:
+        calls = 0
+
+        @computed_once
+        def value(self) -> int:
+            self.calls += 1
+            time.sleep(0.2)
+            return self.calls
+
+    slow = Slow()
+    assert side_by_side(spark, [lambda: slow.value] * 4) == [1] * 4
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(conf: dict) -> SimpleNamespace:
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -27,10 +27,12 @@ def test_the_five_sheets_of_the_worked_example(spark, tmp_path):
 
     acme, line = sheets_of(folder / "Acme  HQ - (1).xlsx"), {"RFP_Name": "Acme  HQ", "AccountNumber": KEY}
     assert list(acme) == ["Acct_Data", "867 Data", "cal_summary", "tab_summary", "ts_data"]
-    assert [(row["Acct Status"], row.get("Reason")) for row in acme["Acct_Data"]] == [("Back", None), ("Not Back", "Account not found")]
+    statuses = [(row["Acct Status"], row.get("Reason")) for row in acme["Acct_Data"]]
+    assert statuses == [("Back", None), ("Not Back", "Account not found")]
     assert [row["ProjectedUsage"] for row in acme["867 Data"]] == [1260, 300, 600, 9, 50]
     assert acme["cal_summary"] == [{**line, "1": 310, "2": 840, "3": 620}]
-    assert acme["tab_summary"] == [{**line, "2023-02-28": 1260, "2024-01-31": 170, "2024-02-29": 450, "2024-03-31": 280}]
+    history = {"2023-02-28": 1260, "2024-01-31": 170, "2024-02-29": 450, "2024-03-31": 280}
+    assert acme["tab_summary"] == [{**line, **history}]
     assert [(row["attr"], row["month_days"]) for row in acme["ts_data"]] == [("2023-02-28", 28), ("2024-02-29", 29)]
 
     gamma = read_workbook((folder / "Gamma.xlsx").read_bytes())
@@ -49,12 +51,14 @@ def test_awkward_text_and_wide_grids_come_back_unchanged(spark, tmp_path):
     content = read_workbook((tmp_path / "out/U/Q2_2024/A.xlsx").read_bytes(), float)
     assert records(content["867 Data"])[2]["Remark"] == remark
     header, amounts = content["tab_summary"][1], list(content["tab_summary"][2].values())[2:]
-    assert [header[letters] for letters in ("Z", "AA", "ZZ", "AAA")] == ["1961-12-31", "1962-01-31", "2018-04-30", "2018-05-31"]
+    boundary_headers = [header[letters] for letters in ("Z", "AA", "ZZ", "AAA")]
+    assert boundary_headers == ["1961-12-31", "1962-01-31", "2018-04-30", "2018-05-31"]
     assert sum(amounts) == pytest.approx(1e-7)
 
 
 def test_stored_names_are_safe_and_never_collide(spark, tmp_path):
-    names = ["plain", "Twin", "twin", "a\\b", "a*b", "a-b", "", "..", "_x", "NUL", "工" * 99, "工" * 98 + "x", "B - (1)", "B"]
+    names = ["plain", "Twin", "twin", "a\\b", "a*b", "a-b", "", "..", "_x", "NUL"]
+    names += ["工" * 99, "工" * 98 + "x", "B - (1)", "B"]
     submissions = [{"account": str(number), "rfp_name": name} for number, name in enumerate(names)]
     reads = [{"account": row["account"]} for row in submissions]
     folder = write_tables(tmp_path, submissions=[*submissions, {"account": "99", "rfp_name": "B"}], usage_reads=reads)
@@ -70,7 +74,8 @@ def test_stored_names_are_safe_and_never_collide(spark, tmp_path):
 def test_a_long_report_continues_in_further_files(spark, tmp_path, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     submissions = [{"account": str(number)} for number in range(25, 0, -1)] + [{"account": "50", "rfp_name": "Small"}]
-    folder = write_tables(tmp_path, submissions=submissions, usage_reads=[{"account": row["account"]} for row in submissions])
+    reads = [{"account": row["account"]} for row in submissions]
+    folder = write_tables(tmp_path, submissions=submissions, usage_reads=reads)
     archive = publish(spark, folder, tmp_path, rows_per_sheet=10)
     parts = [sheets_of(tmp_path / f"out/U/Q2_2024/A{part}.xlsx") for part in ("", "~part2", "~part3")]
     keys = [f"E{number:010d}" for number in range(1, 26)]

@@ -30,7 +30,8 @@ def make_workbook(sheets: dict[str, list[list] | str], shared_strings: str = "",
     links += [("a", "styles", "styles.xml"), ("b", "sharedStrings", "strings.xml")]
     relations = "".join(f'<Relationship Id="{i}" Type="{_RELATIONS}/{kind}" Target="{to}"/>' for i, kind, to in links)
     members["xl/_rels/workbook.xml.rels"] = f"<Relationships>{relations}</Relationships>"
-    members["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">{settings}<sheets>{"".join(tabs)}</sheets></workbook>'
+    book = f"{settings}<sheets>{''.join(tabs)}</sheets>"
+    members["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_RELATIONS}">{book}</workbook>'
     members["xl/styles.xml"] = _STYLES
     members["xl/strings.xml"] = f"<sst {_MAIN}>{shared_strings}</sst>"
     buffer = io.BytesIO()
@@ -47,7 +48,9 @@ def read_workbook(content: bytes, number=str) -> dict[str, dict[int, dict[str, o
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(member: str, tag: str) -> list:
-        return minidom.parseString(archive.read(member)).getElementsByTagName(tag) if member in archive.namelist() else []
+        if member not in archive.namelist():
+            return []
+        return minidom.parseString(archive.read(member)).getElementsByTagName(tag)
 
     strings = [_text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
     links = {link.getAttribute("Id"): link for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
