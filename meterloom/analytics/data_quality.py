@@ -13,18 +13,21 @@ from meterloom.toolkit.ordering import exact_median
 from meterloom.toolkit.staging import stage
 
 
-def faults_by_file(inspected: DataFrame) -> DataFrame:
+def faults_by_file(reads: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per utility and file: its distinct rows by cause of rejection, and how many rows were loaded again.
 
-    Distinct row numbers are counted as bits, 64 to a word, so up to 64 rows are shuffled as one.
+    ``rejected`` comes from ``rejected_reads``, so no row is inspected a second time. Distinct row numbers
+    are counted as bits, 64 to a word, so up to 64 rows are shuffled as one.
     """
-    words = inspected.groupBy(
-        "utility", "path", F.coalesce("cause", F.lit("usable")).alias("class"), F.shiftright("row_no", 6)
-    ).agg(F.expr("bit_count(bit_or(shiftleft(1L, int(row_no & 63)))) AS rows"), F.count("*").alias("loaded"))
-    classes = [total(F.when(F.col("class") == name, F.col("rows"))).alias(name) for name in (*FAULTS, "usable")]
-    return words.groupBy("utility", "path").agg(
-        F.sum("rows").alias("n_rows"), F.expr("sum(loaded - rows) AS reloaded_rows"), *classes
+    file = ["utility", "path"]
+    sizes = (
+        reads.groupBy(*file, F.shiftright("row_no", 6))
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, int(row_no & 63)))) AS rows"), F.count("*").alias("loaded"))
+        .groupBy(*file)
+        .agg(F.sum("rows").alias("n_rows"), F.expr("sum(loaded - rows) AS reloaded_rows"))
     )
+    faults = rejected.groupBy(*file).agg(*[F.count_if(F.col("cause") == cause).alias(cause) for cause in FAULTS])
+    return sizes.join(faults, file, "left").fillna(0).withColumn("usable", F.expr(" - ".join(["n_rows", *FAULTS])))
 
 
 def restatements(usable: DataFrame) -> DataFrame:
@@ -75,15 +78,16 @@ def day_count_errors(months: DataFrame) -> DataFrame:
     )
 
 
-def check_read_types(history: DataFrame, profiles: DataFrame) -> DataFrame:
+def check_read_types(usable: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per utility: how each meter's consecutive periods meet, and the ``read_type`` that this suggests.
 
-    Reads are first reduced to one row per meter and start day, so the calendar bounds the window. Reads
-    that start together pair up among themselves, and such a pair overlaps by exactly one day only when
-    the shorter read lasts one day.
+    Reads, which may repeat, are first reduced to their distinct end days per meter and start day, so the
+    calendar bounds both the sets and the window. Reads that start together pair up among themselves, and
+    such a pair overlaps by exactly one day only when the shorter read lasts one day.
     """
-    starts = history.groupBy(*METER, "start_date").agg(
-        F.count("*").alias("n_reads"), F.min("end_date").alias("first_end"), F.max("end_date").alias("last_end")
+    ends = usable.groupBy(*METER, "start_date").agg(F.collect_set("end_date").alias("ends"))
+    starts = ends.selectExpr(
+        *METER, "start_date", "size(ends) AS n_reads", "array_min(ends) AS first_end", "array_max(ends) AS last_end"
     )
     previous_end = F.lag("last_end").over(Window.partitionBy(*METER).orderBy("start_date"))
     pairs = (

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import total
@@ -42,9 +42,15 @@ def reconcile(submissions: DataFrame, reads: DataFrame, responses: DataFrame) ->
 
 
 def resubmissions(submissions: DataFrame) -> DataFrame:
-    """The accounts submitted more than once, and whether their status and usage go to different RFPs."""
+    """The accounts submitted more than once, and whether their status and usage go to different RFPs.
+
+    Few accounts are, so a plain count finds them before the distinct counts describe them.
+    """
+    submissions = stage(submissions, "submissions")
+    repeated = submissions.groupBy(*ACCOUNT).count().where("count > 1")
     return (
-        submissions.groupBy(*ACCOUNT)
+        lookup(submissions, repeated, ACCOUNT, "left_semi")
+        .groupBy(*ACCOUNT)
         .agg(
             F.count("*").alias("n_submissions"),
             F.count_distinct("rfp_name").alias("n_rfps"),
@@ -54,7 +60,6 @@ def resubmissions(submissions: DataFrame) -> DataFrame:
             F.min_by("rfp_name", "row_no").alias("status_rfp"),
             F.min("rfp_name").alias("usage_rfp"),
         )
-        .where("n_submissions > 1")
         .withColumn("credit_differs", F.expr("status_rfp IS DISTINCT FROM usage_rfp"))
     )
 
@@ -67,7 +72,7 @@ def typo_matches(submissions: DataFrame, reads: DataFrame) -> DataFrame:
     """
     accounts = first_submissions(submissions).join(reads_per_account(reads), ACCOUNT, "full")
     unpaired = stage(accounts.where("account IS NOT NULL AND (row_no IS NULL OR n_reads IS NULL)"), "unpaired")
-    signed = unpaired.select("*", F.inline(_slip_signatures(F.col("account"))))
+    signed = _with_slip_signatures(unpaired)
     signature = ["utility", "slip", "position", "rest"]
     missing = signed.where("n_reads IS NULL").select(*signature, "account", "rfp_name")
     unclaimed = signed.where("row_no IS NULL").selectExpr(
@@ -147,21 +152,16 @@ def backlog(submissions: DataFrame, reads: DataFrame, days: DataFrame) -> DataFr
     return daily.withColumn("still_open", still_open).where("wanted").drop("wanted")
 
 
-def _slip_signatures(key: Column) -> Column:
-    def signature(slip: str, position: Column, *rest: Column) -> Column:
-        head = F.left(key, position - 1)
-        return F.struct(F.lit(slip).alias("slip"), position.alias("position"), F.concat(head, *rest).alias("rest"))
-
-    def without_character(position: Column) -> Column:
-        return signature("substitution", position, F.substr(key, position + 1))
-
-    def with_pair_sorted(position: Column) -> Column:
-        pair = F.substring(key, position, 1), F.substring(key, position + 1, 1)
-        return signature("swap", position, F.least(*pair), F.greatest(*pair), F.substr(key, position + 2))
-
-    positions = F.sequence(F.lit(1), F.length(key))
-    pair_positions = F.slice(positions, 1, F.length(key) - 1)
-    return F.concat(F.transform(positions, without_character), F.transform(pair_positions, with_pair_sorted))
+def _with_slip_signatures(accounts: DataFrame) -> DataFrame:
+    """Per ``position`` of a key: the ``rest`` without that character, and with it and the next one sorted."""
+    key, position = F.col("account"), F.col("position")
+    pair = F.substring(key, position, 1), F.substring(key, position + 1, 1)
+    rests = {
+        "substitution": F.overlay(key, F.lit(""), position, 1),
+        "swap": F.when(position < F.length(key), F.overlay(key, F.concat(F.least(*pair), F.greatest(*pair)), position)),
+    }
+    positions = accounts.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(key))))
+    return positions.withColumns(rests).unpivot(positions.columns, list(rests), "slip", "rest")
 
 
 def _stack(*tables: DataFrame) -> DataFrame:

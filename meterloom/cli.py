@@ -1,4 +1,4 @@
-"""The command line: publish reports, run any query, or keep a streaming job running."""
+"""The command line: publish reports, run any query, load snapshots, or keep a streaming job running."""
 
 import argparse
 import inspect
@@ -15,8 +15,10 @@ from meterloom.plans.publishing import TABLES, WORKBOOKS, Publication, ReportArc
 from meterloom.queries.catalog import QUERIES
 from meterloom.session import build_session
 from meterloom.settings import RunSettings
-from meterloom.sources.folders import inputs_from_folders
+from meterloom.sinks.tables import Table
+from meterloom.sources import folders
 from meterloom.sources.inputs import InputError, Inputs
+from meterloom.sources.snapshots import load_snapshots
 from meterloom.streaming.accounts import AccountStatus, ResponseFollowUp, RfpReadiness
 from meterloom.streaming.deliveries import DistinctReads, FeedArrivals, MonthlyHistory, WorkbookLanding
 from meterloom.toolkit.joins import SMALL_TABLE_ROWS
@@ -58,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _publish(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     if args.share:
-        inputs = inputs_from_folders(spark, args.share, args.submissions_folder, args.output)
+        inputs = folders.inputs_from_folders(spark, args.share, args.submissions_folder, args.output)
     else:
         inputs = Inputs(spark, args.data)
     if args.share or args.from_workbooks:
@@ -80,9 +82,22 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: RunSettings)
         result.show(args.rows, truncate=40)
 
 
+def _snapshot(spark: SparkSession, args: argparse.Namespace, _: RunSettings) -> None:
+    rows, rejected = load_snapshots(_inputs(spark, args, folders.with_snapshot_folders))
+    Table(spark, f"{args.output}/snapshot_rows").replace(rows.where("file_ok").drop("file_ok"))
+    Table(spark, f"{args.output}/rejected_snapshots").replace(rejected).show(SMALL_TABLE_ROWS, truncate=False)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
-    job = STREAM_JOBS[args.name]
-    job(Inputs(spark, args.data), args.output, **_accepted(job, settings=settings)).start(args.every).awaitTermination()
+    kind = STREAM_JOBS[args.name]
+    job = kind(_inputs(spark, args, folders.with_watched_feeds), args.output, **_accepted(kind, settings=settings))
+    job.start(None if args.once else args.every).awaitTermination()
+
+
+def _inputs(spark: SparkSession, args: argparse.Namespace, add_folders: Callable[[Inputs, str], Inputs]) -> Inputs:
+    if args.data:
+        return Inputs(spark, args.data)
+    return add_folders(folders.read_configuration(spark, args.share), args.share)
 
 
 def _accepted(function: Callable, **arguments: object) -> dict[str, object]:
@@ -110,17 +125,19 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
+    job = argparse.ArgumentParser(add_help=False, parents=[common])
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of Parquet input tables")
+    source.add_argument("--share", help="root of real folders, with utility_profiles.csv and feed_patterns.csv")
+    job.add_argument("--output", required=True, help="root of everything that the job stores")
+
     parser = argparse.ArgumentParser(prog="meterloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries")
 
-    publish = commands.add_parser("publish", parents=[common], help="publish the reports that are due")
-    source = publish.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder of Parquet input tables")
-    source.add_argument("--share", help="root of real folders, with utility_profiles.csv and feed_patterns.csv")
+    publish = commands.add_parser("publish", parents=[job], help="publish the reports that are due")
     publish.add_argument("--from-workbooks", action="store_true", help="with --data: start from the file tables")
     publish.add_argument("--submissions-folder", default="desk", help="with --share: the submission workbooks")
-    publish.add_argument("--output", required=True, help="root of reports, ledger and outbox")
     publish.add_argument("--utility", help="run only this utility")
     publish.add_argument("--formats", nargs="+", choices=[WORKBOOKS, TABLES], default=[WORKBOOKS])
     publish.set_defaults(run=_publish)
@@ -134,10 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--rows", type=int, default=20, help="rows to show if the result is not saved (20)")
     query.set_defaults(run=_query)
 
-    watch = commands.add_parser("watch", parents=[common], help="keep a streaming job running")
+    snapshot = commands.add_parser("snapshot", parents=[job], help="load the newest snapshots, and show rejected ones")
+    snapshot.set_defaults(run=_snapshot)
+
+    watch = commands.add_parser("watch", parents=[job], help="keep a streaming job running")
     watch.add_argument("name", choices=STREAM_JOBS)
-    watch.add_argument("--data", required=True, help="folder of Parquet input tables")
-    watch.add_argument("--output", required=True, help="root of the job's tables and checkpoint")
+    watch.add_argument("--once", action="store_true", help="process what has arrived since the last time, then stop")
     watch.add_argument("--every", default="5 minutes", help="how often to look for new files (5 minutes)")
     watch.set_defaults(run=_watch)
     return parser

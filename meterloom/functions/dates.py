@@ -11,8 +11,7 @@ from meterloom.functions import ColumnOrName, as_column
 # The accepted spellings. Years run from 1678 to 2261, which rules out placeholders like 9999-12-31.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_ISO_DATE = rf"\A *{_YEAR}-\d\d-\d\d(?: {_TIME})? *\z"
-_OTHER_DATE = rf"\A *(?:(\d\d?)/(\d\d?)/({_YEAR})|({_YEAR})(\d\d)(\d\d)) *\z"
+_SPELLINGS = rf"(\d\d?)/(\d\d?)/({_YEAR})|({_YEAR})(?:(\d\d)(\d\d)|-(\d\d)-(\d\d)(?: {_TIME})?)"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -24,14 +23,18 @@ def parse_date(text: ColumnOrName) -> Column:
     for every miss, and a bare cast would take a spreadsheet serial such as ``45306`` for a year.
     """
     text = as_column(text)
-    # Text in no accepted spelling matches only the catch-all, which leaves two dashes and so casts to null.
-    rearranged = F.regexp_replace(text, rf"(?s){_OTHER_DATE}|\A.*", "$3$4-$1$5-$2$6")
-    return F.when(text.rlike(_ISO_DATE), text).otherwise(rearranged).try_cast("date")
+    rearranged = _rewrite(text, f" *(?:{_SPELLINGS}) *", "$3$4-$1$5$7-$2$6$8")
+    return F.when(_is_plain_iso(text), text).otherwise(rearranged).try_cast("date")
 
 
 def parse_date_key(text: ColumnOrName) -> Column:
     """Read ``yyyyMMdd`` only; all else gives null."""
-    return F.regexp_replace(text, rf"(?s)\A({_YEAR})(\d\d)(\d\d)\z|\A.*", "$1-$2-$3").try_cast("date")
+    return _rewrite(text, rf"({_YEAR})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+
+
+def parse_month_end(text: ColumnOrName) -> Column:
+    """Read ``yyyyMM`` as the month's last day, by which the summaries label it; all else gives null."""
+    return F.last_day(parse_date_key(F.concat(text, F.lit("01"))))
 
 
 def date_key(day: ColumnOrName) -> Column:
@@ -97,3 +100,20 @@ def day_mask(first: ColumnOrName, n_days: ColumnOrName) -> Column:
     """
     ones = F.call_function("shiftleft", F.lit(1).cast("long"), as_column(n_days)) - 1
     return F.call_function("shiftleft", ones, F.dayofmonth(first) - 1)
+
+
+def _rewrite(text: ColumnOrName, pattern: str, replacement: str) -> Column:
+    """Replace a text that matches as a whole. Any other gives only the dashes, which cast to null."""
+    return F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", replacement)
+
+
+def _is_plain_iso(text: Column) -> Column:
+    """Whether a cast alone can judge the text. That spares most rows the pattern, which costs far more."""
+    size = F.octet_length(text)
+    return (
+        ((size == 10) | ((size == 19) & text.endswith(" 00:00:00")))
+        & (text.substr(5, 1) == "-")
+        & (text.substr(8, 1) == "-")
+        & text.substr(10, 1).between("0", "9")
+        & text.between("1678", "2262")
+    )

@@ -5,7 +5,8 @@ number format (naive Bayes, shrunk towards the base rate). It is fitted by one a
 can read from it why an account was flagged.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.analytics.brokers import firm_key
@@ -20,7 +21,6 @@ FEATURES = ("utility", "firm", "number_format")
 _BASE = "base"
 # A value's own rate weighs as much as the base rate once it has this many examples.
 _PRIOR_EXAMPLES = 25
-_SCORE_STEPS = 1_000_000
 
 
 def risk_examples(raw: DataFrame, clean: DataFrame, reads: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -80,16 +80,14 @@ def with_risk(examples: DataFrame, scorecard: DataFrame) -> DataFrame:
 def area_under_roc(scored: DataFrame) -> DataFrame:
     """One row: the chance that a never-back account has a higher risk than another, ties counting half.
 
-    Risks are compared to six decimals, which bounds the one ordered window.
+    It is null unless both outcomes occur.
     """
-    steps = scored.groupBy(F.floor(F.col("risk") * _SCORE_STEPS).alias("step")).agg(
-        F.count_if("never_back").alias("positives"), F.count_if(~F.col("never_back")).alias("negatives")
-    )
-    beaten = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
-    return steps.withColumn("beaten", beaten).selectExpr(
-        "coalesce(sum(positives + negatives), 0) AS n_rows",
-        "try_divide(sum(positives * beaten), double(sum(positives)) * sum(negatives)) AS area_under_roc",
-    )
+    n_rows, n_never_back = scored.agg(F.count("*"), F.count_if("never_back")).first()
+    area = None
+    if 0 < n_never_back < n_rows:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+        area = evaluator.evaluate(scored.selectExpr("risk", "double(never_back) AS label"))
+    return scored.sparkSession.sql("SELECT bigint(?) AS n_rows, double(?) AS area_under_roc", [n_rows, area])
 
 
 def _log_odds(rate: Column) -> Column:

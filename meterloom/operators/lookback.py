@@ -23,16 +23,16 @@ class Lookback:
     settings: RunSettings
     sheets: DataFrame
     earliest_day: date
-    row_span: int
+    longest_sheet: int
 
     @classmethod
     def of(cls, submissions: DataFrame, profiles: DataFrame, settings: RunSettings) -> "Lookback":
-        """Measure the raw submission sheets, in one pass."""
+        """Measure the raw submission sheets, in one pass that leaves a row per configured utility."""
         sheets = sheet_extents(submissions, profiles)
-        span = F.col("last_row").cast("decimal(20)") - F.col("first_row")
-        oldest_latest_day, row_span = sheets.coalesce(1).agg(F.min("latest_day"), F.max(span)).first()
-        earliest_day = (oldest_latest_day or settings.run_date) - timedelta(days=settings.lookback_days)
-        return cls(settings, sheets, earliest_day, int(row_span or 0))
+        utilities = sheets.collect()
+        latest_day = min((row.latest_day for row in utilities if row.latest_day), default=settings.run_date)
+        longest_sheet = max((row.n_rows for row in utilities), default=0)
+        return cls(settings, sheets, latest_day - timedelta(days=settings.lookback_days), longest_sheet)
 
     def windows(self) -> DataFrame:
         """``first_day`` and ``last_day`` of each utility whose window has days."""

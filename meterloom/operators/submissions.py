@@ -20,18 +20,14 @@ def account_rows(submissions: DataFrame) -> DataFrame:
 
 
 def sheet_extents(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Per utility: its ``latest_day`` of submission, and its ``first_row`` and ``last_row``.
+    """Per utility: its ``latest_day`` of submission, and the ``n_rows`` that name an account.
 
     Carrying days down adds no new day, so this needs no cleaned sheet and no row is shuffled.
     """
     extents = (
         account_rows(submissions)
         .groupBy("utility")
-        .agg(
-            F.max(parse_date("day_submitted")).alias("latest_day"),
-            F.min("row_no").alias("first_row"),
-            F.max("row_no").alias("last_row"),
-        )
+        .agg(F.max(parse_date("day_submitted")).alias("latest_day"), F.count("*").alias("n_rows"))
     )
     return small_table(with_profile(extents, profiles))
 
@@ -48,14 +44,15 @@ def tidy_submissions(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def clean_submissions(submissions: DataFrame, profiles: DataFrame, row_span: int | None = None) -> DataFrame:
+def clean_submissions(submissions: DataFrame, profiles: DataFrame, longest_sheet: int | None = None) -> DataFrame:
     """Tidy the sheets, then carry day, RFP and broker down into blank cells, each on its own.
 
     Rows without an account go first, so a heading never leaks into the rows below it. An unreadable
-    day counts as blank, whereas a name that tidies to nothing is a value. ``row_span`` is the greatest
-    distance between row numbers in one sheet, if the caller knows it.
+    day counts as blank, whereas a name that tidies to nothing is a value. ``longest_sheet`` is the most
+    rows that any utility has, if the caller knows it.
     """
-    return forward_fill(tidy_submissions(submissions, profiles), ["utility"], "row_no", CARRIED_COLUMNS, row_span)
+    tidy = tidy_submissions(submissions, profiles)
+    return forward_fill(tidy, ["utility"], "row_no", CARRIED_COLUMNS, longest_sheet)
 
 
 def first_submissions(submissions: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ class LandingZone:
         self.submission_problems = Table(spark, f"{root}/submission_problems")
         self.usage = Table(spark, f"{root}/usage_rows")
         self.responses = Table(spark, f"{root}/response_rows")
-        self.load_log = Table(spark, f"{root}/load_log")
+        self.load_log = Table(spark, f"{root}/load_log", feed_files.LOAD_LOG_SCHEMA)
         self.availability = Table(spark, f"{root}/feed_availability")
 
     def load_submissions(self, workbooks: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class PricingRun:
     @computed_once
     def submissions(self) -> DataFrame:
         """The cleaned submissions within the lookback."""
-        clean = clean_submissions(self.inputs["submissions"], self.profiles, self.lookback.row_span)
+        clean = clean_submissions(self.inputs["submissions"], self.profiles, self.lookback.longest_sheet)
         return self._shared(self.lookback.since_start(clean, "day_submitted"), "submissions")
 
     @computed_once

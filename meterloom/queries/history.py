@@ -74,8 +74,7 @@ def usage_inflation_audit(spark: SparkSession, data_dir: str, settings: RunSetti
 def feed_quality_by_file(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The faulty rows of each loaded usage file, by cause. The rows themselves go to the table ``quarantine``."""
     inputs = Inputs(spark, data_dir)
-    _quarantine(inputs, output_root)
-    return data_quality.faults_by_file(history.inspect_reads(inputs["usage_reads"], inputs["utility_profiles"]))
+    return data_quality.faults_by_file(inputs["usage_reads"], _quarantine(inputs, output_root))
 
 
 def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,8 @@ def complete_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each utility's configured end-date convention against how its billing periods really meet."""
     inputs = Inputs(spark, data_dir)
-    return data_quality.check_read_types(clean_history(inputs), inputs["utility_profiles"])
+    profiles = inputs["utility_profiles"]
+    return data_quality.check_read_types(history.usable_reads(inputs["usage_reads"], profiles), profiles)
 
 
 def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,6 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_statistics.heavy_accounts(keyed_feed(Inputs(spark, data_dir), "usage_reads"))
 
 
-def _quarantine(inputs: Inputs, output_root: str | None) -> None:
+def _quarantine(inputs: Inputs, output_root: str | None) -> DataFrame:
     rejected = history.rejected_reads(inputs["usage_reads"], inputs["utility_profiles"])
-    Table(inputs.spark, f"{output_folder(inputs.spark, output_root)}/quarantine").replace(rejected)
+    return Table(inputs.spark, f"{output_folder(inputs.spark, output_root)}/quarantine").replace(rejected)

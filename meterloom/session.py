@@ -9,6 +9,8 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Reads compress to about ten bytes each, so the default smallest split of 4 MB is a long task.
+    "spark.sql.files.openCostInBytes": "512k",
     # A publishing run has more stages than the default cache of generated code holds, and many repeat.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -133,20 +133,22 @@ class KeyedTable(Table):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching``, whose columns are key columns."""
-
-        def scan(commits: Sequence[_Commit]) -> DataFrame:
-            rows = self._read(commits).withColumn("_commit", _commit_number())
-            return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
-
         commits = self._current_commits()
-        oldest = scan(commits[:1]).drop("_commit")
+        oldest = self._scan(commits[:1], matching).drop("_commit")
         if len(commits) <= 1:
             return oldest
         values = [column for column in oldest.columns if column not in self.key]
-        newer = scan(commits[1:])
-        if len(commits) > 2:
-            newer = last_by(newer, self.key, ["_commit"], *values)
-        return oldest.join(newer, self.key, "left_anti").unionByName(newer.drop("_commit"))
+        newer = self._scan(commits[1:], matching)
+        newest = last_by(newer, self.key, ["_commit"], *values) if len(commits) > 2 else newer
+        return oldest.join(newer, self.key, "left_anti").unionByName(newest.drop("_commit"))
+
+    def read_unmerged(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but rows that newer ones hide may still be there. That spares a shuffle."""
+        return self._scan(self._current_commits(), matching).drop("_commit")
+
+    def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None) -> DataFrame:
+        rows = self._read(commits).withColumn("_commit", _commit_number())
+        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
 
 
 def _commit_number() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.keys import ACCOUNT, DELIVERY_ORDER, METER_READ
-from meterloom.operators.history import latest_versions, rejected_reads, usable_reads
+from meterloom.operators.history import rejected_reads, usable_reads
 from meterloom.operators.profiles import key_feed_accounts
 from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.toolkit.staging import side_by_side, stage
@@ -13,7 +13,6 @@ _SCHEMA = (
     "utility string, account string, meter_no string, start_date date, end_date date, "
     "file_date date, src_rank int, path string, row_no bigint, usage double, stored_batch int, first_batch int"
 )
-_VERSION = [*DELIVERY_ORDER, "usage", "stored_batch"]
 
 
 class UsageStore:
@@ -42,19 +41,17 @@ class UsageStore:
         return changes
 
     def _changes(self, deliveries: DataFrame, batch: int) -> DataFrame:
-        arrived = latest_versions(usable_reads(deliveries, self._profiles)).withColumn("stored_batch", F.lit(batch))
-        if not self.history.exists():
-            return arrived.withColumn("first_batch", F.lit(batch))
-
-        accounts = key_feed_accounts(deliveries.select(*ACCOUNT).distinct(), self._profiles)
-        stored = self.history.read(matching=stage(accounts, "batch-accounts"))
-        both = arrived.select(*METER_READ, F.struct(*_VERSION).alias("new")).join(
-            stored.select(*METER_READ, F.struct(*_VERSION).alias("old"), "first_batch"), METER_READ, "left"
-        )
-        new_order, old_order = (F.col(side).dropFields("usage", "stored_batch") for side in ("new", "old"))
-        supersedes = F.isnull("old") | (new_order > old_order)
-        return (
-            both.where(supersedes | (F.col("first_batch") > batch))
-            .withColumn("kept", F.when(supersedes, F.col("new")).otherwise(F.col("old")))
-            .select(*METER_READ, "kept.*", F.least("first_batch", F.lit(batch)).alias("first_batch"))
+        """Arrived and stored versions of a read meet in one aggregation, where a tie goes to the stored one."""
+        origin = {"was_stored": F.lit(False), "stored_batch": F.lit(batch), "first_batch": F.lit(batch)}
+        versions = usable_reads(deliveries, self._profiles).withColumns(origin)
+        if self.history.exists():
+            accounts = key_feed_accounts(deliveries.select(*ACCOUNT).distinct(), self._profiles)
+            stored = self.history.read_unmerged(matching=stage(accounts, "batch-accounts"))
+            versions = versions.unionByName(stored.withColumn("was_stored", F.lit(True)))
+        reads = versions.groupBy(*METER_READ).agg(
+            F.max(F.struct(*DELIVERY_ORDER, "was_stored", "usage", "stored_batch")).alias("kept"),
+            F.min("first_batch").alias("first_batch"),
+            F.expr("min(first_batch) FILTER (WHERE was_stored) AS stored_first_batch"),
         )
+        changed = reads.where("NOT kept.was_stored OR first_batch < stored_first_batch")
+        return changed.select(*METER_READ, "kept.*", "first_batch").drop("was_stored")

@@ -10,7 +10,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.sources.inputs import CONFIGURATION_TABLES, SCHEMAS, Inputs
+from meterloom.functions.paths import WORKBOOK_SUFFIX
+from meterloom.sources.inputs import ANY_FILE_AGE, CONFIGURATION_TABLES, SCHEMAS, InputError, Inputs
 from meterloom.sources.snapshots import latest_snapshot_files
 from meterloom.toolkit.folders import exists, full_uri
 from meterloom.toolkit.ordering import number_rows
@@ -18,14 +19,17 @@ from meterloom.toolkit.ordering import number_rows
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def inputs_from_folders(spark: SparkSession, root: str, submissions_folder: str, output_root: str) -> Inputs:
-    """The inputs of a run that starts from workbooks on a file share.
-
-    ``root`` holds ``utility_profiles.csv`` and ``feed_patterns.csv``, which name all other folders.
-    Earlier reports are looked for below ``output_root``.
-    """
+def read_configuration(spark: SparkSession, root: str) -> Inputs:
+    """``utility_profiles.csv`` and ``feed_patterns.csv`` at the root of a file share. They name its folders."""
+    if missing := [f"{name}.csv" for name in CONFIGURATION_TABLES if not exists(spark, f"{root}/{name}.csv")]:
+        raise InputError(f"{root} lacks {', '.join(missing)}")
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST")
-    inputs = Inputs(spark, **{name: reader.csv(f"{root}/{name}.csv", SCHEMAS[name]) for name in CONFIGURATION_TABLES})
+    return Inputs(spark, **{name: reader.csv(f"{root}/{name}.csv", SCHEMAS[name]) for name in CONFIGURATION_TABLES})
+
+
+def inputs_from_folders(spark: SparkSession, root: str, submissions_folder: str, output_root: str) -> Inputs:
+    """The inputs of a run that starts from workbooks. Earlier reports are looked for below ``output_root``."""
+    inputs = read_configuration(spark, root)
     return inputs.replacing(
         master_workbooks=read_files(spark, root, [submissions_folder]),
         feed_files=read_files(spark, root, _configured(inputs["feed_patterns"], "folder")),
@@ -41,6 +45,16 @@ def with_snapshot_folders(inputs: Inputs, root: str) -> Inputs:
     return inputs.replacing(snapshot_files=files, snapshot_lines=read_csv_lines(inputs.spark, root, newest))
 
 
+def with_watched_feeds(inputs: Inputs, root: str) -> Inputs:
+    """Add the feed folders that the patterns name, as a stream that delivers each new file once."""
+    # Hadoop removes one level of escapes when it expands the braces, so folders are escaped twice.
+    folders = sorted(_configured(inputs["feed_patterns"], "folder"))
+    choices = ",".join(_literal(_literal(folder)).replace(",", r"\,") + f"/*{WORKBOOK_SUFFIX}" for folder in folders)
+    reader = inputs.spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
+    files = reader.load(_literal(str(root)) + "/{" + choices + "}")
+    return inputs.replacing(feed_files=_as_file_table(files, root))
+
+
 def read_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
     """``path``, ``modified_at`` and ``content`` of the files in and below those ``folders`` that exist.
 
@@ -52,12 +66,6 @@ def read_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFr
     return _as_file_table(reader.load(_existing(spark, root, outermost)), root)
 
 
-def watch_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """``read_files`` as a stream that delivers each new file once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _as_file_table(reader.load(f"{root}/{folder}"), root)
-
-
 def read_csv_lines(spark: SparkSession, root: str, paths: Iterable[str]) -> DataFrame:
     """``path``, ``line_no`` and ``line`` of the non-empty lines below each header. Large files are split."""
     lines = spark.read.text(_existing(spark, root, paths)).select(
@@ -75,9 +83,13 @@ def _configured(configuration: DataFrame, column: str) -> set[str]:
 
 
 def _existing(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
-    """Full paths, with the characters escaped that Spark would take for a pattern."""
     full_paths = sorted(f"{root}/{path}" for path in paths)
-    return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in full_paths if exists(spark, path)]
+    return [_literal(path) for path in full_paths if exists(spark, path)]
+
+
+def _literal(path: str) -> str:
+    """Escape the characters that Spark would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
 def _as_file_table(files: DataFrame, root: str) -> DataFrame:

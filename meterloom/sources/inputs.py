@@ -39,7 +39,10 @@ SCHEMAS = {
 CONFIGURATION_TABLES = ("utility_profiles", "feed_patterns")
 FEED_TABLES = ("usage_reads", "account_responses")
 
-_STREAM_OPTIONS = {"maxBytesPerTrigger": 1 << 40}
+# By default a file stream ignores a file whose timestamp is a week older than the newest it has seen,
+# and a late delivery that was copied in may well keep its old timestamp.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+_BATCH_LIMIT = {"maxBytesPerTrigger": 1 << 40}
 
 
 class InputError(ValueError):
@@ -82,7 +85,8 @@ class Inputs:
             return self._given[name]
         # A file stream refuses a path that names a single file, but accepts a pattern that matches it.
         pattern = self._path(name).removesuffix("t") + "[t]"
-        return self.spark.readStream.schema(SCHEMAS[name]).options(**(options or _STREAM_OPTIONS)).parquet(pattern)
+        reader = self.spark.readStream.options(**ANY_FILE_AGE | (options or _BATCH_LIMIT))
+        return reader.schema(SCHEMAS[name]).parquet(pattern)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, with some tables swapped for the given ones."""

@@ -9,7 +9,6 @@ from meterloom.functions.amounts import median_of
 from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.staging import stage
 
-FILL_BLOCK_BITS = 16
 GROUP_ROWS_PER_TASK = 100_000
 
 
@@ -47,45 +46,41 @@ def forward_fill(
     keys: Sequence[str],
     position: str,
     columns: Sequence[str],
-    span: int | None = None,
-    block_bits: int = FILL_BLOCK_BITS,
+    largest_group: int | None = None,
     keep_own: bool = True,
+    task_rows: int = GROUP_ROWS_PER_TASK,
 ) -> DataFrame:
     """Replace nulls in each of ``columns`` by the group's nearest value at a lower ``position``.
 
-    Positions are integers, unique within a group. ``span`` bounds the distance between a group's first
-    and last position, and is measured if not given. Rows are filled within blocks of consecutive
-    positions, and the blocks' last values are carried across blocks in the same way, recursively. No
-    window ever holds more than about ``2 ** block_bits`` rows, however wide the gaps are.
+    Positions are integers, unique within a group. Without ``keep_own``, every row takes the value from
+    above, not just the rows that have none. The rows of the ``largest_group`` are counted unless given.
 
-    Without ``keep_own``, every row takes the value from above, not just the rows that have none.
+    If that group exceeds ``task_rows``, rows are filled within blocks of consecutive positions, and the
+    blocks' last values are carried across blocks by the same method. So no window holds more than
+    ``task_rows`` rows, however wide the gaps between positions are.
     """
-    if span is None:
-        lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-        span = 0 if lowest is None else highest - lowest
-
-    def fill(level: DataFrame, order: str, level_span: int, frame_end: int) -> DataFrame:
-        def nearest(*partition: str) -> dict:
-            frame = Window.partitionBy(*partition).orderBy(order)
-            above = frame.rowsBetween(Window.unboundedPreceding, frame_end)
-            return {column: F.last(column, ignorenulls=True).over(above) for column in columns}
-
-        if level_span >> block_bits == 0:
-            return level.withColumns(nearest(*keys))
-
-        block = f"{order}_block"
-        blocked = level.withColumn(block, F.shiftright(order, block_bits))
-        last_values = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in columns]
-        tails = blocked.groupBy(*keys, block).agg(*last_values)
-        carried = fill(tails, block, level_span >> block_bits, frame_end=-1)
-        return (
-            blocked.withColumns(nearest(*keys, block))
-            .join(carried.select(*keys, block, F.struct(*columns).alias("_carried")), [*keys, block], "left")
-            .withColumns({column: F.coalesce(column, f"_carried.{column}") for column in columns})
-            .select(*level.columns)
-        )
-
-    return fill(rows, position, span, frame_end=Window.currentRow if keep_own else -1)
+
+    def nearest(*partition: str) -> dict[str, Column]:
+        frame = Window.partitionBy(*partition).orderBy(position)
+        above = frame.rowsBetween(Window.unboundedPreceding, Window.currentRow if keep_own else -1)
+        return {column: F.last(column, ignorenulls=True).over(above) for column in columns}
+
+    if largest_group is None:
+        (largest_group,) = rows.groupBy(*keys).count().agg(F.max("count")).first()
+    if (largest_group or 0) <= task_rows:
+        return rows.withColumns(nearest(*keys))
+
+    block = f"{position}_block"
+    blocked = rows.withColumn(block, F.shiftright(position, task_rows.bit_length() - 1))
+    last_values = [F.max_by(name, F.when(F.isnotnull(name), F.col(position))).alias(name) for name in columns]
+    tails = stage(blocked.groupBy(*keys, block).agg(*last_values), "block-tails")
+    carried = forward_fill(tails, keys, block, columns, keep_own=False, task_rows=task_rows)
+    return (
+        blocked.withColumns(nearest(*keys, block))
+        .join(carried.select(*keys, block, F.struct(*columns).alias("_carried")), [*keys, block], "left")
+        .withColumns({column: F.coalesce(column, f"_carried.{column}") for column in columns})
+        .select(*rows.columns)
+    )
 
 
 def exact_median(

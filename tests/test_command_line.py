@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from meterloom import Inputs, Publication, ReportArchive
+from meterloom import Publication, ReportArchive
 from meterloom.cli import main
 from meterloom.queries.catalog import QUERIES
+from meterloom.sinks.tables import Table
 from meterloom.sources.feed_files import FEED_SHEETS, FeedMatcher
-from meterloom.sources.folders import inputs_from_folders, watch_files, with_snapshot_folders
+from meterloom.sources.folders import inputs_from_folders, with_snapshot_folders
 from meterloom.sources.snapshots import load_snapshots
-from meterloom.streaming.deliveries import WorkbookLanding
 from tests.support import assert_rows, frame
 from tests.xlsx_files import make_workbook, read_workbook, records
 
@@ -96,11 +96,25 @@ def test_snapshot_lines_keep_their_order_across_splits(spark, share, set_conf):
     assert rejected.isEmpty()
 
 
-def test_watching_a_real_folder(spark, share, tmp_path):
-    patterns = inputs_from_folders(spark, str(share), "desk", str(share))["feed_patterns"]
-    inputs = Inputs(spark, feed_patterns=patterns, feed_files=watch_files(spark, str(share), "drop"))
-    log = WorkbookLanding(inputs, f"{tmp_path}/out").catch_up()
-    assert_rows(log, [("EW", "867", FEED_FILE, 0, date(2024, 3, 25), "loaded", 1)])
+def test_loading_snapshots_from_a_share(spark, share, tmp_path):
+    assert main(["snapshot", "--share", str(share), "--output", str(tmp_path)]) == 0
+    assert Table(spark, tmp_path / "snapshot_rows").read().count() == 300
+    assert main(["snapshot", "--share", str(tmp_path), "--output", str(tmp_path)]) == 1
+
+
+def test_watching_real_folders(spark, share, tmp_path):
+    command = ["watch", "stream_workbook_landing", "--once", "--share", str(share), "--output", str(tmp_path)]
+    log = Table(spark, tmp_path / "stream_workbook_landing/load_log")
+    first = ("EW", "867", FEED_FILE, 0, date(2024, 3, 25), "loaded", 1)
+    assert main(command) == 0
+    assert_rows(log.read(), [first])
+
+    late_file = "absent/f_20230101120000.xlsx"
+    (share / "absent").mkdir()
+    (share / late_file).write_bytes(b"damaged on purpose")
+    os.utime(share / late_file, (0, 0))
+    assert main(command) == 0
+    assert_rows(log.read(), [first, ("EW", "814", late_file, 0, date(2023, 1, 1), "unreadable", 0)])
 
 
 def test_listing_and_saving_queries(spark, tiny_dir, tmp_path, capsys):

@@ -1,4 +1,6 @@
 import math
+import re
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
@@ -8,7 +10,14 @@ from pyspark.sql import functions as F
 
 from meterloom import RunSettings
 from meterloom.functions.amounts import first_finite, parse_decimal, ratio
-from meterloom.functions.dates import month_ends, parse_date, parse_date_key, standard_month_length, utc_day
+from meterloom.functions.dates import (
+    month_ends,
+    parse_date,
+    parse_date_key,
+    parse_month_end,
+    standard_month_length,
+    utc_day,
+)
 from meterloom.functions.paths import file_name, parent_folder
 from meterloom.functions.text import WHITE_SPACE, account_key, strip_space, tidy_rfp_name
 from tests.support import frame
@@ -43,6 +52,37 @@ def test_parse_date_accepts_exactly_four_spellings(spark):
     check(spark, parse_date, dict.fromkeys(accepted, date(2023, 7, 4)) | dict.fromkeys(refused) | limits)
 
 
+def plain_reading(text: str) -> date | None:
+    text = text.strip(" ")
+    forms = {
+        r"\d{4}-\d\d-\d\d": "%Y-%m-%d",
+        r"\d{4}-\d\d-\d\d \d\d:\d\d:[0-5]\d": "%Y-%m-%d %H:%M:%S",
+        r"\d\d?/\d\d?/\d{4}": "%m/%d/%Y",
+        r"\d{8}": "%Y%m%d",
+    }
+    for shape, form in forms.items():
+        with suppress(ValueError):
+            if re.fullmatch(shape, text, re.ASCII) and 1678 <= (moment := datetime.strptime(text, form)).year <= 2261:
+                return moment.date()
+    return None
+
+
+def test_parse_date_agrees_with_strptime_on_every_near_miss(spark):
+    seeds = ["2024-02-29", "1678-01-01 00:00:00", "2261-12-31", "2023-7-14", "2023-07-4", "1/31/2024", "20231130"]
+    texts = {
+        seed[:place] + typed + seed[place + replaced :]
+        for seed in seeds
+        for place in range(len(seed) + 1)
+        for typed in ["", *"0123679-/+: T\n\té٣"]
+        for replaced in (0, 1)
+    }
+    check(spark, parse_date, {text: plain_reading(text) for text in texts})
+
+
+def test_parse_month_end(spark):
+    check(spark, parse_month_end, {"202402": date(2024, 2, 29), "202413": None, "20240229": None, None: None})
+
+
 def test_parse_date_key_refuses_other_spellings(spark):
     check(spark, parse_date_key, {"20240229": date(2024, 2, 29), "20230229": None, "3/1/2024": None})
 

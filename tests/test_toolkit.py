@@ -31,9 +31,9 @@ def skewed(spark):
     return ids.selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key", "md5(string(id)) AS text")
 
 
-@pytest.mark.parametrize(("gaps", "block_bits"), [([1], 3), ([1, 2, 500], 6), ([1, 2**50], 16)])
+@pytest.mark.parametrize(("gaps", "task_rows"), [([1], 8), ([1, 2, 500], 64), ([1, 2**50], 64), ([1, 2**50], 2**16)])
 @pytest.mark.parametrize("keep_own", [True, False])
-def test_forward_fill_matches_one_window(spark, gaps, block_bits, keep_own):
+def test_forward_fill_matches_one_window(spark, gaps, task_rows, keep_own):
     rng, position, rows = random.Random(1), -200, []
     for number in range(400):
         position += rng.choice(gaps)
@@ -41,7 +41,7 @@ def test_forward_fill_matches_one_window(spark, gaps, block_bits, keep_own):
     table = frame(spark, "key string, position bigint, rare int, common int", rows).repartition(5)
     above = Window.partitionBy("key").orderBy("position").rowsBetween(Window.unboundedPreceding, 0 if keep_own else -1)
     expected = table.withColumns({name: F.last(name, True).over(above) for name in ("rare", "common")})
-    filled = forward_fill(table, ["key"], "position", ["rare", "common"], block_bits=block_bits, keep_own=keep_own)
+    filled = forward_fill(table, ["key"], "position", ["rare", "common"], keep_own=keep_own, task_rows=task_rows)
     assert_rows(filled, expected)
 
 
