@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import total
 from meterloom.functions.text import lower_ascii, strip_space
-from meterloom.keys import ACCOUNT
+from meterloom.keys import ACCOUNT, RFP
+from meterloom.operators.profiles import key_feed_accounts
 from meterloom.operators.status import NOT_BACK
 from meterloom.operators.submissions import first_submissions
-from meterloom.operators.usage import reads_per_account
+from meterloom.operators.usage import RAW_READ, reads_per_account, with_usage
 from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.ordering import last_by
 from meterloom.toolkit.staging import stage
 
 
@@ -152,6 +154,28 @@ def backlog(submissions: DataFrame, reads: DataFrame, days: DataFrame) -> DataFr
     return daily.withColumn("still_open", still_open).where("wanted").drop("wanted")
 
 
+def stale_reports(issued: DataFrame, submissions: DataFrame, reads: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each RFP's newest ``issued`` report, and how many of its accounts have had new reads since.
+
+    A read that merely comes again among the raw ``reads`` is not new, whereas a corrected amount is.
+    """
+    newest = last_by(issued, RFP, ["modified_at", "path"], "not_back").selectExpr(
+        *RFP, "path AS report_path", "modified_at AS issued_at", "not_back = 0 AS complete"
+    )
+    arrivals = with_usage(reads).groupBy(*RAW_READ).agg(F.min("received_at").alias("received_at"))
+    news = key_feed_accounts(arrivals, profiles).groupBy(*ACCOUNT).agg(F.max("received_at").alias("last_news_at"))
+    members = lookup(submissions.select(*RFP, "account").distinct(), newest, RFP)
+    return (
+        lookup(members, news, ACCOUNT, "left")
+        .groupBy(*newest.columns)
+        .agg(
+            F.count("*").alias("n_accounts"),
+            F.expr("count_if(last_news_at > issued_at) AS changed_accounts"),
+            F.max("last_news_at").alias("last_news_at"),
+        )
+    )
+
+
 def _with_slip_signatures(accounts: DataFrame) -> DataFrame:
     """Per ``position`` of a key: the ``rest`` without that character, and with it and the next one sorted."""
     key, position = F.col("account"), F.col("position")

@@ -90,8 +90,15 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace, _: RunSettings) ->
 
 def _watch(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     kind = STREAM_JOBS[args.name]
-    job = kind(_inputs(spark, args, folders.with_watched_feeds), args.output, **_accepted(kind, settings=settings))
-    job.start(None if args.once else args.every).awaitTermination()
+    inputs, options = _inputs(spark, args, folders.with_watched_feeds), _accepted(kind, settings=settings)
+    if args.share:
+        # On a share, the other jobs follow the rows that the landing job stores below the same output root.
+        inputs = LandingZone(spark, f"{args.output}/{WorkbookLanding.name}").with_feed_streams(inputs)
+        if "settings" in options:
+            workbooks = folders.read_files(spark, args.share, [args.submissions_folder])
+            zone = LandingZone(spark, f"{args.output}/{kind.name}")
+            inputs = zone.with_submissions(inputs.replacing(master_workbooks=workbooks))
+    kind(inputs, args.output, **options).start(None if args.once else args.every).awaitTermination()
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace, add_folders: Callable[[Inputs, str], Inputs]) -> Inputs:
@@ -129,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     source = job.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of Parquet input tables")
     source.add_argument("--share", help="root of real folders, with utility_profiles.csv and feed_patterns.csv")
+    job.add_argument("--submissions-folder", default="desk", help="with --share: the submission workbooks (desk)")
     job.add_argument("--output", required=True, help="root of everything that the job stores")
 
     parser = argparse.ArgumentParser(prog="meterloom", description=__doc__)
@@ -137,7 +145,6 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = commands.add_parser("publish", parents=[job], help="publish the reports that are due")
     publish.add_argument("--from-workbooks", action="store_true", help="with --data: start from the file tables")
-    publish.add_argument("--submissions-folder", default="desk", help="with --share: the submission workbooks")
     publish.add_argument("--utility", help="run only this utility")
     publish.add_argument("--formats", nargs="+", choices=[WORKBOOKS, TABLES], default=[WORKBOOKS])
     publish.set_defaults(run=_publish)

@@ -11,7 +11,7 @@ from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
 from meterloom.sources import feed_files, master_workbooks
 from meterloom.sources.feed_files import FeedMatcher
-from meterloom.sources.inputs import Inputs
+from meterloom.sources.inputs import Inputs, stream_table
 from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
 
 
@@ -57,13 +57,23 @@ class LandingZone:
                 ],
             )
 
+    def with_submissions(self, inputs: Inputs) -> Inputs:
+        """Land the submission workbooks, and return inputs in which their rows are the ``submissions``."""
+        rows = self.load_submissions(inputs["master_workbooks"], inputs["utility_profiles"])
+        return inputs.replacing(submissions=stage(master_workbooks.as_one_sheet(rows), "submission-sheets"))
+
+    def with_feed_streams(self, inputs: Inputs) -> Inputs:
+        """Inputs whose two feeds are streams of the rows appended here, to chain other jobs to the landing."""
+        tables = {"usage_reads": self.usage, "account_responses": self.responses}
+        streams = {name: stream_table(self._spark, name, table.appended_folders()) for name, table in tables.items()}
+        return inputs.replacing(**streams)
+
     def load_for_run(self, inputs: Inputs, settings: RunSettings, utilities: Column | None = None) -> Inputs:
         """Land all that a pricing run needs, and return inputs in which the landed rows are the loaded tables.
 
         The submission workbooks set each utility's window, and only feed files inside it are decoded.
         """
-        rows = self.load_submissions(inputs["master_workbooks"], inputs["utility_profiles"])
-        inputs = inputs.replacing(submissions=stage(master_workbooks.as_one_sheet(rows), "submission-sheets"))
+        inputs = self.with_submissions(inputs)
         run = PricingRun(inputs, settings, utilities)
         self.load_feeds(inputs["feed_files"], FeedMatcher(inputs["feed_patterns"], run.lookback))
         self.availability.replace(feed_files.availability(self.load_log.read(), run.profiles))

@@ -14,7 +14,7 @@ from meterloom.sources.inputs import Inputs
 from meterloom.toolkit.joins import lookup, small_table
 from meterloom.toolkit.staging import computed_once, stage
 
-# A narrowed run broadcasts eight bytes for each submission that it covers, so 16 MB at most.
+# A narrowed run broadcasts a 64-bit hash for each submission that it covers. Beyond this, runs stay whole.
 MAX_NARROWED_SUBMISSIONS = 2_000_000
 
 

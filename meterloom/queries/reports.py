@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.analytics import follow_up
 from meterloom.keys import RFP
-from meterloom.operators.decisions import due_reports, ledger_from_listing
+from meterloom.operators.decisions import due_reports, ledger_from_listing, listed_reports
 from meterloom.operators.submissions import list_rfps
 from meterloom.plans.landing import LandingZone
 from meterloom.plans.pricing_run import StagedPricingRun
@@ -39,6 +40,13 @@ def published_report_ledger(spark: SparkSession, data_dir: str, output_root: str
         return Table(spark, f"{output_folder(spark, output_root)}/issued_reports").replace(ledger)
 
 
+def stale_reports(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """This quarter's issued reports, with how many of their accounts have had new reads since."""
+    run = pricing_run(spark, data_dir, settings)
+    issued = listed_reports(run.inputs["published_reports"], run.profiles).where(F.col("quarter") == settings.quarter)
+    return follow_up.stale_reports(issued, run.submissions, run.raw_reads, run.profiles)
+
+
 def all_utilities_report(
     spark: SparkSession,
     data_dir: str,

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.toolkit.folders import create_marker, list_names
+from meterloom.toolkit.folders import create_marker, list_names, literal_path
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import last_by
 
@@ -63,6 +63,10 @@ class Table:
         """The table as it is now. Later writes do not affect the DataFrame."""
         return self._read(self._current_commits())
 
+    def appended_folders(self) -> str:
+        """A pattern for a file stream to follow the appends by. It sees a retried append's rows twice."""
+        return f"{literal_path(self.path)}/*-append-*"
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._write(rows, "replace", None)

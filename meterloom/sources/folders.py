@@ -3,7 +3,6 @@
 Spark does not list empty files, nor names that start with ``_`` or ``.``.
 """
 
-import re
 from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from meterloom.functions.paths import WORKBOOK_SUFFIX
 from meterloom.sources.inputs import ANY_FILE_AGE, CONFIGURATION_TABLES, SCHEMAS, InputError, Inputs
 from meterloom.sources.snapshots import latest_snapshot_files
-from meterloom.toolkit.folders import exists, full_uri
+from meterloom.toolkit.folders import exists, full_uri, literal_path
 from meterloom.toolkit.ordering import number_rows
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -49,9 +48,10 @@ def with_watched_feeds(inputs: Inputs, root: str) -> Inputs:
     """Add the feed folders that the patterns name, as a stream that delivers each new file once."""
     # Hadoop removes one level of escapes when it expands the braces, so folders are escaped twice.
     folders = sorted(_configured(inputs["feed_patterns"], "folder"))
-    choices = ",".join(_literal(_literal(folder)).replace(",", r"\,") + f"/*{WORKBOOK_SUFFIX}" for folder in folders)
+    escaped = [literal_path(literal_path(folder)).replace(",", r"\,") for folder in folders]
+    choices = ",".join(f"{folder}/*{WORKBOOK_SUFFIX}" for folder in escaped)
     reader = inputs.spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
-    files = reader.load(_literal(str(root)) + "/{" + choices + "}")
+    files = reader.load(literal_path(root) + "/{" + choices + "}")
     return inputs.replacing(feed_files=_as_file_table(files, root))
 
 
@@ -84,12 +84,7 @@ def _configured(configuration: DataFrame, column: str) -> set[str]:
 
 def _existing(spark: SparkSession, root: str, paths: Iterable[str]) -> list[str]:
     full_paths = sorted(f"{root}/{path}" for path in paths)
-    return [_literal(path) for path in full_paths if exists(spark, path)]
-
-
-def _literal(path: str) -> str:
-    """Escape the characters that Spark would take for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return [literal_path(path) for path in full_paths if exists(spark, path)]
 
 
 def _as_file_table(files: DataFrame, root: str) -> DataFrame:

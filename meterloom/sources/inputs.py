@@ -74,19 +74,13 @@ class Inputs:
         return self._opened[name]
 
     def stream(self, name: str, **options: str | int) -> DataFrame:
-        """A table as a stream: the one given under its name, or else its Parquet files as they appear.
-
-        ``options`` go to Spark's file source. By default they cut a large backlog into batches, so that
-        a failure does not repeat all of it.
-        """
+        """A table as a stream: the one given under its name, or else ``stream_table`` of its files."""
         if name in self._given:
             if not self._given[name].isStreaming:
                 raise InputError(f"{name} must be a streaming DataFrame")
             return self._given[name]
         # A file stream refuses a path that names a single file, but accepts a pattern that matches it.
-        pattern = self._path(name).removesuffix("t") + "[t]"
-        reader = self.spark.readStream.options(**ANY_FILE_AGE | (options or _BATCH_LIMIT))
-        return reader.schema(SCHEMAS[name]).parquet(pattern)
+        return stream_table(self.spark, name, self._path(name).removesuffix("t") + "[t]", **options)
 
     def replacing(self, **tables: DataFrame) -> "Inputs":
         """The same inputs, with some tables swapped for the given ones."""
@@ -116,3 +110,13 @@ class Inputs:
         if self._folder is None:
             raise InputError(f"No DataFrame and no folder was given for table {name}")
         return f"{str(self._folder).rstrip('/')}/{name}.parquet"
+
+
+def stream_table(spark: SparkSession, name: str, pattern: str, **options: str | int) -> DataFrame:
+    """The rows of an input table, from the Parquet files that match ``pattern`` as they appear.
+
+    ``options`` go to Spark's file source. By default they cut a large backlog into batches, so that a
+    failure does not repeat all of it.
+    """
+    reader = spark.readStream.options(**ANY_FILE_AGE | (options or _BATCH_LIMIT))
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

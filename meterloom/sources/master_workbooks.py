@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.sources.workbooks import UNREADABLE, cell, decode_sheets, sheet_log, sheet_rows
+from meterloom.sources.workbooks import UNREADABLE, cell, decode_sheets, sheet_log, sheet_rows, spread_files
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import number_rows
 
@@ -21,7 +21,8 @@ _ROW_NUMBERS_PER_WORKBOOK = 1 << 24
 def decode_master_workbooks(workbooks: DataFrame, profiles: DataFrame) -> DataFrame:
     """``decode_sheets`` for every sheet that is named after a utility, which becomes ``utility``."""
     sheet_names = profiles.agg(F.collect_list("utility")).scalar()
-    return decode_sheets(workbooks.select("path", "content"), sheet_names).withColumnRenamed("sheet", "utility")
+    files = spread_files(workbooks.select("path", "content"))
+    return decode_sheets(files, sheet_names).withColumnRenamed("sheet", "utility")
 
 
 def submission_rows(decoded: DataFrame) -> DataFrame:

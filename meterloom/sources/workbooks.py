@@ -26,6 +26,19 @@ _DECODED = (
     "sheet string, outcome string, header array<string>, data_rows bigint, row_no bigint, cells map<string, string>"
 )
 _ROWS_PER_BATCH = 20_000
+_TASKS_PER_CORE = 4
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal files out evenly if their scan would leave cores idle, since decoding costs far more than moving.
+
+    A scan of a large table is wide already, and its content is not shuffled.
+    """
+    spark = files.sparkSession
+    enough_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= enough_tasks:
+        return files
+    return files.repartition(min(enough_tasks, shuffle_partitions(spark)), "path")
 
 
 def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") -> DataFrame:
@@ -60,9 +73,7 @@ def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") ->
             if records:
                 yield to_batch(batch, origins, records)
 
-    # Decoding a byte costs far more than moving it, so files are dealt out evenly first.
-    spread = files.withColumn("_sheets", sheets).repartition(shuffle_partitions(files.sparkSession), "path")
-    return spread.mapInArrow(decode, StructType([*files.select(*carried).schema, *decoded]))
+    return files.withColumn("_sheets", sheets).mapInArrow(decode, StructType([*files.drop("content").schema, *decoded]))
 
 
 def sheet_log(decoded: DataFrame) -> DataFrame:

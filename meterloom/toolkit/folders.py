@@ -1,5 +1,6 @@
 """Folders on whichever file system the session is configured for: local, HDFS or an object store."""
 
+import re
 import tempfile
 import uuid
 
@@ -19,6 +20,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = hadoop_path(spark, path)
@@ -30,7 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = hadoop_path(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    # Joined in the JVM, because fetching the entries one by one takes several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -58,10 +58,10 @@ def hot_keys(
     Any other key holds a tiny share of the rows, and ``salted_join`` joins it in the ordinary way.
     """
     most_salts = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-    large = sizes.where(as_column(size) > rows_per_salt)
-    hashed = large.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.sum(size).alias("size"))
-    salts = F.least(F.ceil(F.col("size") / rows_per_salt), F.lit(most_salts))
-    return hashed.orderBy(F.desc("size"), "_key").limit(SALTED_KEYS).select("_key", salts.alias("_salts"))
+    hashed = sizes.select(F.xxhash64(*keys).alias("_key"), as_column(size).alias("size"))
+    largest = hashed.where(F.col("size") > rows_per_salt).orderBy(F.desc("size"), "_key").limit(SALTED_KEYS)
+    salts = F.ceil(F.least(F.max("size") / rows_per_salt, F.lit(most_salts)))
+    return largest.groupBy("_key").agg(salts.alias("_salts"))
 
 
 def salted_join(

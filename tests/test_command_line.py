@@ -8,8 +8,9 @@ import pytest
 
 from meterloom import Publication, ReportArchive
 from meterloom.cli import main
+from meterloom.keys import ACCOUNT
 from meterloom.queries.catalog import QUERIES
-from meterloom.sinks.tables import Table
+from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sources.feed_files import FEED_SHEETS, FeedMatcher
 from meterloom.sources.folders import inputs_from_folders, with_snapshot_folders
 from meterloom.sources.snapshots import load_snapshots
@@ -117,6 +118,14 @@ def test_watching_real_folders(spark, share, tmp_path):
     assert_rows(log.read(), [first, ("EW", "814", late_file, 0, date(2023, 1, 1), "unreadable", 0)])
 
 
+def test_other_streams_follow_the_landed_rows(spark, share, tmp_path):
+    options = ["--once", "--share", str(share), "--output", str(tmp_path), "--run-date", "2024-04-02"]
+    for job in ("stream_workbook_landing", "stream_account_status"):
+        assert main(["watch", job, *options]) == 0
+    status = KeyedTable(spark, tmp_path / "stream_account_status/account_status", ACCOUNT).read()
+    assert_rows(status.select("account", "status"), [("E0007", "Back"), ("E0008", "Not Back")])
+
+
 def test_listing_and_saving_queries(spark, tiny_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES)

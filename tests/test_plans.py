@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterloom.queries.catalog import QUERIES
+from meterloom.sources.workbooks import spread_files
 from tests.support import final_plan
 
 
@@ -39,5 +40,17 @@ def test_the_file_window_reaches_the_scan(plan_of):
     assert "path:string" not in scan
 
 
+def test_workbooks_are_shuffled_only_if_their_scan_is_narrow(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for partitions, shuffled in ((1, True), (4 * cores, False)):
+        files = spark.range(0, 100, 1, partitions).selectExpr("string(id) AS path")
+        assert ("Exchange" in final_plan(spread_files(files))) == shuffled
+
+
+def test_deciding_needs_neither_dates_nor_amounts(plan_of):
+    (scan,) = scans_of(plan_of("publish_decision"), "usage_reads")
+    assert "ReadSchema: struct<utility:string,file_date:date,account:string>" in scan
+
+
 def test_top_accounts_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("rfp_top_accounts"))
