@@ -108,7 +108,7 @@ def _rewrite(text: ColumnOrName, pattern: str, replacement: str) -> Column:
 
 
 def _is_plain_iso(text: Column) -> Column:
-    """Whether a cast alone can judge the text. That spares most rows the pattern, which costs far more."""
+    """Whether the text can go straight to a cast. That spares most rows the pattern, which costs far more."""
     size = F.octet_length(text)
     return (
         ((size == 10) | ((size == 19) & text.endswith(" 00:00:00")))

@@ -18,8 +18,9 @@ def fit_forecast(months: DataFrame) -> DataFrame:
     """Fit on fully covered account-months. ``months`` is scanned twice.
 
     Each account with a year of them gets ``mean_daily``, the flat baseline, and ``daily_rates`` for January
-    to December. A month's rate is the median of the rates seen in it and one prior: the account's median
-    rate times its utility's seasonal index. The prior fills unseen months and outvotes a lone misread.
+    to December. A month's rate is the median of the rates seen in it, each counted twice, and one prior:
+    the account's median rate times its utility's seasonal index. The prior fills unseen months, and
+    decides between two years that disagree.
     """
     account = Window.partitionBy(*ACCOUNT)
     points = months.selectExpr("*", "month(attr) AS month", "prorated_use / month_days AS daily")
@@ -36,12 +37,12 @@ def fit_forecast(months: DataFrame) -> DataFrame:
     )
     trained = histories.where(F.size("seen") >= MIN_TRAINING_MONTHS).withColumn("level", median_of("seen.daily"))
 
-    def rate(month: Column) -> Column:
+    def votes(month: Column) -> Column:
         own = F.filter("seen", lambda point: point["month"] == month)["daily"]
         prior = F.col("level") * F.coalesce(F.try_element_at("season", month), F.lit(1.0))
-        return median_of(F.concat(own, own, F.array(prior)))
+        return F.concat(F.flatten(F.array_repeat(own, 2)), F.array(prior))
 
-    rates = F.transform(F.sequence(F.lit(1), F.lit(12)), rate).alias("daily_rates")
+    rates = F.transform(F.transform(F.sequence(F.lit(1), F.lit(12)), votes), median_of).alias("daily_rates")
     return join_small(trained, seasons, ["utility"], "season").select(*ACCOUNT, "mean_daily", rates)
 
 

@@ -31,8 +31,9 @@ def with_report_paths(rfps: DataFrame, profiles: DataFrame, quarter: str) -> Dat
 def decide(completeness: DataFrame, profiles: DataFrame, existing: DataFrame, quarter: str) -> DataFrame:
     """Add ``quarter``, ``decision`` and, for reports that are due, ``report_path`` to each RFP.
 
-    ``existing`` lists the ``path`` of every report issued so far. A complete report closes its RFP for
-    the quarter. A partial one blocks only another with the same number of missing accounts.
+    ``completeness`` has each RFP's ``not_back`` and ``delivered_rows``, and ``existing`` the ``path`` of every
+    report issued so far. A complete report closes its RFP for the quarter. A partial one blocks only
+    another with the same number of missing accounts.
     """
     rfps = with_report_paths(completeness, profiles, quarter)
     issued = existing.where(F.col("path").contains(f"/{quarter}/")).select("path").distinct()
@@ -40,7 +41,7 @@ def decide(completeness: DataFrame, profiles: DataFrame, existing: DataFrame, qu
         found = issued.selectExpr(f"path AS {kind}_path", f"true AS {kind}_exists")
         rfps = rfps.join(found, f"{kind}_path", "left")
     decision = (
-        F.when(F.col("joined_reads") == 0, NO_DATA)
+        F.when(F.col("delivered_rows") == 0, NO_DATA)
         .when(F.col("complete_exists") | F.col("partial_exists"), EXISTS)
         .otherwise(PUBLISH)
     )

@@ -67,6 +67,12 @@ class PricingRun:
         delivered = feed_rows_with_accounts(self.raw_reads, self.profiles)
         return self._shared(status.label_accounts(self.submissions, delivered), "accounts")
 
+    @computed_once
+    def rfps(self) -> DataFrame:
+        """Like ``completeness`` but far cheaper, because ``delivered_rows`` counts reads with their repeats."""
+        rfps = status.rfp_completeness(self.submissions, self.accounts)
+        return rfps.withColumnRenamed("joined_reads", "delivered_rows")
+
     @computed_once
     def responses(self) -> DataFrame:
         """The responses in the window that name an account, keyed."""
@@ -130,15 +136,10 @@ class PricingRun:
         return self._shared(other_sheets.join(usage_sheets, RFP, "left").fillna(0), "sheet-sizes")
 
     def decide(self, existing: DataFrame | None = None) -> DataFrame:
-        """Each RFP's publishing decision, given the ``path`` of ``existing`` reports or the input listing.
-
-        Deciding needs no distinct reads, so ``delivered_rows`` counts the RFP's reads with their repeats.
-        """
+        """Each RFP's publishing decision, given the ``path`` of ``existing`` reports or the input listing."""
         if existing is None:
             existing = self.inputs["published_reports"]
-        rfps = status.rfp_completeness(self.submissions, self.accounts)
-        decided = decisions.decide(rfps, self.profiles, existing, self.settings.quarter)
-        return decided.withColumnRenamed("joined_reads", "delivered_rows")
+        return decisions.decide(self.rfps, self.profiles, existing, self.settings.quarter)
 
     def report_table(self, dataset: str, rfps: DataFrame | None = None) -> DataFrame:
         """One of the five tables that make up the reports, for the given RFPs or else all that have a name."""

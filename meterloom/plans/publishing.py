@@ -1,7 +1,7 @@
 """Publishing every report that is due exactly once, however often the job stops and restarts.
 
 A run stores the reports first, then records them in the ledger, then queues notifications. Only the
-ledger makes a report count as published, so a half-written one is simply written again. Notifications
+ledger makes a report count as published, so a half-written one stays due for the next run. Notifications
 are derived from the ledger, so a run that stopped just before them is completed by the next.
 """
 
@@ -34,6 +34,9 @@ SHEET_SIZES = ["status_rows", "read_rows", "cal_rows", "tab_rows", "ts_rows"]
 
 _ROW_TABLES = ("submissions", *FEED_TABLES)
 
+# Picking out the reads of the due reports pays off while they are less than this share of all reads.
+_NARROW_BELOW_SHARE = 0.5
+
 
 class ReportArchive:
     """Everything that publishing runs store below one output root. One run at a time may write to it."""
@@ -154,9 +157,10 @@ class Publication:
         ).first()
         if n_submissions == 0:
             return None
-        rfps = due_reports(self._decisions).select(*RFP, "not_back", "report_path")
-        source = self.run.narrowed_to(rfps, n_submissions) if 2 * due_rows < all_rows else self.run
-        return _DueReports(rfps, source, Location.new(self.run.spark, self.run.settings.quarter, due_rows))
+        rfps = due_reports(self._decisions)
+        few_are_due = due_rows < _NARROW_BELOW_SHARE * all_rows
+        source = self.run.narrowed_to(rfps, n_submissions) if few_are_due else self.run
+        return _DueReports(rfps, source, Location.new(self.run.settings.quarter, rfps))
 
     def _report_writes(self) -> list[Callable[[], None]]:
         tables = [partial(self._write_table, dataset) for dataset in REPORT_SCHEMAS]
@@ -180,7 +184,8 @@ class Publication:
 
     def _record(self) -> None:
         if due := self._due:
-            self._archive.ledger.append(due.location.assign_to(due.rfps))
+            entries = due.location.assign_to(due.rfps.select(*RFP, "not_back", "report_path"))
+            self._archive.ledger.append(entries, tag=due.location.run_id)
 
     def _notify(self) -> None:
         self._archive.outbox.queue(self._archive.ledger.read())

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from meterloom.analytics import follow_up
 from meterloom.keys import RFP
 from meterloom.operators.decisions import due_reports, ledger_from_listing, listed_reports
-from meterloom.operators.submissions import list_rfps
 from meterloom.plans.landing import LandingZone
 from meterloom.plans.pricing_run import StagedPricingRun
 from meterloom.plans.publishing import SHEET_SIZES, TABLES, WORKBOOKS, Publication, ReportArchive, describe_accounts
@@ -21,7 +20,7 @@ from meterloom.sinks.outbox import Outbox
 from meterloom.sinks.report_tables import Location, ReportSlices
 from meterloom.sinks.tables import Table
 from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.staging import side_by_side, temporary_staging
+from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
 
 DEFAULT_UTILITY = "VELMAR"
 
@@ -115,8 +114,8 @@ def report_partitions(
     slices = ReportSlices(spark, f"{output_folder(spark, output_root)}/report_slices")
     with temporary_staging(spark):
         run = StagedPricingRun(Inputs(spark, data_dir), settings)
-        rfps, n_reads = side_by_side(spark, [lambda: list_rfps(run.submissions), lambda: run.reads.count()])
-        slices.replace(rfps, run.report_table, Location.new(spark, settings.quarter, n_reads))
+        rfps, _ = side_by_side(spark, [lambda: stage(run.rfps, "rfps"), lambda: run.reads])
+        slices.replace(rfps, run.report_table, Location.new(settings.quarter, rfps))
     return slices.sizes()
 
 

@@ -13,7 +13,6 @@ from meterloom.keys import ACCOUNT, ACCOUNT_MONTH, JOINED_READ, READING_ORDER, R
 from meterloom.operators.decisions import listed_reports, with_report_paths
 from meterloom.operators.profiles import with_profile
 from meterloom.operators.proration import dated_reads, split_by_month
-from meterloom.operators.status import rfp_completeness
 from meterloom.operators.submissions import account_rows
 from meterloom.operators.usage import ldc_or_default, with_usage
 from meterloom.queries.common import DEFAULT_SETTINGS, pricing_run
@@ -136,8 +135,7 @@ def report_row_order(spark: SparkSession, data_dir: str, settings: RunSettings =
 def report_file_name(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The path that each recent RFP's report has at its present number of missing accounts, due or not."""
     run = pricing_run(spark, data_dir, settings)
-    rfps = with_report_paths(rfp_completeness(run.submissions, run.accounts), run.profiles, settings.quarter)
-    return rfps.select(*RFP, "not_back", "report_path")
+    return with_report_paths(run.rfps, run.profiles, settings.quarter).select(*RFP, "not_back", "report_path")
 
 
 def quarter_label(spark: SparkSession, data_dir: str) -> DataFrame:

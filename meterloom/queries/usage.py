@@ -15,16 +15,12 @@ from meterloom.operators.proration import (
     with_daily_rate,
     with_month_ends,
 )
-from meterloom.operators.submissions import usage_claims
-from meterloom.operators.usage import first_deliveries
-from meterloom.plans.pricing_run import StagedPricingRun
+from meterloom.operators.usage import first_deliveries, keyed_reads
 from meterloom.queries.common import DEFAULT_SETTINGS, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
-from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import number_rows
-from meterloom.toolkit.staging import side_by_side, temporary_staging
+from meterloom.toolkit.staging import side_by_side
 
 
 def period_daily_rate(
@@ -68,8 +64,7 @@ def calendar_profile(spark: SparkSession, data_dir: str, settings: RunSettings =
 
 def cal_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The typical year with one column per month, and each account's row number in its report."""
-    accounts = summaries.typical_year_wide(pricing_run(spark, data_dir, settings).calendar_profile)
-    numbered = number_rows(accounts, RFP, ["account"], "sheet_row")
+    numbered = number_rows(pricing_run(spark, data_dir, settings).cal_summary, RFP, ["account"], "sheet_row")
     return numbered.select(*ACCOUNT, "rfp_name", "sheet_row", *summaries.MONTH_COLUMNS)
 
 
@@ -99,22 +94,17 @@ def usage_summaries(
 ) -> DataFrame:
     """Store the typical year (cal), monthly history (tab) and complete months (ts), and return them stacked.
 
-    A rerun replaces the three tables, and ``unprorated_reads``, which lists the reads that reach no month.
+    A rerun replaces the three tables, and ``unprorated_reads``, the window's rows that reach no month.
     """
-    root = output_folder(spark, output_root)
-    run = StagedPricingRun(Inputs(spark, data_dir), settings)
-    tables = {
-        "cal_summary": lambda: run.calendar_profile,
-        "tab_summary": lambda: run.monthly_usage,
-        "ts_summary": lambda: run.ts_summary,
-        "unprorated_reads": lambda: lookup(unproratable_reads(run.reads), usage_claims(run.submissions), ACCOUNT),
-    }
-
-    def store(name: str) -> DataFrame:
-        return Table(spark, f"{root}/{name}").replace(tables[name]())
-
-    with temporary_staging(spark):
-        cal, tab, ts, _ = side_by_side(spark, [partial(store, name) for name in tables])
+    root, run = output_folder(spark, output_root), pricing_run(spark, data_dir, settings)
+
+    def store(**tables: DataFrame) -> list[DataFrame]:
+        writes = [partial(Table(spark, f"{root}/{name}").replace, rows) for name, rows in tables.items()]
+        return side_by_side(spark, writes)
+
+    unprorated = unproratable_reads(keyed_reads(run.raw_reads, run.profiles)).distinct()
+    tab, _ = store(tab_summary=run.monthly_usage, unprorated_reads=unprorated)
+    cal, ts = store(cal_summary=summaries.pool_years(tab), ts_summary=summaries.complete_months(tab))
 
     def long_form(summary: str, rows: DataFrame, period: str, amount: str) -> DataFrame:
         labels = [f"'{summary}' AS summary", *ACCOUNT, f"{period} AS period"]

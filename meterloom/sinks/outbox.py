@@ -23,7 +23,9 @@ class Outbox:
             F.col("rfp_name").alias("body"),
             F.col("report_path").alias("attachment_path"),
         )
-        self._table.append(notifications.join(self.read(), [*RFP, "attachment_path"], "left_anti"))
+        new = notifications.join(self.read(), [*RFP, "attachment_path"], "left_anti")
+        if not self._table.exists() or not new.isEmpty():
+            self._table.append(new)
 
     def read(self) -> DataFrame:
         """All notifications queued so far."""

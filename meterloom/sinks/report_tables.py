@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterloom.functions.amounts import total
 from meterloom.keys import RFP
 from meterloom.operators.summaries import MONTH_COLUMNS
 from meterloom.session import shuffle_partitions
 from meterloom.sinks.tables import KeyedTable
 from meterloom.toolkit.folders import exists
-from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.joins import hot_keys, lookup, small_table, with_salt
 from meterloom.toolkit.staging import side_by_side
 
 _ACCOUNT_OF_RFP = "utility string, rfp_name string, account string"
@@ -39,22 +40,27 @@ REPORT_SCHEMAS = {
 SLICE = ["utility", "quarter", "rfp_name"]
 INDEX_SCHEMA = "utility string, quarter string, rfp_name string, run_id string, shard int"
 
-_MIN_READS_PER_SHARD = 50_000
+_MIN_ROWS_PER_SHARD = 50_000
 
 
 @dataclass(frozen=True)
 class Location:
-    """Where one run stores its slices."""
+    """Where one run stores its slices, and which ``large_rfps`` it writes from several tasks."""
 
     quarter: str
     run_id: str
     n_shards: int
+    large_rfps: DataFrame
 
     @classmethod
-    def new(cls, spark: SparkSession, quarter: str, n_reads: int) -> "Location":
-        """An unused location, with as many shards as about ``n_reads`` joined reads call for."""
-        n_shards = min(n_reads // _MIN_READS_PER_SHARD + 1, shuffle_partitions(spark))
-        return cls(quarter, f"run{uuid.uuid4().hex[:16]}", n_shards)
+    def new(cls, quarter: str, rfps: DataFrame) -> "Location":
+        """An unused location, laid out for the ``n_submissions`` and ``delivered_rows`` of ``rfps``."""
+        spark, size = rfps.sparkSession, F.col("n_submissions") + F.col("delivered_rows")
+        (n_rows,), large_rfps = side_by_side(
+            spark, [rfps.agg(total(size)).first, lambda: small_table(hot_keys(rfps, RFP, size))]
+        )
+        n_shards = min(n_rows // _MIN_ROWS_PER_SHARD + 1, shuffle_partitions(spark))
+        return cls(quarter, f"run{uuid.uuid4().hex[:16]}", n_shards, large_rfps)
 
     def shard(self) -> Column:
         """The shard of a row's RFP."""
@@ -75,9 +81,8 @@ class ReportTables:
     def write(self, dataset: str, rows: DataFrame, location: Location) -> None:
         """Store the ``rows`` of one table."""
         columns = StructType.fromDDL(REPORT_SCHEMAS[dataset]).fieldNames()
-        sharded = rows.select(*columns, location.shard().alias("shard"))
-        # Rebalancing splits the shard of a very large RFP over several tasks and files.
-        clustered = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "rfp_name")
+        salted = with_salt(rows.select(*columns, location.shard().alias("shard")), RFP, location.large_rfps, columns)
+        clustered = salted.hint("rebalance", "shard", "_salt").drop("_salt").sortWithinPartitions("shard", "rfp_name")
         clustered.write.partitionBy("shard").parquet(self._run_folder(dataset, location.quarter, location.run_id))
 
     def read(self, dataset: str, index: DataFrame) -> DataFrame:

@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.toolkit.folders import create_marker, list_names, literal_path
+from meterloom.toolkit.folders import create_marker, list_names, literal_path, size_in_bytes
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import last_by
 
-# Appends cost a reader only their listing, whereas upserts must be merged on every read.
-MAX_APPENDS_BEFORE_COMPACTION = 1_000
 MAX_UPSERTS_BEFORE_COMPACTION = 32
 
 
@@ -34,22 +32,12 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that is appended to or replaced. With a ``schema``, it reads as empty until written.
+    """A table that is appended to or replaced. With a ``schema``, it reads as empty until written."""
 
-    Once more than ``compact_after`` writes have piled up, the next append first rewrites them as one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        compact_after: int = MAX_APPENDS_BEFORE_COMPACTION,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._schema = schema
-        self._compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -77,8 +65,6 @@ class Table:
         A second write with the same ``tag`` stores nothing and returns the rows of the first, so a
         retried batch lands exactly once.
         """
-        if len(self._current_commits()) > self._compact_after:
-            self.replace(self.read())
         return self._write(rows, "append", tag)
 
     def obsolete_folders(self) -> list[str]:
@@ -90,9 +76,13 @@ class Table:
         return [_Commit(*name.split("-", 3)) for name in list_names(self.spark, f"{self.path}/_commits")]
 
     def _current_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = [index for index, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replacements, default=0) :]
+        """Mode ``replace`` supersedes all earlier commits, and ``replace<number>`` those from that number on."""
+        current: list[_Commit] = []
+        for commit in self._commits():
+            if commit.mode != "append":
+                current = [kept for kept in current if kept.number < commit.mode.removeprefix("replace")]
+            current.append(commit)
+        return current
 
     def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         if self._schema is None and not commits:
@@ -117,7 +107,7 @@ class KeyedTable(Table):
     """A table with one row per non-null ``key``, kept current by upserts.
 
     An upsert writes only the rows it is given, so its cost follows the change and not the table. Reads
-    let newer rows hide older ones.
+    let newer rows hide older ones. Once ``compact_after`` upserts pile up, they are rewritten as one.
     """
 
     def __init__(
@@ -128,16 +118,34 @@ class KeyedTable(Table):
         schema: StructType | str | None = None,
         compact_after: int = MAX_UPSERTS_BEFORE_COMPACTION,
     ):
-        super().__init__(spark, path, schema, compact_after)
+        super().__init__(spark, path, schema)
         self.key = list(key)
+        self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Insert or replace ``rows``, which hold each key at most once. ``tag`` works as in ``append``."""
+        commits = self._current_commits()
+        if len(commits) > self._compact_after:
+            self._compact(commits)
         return self.append(rows, tag)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching``, whose columns are key columns."""
-        commits = self._current_commits()
+        return self._merged(self._current_commits(), matching)
+
+    def read_unmerged(self, matching: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, but rows that newer ones hide may still be there. That spares a shuffle."""
+        return self._scan(self._current_commits(), matching).drop("_commit")
+
+    def _compact(self, commits: Sequence[_Commit]) -> None:
+        """Old commits that outweigh all later ones are left alone, so a large table is seldom rewritten."""
+        sizes = [size_in_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
+        first = 0
+        while first < len(commits) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        self._write(self._merged(commits[first:], None), f"replace{commits[first].number}", None)
+
+    def _merged(self, commits: Sequence[_Commit], matching: DataFrame | None) -> DataFrame:
         oldest = self._scan(commits[:1], matching).drop("_commit")
         if len(commits) <= 1:
             return oldest
@@ -146,10 +154,6 @@ class KeyedTable(Table):
         newest = last_by(newer, self.key, ["_commit"], *values) if len(commits) > 2 else newer
         return oldest.join(newer, self.key, "left_anti").unionByName(newest.drop("_commit"))
 
-    def read_unmerged(self, matching: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, but rows that newer ones hide may still be there. That spares a shuffle."""
-        return self._scan(self._current_commits(), matching).drop("_commit")
-
     def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None) -> DataFrame:
         rows = self._read(commits).withColumn("_commit", _commit_number())
         return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")

@@ -5,6 +5,7 @@ about a million rows. Python only extracts cell text. What the cells mean is dec
 """
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import Literal
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ LOADED = "loaded"
 NO_SHEET = "no_sheet"
 UNREADABLE = "unreadable"
 
-Detail = Literal["rows", "counts", "outline"]
+Detail = Literal["rows", "counts", "header", "outline"]
 
 _DECODED = (
     "sheet string, outcome string, header array<string>, data_rows bigint, row_no bigint, cells map<string, string>"
@@ -45,9 +46,13 @@ def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") ->
     """Read the sheets named by the array ``sheets`` from each file's ``content``.
 
     All other columns of ``files`` are passed on. Each file and ``sheet`` gives one log row, which has
-    ``outcome``, ``header`` and ``data_rows``. With detail ``rows``, each row below the header follows,
-    with its ``row_no`` and its ``cells`` by header; of repeated headers the leftmost counts. ``counts``
-    omits those rows. ``outline`` counts them without decoding their cells, so blank rows count too.
+    ``outcome``, ``header`` and ``data_rows``. How much more is done depends on ``detail``:
+
+    - ``rows``: each row below the header follows, with its ``row_no`` and its ``cells`` by header. Of
+      repeated headers the leftmost counts.
+    - ``counts``: those rows are only counted.
+    - ``header``: they are only checked for damage.
+    - ``outline``: they are counted by a shortcut that holds for this library's own workbooks.
 
     A damaged file is logged as unreadable and gives no rows at all.
     """
@@ -105,17 +110,24 @@ def _decode_file(content: bytes, sheets: list[str], detail: Detail) -> list[tupl
 def _decode_sheet(workbook: Workbook, sheet: str, detail: Detail) -> list[tuple]:
     if sheet not in workbook.sheets:
         return [(sheet, NO_SHEET, None, 0, None, None)]
-    header, columns, records, data_rows = [], {}, [], 0
-    for row_no, cells in workbook.rows(sheet):
-        if row_no == 1:
-            header = [cells[column] for column in sorted(cells)]
-            columns = {cells[column]: column for column in sorted(cells, reverse=True)}
-            continue
-        if detail == "outline":
-            data_rows = workbook.count_rows(sheet) - 1
-            break
-        data_rows += 1
-        if detail == "rows":
-            named = [(name, cells[column]) for name, column in columns.items() if column in cells]
-            records.append((sheet, None, None, None, row_no, named))
+    rows = workbook.rows(sheet)
+    row_no, top = next(rows, (1, {}))
+    if row_no > 1:
+        rows, top = chain([(row_no, top)], rows), {}
+    header = [top[column] for column in sorted(top)]
+
+    records, data_rows = [], None
+    if detail == "header":
+        workbook.check(sheet)
+    elif detail == "outline":
+        data_rows = workbook.count_rows(sheet) - 1
+    elif detail == "counts":
+        data_rows = sum(1 for _ in rows)
+    else:
+        columns = {top[column]: column for column in sorted(top, reverse=True)}.items()
+        records = [
+            (sheet, None, None, None, row_no, [(name, cells[column]) for name, column in columns if column in cells])
+            for row_no, cells in rows
+        ]
+        data_rows = len(records)
     return [(sheet, LOADED, header, data_rows, None, None), *records]

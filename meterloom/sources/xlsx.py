@@ -59,15 +59,18 @@ class Workbook:
             if cells:
                 yield row_no, cells
 
+    def check(self, sheet: str) -> None:
+        """Raise an error if the sheet is damaged. This is much faster than decoding it."""
+        with self._archive.open(self.sheets[sheet]) as member:
+            expat.ParserCreate().ParseFile(member)
+
     def count_rows(self, sheet: str) -> int:
-        """The number of rows that have cells. The XML is checked for damage, but no cell is decoded."""
-        checker, end_tag, count, tail = expat.ParserCreate(), b"</row>", 0, b""
+        """The number of rows in a sheet that this library wrote, found without decoding their cells."""
+        end_tag, count, tail = b"</row>", 0, b""
         with self._archive.open(self.sheets[sheet]) as member:
             while chunk := member.read(_MAX_CHUNK_BYTES):
-                checker.Parse(chunk)
                 text = tail + chunk
                 count, tail = count + text.count(end_tag), text[1 - len(end_tag) :]
-        checker.Parse(b"", True)
         return count
 
     def _text(self, cell: Element, value: str | None) -> str | None:

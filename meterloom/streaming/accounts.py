@@ -31,6 +31,8 @@ class AccountStatus(StreamJob):
         super().__init__(inputs, root)
         self._run = PricingRun(inputs, settings)
         self._status = KeyedTable(self.spark, f"{self.folder}/account_status", ACCOUNT)
+
+    def prepare(self) -> None:
         if not self._status.exists():
             nothing = F.lit(None).cast("struct<description: string, reason: string>")
             waiting = {"back": F.lit(False), "response": nothing}
@@ -72,6 +74,8 @@ class RfpReadiness(StreamJob):
         self._run = PricingRun(inputs, settings)
         self._accounts = KeyedTable(self.spark, f"{self.folder}/account_arrivals", [*RFP, "account"])
         self._rfps = KeyedTable(self.spark, f"{self.folder}/rfp_readiness", RFP)
+
+    def prepare(self) -> None:
         if not self._rfps.exists():
             accounts = first_submissions(self._run.submissions).where("rfp_name IS NOT NULL")
             waiting = self._accounts.replace(accounts.selectExpr(*RFP, "account", "timestamp(NULL) AS back_at"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterloom.sinks.tables import Table
+from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sources.inputs import Inputs
 from meterloom.toolkit.staging import temporary_staging
 
@@ -43,6 +43,9 @@ class StreamJob(ABC):
         self.inputs = inputs
         self.folder = f"{root}/{self.name}"
 
+    def prepare(self) -> None:
+        """Store what must be there before the first batch. Runs on every start."""
+
     @abstractmethod
     def changes(self) -> DataFrame:
         """The streaming DataFrame whose rows are handed to ``store``."""
@@ -57,6 +60,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new files at an interval such as ``"5 minutes"``, or else only once."""
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode("update" if self.stateful else "append").trigger(**trigger)
         with _starting, _state_store_defaults(self.spark):
@@ -84,7 +88,8 @@ def write_batch(table: Table, changes: DataFrame, batch: int) -> DataFrame:
     """
     if table.has_tag(batch_tag(batch)):
         changes.write.format("noop").mode("append").save()
-    return table.append(changes, batch_tag(batch))
+    write = table.upsert if isinstance(table, KeyedTable) else table.append
+    return write(changes, batch_tag(batch))
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

@@ -42,6 +42,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    filesystem, location = hadoop_path(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if the file exists."""
     filesystem, location = hadoop_path(spark, path)

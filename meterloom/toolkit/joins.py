@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions import ColumnOrName, as_column
@@ -55,7 +55,7 @@ def hot_keys(
     """From one row per key with its ``size``: the keys worth salting, and into how many ``_salts`` each.
 
     Only the ``SALTED_KEYS`` largest are listed, and only by their hash, which bounds the table in bytes.
-    Any other key holds a tiny share of the rows, and ``salted_join`` joins it in the ordinary way.
+    Any other key holds a tiny share of the rows, and is handled in the ordinary way.
     """
     most_salts = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
     hashed = sizes.select(F.xxhash64(*keys).alias("_key"), as_column(size).alias("size"))
@@ -64,20 +64,24 @@ def hot_keys(
     return largest.groupBy("_key").agg(salts.alias("_salts"))
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]
-) -> DataFrame:
-    """Inner join that spreads the rows of each ``hot`` key over tasks and repeats its ``table`` rows.
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, which splits the rows of each ``hot`` key evenly and is 0 for all other keys.
 
     The salt is a hash of the ``spread_by`` columns rather than a random number, so a retried task
     sends every row to the same place.
     """
+    salt = F.when(F.isnotnull("_salts"), F.pmod(F.xxhash64(*spread_by), "_salts")).otherwise(0)
+    return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias("_salt"))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    """Inner join that spreads the rows of each ``hot`` key over tasks and repeats its ``table`` rows."""
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    repeated = _with_salt_count(table, keys, hot).select(*table.columns, every_salt.alias("_salt"))
+    return with_salt(rows, keys, hot, spread_by).join(repeated, [*keys, "_salt"]).drop("_salt")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
 
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.when(salts > 1, F.pmod(F.xxhash64(*spread_by), salts)).otherwise(0))
-    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")

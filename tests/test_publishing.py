@@ -4,13 +4,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from meterloom import InputError, Inputs, Publication, ReportArchive
 from meterloom.queries import reports
 from meterloom.queries.catalog import sql_definition
-from meterloom.sinks.report_tables import ReportSlices
-from tests.support import assert_rows, rows_of, run_sql, write_tables
+from meterloom.sinks.report_tables import Location, ReportSlices, ReportTables
+from meterloom.sources.inputs import SCHEMAS
+from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
 from tests.test_pricing_run import SETTINGS, worked_example
+from tests.xlsx_files import read_workbook
 
 WORKED_REPORTS = [
     ("U", "Acme  HQ", "out/U/Q2_2024/Acme  HQ - (1).xlsx", 2, 5, 2, 1),
@@ -64,6 +67,31 @@ def test_utilities_share_an_output_without_touching_each_other(spark, tmp_path):
     }
 
 
+def test_a_large_rfp_is_written_from_several_tasks_into_one_shard(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = [("U", "large", 1, 400_000), ("U", "small", 1, 1)]
+    rfps = frame(spark, "utility string, rfp_name string, n_submissions bigint, delivered_rows bigint", sizes)
+    rows = spark.range(1_000).selectExpr(
+        "'U' AS utility", "IF(id < 900, 'large', 'small') AS rfp_name", "string(id) AS account", "id AS row_no"
+    )
+    rows = rows.withColumns(dict.fromkeys(["status", "description", "reason"], F.lit("")))
+    tables, location = ReportTables(spark, str(tmp_path)), Location.new("Q2_2024", rfps)
+    tables.write("account_status", rows, location)
+    large, small = (tables.fetch("account_status", entry) for entry in location.assign_to(rfps).collect())
+    assert_rows(large.union(small).select(*rows.columns), rows)
+    assert [stored.select(F.input_file_name()).distinct().count() > 1 for stored in (large, small)] == [True, False]
+
+
+def test_a_late_report_is_the_same_as_one_published_with_the_rest(spark, tmp_path):
+    inputs = Inputs(spark, worked_example(tmp_path))
+    listing = frame(spark, SCHEMAS["published_reports"], [("out/U/Q2_2024/Acme  HQ.xlsx", None)])
+    workbooks = []
+    for name, given in (("together", inputs), ("alone", inputs.replacing(published_reports=listing))):
+        Publication(given, SETTINGS, ReportArchive(spark, f"{tmp_path}/{name}"), formats=["workbooks"]).publish()
+        workbooks.append({path.name: read_workbook(path.read_bytes()) for path in (tmp_path / name).rglob("*.xlsx")})
+    assert workbooks[1] == {"Gamma.xlsx": workbooks[0]["Gamma.xlsx"]}
+
+
 def test_queuing_twice_adds_nothing(spark, tmp_path):
     folder = worked_example(tmp_path)
     assert [reports.report_outbox(spark, folder, SETTINGS, tmp_path / "out").count() for _ in range(2)] == [2, 2]

@@ -57,6 +57,12 @@ def test_a_sheet_longer_than_one_batch(spark):
     assert decoded.where("int(cells['n']) = row_no - 2").count() == 45_000
 
 
+def test_a_sheet_without_a_first_row_has_no_header(spark):
+    files = frame(spark, "path string, content binary", [("a", make_workbook({"S": [[], ["x"], ["y"]], "T": []}))])
+    decoded = decode_sheets(files, F.lit(["S", "T"]), "counts")
+    assert_rows(decoded.select("sheet", "header", "data_rows"), [("S", [], 2), ("T", [], 0)])
+
+
 def test_submission_sheets_and_their_problems(spark, tmp_path):
     header = ["Notes", *reversed(SUBMISSION_HEADER), "Broker"]
     shuffled = [header, [None, "B", "R", date(2024, 3, 1), 12, "later"], ["note"]]

@@ -52,6 +52,16 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert_rows(table.read(matching=frame(spark, "key int", [(0,), (3,), (3,), (99,)])), [(0, None), (3, "v6")])
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], PAIRS, compact_after=2)
+    original = table.replace(spark.range(5_000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    for number in range(5):
+        table.upsert(frame(spark, PAIRS, [(number, "changed"), (-1, f"v{number}")]))
+    assert set(original.inputFiles()) <= set(table.read().inputFiles()) and table.obsolete_folders()
+    assert table.read().count() == 5_001
+    assert_rows(table.read().where("key < 5"), [(-1, "v4"), *((number, "changed") for number in range(5))])
+
+
 def test_a_merge_inserts_corrects_and_ignores_stale_rows(spark, tmp_path):
     deliveries = [
         {"account": "1", "file_date": date(2024, 3, 2), "projected_usage": 10.0},
