@@ -162,5 +162,5 @@ def _with_common_accounts(pairs: DataFrame, common: DataFrame) -> DataFrame:
 
 def _pair_by_account(left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
     """Rows multiply in this join, so accounts are salted long before their input alone would be large."""
-    hot = hot_keys(left.groupBy(*ACCOUNT).count(), ACCOUNT, "count", _PAIRED_ROWS_PER_SALT)
+    hot = hot_keys(left.groupBy(*ACCOUNT).count(), ACCOUNT, "count", rows_per_salt=_PAIRED_ROWS_PER_SALT)
     return salted_join(left, right, ACCOUNT, hot, [spread_by])

@@ -55,9 +55,9 @@ def attach_to_rfps(reads: DataFrame, submissions: DataFrame, accounts: DataFrame
     """Pair each read with every submission of its account under a named RFP.
 
     ``accounts`` tells each account's ``n_reads`` and ``n_submissions``, which may be overestimates. Those
-    that will give many pairs are salted, such as a summary account with thousands of meters.
+    that will give many pairs are salted, be it for thousands of meters or thousands of submissions.
     """
-    hot = hot_keys(accounts, ACCOUNT, F.expr("double(n_reads) * n_submissions"))
+    hot = hot_keys(accounts, ACCOUNT, "n_reads", "n_submissions")
     requests = submissions.where("rfp_name IS NOT NULL").select(
         *ACCOUNT, F.col("row_no").alias("submission_row"), "rfp_name", "broker"
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions import ColumnOrName, as_column
@@ -50,38 +50,60 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def hot_keys(
-    sizes: DataFrame, keys: Sequence[str], size: ColumnOrName, rows_per_salt: int = ROWS_PER_SALT
+    sizes: DataFrame,
+    keys: Sequence[str],
+    size: ColumnOrName,
+    other_size: ColumnOrName | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """From one row per key with its ``size``: the keys worth salting, and into how many ``_salts`` each.
 
+    For a join, ``other_size`` is the key's rows on the other side, which is split into ``_other_salts``.
+    The key's pairs then fall into tiles that are as square as possible, so that few rows are repeated.
+
     Only the ``SALTED_KEYS`` largest are listed, and only by their hash, which bounds the table in bytes.
     Any other key holds a tiny share of the rows, and is handled in the ordinary way.
     """
-    most_salts = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
-    hashed = sizes.select(F.xxhash64(*keys).alias("_key"), as_column(size).alias("size"))
-    largest = hashed.where(F.col("size") > rows_per_salt).orderBy(F.desc("size"), "_key").limit(SALTED_KEYS)
-    salts = F.ceil(F.least(F.max("size") / rows_per_salt, F.lit(most_salts)))
-    return largest.groupBy("_key").agg(salts.alias("_salts"))
+    other = F.lit(1) if other_size is None else as_column(other_size)
+    pairs = as_column(size).cast("double") * other
+    hashed = sizes.select(F.xxhash64(*keys).alias("_key"), pairs.alias("pairs"), other.alias("other"))
+    largest = hashed.where(F.col("pairs") > rows_per_salt).orderBy(F.desc("pairs"), "_key").limit(SALTED_KEYS)
 
+    most_tiles = _SALTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+    tiles = F.least(F.max("pairs") / rows_per_salt, F.lit(most_tiles))
+    other_salts = F.ceil(F.least(F.max("other") / F.sqrt(F.max("pairs") / tiles), tiles))
+    return largest.groupBy("_key").agg(F.ceil(tiles / other_salts).alias("_salts"), other_salts.alias("_other_salts"))
 
-def with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``_salt``, which splits the rows of each ``hot`` key evenly and is 0 for all other keys.
 
-    The salt is a hash of the ``spread_by`` columns rather than a random number, so a retried task
-    sends every row to the same place.
-    """
-    salt = F.when(F.isnotnull("_salts"), F.pmod(F.xxhash64(*spread_by), "_salts")).otherwise(0)
-    return _with_salt_count(rows, keys, hot).select(*rows.columns, salt.alias("_salt"))
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``, which splits the rows of each ``hot`` key evenly and is 0 for all other keys."""
+    return _with_salt_counts(rows, keys, hot).select(*rows.columns, _own_salt("_salts", spread_by).alias("_salt"))
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Inner join that spreads the rows of each ``hot`` key over tasks and repeats its ``table`` rows."""
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    repeated = _with_salt_count(table, keys, hot).select(*table.columns, every_salt.alias("_salt"))
-    return with_salt(rows, keys, hot, spread_by).join(repeated, [*keys, "_salt"]).drop("_salt")
+    """Inner join that spreads each ``hot`` key over tasks. ``spread_by`` tells a key's ``rows`` apart.
+
+    A row takes one of its own side's salts and is repeated for each of the other side's.
+    """
+    left = _with_salt_counts(rows, keys, hot).select(
+        *rows.columns, _own_salt("_salts", spread_by).alias("_salt"), _every_salt("_other_salts").alias("_other")
+    )
+    right = _with_salt_counts(other, keys, hot).select(
+        *other.columns, _every_salt("_salts").alias("_salt"), _own_salt("_other_salts", other.columns).alias("_other")
+    )
+    return left.join(right, [*keys, "_salt", "_other"]).drop("_salt", "_other")
 
 
-def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+def _with_salt_counts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
+
+
+def _own_salt(count: str, spread_by: Sequence[str]) -> Column:
+    """A hash rather than a random number, so that a retried task sends every row to the same place."""
+    return F.when(F.isnotnull(count), F.pmod(F.xxhash64(*spread_by), count)).otherwise(0)
+
+
+def _every_salt(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(count, F.lit(1)) - 1))

@@ -71,6 +71,19 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, skewed, many_par
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_each_side_is_salted_in_proportion_to_its_rows(spark, many_partitions, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sizes = frame(spark, "key int, n int, m int", [(1, 3_000, 1), (2, 2, 1_000), (3, 100, 100), (4, 3, 3), (5, 0, 500)])
+    hot = hot_keys(sizes, ["key"], "n", "m", rows_per_salt=100)
+    assert_rows(hot.select("_salts", "_other_salts"), [(30, 1), (1, 20), (10, 10)])
+
+    left, right = (sizes.where(f"{n} > 0").selectExpr("key", f"explode(sequence(1, {n})) AS {n}_row") for n in "nm")
+    joined = salted_join(left, right, ["key"], hot, ["n_row"])
+    assert_rows(joined, left.join(right, "key"))
+    rows_per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(rows_per_task) < 0.25 * sum(rows_per_task)
+
+
 def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(skewed, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
