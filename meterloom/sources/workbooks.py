@@ -4,7 +4,7 @@ A zipped workbook cannot be split, so the work is parallel across files; the for
 about a million rows. Python only extracts cell text. What the cells mean is decided in Spark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import Literal
 
@@ -23,6 +23,9 @@ UNREADABLE = "unreadable"
 
 Detail = Literal["rows", "counts", "header", "outline"]
 
+# The rows of a workbook take a few dozen times its size in memory.
+MAX_HELD_FILE_BYTES = 4 << 20
+
 _DECODED = (
     "sheet string, outcome string, header array<string>, data_rows bigint, row_no bigint, cells map<string, string>"
 )
@@ -96,10 +99,18 @@ def cell(header: str) -> Column:
     return F.try_element_at("cells", F.lit(header))
 
 
-def _decode_file(content: bytes, sheets: list[str], detail: Detail) -> list[tuple]:
+def _decode_file(content: bytes, sheets: list[str], detail: Detail) -> Iterable[tuple]:
+    """No row leaves before the whole file proves sound. One too large to hold is read twice for that."""
+
+    def records(level: Detail) -> Iterator[tuple]:
+        return chain.from_iterable(_decode_sheet(workbook, sheet, level) for sheet in sheets)
+
     try:
         workbook = Workbook(content)
-        return [record for sheet in sheets for record in _decode_sheet(workbook, sheet, detail)]
+        if detail != "rows" or len(content) <= MAX_HELD_FILE_BYTES:
+            return list(records(detail))
+        list(records("counts"))
+        return records("rows")
     except MemoryError:
         raise
     except Exception:
@@ -107,27 +118,25 @@ def _decode_file(content: bytes, sheets: list[str], detail: Detail) -> list[tupl
         return [(sheet, UNREADABLE, None, 0, None, None) for sheet in sheets]
 
 
-def _decode_sheet(workbook: Workbook, sheet: str, detail: Detail) -> list[tuple]:
+def _decode_sheet(workbook: Workbook, sheet: str, detail: Detail) -> Iterator[tuple]:
     if sheet not in workbook.sheets:
-        return [(sheet, NO_SHEET, None, 0, None, None)]
+        yield sheet, NO_SHEET, None, 0, None, None
+        return
     rows = workbook.rows(sheet)
     row_no, top = next(rows, (1, {}))
     if row_no > 1:
         rows, top = chain([(row_no, top)], rows), {}
-    header = [top[column] for column in sorted(top)]
 
-    records, data_rows = [], None
+    data_rows = None
     if detail == "header":
         workbook.check(sheet)
     elif detail == "outline":
         data_rows = workbook.count_rows(sheet) - 1
-    elif detail == "counts":
-        data_rows = sum(1 for _ in rows)
     else:
-        columns = {top[column]: column for column in sorted(top, reverse=True)}.items()
-        records = [
-            (sheet, None, None, None, row_no, [(name, cells[column]) for name, column in columns if column in cells])
-            for row_no, cells in rows
-        ]
-        data_rows = len(records)
-    return [(sheet, LOADED, header, data_rows, None, None), *records]
+        columns, data_rows = {top[column]: column for column in sorted(top, reverse=True)}, 0
+        for row_no, cells in rows:
+            data_rows += 1
+            if detail == "rows":
+                named = [(name, cells[column]) for name, column in columns.items() if column in cells]
+                yield sheet, None, None, None, row_no, named
+    yield sheet, LOADED, [top[column] for column in sorted(top)], data_rows, None, None

@@ -11,7 +11,7 @@ from meterloom.queries.catalog import sql_definition
 from meterloom.sinks.tables import Table
 from meterloom.sources.feed_files import FEED_SHEETS
 from meterloom.sources.inputs import SCHEMAS
-from meterloom.sources.workbooks import decode_sheets
+from meterloom.sources.workbooks import MAX_HELD_FILE_BYTES, decode_sheets
 from meterloom.sources.xlsx import Workbook
 from tests.support import arrow_schema, assert_rows, frame, rows_of, run_sql, write_tables
 from tests.xlsx_files import make_workbook, read_workbook, records
@@ -57,6 +57,17 @@ def test_a_sheet_longer_than_one_batch(spark):
     assert decoded.where("int(cells['n']) = row_no - 2").count() == 45_000
 
 
+def test_a_large_file_gives_all_its_rows_or_none(spark):
+    rows = f'<row><c t="str"><v>{"x" * 1_000}</v></c></row>' * 5_000
+    # The second file is damaged on purpose, in its very last cell.
+    contents = {"sound": rows, "damaged": rows + '<row><c t="s"><v>9</v></c></row>'}
+    books = [(path, make_workbook({"S": xml})) for path, xml in contents.items()]
+    assert all(len(content) > MAX_HELD_FILE_BYTES for _, content in books)
+    decoded = decode_sheets(frame(spark, "path string, content binary", books), F.lit(["S"]))
+    outcomes = decoded.groupBy("path").agg(F.max("outcome"), F.count("row_no"))
+    assert_rows(outcomes, [("sound", "loaded", 4_999), ("damaged", "unreadable", 0)])
+
+
 def test_a_sheet_without_a_first_row_has_no_header(spark):
     files = frame(spark, "path string, content binary", [("a", make_workbook({"S": [[], ["x"], ["y"]], "T": []}))])
     decoded = decode_sheets(files, F.lit(["S", "T"]), "counts")
