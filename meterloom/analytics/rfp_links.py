@@ -125,7 +125,8 @@ def _with_common_accounts(pairs: DataFrame, common: DataFrame) -> DataFrame:
 
     RFPs with the same set of common accounts are one kind, named after its first RFP, and only kinds are
     paired. Within a kind, the only RFP that can win on common accounts alone is the latest earlier one,
-    which is read off the kind's timeline.
+    which is read off the kind's timeline. The cost is quadratic in the kinds that share an account, of
+    which a few placeholders make only a few.
     """
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "account")) for seed in (1, 2)])
     sets = common.groupBy(*_RFP_ID).agg(F.count("*").alias("n_common"), fingerprint.alias("fingerprint"))
