@@ -19,7 +19,7 @@ from meterloom.llm.tokenization import shared_encoder
 POOL_BYTES = 4 << 20
 
 _ID_BYTES = 4
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        members = sorted(zip(pool["doc_id"].to_pylist(), map(encoder().encode, pool["text"].to_pylist())))
+        members = sorted(zip(pool["doc_id"].to_pylist(), encoder().encode(pool["text"])))
         lengths = [len(ids) // _ID_BYTES for _, ids in members]
         pool_number, pieces = key[0].as_py(), []
         for document, start, length, sequence, offset in balance(lengths, capacity, cost):
@@ -90,7 +90,7 @@ def pack_documents(
         return pa.Table.from_pylist(sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])))
 
     pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECES)
+    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECE)
 
 
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Iterator[Placement]:
@@ -131,10 +131,11 @@ def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Itera
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
     """Per ``sequence_id``: its ``ids`` padded to ``capacity``, the ``lengths`` that mask attention, and ``cost``."""
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     return (
         pieces.groupBy("sequence_id")
-        .agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts"), F.sum("cost").alias("cost"))
+        .agg(parts.alias("parts"), F.sum("cost").alias("cost"))
         .select(
             "sequence_id",
             F.rpad(joined, F.lit(capacity * _ID_BYTES), padding).alias("ids"),

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
 
+_LONGEST_REMEMBERED = 40
+
 Value = TypeVar("Value")
 
 
@@ -30,6 +32,25 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
     return get
 
 
+class Memo:
+    """Remembers what a function of a list of distinct words gave for up to ``capacity`` short words."""
+
+    def __init__(self, compute: Callable[[list], list], capacity: int):
+        self._compute, self._capacity, self._known = compute, capacity, {}
+
+    def __call__(self, words: list) -> list:
+        results = list(map(self._known.get, words))
+        missing = [place for place, result in enumerate(results) if result is None]
+        for place, result in zip(missing, self._compute([words[place] for place in missing]), strict=True):
+            results[place] = result
+            if len(words[place]) <= _LONGEST_REMEMBERED:
+                self._known[words[place]] = result
+        # Common words are met early, so the entries made last are the least useful.
+        while len(self._known) > self._capacity:
+            self._known.popitem()
+        return results
+
+
 def spans_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive spans, each weighing at most ``limit`` plus its last item."""
     return runs((np.cumsum(weights) - weights) // limit)

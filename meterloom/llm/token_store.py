@@ -166,11 +166,11 @@ def _write_ids(texts: DataFrame, uri: str, shards: int, tokenizer_path: str, end
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, offset, previous_id = TaskContext.get().partitionId(), 0, None
         with _creating(uri, _ids_file(shard)) as file:
-            for rows in text_slices(batches):
+            for rows in text_slices(batches, 4 * SLICE_BYTES):
                 places = []
-                for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"].to_pylist()):
+                for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder().encode(rows["text"])):
                     if doc_id != previous_id:
-                        n_tokens = file.write(encoder().encode(text)) // width
+                        n_tokens = file.write(ids) // width
                         places.append({"doc_id": doc_id, "shard": shard, "offset": offset, "n_tokens": n_tokens})
                         offset, previous_id = offset + n_tokens, doc_id
                 yield pa.RecordBatch.from_pylist(places, schema)

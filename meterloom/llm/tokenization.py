@@ -1,24 +1,34 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-import re
+import string
 from collections.abc import Callable
 from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from meterloom.llm.tasks import per_worker
+from meterloom.llm.tasks import Memo, per_worker
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 700_000
 
-_CACHED_WORD_CHARS = 40
-# The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_WORD_WITH_SPACE_BEFORE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_SPACING_PROBE = "It's one of the  best.\nNew York,\n\n  (1 000 km);\tok ́é\xa0ΟΔΟΣ 中 文 \r\n"
+_TEXTS_PER_CALL = 2_000
+_SPACING_PROBE = "It's one of the  best.\nNew York, U.S.A.\n\n  (1 000 km);\tok ́é\xa0 ΟΔΟΣ 中 文 \r\n"
+
+
+def _byte_class(members: bytes) -> bytes:
+    return bytes(code in members for code in range(256))
+
+
+_SPACE = _byte_class(b" \t\r\n")
+_STOP = _byte_class(b".,")
+_LETTER = _byte_class(string.ascii_letters.encode())
+# The last byte but one of every white-space character beyond ASCII, in UTF-8.
+_IN_WIDE_SPACE = _byte_class(b"\x80\x81\x9a\xc2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,47 +39,49 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-class DocumentEncoder(dict):
-    """Turns a text into the bytes of its ids followed by ``end_id``, each of the NumPy type ``id_type``.
+class DocumentEncoder:
+    """Turns each text into the bytes of its ids followed by ``end_id``, all of the NumPy type ``id_type``.
 
     Special tokens are neither added nor recognized, so a text cannot forge the end of a document.
 
-    Most tokenizers never merge the end of a word with the white space after it. For those, the ids of
-    up to ``CACHED_WORDS`` words are remembered, which is many times faster and gives the same ids. A
-    tokenizer that fails a probe for this property is given whole texts.
+    Most tokenizers never merge a word with the white space, full stop or comma after it. For those, the
+    ids of up to ``cached_words`` words are remembered, which is many times faster and gives the same ids.
+    A tokenizer that fails a probe for this property is given whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int, id_type: str = "<u4"):
-        super().__init__()
+    def __init__(self, definition: str, end_id: int, id_type: str = "<u4", cached_words: int = CACHED_WORDS):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._id_type = id_type
+        self._id_type = np.dtype(id_type)
         self._end = np.array([end_id], id_type).tobytes()
-        self.word_by_word = self._encode_words(_SPACING_PROBE) == self._encode_whole(_SPACING_PROBE)
-
-    def encode(self, text: str) -> bytes:
-        return (self._encode_words(text) if self.word_by_word else self._encode_whole(text)) + self._end
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._id_type).tobytes()
-
-    def _encode_words(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD_WITH_SPACE_BEFORE.findall(text)))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_whole(word)
-        if len(word) <= _CACHED_WORD_CHARS:
-            if len(self) >= CACHED_WORDS:
-                self._forget_latest()
-            self[word] = ids
-        return ids
-
-    def _forget_latest(self) -> None:
-        """Common words are met early, so the entries made last are the least useful."""
-        for _ in range(len(self) // 8 + 1):
-            self.popitem()
+        self._encode_known = Memo(self._encode_whole, cached_words)
+        self.word_by_word = self._encode_words(pa.array([_SPACING_PROBE])) == self._encode_whole([_SPACING_PROBE])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        encoded = self._encode_words(texts) if self.word_by_word else self._encode_whole(texts.to_pylist())
+        return [ids + self._end for ids in encoded]
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encoded = []
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            batch = self._tokenizer.encode_batch_fast(texts[first : first + _TEXTS_PER_CALL], add_special_tokens=False)
+            lists = [encoding.ids for encoding in batch]
+            ids = np.fromiter(chain.from_iterable(lists), self._id_type).tobytes()
+            bounds = np.cumsum([0, *map(len, lists)]) * self._id_type.itemsize
+            encoded += [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        return encoded
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        words, first_words = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        known = self._encode_known(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, offsets, ids = pa.array(known, pa.large_binary()).take(distinct.indices).buffers()
+        bounds = np.frombuffer(offsets, np.int64)[first_words]
+        return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
 
 
 def shared_encoder(spark: SparkSession, path: str, end_id: int, id_type: str = "<u4") -> Callable[[], DocumentEncoder]:
@@ -81,3 +93,21 @@ def narrowest_id_type(path: str, end_id: int) -> str:
     """Two bytes an id if the vocabulary allows it, else four."""
     largest = max(end_id, *Tokenizer.from_file(path).get_vocab().values())
     return "<u2" if largest < 1 << 16 else "<u4"
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts in pieces, each with the white space before it, and the bounds of each text's pieces."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data, bounds = b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+    space, stop, letter, in_wide_space = (
+        np.frombuffer(data.translate(members), bool) for members in (_SPACE, _STOP, _LETTER, _IN_WIDE_SPACE)
+    )
+    ends_visible = np.frombuffer(data, np.uint8) > ord(" ")
+    ends_visible[1:] &= ~in_wide_space[:-1]
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ends_visible[:-1] & space[1:] | letter[:-1] & stop[1:]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)
