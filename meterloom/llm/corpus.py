@@ -1,12 +1,20 @@
 """The form in which the operators take documents."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions import ColumnOrName, as_column
 from meterloom.toolkit.folders import literal_path
+from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.staging import stage
 
 FOLDS = 5
+BROADCAST_IDS = 1_000_000
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +32,18 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id`` which ``unwanted`` lacks.
+
+    Up to ``broadcast_ids`` unwanted ids are broadcast, so that no text moves. More take a shuffle.
+    """
+    ids = stage(unwanted.select("doc_id").distinct(), "unwanted-ids")
+    wrapped = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    if ids.count() <= broadcast_ids:
+        ids = F.broadcast(ids)
+    return lookup(wrapped, ids, ["doc_id"], "left_anti").select("row.*")
+
+
 def count_parts(texts: DataFrame, part_bytes: int) -> int:
     """Into how many parts of about ``part_bytes`` the texts fall. A row's own overhead counts as 64 bytes."""
     (total,) = texts.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()
@@ -33,3 +53,14 @@ def count_parts(texts: DataFrame, part_bytes: int) -> int:
 def fold(doc_id: ColumnOrName = "doc_id") -> Column:
     """The document's fold for hold-out tests, from 0 to ``FOLDS - 1``. It depends on the id alone."""
     return F.crc32(as_column(doc_id).cast("string").cast("binary")) % FOLDS
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files as soon as it ends. For steps whose results are staged."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -3,24 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.corpus import read_table
+from meterloom.llm.corpus import fold, read_table
+from meterloom.llm.decontamination import flag_contamination
+from meterloom.llm.html_templates import extract_articles
+from meterloom.llm.jaccard_join import jaccard_join
 from meterloom.llm.packing import pack_documents
 from meterloom.llm.sharding import assign_shards
+from meterloom.llm.suffix_tree import score_documents, train_suffix_tree
 from meterloom.llm.token_store import stored_keys, write_token_store
 from meterloom.llm.tokenization import tokenizer_file
+from meterloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from meterloom.toolkit.folders import new_shared_folder
 
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0
 STORE_VOCABULARY, STORE_END_ID = "word_bpe_49k.json", 2
 SHARDS = 16
+TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-    vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary, PACKING_END_ID)
+def pack_with_checksums(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` in sequences of 1,024 tokens, with their ids and a checksum of those."""
+    pieces = pack_documents(docs, tokenizer_file(PACKING_VOCABULARY, tokenizer_dir), PACKING_END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    return pack_with_checksums(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
 def stored_token_ids(
@@ -45,3 +55,41 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds half or more of a benchmark item, in whatever order."""
+    return flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what its site's template puts around it."""
+    return extract_articles(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of ``docs`` that has seen no label of the test fold."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity_model(docs, labels.where(fold() != TOXICITY_TEST_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (fold() == TOXICITY_TEST_FOLD).alias("held_out")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select("doc_id", held_out, "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a unigram model and a suffix tree, both learned from four fifths."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold() == LANGUAGE_MODEL_TEST_FOLD
+    tree = train_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(tree.train_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, tree).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many share 80% of their five-word shingles with it."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))

@@ -74,3 +74,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
         for start, end in spans_by_weight(sizes, slice_bytes):
             yield batch.slice(start, end - start)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key`` so that no key is split. Each key's rows must be bounded."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_key_from = int(run_starts(batch[key].to_numpy())[-1])
+        if last_key_from or unfinished and unfinished[-1][key][0] != batch[key][0]:
+            yield pa.Table.from_batches([*unfinished, batch[:last_key_from]])
+            unfinished = []
+        unfinished.append(batch[last_key_from:])
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)

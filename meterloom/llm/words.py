@@ -62,10 +62,15 @@ def spaced_words(texts: pa.Array) -> Ragged:
 
 def bare_words(texts: pa.Array) -> Ragged:
     """The words in lower case and without punctuation, for matching across changes of format."""
+    return _hash_words(bare_texts(texts))
+
+
+def bare_texts(texts: pa.Array) -> list[bytes]:
+    """The texts in lower case and UTF-8, with blanks in place of punctuation and white space."""
     encoded = pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()
     for punctuation in _WIDE_PUNCTUATION:
         encoded = [punctuation.sub(b" ", text) for text in encoded]
-    return _hash_words(encoded, _AT_PUNCTUATION)
+    return [text.translate(_AT_PUNCTUATION) for text in encoded]
 
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
@@ -89,7 +94,7 @@ def shingles(words: Ragged, size: int) -> Ragged:
     return Ragged(hashes[inside[: len(hashes)]], np.append(0, np.cumsum(words.lengths + missing - size + 1)))
 
 
-def _hash_words(texts: list[bytes], to_blanks: bytes) -> Ragged:
+def _hash_words(texts: list[bytes], to_blanks: bytes | None = None) -> Ragged:
     """Hash all words together, eight bytes at a time. The few very long ones are hashed singly."""
     data = b" ".join([b"", *texts, b" " * 8]).translate(to_blanks)
     blank = np.frombuffer(data, np.uint8) == ord(" ")
