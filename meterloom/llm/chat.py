@@ -99,7 +99,8 @@ def render_turns(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -
     opening = F.concat(F.lit(template.other_role[0]), template.escape(role), F.lit(template.other_role[1]))
     closing = F.lit(template.other_role[2])
     for name, opens, closes in template.roles:
-        opening, closing = F.when(role == name, opens).otherwise(opening), F.when(role == name, closes).otherwise(closing)
+        opening = F.when(role == name, opens).otherwise(opening)
+        closing = F.when(role == name, closes).otherwise(closing)
     return messages.select(
         *_MESSAGE,
         "seq",
@@ -122,7 +123,7 @@ def render_conversations(messages: DataFrame, template: ChatTemplate = ChatTempl
     for unit, size in (("", F.length), ("byte_", F.octet_length)):
         start = size(F.lit(template.begin)) + F.coalesce(F.sum(size(turn)).over(earlier), F.lit(0)) + size("opening")
         span += [start.cast("int").alias(f"{unit}start"), size("body").alias(f"{unit}length")]
-    placed = render_turns(messages, template).select("conv_id", "trained", F.struct(*span).alias("span"), turn.alias("turn"))
+    placed = render_turns(messages, template).withColumns({"span": F.struct(*span), "turn": turn})
     in_order = F.sort_array(F.collect_list(F.struct("span.start", "turn")))["turn"]
     return placed.groupBy("conv_id").agg(
         F.concat(F.lit(template.begin), F.array_join(in_order, "")).alias("formatted"),
@@ -155,11 +156,11 @@ def text_under_mask(formatted: ColumnOrName, spans: ColumnOrName, template: Chat
     """All that a model would be trained to say in a conversation, unescaped and with nothing between."""
 
     def cut(encoded: Column) -> Column:
-        return F.transform(spans, lambda span: encoded.substr(span["byte_start"] + 1, span["byte_length"]).cast("string"))
+        return F.transform(spans, lambda span: encoded.substr(span["byte_start"] + 1, span["byte_length"]))
 
     # Binding the bytes to a lambda's argument encodes them once, not once per span.
     pieces = F.transform(F.array(as_column(formatted).cast("binary")), cut)[0]
-    return template.unescape(F.array_join(pieces, ""))
+    return template.unescape(F.array_join(pieces.cast("array<string>"), ""))
 
 
 def audit_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

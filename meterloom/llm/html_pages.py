@@ -63,6 +63,7 @@ class Element:
     parent: "Element | None" = None
     furniture: bool = False
     in_article: bool = False
+    repeated_prose: bool = False
     children: list["Element"] = field(default_factory=list)
     chars: int = 0
     holds_headline: bool = False
@@ -100,7 +101,7 @@ class Page:
 
     def weigh(self, constant_tokens: Mapping[int, object]) -> None:
         """Set each element's ``chars`` to those below it that are not constant, linked or furniture."""
-        self._add_up(block for block in self.blocks if not block.element.furniture and block.token not in constant_tokens)
+        self._add_up(block for block in self.blocks if not (block.element.furniture or block.token in constant_tokens))
 
     def main_text(self, template: Template) -> str:
         """The blocks in the main slot that are not part of the template, after the headline."""
@@ -135,7 +136,8 @@ class Page:
         frames = [child for child in slot.children if child.chars and child.tag not in PROSE_TAGS]
         if slot.tag == "article" or not frames:
             return None
-        if articles := [frame for frame in frames if frame.holds_article and frame.holds_headline >= slot.holds_headline]:
+        articles = [frame for frame in frames if frame.holds_article and frame.holds_headline >= slot.holds_headline]
+        if articles:
             return max(articles, key=weight)
 
         best = max(frames, key=weight)
@@ -155,8 +157,10 @@ class Page:
         element = block.element
         if known := template.get(block.token):
             return known.pages >= _PAGES_BEYOND_CHANCE or element is not slot and element.tag in LAYOUT_TAGS
-        is_menu_entry = 5 * block.unlinked_chars < len(block.text) and (element.tag == "li" or element.tag in LAYOUT_TAGS)
-        return is_menu_entry and (element.token in template or slot.parent is None)
+        if 5 * block.unlinked_chars >= len(block.text) or element.tag not in {"li", *LAYOUT_TAGS}:
+            return False
+        menu = element.parent if element.tag == "li" else element
+        return menu.token in template or slot.parent is None
 
     def _add_text(self, text: str) -> None:
         if text:
@@ -201,14 +205,18 @@ class Page:
         element = Element(tag, family, token, parent, bool(furniture), parent.in_article or tag == "article")
         for members in (parent.children, self.elements, self._open):
             members.append(element)
-        self.tokens.append(token)
+        # How many paragraphs follow the first is up to the article, not the template.
+        element.repeated_prose = tag in PROSE_TAGS and self.family_sizes[family] > 1
+        if not element.repeated_prose:
+            self.tokens.append(token)
         self._open_tags[tag] += 1
         if tag == "svg" and attribute_text.endswith("/"):
             self._close()
 
     def _close(self) -> str:
         element = self._open.pop()
-        self.tokens.append(~element.token)
+        if not element.repeated_prose:
+            self.tokens.append(~element.token)
         self._open_tags[element.tag] -= 1
         self._in_link = False
         return element.tag
@@ -217,7 +225,8 @@ class Page:
         """Furniture includes all below it. But what wraps the headline and most of the text is a frame."""
         self._add_up(self.blocks)
         for element in self.elements[1:]:
-            wraps_page = element.holds_headline and 2 * element.chars > self.elements[0].chars and element.tag != "header"
+            holds_most = 2 * element.chars > self.elements[0].chars
+            wraps_page = holds_most and element.holds_headline and element.tag != "header"
             element.furniture = element.parent.furniture or element.furniture and not wraps_page
 
     def _add_up(self, blocks: Iterable[Block]) -> None:

@@ -28,6 +28,7 @@ BROADCAST_TOKENS = 500_000
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/:?#\s]*)"
 _WEIGHT_BITS = 24
+_VALID_SHARE = 0.9
 _SITES_REMEMBERED = 256
 
 
@@ -58,30 +59,34 @@ def deduce_templates(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
 
     A class must be on two or more pages, and on ``min_share`` of its site's. So a template has at most
     1 / ``min_share`` times the tokens of an average page. ``within`` is the token after which the class nests.
+
+    A token is taken out of its class unless it is in order and nested on nine pages in ten. So neither a
+    token that joined by chance nor a few broken pages cost a site its template.
     """
     sited = _with_sites(pages).where(F.isnotnull("site"))
     candidates = stage(_equivalence_classes(sited, min_share), "token-classes")
     sightings = _with_tokens(sited, candidates).mapInArrow(
         _place_classes, "site long, class long, token long, rank long, within long, chars long, alike long"
     )
-    tokens = sightings.groupBy("site", "class", "token").agg(
-        ((F.min("rank") == F.max("rank")) & (F.count("within") == F.count("*"))).alias("valid"),
+    ranks = sightings.groupBy("site", "class", "token", "rank").agg(
+        F.count("*").alias("sightings"),
         F.struct(
-            "token",
-            F.min("rank").alias("rank"),
+            F.count("within").alias("pages"),
+            "rank",
             F.min("within").alias("within"),
-            F.count("*").alias("pages"),
             F.avg("chars").alias("mean_chars"),
             (F.min("alike") == F.max("alike")).alias("fixed_in_number"),
-        ).alias("member"),
+        ).alias("place"),
     )
-    classes = tokens.groupBy("site", "class").agg(F.every("valid").alias("valid"), F.collect_list("member").alias("all"))
-    return stage(classes.where("valid").select("site", "class", F.inline("all")), "page-templates")
+    tokens = ranks.groupBy("site", "class", "token").agg(F.max("place").alias("usual"), F.sum("sightings").alias("all"))
+    valid = tokens.where(F.col("usual.pages") >= _VALID_SHARE * F.col("all"))
+    return stage(valid.select("site", "class", "token", "usual.*"), "page-templates")
 
 
 def _with_sites(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
-    return pages.select("page_id", "url", F.when(host != "", F.xxhash64(host)).alias("site"), or_empty("html").alias("text"))
+    site = F.when(host != "", F.xxhash64(host))
+    return pages.select("page_id", "url", site.alias("site"), or_empty("html").alias("text"))
 
 
 def _equivalence_classes(sited: DataFrame, min_share: float) -> DataFrame:

@@ -32,6 +32,7 @@ from meterloom.toolkit.staging import stage
 BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 500_000
 
+_SIGNED = "doc_id long, row long, content binary, size long, signature binary"
 _PAIRS_PER_PASS = 1 << 17
 _MATRIX_CELLS = 1 << 22
 _SPARSE_PAIRS_PER_TEXT = 3
@@ -48,7 +49,7 @@ def jaccard_join(docs: DataFrame, rules: JaccardRules = JaccardRules(), block_te
     text. An empty table gives no rows.
     """
     texts = identified_texts(docs).withColumn("row", F.xxhash64("doc_id", "text"))
-    signed = texts.mapInArrow(partial(_sign, rules), "doc_id long, row long, content binary, size long, signature binary")
+    signed = texts.mapInArrow(partial(_sign, rules), _SIGNED)
     members = stage(first_by(signed, ["doc_id"], ["row"], "content", "size", "signature"), "signatures")
     distinct = members.groupBy("content").agg(
         F.min(F.struct(F.col("doc_id").alias("node"), "row", "size", "signature")).alias("first"),
@@ -98,9 +99,11 @@ def _sign(rules: JaccardRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _seats(nodes: DataFrame, rules: JaccardRules, block_texts: int) -> DataFrame:
     """A row per text and tile. ``side`` is 0 where a block meets itself, and else -1 or 1."""
     width = rules.band_width * SIGNATURE_TYPE.itemsize
-    buckets = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(rules.bands)]
+    bands = [F.substring("signature", band * width + 1, width) for band in range(rules.bands)]
+    buckets = [F.xxhash64(F.lit(band), values) for band, values in enumerate(bands)]
     banded = nodes.select("node", "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    blocks = F.ceil(F.greatest(F.count("*") / block_texts, F.sum(F.least("size", F.lit(BLOCK_SHINGLES))) / BLOCK_SHINGLES))
+    blocks_by_size = F.sum(F.least("size", F.lit(BLOCK_SHINGLES))) / BLOCK_SHINGLES
+    blocks = F.ceil(F.greatest(F.count("*") / block_texts, blocks_by_size))
     shared = banded.groupBy("bucket").agg(F.when(F.count("*") > 1, blocks).alias("blocks")).where("blocks IS NOT NULL")
     return (
         lookup(banded.drop("size"), shared, ["bucket"])
@@ -114,7 +117,8 @@ def _seats(nodes: DataFrame, rules: JaccardRules, block_texts: int) -> DataFrame
 
 def _by_tile(seats: DataFrame) -> DataFrame:
     """A few bytes of rows can stand for much work, so the number of tasks is not left to their size."""
-    return seats.repartition(shuffle_partitions(seats.sparkSession), "tile").sortWithinPartitions("tile", "side", "node")
+    dealt = seats.repartition(shuffle_partitions(seats.sparkSession), "tile")
+    return dealt.sortWithinPartitions("tile", "side", "node")
 
 
 def _shingle_sets(texts: DataFrame, wanted_rows: BloomFilter, rules: JaccardRules) -> DataFrame:

@@ -107,7 +107,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = B
     is_common = F.col("count") >= _least_broadcast_count(tree.weights, broadcast_ngrams)
     common = tree.weights.where(is_common).select("gram", "root", "below").toArrow()
     rare = tree.weights.where(~is_common).drop("count")
-    walk = partial(_walk, per_worker(docs.sparkSession, partial(_indexed, common)), BloomFilter(rare, "gram"), tree.max_depth)
+    indexed = per_worker(docs.sparkSession, partial(_indexed, common))
+    walk = partial(_walk, indexed, BloomFilter(rare, "gram"), tree.max_depth)
     walked = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(
         walk, "doc_id long, n_tokens long, n_known long, root double, below double, rare array<long>"
     )
