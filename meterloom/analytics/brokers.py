@@ -25,14 +25,14 @@ _PLAIN_LETTERS = {
     if (base := unicodedata.normalize("NFD", letter)[0]).isascii()
 }
 
-# One slip may turn a shorter name into another firm's, and a much longer text is a note and not a name.
-_TYPO_LENGTHS = (6, 120)
-
 # How many times commoner than a spelling a name must be to explain it. Distinct firms often differ by one
 # exchanged letter, but seldom by one that is missing.
 _COMMONER_FOR_MISSING_LETTER = 2
 _COMMONER_FOR_WRONG_LETTER = 20
 
+# One slip may well turn a name under this length into another firm's, so it takes this many times the evidence.
+_SHORT_NAME, _SHORT_NAME_CAUTION = 6, 10
+
 
 def firm_key(broker: ColumnOrName) -> Column:
     """A name without case, accents, punctuation and legal form: ``Élan & Co., LLC`` gives ``elan``."""
@@ -82,27 +82,36 @@ def resolve_firms(typed: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def _typo_links(keys: DataFrame) -> DataFrame:
     """Each key with the best-known key that is one slip away. Digits are never slips."""
-    signatures = F.expr("transform(sequence(1, length(node) + 1), i -> left(node, i - 1) || substr(node, i + 1))")
-    signed = keys.where(F.length("node").between(*_TYPO_LENGTHS)).withColumn("signature", F.explode(signatures))
-    leaders = signed.groupBy("signature").agg(F.expr("max(struct(times, length(node) AS size, node)) AS leader"))
+    without_one_letter = "xxhash64(left(node, i - 1) || substr(node, i + 1))"
+    signatures = F.expr(f"transform(sequence(1, length(node) + 1), i -> {without_one_letter})")
+    # Only hashes are repeated for every letter, so a long text costs no more than its length in rows.
+    hashed = keys.withColumn("key", F.xxhash64("node"))
+    signed = hashed.select("times", F.length("node").alias("size"), "key", F.explode(signatures).alias("signature"))
+    leaders = signed.groupBy("signature").agg(F.expr("max(struct(times, size, key)).key AS leader_key"))
+    pairs = lookup(signed, leaders, ["signature"]).where("key != leader_key").select("key", "leader_key").distinct()
+    as_leaders = hashed.selectExpr("key AS leader_key", "struct(times, length(node) AS size, node) AS leader")
 
     name, leader = F.col("node"), F.col("leader.node")
     same_digits = F.regexp_replace(name, r"\D", "") == F.regexp_replace(leader, r"\D", "")
     same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(leader, ""))
-    commoner = F.col("leader.times") / F.col("times")
+    is_short = F.least(F.length(name), F.length(leader)) < _SHORT_NAME
+    commoner = F.col("leader.times") / F.col("times") / F.when(is_short, _SHORT_NAME_CAUTION).otherwise(1)
     letter_missing = (F.length(name) != F.length(leader)) & (
-        (commoner >= _COMMONER_FOR_MISSING_LETTER) | (F.col("times") == 1)
+        (commoner >= _COMMONER_FOR_MISSING_LETTER) | (F.col("times") == 1) & ~is_short
     )
-    letter_wrong = ((F.levenshtein(name, leader) == 1) | same_letters) & (commoner >= _COMMONER_FOR_WRONG_LETTER)
-    slips = lookup(signed, leaders, ["signature"]).where(same_digits & (letter_missing | letter_wrong))
+    letter_wrong = ((F.levenshtein(name, leader, 1) == 1) | same_letters) & (commoner >= _COMMONER_FOR_WRONG_LETTER)
+    spelled_out = lookup(pairs.join(hashed, "key"), as_leaders, ["leader_key"])
+    slips = spelled_out.where(same_digits & (letter_missing | letter_wrong))
     return slips.groupBy("node").agg(F.max("leader")["node"].alias("other"))
 
 
 def _abbreviation_links(keys: DataFrame) -> DataFrame:
     """Each key that is the first words of longer ones, with the one that makes up most of their use."""
-    openings = F.expr("transform(sequence(1, 3), n -> substring_index(node, ' ', n))")
-    longer = keys.withColumn("opening", F.explode(openings)).where("opening != node")
+    openings = F.expr("transform(sequence(1, regexp_count(node, ' ')), n -> xxhash64(substring_index(node, ' ', n)))")
+    hashed = keys.withColumn("key", F.xxhash64("node"))
+    longer = hashed.where(F.col("node").contains(" ")).select("key", "times", F.explode(openings).alias("opening"))
     meanings = longer.groupBy("opening").agg(
-        F.expr("max_by(node, struct(times, node)) AS other"), F.expr("3 * max(times) >= 2 * sum(times) AS clear")
+        F.expr("max_by(key, times) AS key"), F.expr("3 * max(times) >= 2 * sum(times) AS clear")
     )
-    return meanings.where("clear").selectExpr("opening AS node", "other").join(keys, "node", "left_semi")
+    abbreviations = meanings.where("clear").join(hashed.selectExpr("key AS opening", "node"), "opening")
+    return abbreviations.join(hashed.selectExpr("key", "node AS other"), "key").select("node", "other")

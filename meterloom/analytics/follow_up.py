@@ -157,7 +157,8 @@ def backlog(submissions: DataFrame, reads: DataFrame, days: DataFrame) -> DataFr
 def stale_reports(issued: DataFrame, submissions: DataFrame, reads: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each RFP's newest ``issued`` report, and how many of its accounts have had new reads since.
 
-    A read that merely comes again among the raw ``reads`` is not new, whereas a corrected amount is.
+    A read that merely comes again among the raw ``reads`` is not new, whereas a corrected amount is. A
+    report whose RFP is not among the ``submissions`` has no accounts.
     """
     newest = last_by(issued, RFP, ["modified_at", "path"], "not_back").selectExpr(
         *RFP, "path AS report_path", "modified_at AS issued_at", "not_back = 0 AS complete"
@@ -165,15 +166,16 @@ def stale_reports(issued: DataFrame, submissions: DataFrame, reads: DataFrame, p
     arrivals = with_usage(reads).groupBy(*RAW_READ).agg(F.min("received_at").alias("received_at"))
     news = key_feed_accounts(arrivals, profiles).groupBy(*ACCOUNT).agg(F.max("received_at").alias("last_news_at"))
     members = lookup(submissions.select(*RFP, "account").distinct(), newest, RFP)
-    return (
+    changes = (
         lookup(members, news, ACCOUNT, "left")
-        .groupBy(*newest.columns)
+        .groupBy(*RFP)
         .agg(
             F.count("*").alias("n_accounts"),
             F.expr("count_if(last_news_at > issued_at) AS changed_accounts"),
             F.max("last_news_at").alias("last_news_at"),
         )
     )
+    return newest.join(changes, RFP, "left").fillna(0, ["n_accounts", "changed_accounts"])
 
 
 def _with_slip_signatures(accounts: DataFrame) -> DataFrame:

@@ -1,32 +1,35 @@
 """Grouping the utilities' free-text rejection reasons into a few causes, without a list of causes.
 
-A reason is usually a stock phrase, dressed up with codes and remarks. Texts are cut into clauses, and
-clauses reduced to sets of word stems. The clauses that most often open a text are taken as the stock
-phrases, and similar phrases form one topic. Every text then goes to the topic of the phrase that any of
-its clauses matches best, or to ``other``.
+A reason is usually a stock phrase, dressed up with labels, codes and remarks. Texts are cut into clauses,
+and each clause is reduced to a phrase, its set of word stems. A phrase that mostly goes with various rarer
+ones is a label. Of a text's other clauses, the one that most often stands alone gives the cause. Causes
+are then linked to better-known ones that they resemble, and each linked group is a topic, however rare.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterloom.functions.amounts import total
 from meterloom.functions.text import strip_space
-from meterloom.toolkit.joins import join_small, small_table
-from meterloom.toolkit.ordering import last_by
+from meterloom.toolkit.graphs import connected_components
+from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.ordering import first_by, last_by
 from meterloom.toolkit.staging import stage
 
 OTHER = "other"
 
 # Words that say nothing about a cause. Negations are not among them.
 STOP_WORDS = "a an and are at been by for has in is of on the this to was".split()
+# Stems that only announce a cause.
+VERDICT_STEMS = "reject rejection deni declin refus error reason request".split()
 
 _CLAUSE_BREAK = r"[\r\n:;()\[\]]|\.\s|\s\p{Pd}\s"
 _WORD = r"(?<![\p{L}\p{N}])\p{L}+(?![\p{L}\p{N}])"
 _ENDING = r"(?<=\p{L}{3})(ing|ed|es|e|s)\z"
 
-# A stock phrase opens at least this share of the rejections, so there are at most 400 of them.
-_PHRASE_SHARE = 0.0025
 _SAME_TOPIC_JACCARD = 0.5
 _MIN_PHRASE_COVERAGE = 0.6
+_LABEL_SHARE = 0.8
 
 
 def rejection_reasons(responses: DataFrame) -> DataFrame:
@@ -46,56 +49,77 @@ def rejection_reasons(responses: DataFrame) -> DataFrame:
 
 
 def assign_topics(reasons: DataFrame) -> DataFrame:
-    """Add to each reason its ``topic``, named by its commonest wording, and the topic's size and share."""
+    """Add to each reason its ``topic``, named by its commonest wording, and the topic's size and share.
+
+    A cause that was given once, without a label, and that resembles no other goes to ``other``.
+    """
     reasons = stage(reasons, "rejection-reasons")
-    clauses = _clauses(reasons)
-    vocabulary = small_table(_phrase_words(clauses))
-
-    words = clauses.select("reason", "position", F.size("stems").alias("size"), F.explode("stems").alias("stem"))
-    matches = (
-        join_small(words, vocabulary, ["stem"], "phrase_no", "phrase_size", "topic")
-        .groupBy("reason", "position", "size", "phrase_no", "phrase_size", "topic")
-        .count()
-        .where(F.col("count") >= _MIN_PHRASE_COVERAGE * F.col("phrase_size"))
-        .withColumn("fit", F.expr("struct(count / (size + phrase_size - count), -position, -phrase_no)"))
-    )
-    best = last_by(matches, ["reason"], ["fit"], "topic").drop("fit")
-    assigned = stage(reasons.join(best, "reason", "left").fillna({"topic": OTHER}), "reason-topics")
-    topics = small_table(assigned.groupBy("topic").agg(F.sum("n_responses").alias("topic_responses")))
-    share = F.col("topic_responses") / topics.agg(F.sum("topic_responses")).scalar()
-    return join_small(assigned, topics, ["topic"], "topic_responses").select(
+    causes = stage(_causes(stage(_clauses(reasons), "reason-clauses")), "reason-causes")
+    named = lookup(causes, _topics(causes), ["stems"]).select("reason", "topic")
+    assigned = stage(reasons.join(named, "reason", "left").fillna({"topic": OTHER}), "reason-topics")
+    topics = assigned.groupBy("topic").agg(F.sum("n_responses").alias("topic_responses"))
+    share = F.col("topic_responses") / assigned.agg(F.sum("n_responses")).scalar()
+    return lookup(assigned, topics, ["topic"]).select(
         "reason", "topic", "n_responses", "topic_responses", share.alias("topic_share")
     )
 
 
 def _clauses(reasons: DataFrame) -> DataFrame:
+    """One row per reason and phrase (``stems``), with the phrase's first ``position`` and ``wording``."""
     words = F.array_except(F.regexp_extract_all(F.lower("clause"), F.lit(_WORD), 0), F.lit(STOP_WORDS))
     stems = F.sort_array(F.array_distinct(F.transform(words, lambda word: F.regexp_replace(word, _ENDING, ""))))
     pieces = reasons.select("*", F.posexplode(F.split("reason", _CLAUSE_BREAK)).alias("position", "clause"))
-    return pieces.withColumn("stems", stems).where("size(stems) > 0")
-
-
-def _phrase_words(clauses: DataFrame) -> DataFrame:
-    """One row per stock phrase and ``stem``, with the phrase's topic."""
-    openings = clauses.groupBy("reason", "n_responses").agg(
-        F.min_by(F.struct("stems", strip_space("clause").alias("wording")), "position").alias("opening")
+    phrased = pieces.withColumns({"stems": stems, "wording": strip_space("clause")}).where("size(stems) > 0")
+    return first_by(phrased, ["reason", "n_responses", "stems"], ["position"], "wording")
+
+
+def _causes(clauses: DataFrame) -> DataFrame:
+    """The clause of each reason that gives its cause, and whether the reason is ``labelled``."""
+    reason = Window.partitionBy("reason")
+    counted = lookup(clauses, clauses.groupBy("stems").agg(F.sum("n_responses").alias("uses")), ["stems"])
+    is_refined = F.col("uses") > F.min(F.when(F.col("uses") > 1, F.col("uses"))).over(reason)
+    mostly_refined = total(F.when(F.col("refined"), F.col("n_responses"))) >= _LABEL_SHARE * F.max("uses")
+    only_announces = F.size(F.array_except("stems", F.lit(VERDICT_STEMS))) == 0
+    phrases = counted.withColumn("refined", is_refined).groupBy("stems")
+    labels = phrases.agg((mostly_refined | only_announces).alias("is_label"))
+
+    company = {"labelled": F.max("is_label").over(reason), "rivals": F.count_if(~F.col("is_label")).over(reason) - 1}
+    candidates = lookup(clauses, labels, ["stems"]).withColumns(company).where("NOT is_label")
+    candidates = stage(candidates, "cause-candidates")
+    alone = candidates.groupBy("stems").agg(F.expr("sum(IF(rivals = 0, n_responses, 0)) AS uses_alone"))
+    ranked = lookup(candidates, alone, ["stems"]).withColumn("earliness", -F.col("position"))
+    return last_by(ranked, ["reason"], ["uses_alone", "earliness"], "stems", "wording", "n_responses", "labelled")
+
+
+def _topics(causes: DataFrame) -> DataFrame:
+    """The ``topic`` of each phrase that has one."""
+    wordings = causes.groupBy("stems", "wording").agg(
+        F.sum("n_responses").alias("uses"), F.max("labelled").alias("labelled")
     )
-    wordings = openings.groupBy("opening.stems", "opening.wording").agg(F.sum("n_responses").alias("uses"))
     phrases = wordings.groupBy("stems").agg(
-        F.sum("uses").alias("uses"), F.expr("max_by(wording, struct(uses, wording)) AS wording")
+        F.sum("uses").alias("uses"),
+        F.expr("max_by(wording, struct(uses, wording)) AS wording"),
+        F.expr("sum(uses) > 1 OR max(labelled) AS is_stock"),
     )
-    all_uses = openings.agg(F.sum("n_responses")).scalar()
-    stock = phrases.where((F.col("uses") > 1) & (F.col("uses") >= _PHRASE_SHARE * all_uses)).collect()
-
-    founders: list[Row] = []
-    rows = []
-    for number, phrase in enumerate(sorted(stock, key=lambda row: (-row.uses, row.wording))):
-        stems = set(phrase.stems)
-        likeness = [len(stems.intersection(row.stems)) / len(stems.union(row.stems)) for row in founders]
-        if max(likeness, default=0) >= _SAME_TOPIC_JACCARD:
-            topic = founders[likeness.index(max(likeness))].wording
-        else:
-            founders.append(phrase)
-            topic = phrase.wording
-        rows += [(stem, number, len(stems), topic) for stem in stems]
-    return clauses.sparkSession.createDataFrame(rows, "stem string, phrase_no int, phrase_size int, topic string")
+    phrases = stage(phrases.withColumn("node", F.array_join("stems", " ")), "cause-phrases")
+    roots = connected_components(_resemblances(phrases))
+    grouped = phrases.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = grouped.where("is_stock").groupBy("root").agg(F.expr("max_by(wording, struct(uses, wording)) AS topic"))
+    return lookup(grouped, names, ["root"]).select("stems", "topic")
+
+
+def _resemblances(phrases: DataFrame) -> DataFrame:
+    """Each phrase with the better-known stock phrase that it resembles most.
+
+    Phrases are never compared pairwise: each meets only the leader of each stem and of each two stems
+    that are neighbours in it.
+    """
+    signatures = F.expr("array_union(stems, transform(stems, (stem, i) -> concat_ws(' ', stem, get(stems, i + 1))))")
+    signed = phrases.withColumn("signature", F.explode(signatures))
+    leaders = signed.where("is_stock").groupBy("signature").agg(F.expr("max(struct(uses, node, stems)) AS leader"))
+    shared = F.size(F.array_intersect("stems", "leader.stems"))
+    jaccard = shared / F.size(F.array_union("stems", "leader.stems"))
+    covers_leader = shared >= _MIN_PHRASE_COVERAGE * F.size("leader.stems")
+    alike = F.when(F.col("is_stock"), jaccard > _SAME_TOPIC_JACCARD).otherwise(covers_leader)
+    pairs = lookup(signed, leaders, ["signature"]).where(alike & (F.col("node") != F.col("leader.node")))
+    return pairs.groupBy("node").agg(F.max_by("leader.node", F.struct(jaccard, "leader")).alias("other"))

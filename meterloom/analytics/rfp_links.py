@@ -1,12 +1,12 @@
 """How RFPs relate through shared accounts, so that one customer's load is not priced as several deals.
 
-A placeholder such as "pending" can stand in a large share of all RFPs. None of these jobs pairs up all
-the RFPs of such an account, and all of them are exact.
+A placeholder such as "pending" can stand in a large share of all RFPs. These jobs avoid pairing up the
+RFPs of such an account, and all of them are exact.
 """
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.keys import ACCOUNT, RFP
@@ -17,6 +17,8 @@ from meterloom.toolkit.staging import stage
 
 # An account that stands in more RFPs than this is "common", and its RFPs are not paired.
 COMMON_ACCOUNT_RFPS = 32
+# So many of an RFP's commonest accounts are matched by their subsets, of which there are 2 ** this.
+SUBSET_ACCOUNTS = 10
 
 _PAIRED_ROWS_PER_SALT = 200
 _RFP_ID = ["utility", "rfp"]
@@ -83,14 +85,16 @@ class RfpLinks:
         )
         return pairs.where(F.col("jaccard") >= min_jaccard)
 
-    def rebid_lineage(self, common_above: int = COMMON_ACCOUNT_RFPS) -> DataFrame:
+    def rebid_lineage(self, common_above: int = COMMON_ACCOUNT_RFPS, head_size: int = SUBSET_ACCOUNTS) -> DataFrame:
         """Each RFP's parent, root and depth.
 
         The parent is the earlier RFP with which it shares the most accounts, the latest one on a tie.
-        Accounts that stand in up to ``common_above`` RFPs give a bounded number of pairs per row.
+        Accounts that stand in up to ``common_above`` RFPs give a bounded number of pairs per row, and up to
+        ``head_size`` commoner ones per RFP give a bounded number of rows. Only beyond that can the work grow
+        faster than the input.
         """
         rare = self._shared.where(F.col("n_rfps") <= common_above).select(*ACCOUNT, "rfp")
-        common = self._shared.where(F.col("n_rfps") > common_above).select(*ACCOUNT, "rfp")
+        common = self._shared.where(F.col("n_rfps") > common_above).select(*ACCOUNT, "rfp", "n_rfps")
         candidates = (
             rare.join(rare.withColumnRenamed("rfp", "parent"), ACCOUNT)
             .where("parent < rfp")
@@ -98,7 +102,7 @@ class RfpLinks:
             .agg(F.count("*").alias("shared"))
         )
         if not common.isEmpty():
-            candidates = _with_common_accounts(candidates, common)
+            candidates = _with_common_accounts(candidates, common, head_size)
 
         parents = last_by(candidates, _RFP_ID, ["shared", "parent"])
         forest = self._rfps.join(parents, _RFP_ID, "left").withColumnRenamed("rfp", "node")
@@ -120,47 +124,74 @@ class RfpLinks:
         return stage(lookup(memberships, self._rfps, RFP), "shared-accounts")
 
 
-def _with_common_accounts(pairs: DataFrame, common: DataFrame) -> DataFrame:
+def _with_common_accounts(pairs: DataFrame, common: DataFrame, head_size: int) -> DataFrame:
     """Add common accounts to the counts of ``pairs``, and add the parents that share only such accounts.
 
-    RFPs with the same set of common accounts are one kind, named after its first RFP, and only kinds are
-    paired. Within a kind, the only RFP that can win on common accounts alone is the latest earlier one,
-    which is read off the kind's timeline. The cost is quadratic in the kinds that share an account, of
-    which a few placeholders make only a few.
+    A timeline lists RFPs that all hold some set of accounts. Of those, only the latest earlier one can win
+    on that set, so an RFP reads one offer off a timeline and is never paired with its other members. There
+    is a timeline for each subset of an RFP's head, its commonest accounts, and one for each kind of RFP.
     """
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "account")) for seed in (1, 2)])
-    sets = common.groupBy(*_RFP_ID).agg(F.count("*").alias("n_common"), fingerprint.alias("fingerprint"))
-    same_set = ["utility", "n_common", "fingerprint"]
-    firsts = sets.groupBy(*same_set).agg(F.min("rfp").alias("kind"))
-    kinds = stage(lookup(sets, firsts, same_set).drop("fingerprint"), "rfp-kinds")
-    other_kinds = kinds.selectExpr("utility", "rfp AS parent", "kind AS other_kind")
-
-    accounts = lookup(common, kinds.where("rfp = kind"), _RFP_ID)
-    overlaps = stage(
-        _pair_by_account(accounts, accounts.selectExpr(*ACCOUNT, "kind AS other_kind"), "kind")
-        .groupBy("utility", "kind", "other_kind")
-        .agg(F.count("*").alias("overlap"), F.expr("count(*) = max(n_common) AS contained")),
-        "kind-overlaps",
-    )
+    kinds = _kinds(common, head_size)
+    other_kinds = kinds.selectExpr("utility", "rfp AS parent", "kind AS other_kind", "head AS other_head")
+    overlaps = _overlaps_beyond_heads(lookup(common, kinds.where("rfp = kind"), _RFP_ID))
 
     with_kinds = lookup(lookup(pairs, kinds, _RFP_ID, "left"), other_kinds, ["utility", "parent"], "left")
-    completed = lookup(with_kinds, overlaps, ["utility", "kind", "other_kind"], "left").selectExpr(
-        *_RFP_ID, "parent", "shared + coalesce(overlap, 0) AS shared"
+    completed = lookup(with_kinds, overlaps, ["utility", "kind", "other_kind"], "left").select(
+        *_RFP_ID, "parent", (F.col("shared") + F.coalesce("overlap", _in_both_heads(), F.lit(0))).alias("shared")
     )
 
-    # A kind's timeline lists the RFPs that hold all its accounts. That always offers a full match, except
-    # to the kind's first RFP, which therefore also asks the timelines of the earlier kinds it overlaps.
-    listed = lookup(other_kinds, overlaps.where("contained"), ["utility", "other_kind"]).selectExpr(
-        "utility", "kind AS timeline", "parent AS rfp", "parent", "bigint(NULL) AS shared"
+    subsets = "transform(sequence(1, shiftleft(1, size(head)) - 1), bits -> filter(head, (a, i) -> getbit(bits, i) = 1))"
+    by_subset = kinds.withColumn("subset", F.explode(F.expr(subsets))).selectExpr(
+        "utility", "md5(to_json(subset)) AS timeline", "rfp", "rfp AS parent", "bigint(size(subset)) AS shared"
+    )
+    # A kind's timeline always offers a full match, except to the kind's first RFP, which therefore also
+    # asks the timelines of the earlier kinds that it overlaps.
+    own = kinds.selectExpr("utility", "string(kind)", "rfp", "rfp", "n_common")
+    containing = lookup(other_kinds, overlaps.where("contained"), ["utility", "other_kind"]).selectExpr(
+        "utility", "string(kind)", "parent", "parent", "bigint(NULL)"
     )
-    own = kinds.selectExpr("utility", "kind", "rfp", "bigint(NULL)", "n_common")
-    earlier = overlaps.where("other_kind < kind").selectExpr("utility", "other_kind", "kind", "bigint(NULL)", "overlap")
-    events = listed.union(own).union(earlier).groupBy("utility", "timeline", "rfp")
+    earlier = overlaps.where("other_kind < kind").selectExpr(
+        "utility", "string(other_kind)", "kind", "bigint(NULL)", "overlap"
+    )
+    events = by_subset.union(own).union(containing).union(earlier).groupBy("utility", "timeline", "rfp")
     timelines = stage(events.agg(F.max("parent").alias("parent"), F.max("shared").alias("shared")), "timelines")
     answered = forward_fill(timelines, ["utility", "timeline"], "rfp", ["parent"], keep_own=False).dropna()
     return completed.unionByName(answered.drop("timeline"))
 
 
+def _kinds(common: DataFrame, head_size: int) -> DataFrame:
+    """Each RFP's ``n_common`` accounts, its ``head``, and its ``kind``: the first RFP with the same common accounts."""
+    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "account")) for seed in (1, 2)])
+    sets = common.groupBy(*_RFP_ID).agg(F.count("*").alias("n_common"), fingerprint.alias("fingerprint"))
+    same_set = ["utility", "n_common", "fingerprint"]
+    firsts = sets.groupBy(*same_set).agg(F.min("rfp").alias("kind"))
+    place = F.row_number().over(Window.partitionBy(*_RFP_ID).orderBy(F.desc("n_rfps"), "account"))
+    commonest = common.withColumn("place", place).where(F.col("place") <= head_size)
+    heads = commonest.groupBy(*_RFP_ID).agg(F.sort_array(F.collect_list("account")).alias("head"))
+    return stage(lookup(sets.join(heads, _RFP_ID), firsts, same_set).drop("fingerprint"), "rfp-kinds")
+
+
+def _overlaps_beyond_heads(accounts: DataFrame) -> DataFrame:
+    """The whole ``overlap`` of each two kinds that share an account which is not in the head of both."""
+    others = accounts.selectExpr(*ACCOUNT, "struct(kind, n_common, head) AS other")
+    beyond = others.where("NOT array_contains(other.head, account)").withColumnRenamed("other", "own")
+    one_way = _pair_by_account(beyond, others, "own")
+    other_way = one_way.where("array_contains(other.head, account)").selectExpr(*ACCOUNT, "other", "own")
+    return stage(
+        one_way.union(other_way)
+        .groupBy("utility", "own", "other")
+        .count()
+        .selectExpr("utility", "own.*", "other.kind AS other_kind", "other.head AS other_head", "count")
+        .withColumn("overlap", F.col("count") + _in_both_heads())
+        .selectExpr("utility", "kind", "other_kind", "overlap", "overlap = n_common AS contained"),
+        "kind-overlaps",
+    )
+
+
+def _in_both_heads() -> Column:
+    return F.array_size(F.array_intersect("head", "other_head"))
+
+
 def _pair_by_account(left: DataFrame, right: DataFrame, spread_by: str) -> DataFrame:
     """Rows multiply in this join, so accounts are salted long before their input alone would be large."""
     hot = hot_keys(left.groupBy(*ACCOUNT).count(), ACCOUNT, "count", rows_per_salt=_PAIRED_ROWS_PER_SALT)

@@ -1,16 +1,16 @@
 """Finding, for each account, others of its utility with nearly the same load shape.
 
-A large utility is carved into cells around randomly chosen accounts, again and again until every cell
-is small, and the search inside a cell is exact. Several independent carvings make up for neighbours
-that fall across a border. Work grows with the number of accounts times the cell size, and because the
-cells follow the data, neither a dense cluster nor a mass of equal shapes can overload a task.
+A utility is carved into cells around randomly chosen accounts, again and again until every cell is small.
+An account first searches its own cell. It then visits every other cell whose border is near enough to
+hide a clearly better neighbour, so the result is equally good at every size. Because the cells follow the
+data, neither a dense cluster nor a mass of equal shapes can overload a task.
 """
 
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.keys import ACCOUNT
@@ -18,91 +18,120 @@ from meterloom.models.load_shapes import shape_distance
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.staging import stage
 
+SLACK = 0.25
 CELL_SIZE = 4_096
-CARVINGS = 3
 
 _MAX_PIVOTS = 16
 _ROWS_PER_BLOCK = 512
+_GUESTS_PER_TASK = 50_000
 _CELL = ["utility", "cell"]
+_POINT = [*ACCOUNT, "shape", "cell"]
 
 
-def nearest_shapes(shapes: DataFrame, k: int = 3, cell_size: int = CELL_SIZE, carvings: int = CARVINGS) -> DataFrame:
+def nearest_shapes(shapes: DataFrame, k: int = 3, slack: float = SLACK, cell_size: int = CELL_SIZE) -> DataFrame:
     """Up to ``k`` rows per account: ``place``, ``neighbor`` and the exact ``distance`` to it.
 
-    The neighbours are the truly nearest in utilities of up to ``cell_size`` accounts, and approximate
-    in larger ones.
+    For every account and place, that distance is at most ``1 + slack`` times the true one. Less slack
+    means more visits to other cells, and with none the search is exact.
     """
-    small, large = _split_by_size(shapes.withColumn("cell", F.lit(0).cast("long")), cell_size)
-    cells = [small]
-    large = large.withColumn("cell", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(carvings))))
-    while not large.isEmpty():
-        small, large = _split_by_size(stage(_carve(large, cell_size), "shape-cells"), cell_size)
-        cells.append(small)
-    members = reduce(DataFrame.unionByName, cells)
-
-    # A few accounts of the utility visit every cell, so that even a lone outlier finds k neighbours.
+    members, levels = _carve(shapes.withColumn("cell", F.lit(0).cast("long")), cell_size)
+
+    # A few accounts of the utility are offered in every cell, so that even a lone outlier finds k neighbours.
     place = F.row_number().over(Window.partitionBy("utility").orderBy("account"))
-    visitors = shapes.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
-    visits = lookup(members.select(*_CELL).distinct(), visitors, ["utility"])
-
-    def search(cell: pd.DataFrame) -> pd.DataFrame:
-        return _search_cell(cell, k)
-
-    found = (
-        members.unionByName(visits)
-        .groupBy(*_CELL)
-        .applyInPandas(search, "utility string, account string, neighbor string, distance double")
-        .groupBy(*ACCOUNT, "neighbor")
-        .agg(F.min("distance").alias("distance"))
-    )
+    stand_ins = shapes.withColumn("place", place).where(F.col("place") <= k + 1)
+    offered = members.union(lookup(members.select(*_CELL).distinct(), stand_ins, ["utility"]).select(*_POINT))
+    found = _search(members, offered, _CELL, k)
+    if levels:
+        found = stage(found, "neighbours-in-cell")
+        reaches = found.groupBy(*ACCOUNT).agg((F.max("distance") / (1 + slack)).alias("reach"))
+        found = found.union(_search_as_guests(_visits(members.join(reaches, ACCOUNT), levels), members, k))
+
+    distinct = found.groupBy(*ACCOUNT, "neighbor").agg(F.min("distance").alias("distance"))
     place = F.row_number().over(Window.partitionBy(*ACCOUNT).orderBy("distance", "neighbor"))
-    return found.select(*ACCOUNT, place.alias("place"), "neighbor", "distance").where(F.col("place") <= k)
-
-
-def _split_by_size(points: DataFrame, cell_size: int) -> tuple[DataFrame, DataFrame]:
-    """The points of finished cells, and those of oversized cells with their cell's ``count``."""
-    oversized = stage(points.groupBy(*_CELL).count().where(F.col("count") > cell_size), "oversized-cells")
-    return lookup(points, oversized, _CELL, "left_anti"), lookup(points, oversized, _CELL)
-
-
-def _carve(points: DataFrame, cell_size: int) -> DataFrame:
-    """Move each point to a new cell, that of its nearest pivot. A hash decides between equally near ones."""
-    draw = F.row_number().over(Window.partitionBy(*_CELL).orderBy(F.xxhash64("cell", "account"), "account"))
-    pivots = (
-        points.withColumn("draw", draw)
-        .where((F.col("draw") <= _MAX_PIVOTS) & (F.col("draw") <= 3 * F.col("count") / cell_size))
-        .groupBy(*_CELL)
-        .agg(F.collect_list(F.struct("shape", "draw")).alias("pivots"))
-    )
+    return distinct.select(*ACCOUNT, place.alias("place"), "neighbor", "distance").where(F.col("place") <= k)
+
+
+def _carve(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points in their final cells, and for each round of carving the ``pivots`` of the cells it split."""
+    finished, levels = [], []
+    while True:
+        oversized = stage(points.groupBy(*_CELL).count().where(F.col("count") > cell_size), "oversized-cells")
+        finished.append(lookup(points, oversized, _CELL, "left_anti").select(*_POINT))
+        if oversized.isEmpty():
+            return reduce(DataFrame.union, finished), levels
+        draw = F.row_number().over(Window.partitionBy(*_CELL).orderBy(F.xxhash64("cell", "account"), "account"))
+        pivots = (
+            lookup(points, oversized, _CELL)
+            .withColumn("draw", draw)
+            .where((F.col("draw") <= _MAX_PIVOTS) & (F.col("draw") <= 3 * F.col("count") / cell_size))
+            .groupBy(*_CELL)
+            .agg(F.collect_list(F.struct("shape", F.xxhash64("cell", "draw").alias("cell"))).alias("pivots"))
+        )
+        levels.append(stage(pivots, "shape-pivots"))
+        moved = lookup(points, levels[-1], _CELL).withColumn("cell", _nearest_pivot()["cell"])
+        points = stage(moved.select(*_POINT), "shape-cells")
+
+
+def _nearest_pivot() -> Column:
+    """A hash decides between equally near ones."""
     choices = F.transform(
         "pivots",
         lambda pivot: F.struct(
-            shape_distance("shape", pivot["shape"]),
-            F.xxhash64("account", "cell", pivot["draw"]),
-            F.xxhash64("cell", pivot["draw"]).alias("cell"),
+            shape_distance("shape", pivot["shape"]), F.xxhash64("account", pivot["cell"]), pivot.alias("pivot")
         ),
     )
-    return lookup(points, pivots, _CELL).select(*ACCOUNT, "shape", F.array_min(choices)["cell"].alias("cell"))
+    return F.array_min(choices)["pivot"]
+
+
+def _visits(points: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Each point in every final cell but its own that may lie within its ``reach``."""
+
+    def within_reach(pivot: Column) -> Column:
+        """The pivot's cell lies beyond the plane halfway between it and the nearest pivot."""
+        gap = shape_distance("shape", pivot["shape"]) ** 2 - shape_distance("shape", "nearest") ** 2
+        return gap <= 2 * F.col("reach") * shape_distance("nearest", pivot["shape"])
+
+    points = points.where("reach > 0").withColumns({"home": F.col("cell"), "cell": F.lit(0).cast("long")})
+    for pivots in levels:
+        at_fork = lookup(points, pivots, _CELL, "left").withColumn("nearest", _nearest_pivot()["shape"])
+        onward = F.coalesce(F.filter("pivots", within_reach)["cell"], F.array("cell"))
+        points = at_fork.withColumn("cell", F.explode(onward)).select(*points.columns)
+    return points.where("cell != home").select(*_POINT)
+
+
+def _search_as_guests(guests: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """A cell with very many guests receives them in several shifts."""
+    guests = stage(guests, "shape-guests")
+    shifts = guests.groupBy(*_CELL).agg(F.ceil(F.count("*") / _GUESTS_PER_TASK).alias("shifts"))
+    asking = lookup(guests, shifts, _CELL).withColumn("shift", F.pmod(F.xxhash64("account"), "shifts"))
+    offered = lookup(members, shifts, _CELL).withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("shifts") - 1)))
+    return _search(asking, offered, [*_CELL, "shift"], k)
+
+
+def _search(asking: DataFrame, offered: DataFrame, group: list[str], k: int) -> DataFrame:
+    """For each asking point, the ``k`` nearest other points offered in its group."""
+
+    def search(points: pd.DataFrame) -> pd.DataFrame:
+        return _search_group(points[points["asks"]], points[~points["asks"]].drop_duplicates("account"), k)
+
+    both = asking.withColumn("asks", F.lit(True)).unionByName(offered.withColumn("asks", F.lit(False)))
+    return both.groupBy(*group).applyInPandas(search, "utility string, account string, neighbor string, distance double")
 
 
-def _search_cell(cell: pd.DataFrame, k: int) -> pd.DataFrame:
-    cell = cell.drop_duplicates("account").sort_values("account")
-    shapes, accounts = np.stack(cell["shape"].to_numpy()), cell["account"].to_numpy()
-    k = min(k, len(cell) - 1)
-    centred = shapes - shapes.mean(axis=0)
-    half_norms = (centred**2).sum(axis=1) / 2
-    nearest = np.empty((len(cell), k), dtype=int)
-    for start in range(0, len(cell), _ROWS_PER_BLOCK):
+def _search_group(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
+    offered = offered.sort_values("account")
+    queries, shapes = np.stack(asking["shape"].to_numpy()), np.stack(offered["shape"].to_numpy())
+    # One more than k is taken, because a point may find itself.
+    taken, centre = min(k + 1, len(offered)), shapes.mean(axis=0)
+    half_norms = ((shapes - centre) ** 2).sum(axis=1) / 2
+    nearest = np.empty((len(asking), taken), dtype=int)
+    for start in range(0, len(asking), _ROWS_PER_BLOCK):
         block = slice(start, start + _ROWS_PER_BLOCK)
-        farness = half_norms - centred[block] @ centred.T
-        np.fill_diagonal(farness[:, block], np.inf)
-        nearest[block] = np.argpartition(farness, k, axis=1)[:, :k]
-    own, other = np.repeat(np.arange(len(cell)), k), nearest.ravel()
-    return pd.DataFrame(
-        {
-            "utility": cell["utility"].to_numpy()[own],
-            "account": accounts[own],
-            "neighbor": accounts[other],
-            "distance": np.linalg.norm(shapes[own] - shapes[other], axis=1),
-        }
+        farness = half_norms - (queries[block] - centre) @ (shapes - centre).T
+        nearest[block] = np.argpartition(farness, taken - 1, axis=1)[:, :taken]
+    own, other = np.repeat(np.arange(len(asking)), taken), nearest.ravel()
+    pairs = asking[ACCOUNT].iloc[own].assign(
+        neighbor=offered["account"].to_numpy()[other], distance=np.linalg.norm(queries[own] - shapes[other], axis=1)
     )
+    others = pairs[pairs["account"] != pairs["neighbor"]]
+    return others.sort_values(["distance", "neighbor"]).groupby("account").head(k)

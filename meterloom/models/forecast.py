@@ -12,6 +12,8 @@ from meterloom.keys import ACCOUNT, ACCOUNT_MONTH
 from meterloom.toolkit.joins import join_small, small_table
 
 MIN_TRAINING_MONTHS = 12
+# An account's vote on a seasonal index is clipped to between 0 and this, so that a misread cannot sway it.
+MAX_SEASONAL_INDEX = 3.0
 
 
 def fit_forecast(months: DataFrame) -> DataFrame:
@@ -20,14 +22,16 @@ def fit_forecast(months: DataFrame) -> DataFrame:
     Each account with a year of them gets ``mean_daily``, the flat baseline, and ``daily_rates`` for January
     to December. A month's rate is the median of the rates seen in it, each counted twice, and one prior:
     the account's median rate times its utility's seasonal index. The prior fills unseen months, and
-    decides between two years that disagree.
+    decides between two years that disagree. Accounts whose median rate is not above zero have no seasons
+    to speak of, and no vote on the index.
     """
     account = Window.partitionBy(*ACCOUNT)
     points = months.selectExpr("*", "month(attr) AS month", "prorated_use / month_days AS daily")
     levelled = points.withColumn("level", median_of(F.collect_list("daily").over(account)))
+    vote = F.least(F.greatest(ratio("daily", "level"), F.lit(0.0)), F.lit(MAX_SEASONAL_INDEX))
     seasons = small_table(
         levelled.groupBy("utility", "month")
-        .agg(F.avg(F.least(F.greatest(ratio("daily", "level"), F.lit(0.0)), F.lit(3.0))).alias("index"))
+        .agg(F.avg(F.when(F.col("level") > 0, vote)).alias("index"))
         .groupBy("utility")
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "index"))).alias("season"))
     )

@@ -5,6 +5,8 @@ of months enter it only through their sum, so Spark reduces a utility of any siz
 patterns, and the twelve factors are solved from those.
 """
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from meterloom.operators.summaries import MONTH_COLUMNS, typical_year_wide
 from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.staging import stage
 
+logger = logging.getLogger(__name__)
+
 _TOLERANCE = 1e-12
 _ACCEPTABLE_ERROR = 1e-7
 _MAX_STEPS = 500
@@ -24,23 +28,27 @@ def fill_typical_year(profile: DataFrame) -> DataFrame:
     """One row per account and month number of its utility, with ``fitted_use`` and ``filled_use``.
 
     Cells with usage above zero are ``observed``. A month that no chain of observed cells links to the
-    account cannot be estimated, and stays null.
+    account cannot be estimated, and stays null. So do all estimates of a utility whose fit does not
+    converge; it is named in a warning, and the others are not affected.
     """
     accounts = stage(typical_year_wide(profile.where("typical_use > 0")).drop("rfp_name"), "observed-months")
     pattern = F.array(*[F.isnull(month) for month in MONTH_COLUMNS]).alias("pattern")
     patterns = accounts.groupBy("utility", pattern).agg(*[F.sum(month).alias(month) for month in MONTH_COLUMNS])
     seasons = patterns.groupBy("utility").applyInPandas(
-        _fit_utility, "utility string, factors array<double>, islands array<int>"
+        _fit_utility, "utility string, factors array<double>, islands array<int>, converged boolean"
     )
+    seasons = small_table(seasons)
+    for (utility,) in seasons.where("NOT converged").select("utility").collect():
+        logger.warning("The seasonal factors of %s did not converge, so its gaps stay open", utility)
 
     observed_total = " + ".join(f"coalesce({month}, 0)" for month in MONTH_COLUMNS)
     factor_total = " + ".join(f"IF({month} IS NULL, 0, factors[{i}])" for i, month in enumerate(MONTH_COLUMNS))
     islands = ", ".join(f"IF({month} IS NULL, NULL, islands[{i}])" for i, month in enumerate(MONTH_COLUMNS))
-    levels = join_small(accounts, small_table(seasons), ["utility"], "factors", "islands").selectExpr(
+    levels = join_small(accounts, seasons, ["utility"], "factors", "islands", "converged").selectExpr(
         "*", f"({observed_total}) / ({factor_total}) AS level", f"coalesce({islands}) AS island"
     )
     cells = levels.select("*", F.posexplode(F.array(*MONTH_COLUMNS)).alias("i", "typical_use"))
-    fitted = "IF(islands[i] = island, level * factors[i], NULL)"
+    fitted = "IF(converged AND islands[i] = island, level * factors[i], NULL)"
     return cells.where("factors[i] > 0").selectExpr(
         *ACCOUNT,
         "i + 1 AS attr_month",
@@ -55,11 +63,14 @@ def _fit_utility(patterns: pd.DataFrame) -> pd.DataFrame:
     usage = patterns[MONTH_COLUMNS].to_numpy(dtype=float, na_value=0.0)
     seen = usage > 0
     islands = np.linalg.matrix_power(seen.T @ seen, len(MONTH_COLUMNS)).argmax(axis=1)
-    factors = np.zeros(len(MONTH_COLUMNS))
+    factors, converged = np.zeros(len(MONTH_COLUMNS)), True
     for island in np.unique(islands[seen.any(axis=0)]):
         months = (islands == island) & seen.any(axis=0)
-        factors[months] = _solve_factors(usage[seen[:, months].any(axis=1)][:, months])
-    return pd.DataFrame({"utility": patterns["utility"].iloc[:1], "factors": [factors], "islands": [islands]})
+        try:
+            factors[months] = _solve_factors(usage[seen[:, months].any(axis=1)][:, months])
+        except (ArithmeticError, np.linalg.LinAlgError):
+            factors[months], converged = 1, False
+    return patterns[["utility"]].iloc[:1].assign(factors=[factors], islands=[islands], converged=converged)
 
 
 def _solve_factors(usage: np.ndarray) -> np.ndarray:

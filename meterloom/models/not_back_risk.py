@@ -1,7 +1,7 @@
 """Predicting, when an account is submitted, whether its usage will never come back.
 
-The model is a scorecard: a base log-odds plus one weight for each of the account's utility, broker and
-number format (naive Bayes, shrunk towards the base rate). It is fitted by one aggregation, and the desk
+The model is a scorecard: a base log-odds plus one weight for each of the account's utility, broker's
+firm and number format (naive Bayes, shrunk towards the base rate). It is fitted by one aggregation, and the desk
 can read from it why an account was flagged.
 """
 
@@ -9,11 +9,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.analytics.brokers import firm_key
+from meterloom.analytics.brokers import resolve_firms
 from meterloom.functions.text import strip_space
 from meterloom.keys import ACCOUNT
 from meterloom.operators.profiles import with_profile
-from meterloom.operators.submissions import first_submissions
+from meterloom.operators.submissions import first_submissions, tidy_submissions
 from meterloom.toolkit.joins import lookup
 
 FEATURES = ("utility", "firm", "number_format")
@@ -40,10 +40,11 @@ def risk_examples(raw: DataFrame, clean: DataFrame, reads: DataFrame, profiles:
     formats = with_profile(raw, profiles, "acct_len").select("utility", "row_no", number_format.alias("number_format"))
     accounts = first_submissions(clean.where("day_submitted IS NOT NULL")).join(formats, ["utility", "row_no"])
     delivered = reads.select(*ACCOUNT).distinct().withColumn("delivered", F.lit(True))
-    return accounts.join(delivered, ACCOUNT, "left").select(
+    firms = resolve_firms(tidy_submissions(raw, profiles), clean).select("broker", "firm")
+    return lookup(accounts.join(delivered, ACCOUNT, "left"), firms, ["broker"], "left").select(
         *ACCOUNT,
         "day_submitted",
-        F.coalesce(F.substring_index(firm_key("broker"), " ", 1), F.lit("")).alias("firm"),
+        F.coalesce("firm", F.lit("")).alias("firm"),
         "number_format",
         F.isnull("delivered").alias("never_back"),
     )

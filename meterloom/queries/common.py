@@ -1,5 +1,6 @@
 """Defaults and shorthands shared by the queries."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from meterloom.settings import RunSettings
 from meterloom.sources.inputs import Inputs
 from meterloom.toolkit.folders import new_shared_folder
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_SETTINGS = RunSettings(lookback_days=60, run_date=date(2024, 4, 2))
 
 
@@ -21,8 +24,12 @@ def pricing_run(spark: SparkSession, data_dir: str, settings: RunSettings) -> Pr
 
 
 def output_folder(spark: SparkSession, output_root: str | None) -> str:
-    """The caller's output folder, or else a new one."""
-    return str(output_root) if output_root else new_shared_folder(spark, "output")
+    """The caller's output folder, or else a new one, whose path is logged."""
+    if output_root:
+        return str(output_root)
+    folder = new_shared_folder(spark, "output")
+    logger.warning("No output root was given, so tables and reports are stored in %s", folder)
+    return folder
 
 
 def all_submissions(inputs: Inputs) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterloom.analytics.load import yearly_growth
 from meterloom.keys import ACCOUNT
-from meterloom.models.comparables import nearest_shapes
+from meterloom.models.comparables import SLACK, nearest_shapes
 from meterloom.models.forecast import backtest, fit_forecast, mean_errors
 from meterloom.models.gap_fill import fill_typical_year
 from meterloom.models.load_shapes import cluster_shapes, load_shapes
@@ -35,9 +35,14 @@ def typical_year_gap_fill(spark: SparkSession, data_dir: str, settings: RunSetti
     return fill_typical_year(pricing_run(spark, data_dir, settings).calendar_profile)
 
 
-def similar_load_shapes(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """For each account with a full typical year: three accounts of its utility with nearly the same shape."""
-    return nearest_shapes(load_shapes(pricing_run(spark, data_dir, settings).calendar_profile))
+def similar_load_shapes(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, slack: float = SLACK
+) -> DataFrame:
+    """For each account with a full typical year: three accounts of its utility with nearly the same shape.
+
+    None is more than ``slack`` farther away than the true neighbour in its place; 0 makes the search exact.
+    """
+    return nearest_shapes(load_shapes(pricing_run(spark, data_dir, settings).calendar_profile), slack=slack)
 
 
 def load_shape_clusters(
@@ -81,8 +86,8 @@ def not_back_risk(
     inputs, root = Inputs(spark, data_dir), output_folder(spark, output_root)
     with temporary_staging(spark):
         raw, profiles = inputs["submissions"], inputs["utility_profiles"]
-        examples = risk_examples(raw, all_submissions(inputs), keyed_feed(inputs, "usage_reads"), profiles)
-        examples = stage(examples, "risk-examples")
+        clean = stage(all_submissions(inputs), "submissions")
+        examples = stage(risk_examples(raw, clean, keyed_feed(inputs, "usage_reads"), profiles), "risk-examples")
         held_out = F.col("day_submitted") >= held_out_from
         scorecard = Table(spark, f"{root}/risk_scorecard").replace(fit_scorecard(examples.where(~held_out)))
         scored = with_risk(examples.where(held_out), scorecard).select(*ACCOUNT, "day_submitted", "never_back", "risk")

@@ -14,7 +14,7 @@ from meterloom.operators.decisions import due_reports, ledger_from_listing, list
 from meterloom.plans.landing import LandingZone
 from meterloom.plans.pricing_run import StagedPricingRun
 from meterloom.plans.publishing import SHEET_SIZES, TABLES, WORKBOOKS, Publication, ReportArchive, describe_accounts
-from meterloom.queries.common import DEFAULT_SETTINGS, output_folder, pricing_run
+from meterloom.queries.common import DEFAULT_SETTINGS, all_submissions, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
 from meterloom.sinks.report_tables import Location, ReportSlices
@@ -40,10 +40,11 @@ def published_report_ledger(spark: SparkSession, data_dir: str, output_root: str
 
 
 def stale_reports(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """This quarter's issued reports, with how many of their accounts have had new reads since."""
-    run = pricing_run(spark, data_dir, settings)
-    issued = listed_reports(run.inputs["published_reports"], run.profiles).where(F.col("quarter") == settings.quarter)
-    return follow_up.stale_reports(issued, run.submissions, run.raw_reads, run.profiles)
+    """Every report issued this quarter, however old its RFP, with how many of its accounts have had new reads since."""
+    inputs = Inputs(spark, data_dir)
+    profiles = inputs["utility_profiles"]
+    issued = listed_reports(inputs["published_reports"], profiles).where(F.col("quarter") == settings.quarter)
+    return follow_up.stale_reports(issued, all_submissions(inputs), inputs["usage_reads"], profiles)
 
 
 def all_utilities_report(

@@ -22,12 +22,18 @@ _staged_in_block: ContextVar[list[str] | None] = ContextVar("staged_in_block", d
 
 
 def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to a new shared folder and read them back, in their own session or in ``spark``."""
+    """Write ``rows`` to a new shared folder and read them back, in their own session or in ``spark``.
+
+    The folder is removed at the end of the enclosing ``temporary_staging``, or else when the application exits.
+    """
     spark = spark or rows.sparkSession
     folder = new_shared_folder(spark, f"staged-{label}")
     if (folders := _staged_in_block.get()) is not None:
         folders.append(folder)
     rows.write.parquet(folder)
+    if folders is None:
+        filesystem, location = hadoop_path(spark, folder)
+        filesystem.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

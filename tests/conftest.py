@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from meterloom import build_session, temporary_staging
+from meterloom.toolkit import staging
 from tests.messy_tables import write_messy_tables
 
 
@@ -31,19 +32,38 @@ def tidy_staging(spark):
         yield
 
 
+@pytest.fixture
+def staged_tables(monkeypatch) -> list[str]:
+    """The folders of the tables that the test stages, in order."""
+    folders, new_folder = [], staging.new_shared_folder
+
+    def record(spark, label: str) -> str:
+        folders.append(new_folder(spark, label))
+        return folders[-1]
+
+    monkeypatch.setattr(staging, "new_shared_folder", record)
+    return folders
+
+
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

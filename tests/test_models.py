@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterloom.models.comparables import nearest_shapes
+from meterloom.models.forecast import fit_forecast
 from meterloom.models.gap_fill import fill_typical_year
 from meterloom.models.load_shapes import cluster_shapes
 from meterloom.queries import models
@@ -59,8 +60,8 @@ def test_gap_filling_converges_where_months_are_barely_linked(spark):
     assert filled.where("observed AND abs(fitted_use / filled_use - 1) > 1e-5").count() == 0
 
 
-def share_of_good_neighbours(found, shapes: pd.DataFrame) -> float:
-    """Check the rows of each account, and return the share whose distances are within 25% of the best."""
+def share_of_good_neighbours(found, shapes: pd.DataFrame, slack: float = 0.25) -> float:
+    """Check the rows of each account, and return the share whose distances are each within ``slack`` of the best."""
     rows = dict(list(found.toArrow().to_pandas().sort_values("place").groupby(["utility", "account"])))
     good = []
     for (utility, account), shape in shapes.iterrows():
@@ -70,23 +71,24 @@ def share_of_good_neighbours(found, shapes: pd.DataFrame) -> float:
             own = rows.pop((utility, account))
             assert own["place"].tolist() == [1, 2, 3][: len(others)] and own["neighbor"].is_unique
             np.testing.assert_allclose(own["distance"], np.sort(distances[own["neighbor"]]), atol=1e-12)
-            good.append(own["distance"].sum() <= 1.25 * distances.nsmallest(3).sum() + 1e-9)
+            good.append(all(own["distance"] <= (1 + slack) * distances.nsmallest(3).to_numpy() + 1e-9))
     assert not rows
     return np.mean(good)
 
 
-def test_neighbours_in_small_utilities_are_exact(spark, data_dir, sample_shapes):
+def test_sample_neighbours_are_all_within_the_bound(spark, data_dir, sample_shapes):
     assert share_of_good_neighbours(models.similar_load_shapes(spark, data_dir), sample_shapes) == 1
 
 
-def test_neighbours_in_a_carved_utility_with_many_equal_shapes(spark):
+@pytest.mark.parametrize("slack", [0.0, 0.25])
+def test_neighbours_in_a_carved_utility_with_many_equal_shapes(spark, slack):
     rng = np.random.default_rng(2)
     points = rng.dirichlet(np.full(12, 3.0), 5)[rng.integers(5, size=2403)] * rng.lognormal(0, 0.1, (2403, 12))
     points[:800] = points[0]
     index = [("U" if number < 2400 else "V" if number < 2402 else "W", str(number)) for number in range(2403)]
     shapes = frame(spark, SHAPES, [(*key, point.tolist()) for key, point in zip(index, points)])
-    found = nearest_shapes(shapes, cell_size=300)
-    assert share_of_good_neighbours(found, pd.DataFrame(points, pd.MultiIndex.from_tuples(index))) > 0.97
+    found = nearest_shapes(shapes, slack=slack, cell_size=300)
+    assert share_of_good_neighbours(found, pd.DataFrame(points, pd.MultiIndex.from_tuples(index)), slack) == 1
 
 
 def best_k_means_cost(points: np.ndarray) -> float:
@@ -179,3 +181,29 @@ def test_risk_needs_neither_known_brokers_nor_training_examples(spark, messy_dir
     for held_out_from in (date(2024, 2, 15), date(2000, 1, 1)):
         scores = models.not_back_risk(spark, messy_dir, held_out_from=held_out_from)
         assert scores.where(F.col("risk").between(0, 1)).count() == scores.count() > 0
+
+
+def test_risk_weighs_firms_and_not_their_first_words(spark, tmp_path):
+    brokers = ["Northway Gas"] * 5 + ["NORTHWAY GAS LLC"] + ["Northway Power"] * 5
+    submissions = [{"account": str(number), "broker": broker} for number, broker in enumerate(brokers)]
+    folder = write_tables(tmp_path, submissions=submissions, usage_reads=[{"account": str(n)} for n in range(6)])
+    models.not_back_risk(spark, folder, tmp_path, held_out_from=date(2024, 4, 1))
+    weights = Table(spark, tmp_path / "risk_scorecard").read().where("feature = 'firm'")
+    assert_rows(weights.select("value", "n_examples", "n_never_back"), [("Northway Gas", 6, 0), ("Northway Power", 5, 5)])
+
+
+def test_a_utility_that_cannot_be_fitted_is_named_and_stops_no_other(spark, caplog):
+    cells = [("U", "a", 1, 10.0), ("U", "a", 2, 20.0), ("U", "b", 1, 1.0)]
+    cells += [("V", "a", 1, 1.7e308), ("V", "a", 2, 1.7e308), ("V", "b", 1, 1.0)]
+    gaps = fill_typical_year(frame(spark, PROFILE, cells)).where("NOT observed")
+    assert_rows(gaps.select("utility", "filled_use"), [("U", 2.0), ("V", None)])
+    assert "factors of V did not converge" in caplog.text
+
+
+def test_idle_accounts_have_no_vote_on_the_seasons(spark):
+    def months(account: str, daily: float, numbers: list[int]) -> list[tuple]:
+        return [("U", account, date(2000 + year, month, 28), daily * 28, 28) for year, month in enumerate(numbers)]
+
+    rows = months("idle", 0.0, [*range(1, 13)]) + months("flat", 5.0, [*range(1, 13)]) + months("new", 8.0, [1] * 12)
+    model = fit_forecast(frame(spark, "utility string, account string, attr date, prorated_use double, month_days int", rows))
+    assert dict(rows_of(model, "account", "daily_rates"))["new"] == [8.0] * 12

@@ -130,3 +130,15 @@ def test_the_run_a_week_later_issues_only_what_is_new(spark, request, tables):
         existing += decided["report_path"].drop_null().to_pylist()
         expected += [(run_no, *row) for row in rows_of(decided, *columns)]
     assert_rows(reports.report_rerun_late_files(spark, folder), expected)
+
+
+def test_every_report_of_the_quarter_is_checked_for_news(spark, tmp_path):
+    january, february = datetime(2024, 1, 5, tzinfo=UTC), datetime(2024, 2, 5, tzinfo=UTC)
+    folder = write_tables(
+        tmp_path,
+        submissions=[{"account": "1", "rfp_name": "Old", "day_submitted": "2023-06-01"}, {"account": "2"}],
+        usage_reads=[{"account": "1", "file_date": january.date(), "received_at": february}],
+        published_reports=[{"path": f"out/U/Q2_2024/{name}.xlsx", "modified_at": january} for name in ("Old", "Gone")],
+    )
+    stale = reports.stale_reports(spark, folder).select("rfp_name", "n_accounts", "changed_accounts", "last_news_at")
+    assert_rows(stale, [("Old", 1, 1, february), ("Gone", 0, 0, None)])

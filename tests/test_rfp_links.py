@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterloom import Inputs
@@ -29,9 +30,19 @@ def links(spark, folder):
     return RfpLinks(all_submissions(Inputs(spark, folder)))
 
 
-@pytest.mark.parametrize("common_above", [1, 4, 32, 1000])
-def test_lineage_is_exact_wherever_accounts_count_as_common(links, folder, common_above):
-    assert_rows(links.rebid_lineage(common_above), run_sql(folder, sql_definition("rfp_rebid_lineage")))
+@pytest.mark.parametrize(("common_above", "head_size"), [(1, 1), (4, 3), (32, 10), (1000, 10)])
+def test_lineage_is_exact_wherever_accounts_count_as_common(links, folder, common_above, head_size):
+    assert_rows(links.rebid_lineage(common_above, head_size), run_sql(folder, sql_definition("rfp_rebid_lineage")))
+
+
+def test_lineage_stays_linear_when_all_rfps_draw_on_the_same_few_accounts(spark, tmp_path, staged_tables):
+    rng, n_rfps = random.Random(1), 1_200
+    rfps = [["pending", *map(str, rng.sample(range(30), 4))] for _ in range(n_rfps)]
+    rows = [{"rfp_name": f"R{number}", "account": account} for number, rfp in enumerate(rfps) for account in rfp]
+    folder = write_tables(tmp_path, submissions=rows)
+    lineage = RfpLinks(all_submissions(Inputs(spark, folder))).rebid_lineage()
+    assert_rows(lineage, run_sql(folder, sql_definition("rfp_rebid_lineage")))
+    assert max(pq.read_table(path).num_rows for path in staged_tables) <= 2**5 * n_rfps
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.5, 0.8, 1.0])

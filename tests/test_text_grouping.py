@@ -85,3 +85,32 @@ def test_sample_reasons_fall_into_a_few_causes(spark, large_dir):
     rows = rows_of(rejection_reason_topics(spark, large_dir), "reason", "topic")
     assert len(grouped(rows)) <= 12 < len(rows) / 10
     assert all(topic.lower() in reason.lower() for reason, topic in rows)
+
+
+def test_short_long_and_many_worded_names_are_resolved_too(spark, tmp_path):
+    long_name = "The " + "Very " * 30 + "Long Energy Alliance"
+    firms = {
+        "Engie": ["Engi"],
+        "North East Power Buying Group": ["North East Power Buying"],
+        long_name: [long_name.replace("Long", "Lng")],
+    }
+    # Between short names, being somewhat commoner proves nothing.
+    rivals = ["Apex"] * 9 + ["Ape"] + ["Enge"] * 5
+    typed = [name for firm, variants in firms.items() for name in [firm] * 40 + variants] + rivals
+    folder = write_tables(tmp_path, submissions=[{"account": "1", "broker": name} for name in typed])
+    expected = {firm: {firm, *variants} for firm, variants in firms.items()} | {name: {name} for name in rivals}
+    assert grouped(rows_of(broker_name_resolution(spark, folder), "broker", "firm")) == expected
+
+
+def test_labels_merge_no_causes_and_rare_causes_keep_their_topic(spark, tmp_path):
+    uses = {
+        ("Utility says", "No such account on file"): 20_000,
+        ("Utility says", "Name key does not match"): 45,
+        ("Utility says", "Supplier not set up"): 45,
+        ("Rejected", "Account closed"): 1,
+        ("Rejected", "Service is unmetered"): 1,
+    }
+    texts = [": ".join(clauses) for clauses, count in uses.items() for _ in range(count)]
+    folder = write_tables(tmp_path, account_responses=[{"description": "Rejected", "reason": text} for text in texts])
+    expected = [(f"{label}: {cause}", cause, count) for (label, cause), count in uses.items()]
+    assert_rows(rejection_reason_topics(spark, folder).select("reason", "topic", "topic_responses"), expected)
