@@ -9,6 +9,7 @@ from meterloom.plans.pricing_run import PricingRun, StagedPricingRun
 from meterloom.plans.publishing import Publication, ReportArchive
 from meterloom.session import build_session
 from meterloom.settings import RunSettings
+from meterloom.sinks.sheets import SheetOptions
 from meterloom.sources.inputs import InputError, Inputs
 from meterloom.toolkit.staging import temporary_staging
 
@@ -20,6 +21,7 @@ __all__ = [
     "Publication",
     "ReportArchive",
     "RunSettings",
+    "SheetOptions",
     "StagedPricingRun",
     "build_session",
     "temporary_staging",

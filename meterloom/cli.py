@@ -4,9 +4,11 @@ import argparse
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import SparkSession
 
 from meterloom.operators.decisions import EXISTS, NO_DATA, PUBLISH
@@ -15,13 +17,17 @@ from meterloom.plans.publishing import TABLES, WORKBOOKS, Publication, ReportArc
 from meterloom.queries.catalog import QUERIES
 from meterloom.session import build_session
 from meterloom.settings import RunSettings
+from meterloom.sinks.sheets import SheetOptions
 from meterloom.sinks.tables import Table
 from meterloom.sources import folders
+from meterloom.sources.feed_files import further_usage_headers
 from meterloom.sources.inputs import InputError, Inputs
 from meterloom.sources.snapshots import load_snapshots
-from meterloom.streaming.accounts import AccountStatus, ResponseFollowUp, RfpReadiness
+from meterloom.streaming.accounts import AccountStatus, ResponseFollowUp, RfpReadiness, RosterJob
 from meterloom.streaming.deliveries import DistinctReads, FeedArrivals, MonthlyHistory, WorkbookLanding
-from meterloom.toolkit.joins import SMALL_TABLE_ROWS
+from meterloom.streaming.job import StreamJob
+from meterloom.streaming.reports import ReportPublishing
+from meterloom.toolkit.joins import SMALL_TABLE_ROWS, small_table
 from meterloom.toolkit.staging import temporary_staging
 
 STREAM_JOBS = {
@@ -34,6 +40,7 @@ STREAM_JOBS = {
         AccountStatus,
         RfpReadiness,
         ResponseFollowUp,
+        ReportPublishing,
     )
 }
 
@@ -51,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(args.master, dict(args.conf))
     try:
         with temporary_staging(spark):
-            args.run(spark, args, RunSettings(args.lookback, args.run_date))
+            args.run(spark, args, RunSettings(args.lookback, args.run_date, tuple(args.date_forms)))
     except InputError as error:
         print(f"meterloom: {error}", file=sys.stderr)
         return 1
@@ -63,18 +70,24 @@ def _publish(spark: SparkSession, args: argparse.Namespace, settings: RunSetting
         inputs = folders.inputs_from_folders(spark, args.share, args.submissions_folder, args.output)
     else:
         inputs = Inputs(spark, args.data)
+    settings, usage_headers = settings.dated(), None
     if args.share or args.from_workbooks:
         zone = LandingZone(spark, f"{args.output}/landing")
-        inputs = zone.load_for_run(inputs, settings, choose_utilities(inputs, args.utility))
-    archive = ReportArchive(spark, args.output)
-    log = Publication(inputs, settings, archive, args.utility, args.formats).publish()
+        inputs, feeds = zone.load_for_run(inputs, settings, choose_utilities(inputs, args.utility))
+        usage_headers = small_table(further_usage_headers(feeds.files)) if args.all_columns else None
+    elif args.all_columns:
+        raise InputError("--all-columns needs the workbooks: use --share or --from-workbooks")
+    archive, options = ReportArchive(spark, args.output), SheetOptions(usage_headers, args.real_dates)
+    log = Publication(inputs, settings, archive, args.utility, args.formats, options).publish()
     counts = log.groupBy("utility").pivot("decision", [PUBLISH, EXISTS, NO_DATA]).count()
     counts.fillna(0).sort("utility").show(SMALL_TABLE_ROWS)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     query = QUERIES[args.name]
-    options = _accepted(query, settings=settings, output_root=args.output, utility=args.utility)
+    options = _accepted(
+        query, settings=settings, output_root=args.output, utility=args.utility, date_forms=args.date_forms or None
+    )
     result = query(spark, args.data, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -90,15 +103,30 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace, _: RunSettings) ->
 
 def _watch(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     kind = STREAM_JOBS[args.name]
-    inputs, options = _inputs(spark, args, folders.with_watched_feeds), _accepted(kind, settings=settings)
-    if args.share:
+    if not _accepted(kind, settings=settings):
+        _stream_job(spark, args, kind).start(None if args.once else args.every).awaitTermination()
+        return
+    # A job that depends on the submissions is started anew each time, so that it notices changes to them.
+    while True:
+        with temporary_staging(spark):
+            _stream_job(spark, args, kind, settings=settings).start().awaitTermination()
+        if args.once:
+            return
+        time.sleep(pd.Timedelta(args.every).total_seconds())
+
+
+def _stream_job(spark: SparkSession, args: argparse.Namespace, kind: type[StreamJob], **options: object) -> StreamJob:
+    inputs = _inputs(spark, args, folders.with_watched_feeds)
+    if args.share and kind is ReportPublishing:
+        inputs = folders.with_desk_and_reports(inputs, args.share, args.submissions_folder, args.output)
+    elif args.share:
         # On a share, the other jobs follow the rows that the landing job stores below the same output root.
         inputs = LandingZone(spark, f"{args.output}/{WorkbookLanding.name}").with_feed_streams(inputs)
-        if "settings" in options:
+        if issubclass(kind, RosterJob):
             workbooks = folders.read_files(spark, args.share, [args.submissions_folder])
             zone = LandingZone(spark, f"{args.output}/{kind.name}")
             inputs = zone.with_submissions(inputs.replacing(master_workbooks=workbooks))
-    kind(inputs, args.output, **options).start(None if args.once else args.every).awaitTermination()
+    return kind(inputs, args.output, **options)
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace, add_folders: Callable[[Inputs, str], Inputs]) -> Inputs:
@@ -128,7 +156,8 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--lookback", type=_days, default=60, help="days before the latest submission (60)")
-    common.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (today)")
+    common.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD (follow the clock)")
+    common.add_argument("--date-forms", nargs="+", default=[], help="further spellings of billing dates, such as M/d/yy")
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
 
@@ -147,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--from-workbooks", action="store_true", help="with --data: start from the file tables")
     publish.add_argument("--utility", help="run only this utility")
     publish.add_argument("--formats", nargs="+", choices=[WORKBOOKS, TABLES], default=[WORKBOOKS])
+    publish.add_argument("--all-columns", action="store_true", help="show every usage column that a utility sent")
+    publish.add_argument("--real-dates", action="store_true", help="write month-ends as dates instead of text")
     publish.set_defaults(run=_publish)
 
     query = commands.add_parser("query", parents=[common], help="run one query")

@@ -1,6 +1,8 @@
 """Date parsing and calendar arithmetic. No result depends on the session's time zone."""
 
 import calendar
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,18 +15,40 @@ _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _SPELLINGS = rf"(\d\d?)/(\d\d?)/({_YEAR})|({_YEAR})(?:(\d\d)(\d\d)|-(\d\d)-(\d\d)(?: {_TIME})?)"
 
+# The form of a spreadsheet's day number: five digits that count from ``SERIAL_DAY_ZERO``.
+SERIAL_FORM = "serial"
+SERIAL_DAY_ZERO = date(1899, 12, 30)
+
+# What the letters in a further form stand for. Two-digit years run from 1969 to 2068.
+_FIELDS = {
+    "yyyy": f"(?<year>{_YEAR})",
+    "yy": r"(?<year>\d\d)",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "H": r"(?:[01]?\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+}
+_FIRST_TWO_DIGIT_YEAR = "69"
+
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_date(text: ColumnOrName) -> Column:
+def parse_date(text: ColumnOrName, further_forms: Sequence[str] = ()) -> Column:
     """Read ``2023-07-04``, ``2023-07-04 09:30:00``, ``7/4/2023`` or ``20230704``; all else gives null.
 
     The text is rearranged and cast once. Trying one format after another would cost an exception
     for every miss, and a bare cast would take a spreadsheet serial such as ``45306`` for a year.
+
+    What is still unread is tried in the ``further_forms``, such as ``M/d/yy``, ``dd.MM.yyyy H:mm`` or ``serial``.
     """
     text = as_column(text)
     rearranged = _rewrite(text, f" *(?:{_SPELLINGS}) *", "$3$4-$1$5$7-$2$6$8")
-    return F.when(_is_plain_iso(text), text).otherwise(rearranged).try_cast("date")
+    usual = F.when(_is_plain_iso(text), text).otherwise(rearranged).try_cast("date")
+    return F.coalesce(usual, *(_parse_form(text, form) for form in further_forms))
 
 
 def parse_date_key(text: ColumnOrName) -> Column:
@@ -102,6 +126,20 @@ def day_mask(first: ColumnOrName, n_days: ColumnOrName) -> Column:
     return F.call_function("shiftleft", ones, F.dayofmonth(first) - 1)
 
 
+def _parse_form(text: Column, form: str) -> Column:
+    if form == SERIAL_FORM:
+        return F.date_add(F.lit(SERIAL_DAY_ZERO), _rewrite(text, r" *(\d{5}) *", "$1").try_cast("int"))
+    parts = [match[0] for match in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", form)]
+    fields = [part for part in parts if part.isascii() and part.isalpha()]
+    if set(fields) - set(_FIELDS) or sorted(field[0] for field in fields if field[0] in "yMd") != ["M", "d", "y"]:
+        raise ValueError(f"A date form needs a year, a month and a day, out of {', '.join(_FIELDS)}; got {form!r}")
+    pattern = "".join(_FIELDS.get(part) or re.escape(part) for part in parts)
+    rearranged = _rewrite(text, f" *{pattern} *", "${year}-${month}-${day}")
+    if "yy" in fields:
+        rearranged = F.concat(F.when(rearranged >= _FIRST_TWO_DIGIT_YEAR, "19").otherwise("20"), rearranged)
+    return rearranged.try_cast("date")
+
+
 def _rewrite(text: ColumnOrName, pattern: str, replacement: str) -> Column:
     """Replace a text that matches as a whole. Any other gives only the dashes, which cast to null."""
     return F.regexp_replace(text, rf"(?s)\A(?:{pattern}\z|.*)", replacement)

@@ -1,6 +1,6 @@
 """Deciding which reports are due, and describing those that were issued."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.paths import file_name, parent_folder, partial_title, report_path
@@ -14,6 +14,7 @@ EXISTS = "exists"
 NO_DATA = "no_data"
 
 _QUARTER = r"\AQ[1-4]_\d{4}\z"
+_MISSING_COUNTS = r"(?: - \(\d+\))+\z"
 _REPORT_NAME = r"(?s)\A(.*?)(?: - \((\d{1,9})\))?\.xlsx\z"
 
 
@@ -31,9 +32,10 @@ def with_report_paths(rfps: DataFrame, profiles: DataFrame, quarter: str) -> Dat
 def decide(completeness: DataFrame, profiles: DataFrame, existing: DataFrame, quarter: str) -> DataFrame:
     """Add ``quarter``, ``decision`` and, for reports that are due, ``report_path`` to each RFP.
 
-    ``completeness`` has each RFP's ``not_back`` and ``delivered_rows``, and ``existing`` the ``path`` of every
-    report issued so far. A complete report closes its RFP for the quarter. A partial one blocks only
-    another with the same number of missing accounts.
+    ``completeness`` has each RFP's ``first_row``, ``not_back`` and ``delivered_rows``, and ``existing`` the
+    ``path`` of every report issued so far. A complete report closes its RFP for the quarter. A partial one
+    blocks only another with the same number of missing accounts. A report that is due for an RFP higher up
+    in the sheet counts as issued, so no two reports get one path.
     """
     rfps = with_report_paths(completeness, profiles, quarter)
     issued = existing.where(F.col("path").contains(f"/{quarter}/")).select("path").distinct()
@@ -45,8 +47,9 @@ def decide(completeness: DataFrame, profiles: DataFrame, existing: DataFrame, qu
         .when(F.col("complete_exists") | F.col("partial_exists"), EXISTS)
         .otherwise(PUBLISH)
     )
-    due_path = F.when(decision == PUBLISH, F.col("report_path"))
-    return rfps.select(*completeness.columns, "quarter", decision.alias("decision"), due_path.alias("report_path"))
+    decided = _in_sheet_order(rfps.withColumn("decision", decision))
+    due_path = F.when(F.col("decision") == PUBLISH, F.col("report_path"))
+    return decided.select(*completeness.columns, "quarter", "decision", due_path.alias("report_path"))
 
 
 def due_reports(decisions: DataFrame) -> DataFrame:
@@ -84,3 +87,24 @@ def ledger_from_listing(listing: DataFrame, profiles: DataFrame) -> DataFrame:
     closed = reports.groupBy(*series).agg((F.min("not_back") == 0).alias("closed"))
     issues = lookup(number_rows(reports, series, ["modified_at", "path"], "issue_no"), closed, series)
     return issues.select("path", "utility", "quarter", "rfp_name", "not_back", "issue_no", "closed")
+
+
+def _in_sheet_order(rfps: DataFrame) -> DataFrame:
+    """Let each due RFP give way to a report that one above it publishes under either of its paths.
+
+    Paths can coincide only among namesakes, such as ``B`` with one account missing and ``B - (1)``. These
+    few are settled one after another, since an RFP that gives way blocks nobody.
+    """
+
+    def admit(winners: Column, rfp: Column) -> Column:
+        taken = F.exists(winners, lambda winner: winner["report_path"].isin(rfp["complete_path"], rfp["partial_path"]))
+        return F.when((rfp["decision"] == PUBLISH) & ~taken, F.array_append(winners, rfp)).otherwise(winners)
+
+    row = F.struct("first_row", *rfps.drop("first_row").columns)
+    namesakes = rfps.groupBy("utility", F.regexp_replace("rfp_name", _MISSING_COUNTS, "")).agg(
+        F.sort_array(F.collect_list(row)).alias("rfps")
+    )
+    winners = F.aggregate("rfps", F.array().cast(namesakes.schema["rfps"].dataType.simpleString()), admit)
+    settled = namesakes.select("rfps", winners["first_row"].alias("winners")).select("winners", F.inline("rfps"))
+    gives_way = (F.col("decision") == PUBLISH) & ~F.array_contains("winners", F.col("first_row"))
+    return settled.withColumn("decision", F.when(gives_way, EXISTS).otherwise(F.col("decision")))

@@ -4,6 +4,8 @@ A pricing run counts a respelled or corrected read twice. Here reads are compare
 the latest delivery wins, which makes this the basis for audits, load curves and models.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +27,41 @@ FAULTS = {
 }
 
 
-def inspect_reads(reads: DataFrame, profiles: DataFrame) -> DataFrame:
+def inspect_reads(reads: DataFrame, profiles: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its usage, its period and its ``cause`` of rejection, null if it is usable."""
     cause = F.coalesce(*[F.when(F.expr(test), name) for name, test in FAULTS.items()])
     profiled = with_profile(with_usage(reads), profiles, "acct_len", "read_type", how="left")
-    return with_period(profiled).withColumn("cause", cause)
+    return with_period(profiled, date_forms).withColumn("cause", cause)
 
 
-def usable_reads(reads: DataFrame, profiles: DataFrame) -> DataFrame:
+def usable_reads(reads: DataFrame, profiles: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """The rows without a fault, keyed by account, meter and period. Repeats are still present."""
     keys = {"account": account_key("account", "acct_len"), "meter_no": F.coalesce("meter_no", F.lit(""))}
-    usable = inspect_reads(reads, profiles).where("cause IS NULL").withColumns(keys)
+    usable = inspect_reads(reads, profiles, date_forms).where("cause IS NULL").withColumns(keys)
     return usable.select(*METER_READ, "usage", *DELIVERY_ORDER)
 
 
-def rejected_reads(reads: DataFrame, profiles: DataFrame) -> DataFrame:
+def rejected_reads(reads: DataFrame, profiles: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """The faulty rows as they were delivered, once each, with their ``cause``."""
-    return inspect_reads(reads, profiles).where("cause IS NOT NULL").select(*reads.columns, "cause").distinct()
+    faulty = inspect_reads(reads, profiles, date_forms).where("cause IS NOT NULL")
+    return faulty.select(*reads.columns, "cause").distinct()
+
+
+def replay_outcomes(undated: DataFrame, history: DataFrame, profiles: DataFrame, date_forms: Sequence[str]) -> DataFrame:
+    """What becomes of raw rows with unreadable dates once ``date_forms`` are accepted too.
+
+    The ``outcome`` is the fault that remains, else ``recovered`` if the new ``history`` keeps the row, else
+    ``superseded``.
+    """
+    source = ["utility", "path", "row_no"]
+    kept = history.select(*source, F.lit("recovered").alias("if_kept"))
+    return (
+        inspect_reads(undated, profiles, date_forms)
+        .join(kept, source, "left")
+        .withColumn("account", account_key("account", "acct_len"))
+        .withColumn("outcome", F.coalesce("cause", "if_kept", F.lit("superseded")))
+        .select(*source, "account", "start_date", "end_date", "usage", "outcome")
+    )
 
 
 def latest_versions(usable: DataFrame) -> DataFrame:

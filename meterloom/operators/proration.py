@@ -1,41 +1,44 @@
 """Spreading billing periods, which start and end on any day, over calendar months."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.dates import days_spanned, month_ends, month_offsets, parse_date
 
 
-def with_period(reads: DataFrame) -> DataFrame:
+def with_period(reads: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """Add the inclusive ``start_date`` and ``end_date`` of each read, null where the text is unreadable.
 
     ``read_type`` is the number of days to take off the end: 1 if the utility's end dates are exclusive.
+    ``date_forms`` are further spellings to accept.
     """
     period = F.struct(
-        parse_date("from_date").alias("start_date"),
-        F.date_sub(parse_date("to_date"), "read_type").alias("end_date"),
+        parse_date("from_date", date_forms).alias("start_date"),
+        F.date_sub(parse_date("to_date", date_forms), "read_type").alias("end_date"),
     )
     # With a plain projection, Spark would copy the parser into every later filter on these dates.
     return reads.select("*", F.inline(F.array(period)))
 
 
-def dated_reads(reads: DataFrame) -> DataFrame:
+def dated_reads(reads: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """The reads whose dates are both readable, with their period."""
-    return with_period(reads).where("start_date IS NOT NULL AND end_date IS NOT NULL")
-
-
-def undated_reads(reads: DataFrame) -> DataFrame:
-    """The reads that ``dated_reads`` leaves out, as they are."""
-    return reads.where(parse_date("from_date").isNull() | parse_date("to_date").isNull())
+    return with_period(reads, date_forms).where("start_date IS NOT NULL AND end_date IS NOT NULL")
 
 
-def unproratable_reads(reads: DataFrame) -> DataFrame:
-    """The reads that reach no month, with the ``cause``: ``bad_date`` or ``no_days``."""
-    cause = F.expr(
+def period_fault() -> Column:
+    """Why a period reaches no month: ``bad_date`` or ``no_days``; null if it does."""
+    return F.expr(
         "CASE WHEN start_date IS NULL OR end_date IS NULL THEN 'bad_date' "
         "WHEN end_date < start_date THEN 'no_days' END"
     )
-    return with_period(reads).select(*reads.columns, cause.alias("cause")).where("cause IS NOT NULL")
+
+
+def unproratable_reads(reads: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
+    """The reads that reach no month, with the ``cause``."""
+    causes = with_period(reads, date_forms).select(*reads.columns, period_fault().alias("cause"))
+    return causes.where("cause IS NOT NULL")
 
 
 def with_daily_rate(periods: DataFrame) -> DataFrame:

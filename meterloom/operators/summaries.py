@@ -1,38 +1,75 @@
 """The usage summaries of a report: monthly history, typical year and complete months."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import total
-from meterloom.functions.dates import month_length, standard_month_length
+from meterloom.functions.dates import month_index, month_length, standard_month_length
 from meterloom.keys import ACCOUNT, ACCOUNT_MONTH, RFP
+from meterloom.operators.profiles import with_profile
 from meterloom.operators.proration import dated_reads, prorate
 from meterloom.operators.submissions import usage_claims
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import number_rows
+from meterloom.toolkit.staging import stage
 
 MONTH_COLUMNS = [f"m{month:02d}" for month in range(1, 13)]
 
+_LABELLED_READ = [*ACCOUNT, "from_date", "to_date", "usage", "rfp_name"]
+
+
+class Summaries(NamedTuple):
+    """The typical year, the monthly history and the complete months of the same reads."""
+
+    cal: DataFrame
+    tab: DataFrame
+    ts: DataFrame
+
+    @classmethod
+    def of(cls, monthly: DataFrame) -> "Summaries":
+        """All three from the monthly history, which should be stored, since each of them reads it."""
+        return cls(pool_years(monthly), monthly, complete_months(monthly))
+
+
+def prorate_labelled_reads(reads: DataFrame, conventions: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
+    """The monthly history of a caller's own reads, without any submissions; see ``Summaries.of`` for the rest.
 
-def monthly_usage(reads: DataFrame, submissions: DataFrame) -> DataFrame:
+    ``reads`` has ``utility``, ``account``, ``from_date``, ``to_date``, ``usage`` and any label as ``rfp_name``,
+    and ``conventions`` has each utility's ``read_type``. Every row with an account counts as it is, repeats
+    included. A month takes the least label of the reads that have days in it.
+    """
+    known = with_profile(reads.where("account IS NOT NULL").select(*_LABELLED_READ), conventions, "read_type")
+    return prorate(dated_reads(known, date_forms)).groupBy(*ACCOUNT_MONTH).agg(
+        F.min("rfp_name").alias("rfp_name"),
+        F.sum("attr_days").alias("attr_days_sum"),
+        total("prorated_use").alias("prorated_use"),
+    )
+
+
+def monthly_usage(reads: DataFrame, submissions: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """Days and usage per submitted account and calendar month, from distinct ``reads``.
 
     An account submitted k times counts k times, under the RFP whose name sorts first. Its reads are
     prorated once and the totals multiplied, so the join sees a row per month and never a hot account.
     A read without an amount adds days but no usage.
     """
-    return _claimed_totals(reads, submissions, F.col("attr"))
+    return _claimed_totals(reads, submissions, F.col("attr"), date_forms)
 
 
-def calendar_profile(reads: DataFrame, submissions: DataFrame) -> DataFrame:
+def calendar_profile(reads: DataFrame, submissions: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
     """The typical year: each month number's daily use over all years, scaled to a standard month."""
-    return _with_typical_use(_claimed_totals(reads, submissions, F.month("attr").alias("attr_month")))
+    return _with_typical_use(_claimed_totals(reads, submissions, F.month("attr").alias("attr_month"), date_forms))
 
 
 def pool_years(monthly: DataFrame) -> DataFrame:
     """The rows of ``calendar_profile``, for a caller who already has those of ``monthly_usage``."""
-    pooled = monthly.groupBy(*ACCOUNT, F.month("attr").alias("attr_month"), "rfp_name").agg(
-        F.sum("attr_days_sum").alias("attr_days_sum"), F.sum("prorated_use").alias("prorated_use")
+    pooled = monthly.groupBy(*ACCOUNT, F.month("attr").alias("attr_month")).agg(
+        F.min("rfp_name").alias("rfp_name"),
+        F.sum("attr_days_sum").alias("attr_days_sum"),
+        F.sum("prorated_use").alias("prorated_use"),
     )
     return _with_typical_use(pooled)
 
@@ -43,6 +80,16 @@ def month_numbers(monthly: DataFrame) -> DataFrame:
     return numbers.groupBy("utility").agg(F.sort_array(F.collect_list("number")).alias("month_numbers"))
 
 
+def month_numbers_of_reads(reads: DataFrame, submissions: DataFrame, date_forms: Sequence[str] = ()) -> DataFrame:
+    """The ``month_numbers`` without prorating: each keyed read is reduced to twelve bits, and so is each account."""
+    n_months = F.least(month_index("end_date") - month_index("start_date") + 1, F.lit(12))
+    periods = dated_reads(reads, date_forms).where("start_date <= end_date").withColumn("n_months", n_months)
+    bits = F.expr("bit_or(shiftleft(shiftleft(1, n_months) - 1, month(start_date) - 1)) AS bits")
+    accounts = periods.groupBy(*ACCOUNT).agg(bits).join(usage_claims(submissions), ACCOUNT, "left_semi")
+    numbers = "filter(sequence(1, 12), month -> getbit(bits | shiftright(bits, 12), month - 1) = 1) AS month_numbers"
+    return accounts.groupBy("utility").agg(F.bit_or("bits").alias("bits")).selectExpr("utility", numbers)
+
+
 def typical_year_wide(profile: DataFrame) -> DataFrame:
     """The typical year with one row per account; ``m01`` to ``m12`` are null for months never seen."""
     months = [
@@ -99,22 +146,24 @@ def active_months(monthly: DataFrame) -> DataFrame:
     return months.groupBy(*RFP).agg(F.sort_array(F.collect_list("attr")).alias("months"))
 
 
-def history_grid(monthly: DataFrame) -> DataFrame:
+def history_grid(monthly: DataFrame, largest_rfp: int | None = None) -> DataFrame:
     """Each RFP's grid of accounts by active months, as one row per cell; gaps are null.
 
     The columns differ from one RFP to the next, so the grid stays long until a workbook is written.
+    ``largest_rfp`` is a bound on the accounts of any one RFP, if the caller knows one.
     """
-    lines = number_rows(history_lines(monthly), RFP, ["account"], "sheet_row")
+    lines = stage(history_lines(monthly), "history-lines")
     months = active_months(lines.select(*RFP, F.explode(F.map_keys("history")).alias("attr")))
-    cells = lookup(lines, months, RFP).select("*", F.posexplode("months").alias("index", "attr"))
+    numbered = number_rows(lines, RFP, ["account"], "sheet_row", largest_group=largest_rfp)
+    cells = lookup(numbered, months, RFP).select("*", F.posexplode("months").alias("index", "attr"))
     return cells.selectExpr(
         *RFP, "account", "attr", "sheet_row", "index + 1 AS month_col", "history[attr] AS prorated_use"
     )
 
 
-def _claimed_totals(reads: DataFrame, submissions: DataFrame, period: Column) -> DataFrame:
+def _claimed_totals(reads: DataFrame, submissions: DataFrame, period: Column, date_forms: Sequence[str]) -> DataFrame:
     totals = (
-        prorate(dated_reads(reads))
+        prorate(dated_reads(reads, date_forms))
         .groupBy(*ACCOUNT, period)
         .agg(F.sum("attr_days").alias("days"), total("prorated_use").alias("use"))
     )

@@ -13,6 +13,8 @@ from meterloom.toolkit.ordering import first_by
 # Two rows are the same read if they agree in these, compared as delivered.
 RAW_READ = ["utility", "account", "from_date", "to_date", "usage"]
 READ_DETAILS = ["ldc", "meter_no", "rate_class", "remark"]
+# An optional array with the cells under a utility's other headers, which travels with the read.
+FURTHER_CELLS = "further_cells"
 
 
 def with_usage(reads: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def first_deliveries(reads: DataFrame, profiles: DataFrame) -> DataFrame:
     Reads are compared before accounts are padded or dates parsed. A read that comes again in another
     spelling or with a corrected amount therefore stays twice; ``operators.history`` has no such flaw.
     """
-    first = first_by(with_usage(reads), RAW_READ, READING_ORDER, *READ_DETAILS)
+    details = [*READ_DETAILS, FURTHER_CELLS] if FURTHER_CELLS in reads.columns else READ_DETAILS
+    first = first_by(with_usage(reads), RAW_READ, READING_ORDER, *details)
     harmonized = {"account": account_key("account", "acct_len"), "ldc": ldc_or_default()}
     profiled = with_profile(first, profiles, "acct_len", "ldc_code", "read_type")
     return profiled.withColumns(harmonized).drop("acct_len", "ldc_code")

@@ -1,31 +1,63 @@
 """Landing raw workbooks as tables.
 
-Decoding is the costly step and Spark cannot prune inside it, so each file is decoded once and every
-later step reads Parquet.
+Decoding is the costly step and Spark cannot prune inside it, so each feed file is decoded once, by
+whichever run meets it first, and every later step and run reads Parquet.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterloom.plans.pricing_run import PricingRun
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
 from meterloom.sources import feed_files, master_workbooks
-from meterloom.sources.feed_files import FeedMatcher
+from meterloom.sources.feed_files import FEED_COLUMNS, LOG_COLUMNS, RESPONSE_FEED, USAGE_FEED, FeedMatcher
 from meterloom.sources.inputs import Inputs, stream_table
+from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
 
+_FEED_TABLES = {USAGE_FEED: "usage_reads", RESPONSE_FEED: "account_responses"}
+_LOG_TABLE = "load_log"
+
+
+class LandedFeeds(NamedTuple):
+    """The rows of both feeds, and one row per utility, feed and file with its outcome and ``header``."""
+
+    usage: DataFrame
+    responses: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def among(cls, landed: DataFrame) -> "LandedFeeds":
+        """A filter on ``file_date`` of the two feeds skips the folders of all other days."""
+        by_day = landed.withColumn("file_date", F.col("day"))
+        feeds = [by_day.where(F.col("table") == name).select(*FEED_COLUMNS[feed]) for feed, name in _FEED_TABLES.items()]
+        return cls(*feeds, landed.where(F.col("table") == _LOG_TABLE).select(*LOG_COLUMNS, "received_at", "header"))
+
+    @property
+    def load_log(self) -> DataFrame:
+        """What became of each file."""
+        return self.files.select(*LOG_COLUMNS)
+
+    def as_inputs(self, inputs: Inputs) -> Inputs:
+        """``inputs`` with these rows as the loaded feeds."""
+        return inputs.replacing(usage_reads=self.usage, account_responses=self.responses)
+
 
 class LandingZone:
-    """The tables below ``root`` that workbooks are loaded into, and the logs of what could not be loaded."""
+    """The tables below ``root`` that workbooks are loaded into, and the logs of what could not be loaded.
+
+    Usage rows, response rows and the load log are partitions of ``feeds``, so one write commits all three.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self.submissions = Table(spark, f"{root}/submission_rows")
         self.submission_problems = Table(spark, f"{root}/submission_problems")
-        self.usage = Table(spark, f"{root}/usage_rows")
-        self.responses = Table(spark, f"{root}/response_rows")
-        self.load_log = Table(spark, f"{root}/load_log", feed_files.LOAD_LOG_SCHEMA)
         self.availability = Table(spark, f"{root}/feed_availability")
+        self._feeds = Table(spark, f"{root}/feeds", f"{feed_files.TYPED_SCHEMA}, table string, day date", ["table", "day"])
 
     def load_submissions(self, workbooks: DataFrame, profiles: DataFrame) -> DataFrame:
         """Replace the landed submission rows by those of ``workbooks``, and return them."""
@@ -40,22 +72,24 @@ class LandingZone:
             )
             return rows
 
-    def load_feeds(self, files: DataFrame, matcher: FeedMatcher, batch_tag: str | None = None) -> None:
-        """Load the matching feed files. They replace the landed rows or, given a tag, are appended once."""
+    def feeds(self) -> LandedFeeds:
+        """All that was ever landed."""
+        return LandedFeeds.among(self._feeds.read())
 
-        def store(table: Table, rows: DataFrame) -> DataFrame:
-            return table.replace(rows) if batch_tag is None else table.append(rows, batch_tag)
+    def append_feeds(self, files: DataFrame, matcher: FeedMatcher, tag: str | None = None) -> LandedFeeds:
+        """Decode and add the matching files, once per ``tag``, and return what they gave."""
+        return LandedFeeds.among(self._feeds.append(_to_land(files, matcher), tag))
 
-        with temporary_staging(self._spark):
-            decoded = stage(matcher.decode(files), "feed-sheets")
-            side_by_side(
-                self._spark,
-                [
-                    lambda: store(self.usage, feed_files.usage_rows(decoded)),
-                    lambda: store(self.responses, feed_files.response_rows(decoded)),
-                    lambda: store(self.load_log, feed_files.load_log(decoded)),
-                ],
-            )
+    def load_feeds(self, files: DataFrame, matcher: FeedMatcher) -> LandedFeeds:
+        """The contents of the matching files as they are now. Only new and changed ones are decoded."""
+        if not self._feeds.exists():
+            return self.append_feeds(files, matcher)
+        manifest = matcher.manifest(files, F.col("modified_at").alias("received_at"))
+        present = small_table(manifest.select("path", _file_version()))
+        new = small_table(present.join(self.feeds().files.select(_file_version()), "version", "left_anti"))
+        if not new.isEmpty():
+            self._feeds.append(_of_versions(_to_land(join_small(files, new, ["path"], how="left_semi"), matcher), new))
+        return LandedFeeds.among(_of_versions(self._feeds.read(), present))
 
     def with_submissions(self, inputs: Inputs) -> Inputs:
         """Land the submission workbooks, and return inputs in which their rows are the ``submissions``."""
@@ -64,17 +98,36 @@ class LandingZone:
 
     def with_feed_streams(self, inputs: Inputs) -> Inputs:
         """Inputs whose two feeds are streams of the rows appended here, to chain other jobs to the landing."""
-        tables = {"usage_reads": self.usage, "account_responses": self.responses}
-        streams = {name: stream_table(self._spark, name, table.appended_folders()) for name, table in tables.items()}
-        return inputs.replacing(**streams)
+        folders = {name: f"{self._feeds.appended_folders()}/table={name}/day=*" for name in _FEED_TABLES.values()}
+        return inputs.replacing(**{name: stream_table(self._spark, name, folders[name]) for name in folders})
 
-    def load_for_run(self, inputs: Inputs, settings: RunSettings, utilities: Column | None = None) -> Inputs:
-        """Land all that a pricing run needs, and return inputs in which the landed rows are the loaded tables.
+    def load_for_run(
+        self, inputs: Inputs, settings: RunSettings, utilities: Column | None = None
+    ) -> tuple[Inputs, LandedFeeds]:
+        """Land all that a pricing run needs. Returns inputs with the landed rows as the loaded tables, and the feeds.
 
         The submission workbooks set each utility's window, and only feed files inside it are decoded.
         """
         inputs = self.with_submissions(inputs)
         run = PricingRun(inputs, settings, utilities)
-        self.load_feeds(inputs["feed_files"], FeedMatcher(inputs["feed_patterns"], run.lookback))
-        self.availability.replace(feed_files.availability(self.load_log.read(), run.profiles))
-        return inputs.replacing(usage_reads=self.usage.read(), account_responses=self.responses.read())
+        feeds = self.load_feeds(inputs["feed_files"], FeedMatcher(inputs["feed_patterns"], run.lookback))
+        self.availability.replace(feed_files.availability(feeds.load_log, run.profiles))
+        return feeds.as_inputs(inputs), feeds
+
+
+def _to_land(files: DataFrame, matcher: FeedMatcher) -> DataFrame:
+    is_log = F.isnull("row_no")
+    table = F.when(is_log, _LOG_TABLE)
+    for feed, name in _FEED_TABLES.items():
+        table = table.when(F.col("feed") == feed, name)
+    partitions = {"table": table, "day": F.when(~is_log, F.col("file_date"))}
+    return feed_files.with_typed_cells(matcher.decode(files)).withColumns(partitions)
+
+
+def _file_version() -> Column:
+    """Tells a file, as one utility and feed claim it, from the same path at any other time."""
+    return F.xxhash64(*feed_files.MANIFEST_COLUMNS, "received_at").alias("version")
+
+
+def _of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    return join_small(rows.select("*", _file_version()), versions, ["version"], how="left_semi").drop("version")

@@ -8,6 +8,7 @@ from meterloom.keys import ACCOUNT, RFP
 from meterloom.operators import decisions, status, summaries, usage
 from meterloom.operators.lookback import Lookback
 from meterloom.operators.profiles import feed_rows_with_accounts, with_profile
+from meterloom.operators.proration import unproratable_reads
 from meterloom.operators.submissions import clean_submissions
 from meterloom.settings import RunSettings
 from meterloom.sources.inputs import Inputs
@@ -28,7 +29,7 @@ class PricingRun:
     def __init__(self, inputs: Inputs, settings: RunSettings, utilities: Column | None = None):
         self.spark = inputs.spark
         self.inputs = inputs
-        self.settings = settings
+        self.settings = settings.dated()
         profiles = inputs["utility_profiles"]
         self.profiles = profiles if utilities is None else small_table(profiles.where(utilities))
 
@@ -89,6 +90,14 @@ class PricingRun:
         """Each read, once for every submission of its account."""
         return usage.attach_to_rfps(self.reads, self.submissions, self.accounts)
 
+    @computed_once
+    def unprorated_reads(self) -> DataFrame:
+        """The rows of ``usage_by_rfp`` that reach no month, with the ``cause``. Only those few are shuffled."""
+        faulty = unproratable_reads(with_profile(self.raw_reads, self.profiles, "read_type"), self.settings.date_forms)
+        reads = stage(usage.first_deliveries(faulty, self.profiles), "unprorated-reads")
+        joined = usage.attach_to_rfps(reads, self.submissions, status.label_accounts(self.submissions, reads))
+        return unproratable_reads(joined, self.settings.date_forms)
+
     @computed_once
     def completeness(self) -> DataFrame:
         """Accounts, missing accounts and distinct reads of each RFP."""
@@ -97,12 +106,13 @@ class PricingRun:
     @computed_once
     def monthly_usage(self) -> DataFrame:
         """Usage per submitted account and calendar month."""
-        return self._shared(summaries.monthly_usage(self.read_amounts, self.submissions), "monthly-usage")
+        months = summaries.monthly_usage(self.read_amounts, self.submissions, self.settings.date_forms)
+        return self._shared(months, "monthly-usage")
 
     @computed_once
     def calendar_profile(self) -> DataFrame:
         """Each account's typical year."""
-        return summaries.calendar_profile(self.read_amounts, self.submissions)
+        return summaries.calendar_profile(self.read_amounts, self.submissions, self.settings.date_forms)
 
     @computed_once
     def cal_summary(self) -> DataFrame:
@@ -193,8 +203,8 @@ class _NarrowedRun(StagedPricingRun):
 
     @computed_once
     def month_numbers(self) -> DataFrame:
-        all_reads = usage.keyed_reads(usage.with_usage(self._whole.raw_reads), self.profiles)
-        return summaries.month_numbers(summaries.monthly_usage(all_reads, self.submissions))
+        all_reads = usage.keyed_reads(self._whole.raw_reads, self.profiles)
+        return summaries.month_numbers_of_reads(all_reads, self.submissions, self.settings.date_forms)
 
 
 def _of_rfps(rows: DataFrame, rfps: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from meterloom.plans.pricing_run import PricingRun, StagedPricingRun
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
 from meterloom.sinks.report_tables import INDEX_SCHEMA, REPORT_SCHEMAS, Location, ReportTables
-from meterloom.sinks.sheets import ReportSheets
+from meterloom.sinks.sheets import ReportSheets, SheetOptions
 from meterloom.sinks.tables import Table
 from meterloom.sinks.workbooks import MAX_DATA_ROWS, ReportWorkbooks
 from meterloom.sources.inputs import FEED_TABLES, InputError, Inputs
@@ -83,10 +83,10 @@ class Publication:
     """One publishing run. Its inputs are checked before anything is written.
 
     ``utilities`` is one utility's name or a condition on the profiles; by default it is ``in_all``.
-    ``formats`` chooses between Parquet tables, workbooks or both.
+    ``formats`` chooses between Parquet tables, workbooks or both, and ``sheet_options`` the workbooks' layout.
 
     The run decides first, from a light pass over the feed. If few reports are due, as on most days of a
-    quarter, only their reads are de-duplicated and prorated.
+    quarter, only their reads are de-duplicated and prorated, unless the whole run is described anyway.
     """
 
     def __init__(
@@ -96,6 +96,7 @@ class Publication:
         archive: ReportArchive,
         utilities: str | Column | None = None,
         formats: Collection[str] = (TABLES,),
+        sheet_options: SheetOptions = SheetOptions(),
     ):
         if not formats or set(formats) - {TABLES, WORKBOOKS}:
             raise ValueError(f"formats must name {TABLES!r}, {WORKBOOKS!r} or both, got {formats!r}")
@@ -103,9 +104,12 @@ class Publication:
         chosen = choose_utilities(inputs, utilities)
         if isinstance(utilities, str):
             inputs = inputs.replacing(**{name: inputs[name].where(chosen) for name in _ROW_TABLES})
+        inputs = inputs.replacing(usage_reads=sheet_options.with_further_cells(inputs["usage_reads"]))
         self.run = StagedPricingRun(inputs, settings, chosen)
         self._archive = archive
         self._formats = formats
+        self._sheet_options = sheet_options
+        self._may_narrow = True
 
     def publish(self) -> DataFrame:
         """Publish what is due, and return each RFP's decision as it was logged."""
@@ -133,6 +137,7 @@ class Publication:
             decisions = self._decisions.select(*RFP, "not_back", "decision", "report_path")
             return self._log(name, lookup(rows, decisions, RFP, "left"))
 
+        self._may_narrow = False
         _, description = side_by_side(self.run.spark, [self.publish, log_description])
         return description
 
@@ -159,7 +164,7 @@ class Publication:
             return None
         rfps = due_reports(self._decisions)
         few_are_due = due_rows < _NARROW_BELOW_SHARE * all_rows
-        source = self.run.narrowed_to(rfps, n_submissions) if few_are_due else self.run
+        source = self.run.narrowed_to(rfps, n_submissions) if few_are_due and self._may_narrow else self.run
         return _DueReports(rfps, source, Location.new(self.run.settings.quarter, rfps))
 
     def _report_writes(self) -> list[Callable[[], None]]:
@@ -173,10 +178,11 @@ class Publication:
 
     def _write_workbooks(self) -> None:
         if due := self._due:
+            tables = partial(due.source.report_table, rfps=due.rfps)
             sheets, sizes = side_by_side(
                 self.run.spark,
                 [
-                    lambda: ReportSheets(partial(due.source.report_table, rfps=due.rfps), due.source.month_numbers),
+                    lambda: ReportSheets(tables, due.source.month_numbers, self._sheet_options),
                     lambda: due.source.sheet_sizes.select(*RFP, F.greatest(*SHEET_SIZES).alias("longest_sheet")),
                 ],
             )
@@ -210,8 +216,9 @@ def input_issues(run: PricingRun) -> DataFrame:
     ``no_profile`` marks a utility whose rows were ignored, and ``no_data`` a feed that brought nothing
     within the utility's window. Neither stops the run.
     """
-    # Each table is scanned once, and reduced to a row per utility and day.
-    days = [run.inputs[name].select("utility", F.lit(name).alias("table"), "file_date") for name in FEED_TABLES]
+    # Each table is scanned once, the feeds only for the run's days, and reduced to a row per utility and day.
+    feeds = {name: run.inputs[name].where(run.lookback.may_include(F.col("file_date"))) for name in FEED_TABLES}
+    days = [rows.select("utility", F.lit(name).alias("table"), "file_date") for name, rows in feeds.items()]
     days.append(run.inputs["submissions"].selectExpr("utility", "'submissions' AS table", "date(NULL) AS file_date"))
     present = small_table(reduce(DataFrame.unionByName, days).distinct())
 

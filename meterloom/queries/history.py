@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.analytics import data_quality, feed_statistics, load
-from meterloom.functions.dates import utc_midnight
+from meterloom.functions.dates import SERIAL_FORM, utc_midnight
 from meterloom.keys import METER_READ
 from meterloom.operators import history
 from meterloom.queries.common import DEFAULT_SETTINGS, clean_history, keyed_feed, output_folder, pricing_run
@@ -15,9 +15,10 @@ from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
 from meterloom.sinks.usage_store import UsageStore
 from meterloom.sources.inputs import Inputs
-from meterloom.toolkit.staging import temporary_staging
+from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
 
 DEFAULT_BATCH_STARTS = (date(2024, 3, 1), date(2024, 4, 1))
+DEFAULT_REPLAY_FORMS = ("M/d/yy", "M/d/yyyy H:mm", SERIAL_FORM)
 
 
 def usage_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -58,6 +59,33 @@ def usage_store_merge(
     return store.history.read().select(*METER_READ, "usage", "file_date", "first_batch", "stored_batch")
 
 
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, date_forms: Sequence[str] = DEFAULT_REPLAY_FORMS
+) -> DataFrame:
+    """Read the rows with unreadable dates again in further ``date_forms``, and tell what became of each.
+
+    Replaces the tables ``usage_history`` and ``monthly_history``, now with the recovered reads in them,
+    ``quarantine``, with the rows that are still unusable, and ``replay_outcomes``.
+    """
+    inputs, root = Inputs(spark, data_dir), output_folder(spark, output_root)
+    reads, profiles = inputs["usage_reads"], inputs["utility_profiles"]
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return Table(spark, f"{root}/{name}").replace(rows)
+
+    with temporary_staging(spark):
+        latest = history.latest_versions(history.usable_reads(reads, profiles, date_forms))
+        faulty = history.rejected_reads(reads, profiles)
+        latest, faulty = side_by_side(spark, [lambda: store("usage_history", latest), lambda: stage(faulty, "faulty")])
+        outcomes = history.replay_outcomes(faulty.where("cause = 'bad_date'"), latest, profiles, date_forms)
+        writes = [
+            lambda: store("replay_outcomes", outcomes),
+            lambda: store("monthly_history", history.monthly_history(latest)),
+            lambda: store("quarantine", history.rejected_reads(faulty.drop("cause"), profiles, date_forms)),
+        ]
+        return side_by_side(spark, writes)[0]
+
+
 def usage_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reads that a utility delivered again with another amount."""
     inputs = Inputs(spark, data_dir)

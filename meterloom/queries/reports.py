@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from meterloom.analytics import follow_up
 from meterloom.keys import RFP
 from meterloom.operators.decisions import due_reports, ledger_from_listing, listed_reports
-from meterloom.plans.landing import LandingZone
+from meterloom.plans.landing import LandedFeeds, LandingZone
 from meterloom.plans.pricing_run import StagedPricingRun
 from meterloom.plans.publishing import SHEET_SIZES, TABLES, WORKBOOKS, Publication, ReportArchive, describe_accounts
 from meterloom.queries.common import DEFAULT_SETTINGS, all_submissions, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
 from meterloom.sinks.report_tables import Location, ReportSlices
+from meterloom.sinks.sheets import SheetOptions
 from meterloom.sinks.tables import Table
+from meterloom.sources.feed_files import further_usage_headers
 from meterloom.sources.inputs import Inputs
+from meterloom.toolkit.joins import small_table
 from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
 
 DEFAULT_UTILITY = "VELMAR"
@@ -90,14 +93,31 @@ def report_from_workbooks(
 ) -> DataFrame:
     """The whole job from raw files: land the workbooks, then publish a workbook for every RFP that is due.
 
-    The landed rows, the unreadable files and the feeds without data are stored below ``landing``.
+    The landed rows, the unreadable files and the feeds without data are stored below ``landing``. A
+    later run with the same ``output_root`` decodes only the feed files that are new or have changed.
     """
     root = output_folder(spark, output_root)
     with temporary_staging(spark):
-        landed = LandingZone(spark, f"{root}/landing").load_for_run(Inputs(spark, data_dir), settings, F.col("in_all"))
+        landed, _ = _land(spark, data_dir, settings, root)
         return _publish_with_sizes(Publication(landed, settings, ReportArchive(spark, root), formats=formats))
 
 
+def report_full_export(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_root: str | None = None
+) -> DataFrame:
+    """Like ``report_from_workbooks``, with every usage column that a utility sent and with months as real dates.
+
+    Returns what is stored in each column of the reports.
+    """
+    root = output_folder(spark, output_root)
+    archive = ReportArchive(spark, root)
+    with temporary_staging(spark):
+        landed, feeds = _land(spark, data_dir, settings, root)
+        options = SheetOptions(small_table(further_usage_headers(feeds.files)), real_dates=True)
+        Publication(landed, settings, archive, formats=[WORKBOOKS], sheet_options=options).publish()
+    return archive.workbooks.column_census().drop("report_path")
+
+
 def report_workbooks(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_root: str | None = None
 ) -> DataFrame:
@@ -141,8 +161,8 @@ def report_rerun_late_files(
     The second run learns from the ledger what the first one issued. Returns the decisions of both.
     """
     inputs, root = Inputs(spark, data_dir), output_folder(spark, output_root)
-    logs = []
-    for run_no, day in enumerate((settings.run_date, settings.run_date + timedelta(days=days_later)), start=1):
+    logs, first_day = [], settings.dated().run_date
+    for run_no, day in enumerate((first_day, first_day + timedelta(days=days_later)), start=1):
         with temporary_staging(spark):
             archive = ReportArchive(spark, root)
             publication = Publication(inputs.received_by(day), replace(settings, run_date=day), archive)
@@ -175,6 +195,10 @@ def report_restart(
     return ReportArchive(spark, root).inventory()
 
 
+def _land(spark: SparkSession, data_dir: str, settings: RunSettings, root: str) -> tuple[Inputs, LandedFeeds]:
+    return LandingZone(spark, f"{root}/landing").load_for_run(Inputs(spark, data_dir), settings, F.col("in_all"))
+
+
 def _publish_with_sizes(publication: Publication) -> DataFrame:
     rfps = publication.publish_and_describe("sheet_sizes", lambda run: run.sheet_sizes)
     return rfps.select(*RFP, "not_back", "decision", "report_path", *SHEET_SIZES, "total_use")

@@ -11,6 +11,7 @@ from meterloom.settings import RunSettings
 from meterloom.sources.inputs import Inputs
 from meterloom.streaming.accounts import AccountStatus, ResponseFollowUp, RfpReadiness
 from meterloom.streaming.deliveries import DistinctReads, FeedArrivals, MonthlyHistory, WorkbookLanding
+from meterloom.streaming.reports import ReportPublishing
 
 
 def stream_workbook_landing(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -50,3 +51,10 @@ def stream_rfp_ready(
 def stream_response_followup(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Tell which responses were followed by usage within a week."""
     return ResponseFollowUp(Inputs(spark, data_dir), output_folder(spark, output_root)).catch_up()
+
+
+def stream_report_publishing(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, output_root: str | None = None
+) -> DataFrame:
+    """Issue each RFP's report and notification as soon as arriving workbooks make it due."""
+    return ReportPublishing(Inputs(spark, data_dir), output_folder(spark, output_root), settings).catch_up()

@@ -1,26 +1,22 @@
 """Prorating a run's reads into calendar months, and summarizing them."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.analytics.control_totals import control_totals
 from meterloom.keys import ACCOUNT, JOINED_READ, RFP
 from meterloom.operators import summaries
-from meterloom.operators.proration import (
-    dated_reads,
-    prorate,
-    undated_reads,
-    unproratable_reads,
-    with_daily_rate,
-    with_month_ends,
-)
-from meterloom.operators.usage import first_deliveries, keyed_reads
+from meterloom.operators.proration import dated_reads, prorate, with_daily_rate, with_month_ends
+from meterloom.operators.usage import with_usage
 from meterloom.queries.common import DEFAULT_SETTINGS, output_folder, pricing_run
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
+from meterloom.sources.inputs import Inputs
 from meterloom.toolkit.ordering import number_rows
-from meterloom.toolkit.staging import side_by_side
+from meterloom.toolkit.staging import side_by_side, temporary_staging
 
 
 def period_daily_rate(
@@ -28,26 +24,27 @@ def period_daily_rate(
 ) -> DataFrame:
     """The inclusive period, length and daily rate of each joined read whose dates are readable.
 
-    The window's reads with an unreadable date are set aside in the table ``undated_reads``.
+    The joined reads with an unreadable date are set aside in the table ``undated_reads``.
     """
     run = pricing_run(spark, data_dir, settings)
-    undated = first_deliveries(undated_reads(run.raw_reads), run.profiles)
-    Table(spark, f"{output_folder(spark, output_root)}/undated_reads").replace(undated)
-    return with_daily_rate(dated_reads(run.usage_by_rfp)).select(
+    with temporary_staging(spark):
+        undated = run.unprorated_reads.where("cause = 'bad_date'").drop("cause")
+        Table(spark, f"{output_folder(spark, output_root)}/undated_reads").replace(undated)
+    return with_daily_rate(dated_reads(run.usage_by_rfp, settings.date_forms)).select(
         *JOINED_READ, "account", "rfp_name", "usage", "start_date", "end_date", "mtr_days", "daily_use"
     )
 
 
 def period_prorate(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each joined read split over the calendar months it touches, in proportion to days."""
-    months = prorate(dated_reads(pricing_run(spark, data_dir, settings).usage_by_rfp))
+    months = prorate(dated_reads(pricing_run(spark, data_dir, settings).usage_by_rfp, settings.date_forms))
     attr_month = F.month("attr").alias("attr_month")
     return months.select(*JOINED_READ, "attr", "account", "rfp_name", attr_month, "attr_days", "prorated_use")
 
 
 def month_end_list(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each dated read with the month-ends from its start through the day after its end, joined by commas."""
-    reads = with_month_ends(dated_reads(pricing_run(spark, data_dir, settings).reads))
+    reads = with_month_ends(dated_reads(pricing_run(spark, data_dir, settings).reads, settings.date_forms))
     listed = F.array_join(F.col("month_ends").cast("array<string>"), ",").alias("month_ends")
     return reads.select("utility", "path", "row_no", "account", listed, F.size("month_ends").alias("n_months"))
 
@@ -64,13 +61,15 @@ def calendar_profile(spark: SparkSession, data_dir: str, settings: RunSettings =
 
 def cal_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The typical year with one column per month, and each account's row number in its report."""
-    numbered = number_rows(pricing_run(spark, data_dir, settings).cal_summary, RFP, ["account"], "sheet_row")
+    run = pricing_run(spark, data_dir, settings)
+    numbered = number_rows(run.cal_summary, RFP, ["account"], "sheet_row", largest_group=run.lookback.longest_sheet)
     return numbered.select(*ACCOUNT, "rfp_name", "sheet_row", *summaries.MONTH_COLUMNS)
 
 
 def tab_summary(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each RFP's grid of accounts by month-ends, one row per cell."""
-    return summaries.history_grid(pricing_run(spark, data_dir, settings).monthly_usage)
+    run = pricing_run(spark, data_dir, settings)
+    return summaries.history_grid(run.monthly_usage, run.lookback.longest_sheet)
 
 
 def rfp_active_months(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -94,17 +93,46 @@ def usage_summaries(
 ) -> DataFrame:
     """Store the typical year (cal), monthly history (tab) and complete months (ts), and return them stacked.
 
-    A rerun replaces the three tables, and ``unprorated_reads``, the window's rows that reach no month.
+    A rerun replaces the three tables, and ``unprorated_reads``, the joined reads that reach no month.
     """
     root, run = output_folder(spark, output_root), pricing_run(spark, data_dir, settings)
+    writes = [
+        lambda: _store_summaries(run.monthly_usage, root),
+        lambda: Table(spark, f"{root}/unprorated_reads").replace(run.unprorated_reads),
+    ]
+    with temporary_staging(spark):
+        return side_by_side(spark, writes)[0]
+
+
+def prorate_own_reads(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    label: str = "rate_class",
+    date_forms: Sequence[str] = (),
+) -> DataFrame:
+    """Summarize all rows of ``usage_reads`` as they are, under their ``label`` column and without any submissions.
+
+    The three summaries are stored as in ``usage_summaries``, and returned stacked.
+    """
+    inputs = Inputs(spark, data_dir)
+    reads = with_usage(inputs["usage_reads"]).withColumn("rfp_name", F.col(label))
+    monthly = summaries.prorate_labelled_reads(reads, inputs["utility_profiles"], date_forms)
+    return _store_summaries(monthly, output_folder(spark, output_root)).withColumnRenamed("rfp_name", "label")
+
+
+def run_control_totals(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Account for every delivered row and its usage, by the step that dropped it or the summaries it reached."""
+    run = pricing_run(spark, data_dir, settings)
+    return control_totals(run.inputs["usage_reads"], run.submissions, run.profiles, run.lookback)
+
 
-    def store(**tables: DataFrame) -> list[DataFrame]:
-        writes = [partial(Table(spark, f"{root}/{name}").replace, rows) for name, rows in tables.items()]
-        return side_by_side(spark, writes)
+def _store_summaries(monthly: DataFrame, root: str) -> DataFrame:
+    def store(summary: str, rows: DataFrame) -> DataFrame:
+        return Table(monthly.sparkSession, f"{root}/{summary}_summary").replace(rows)
 
-    unprorated = unproratable_reads(keyed_reads(run.raw_reads, run.profiles)).distinct()
-    tab, _ = store(tab_summary=run.monthly_usage, unprorated_reads=unprorated)
-    cal, ts = store(cal_summary=summaries.pool_years(tab), ts_summary=summaries.complete_months(tab))
+    cal, tab, ts = summaries.Summaries.of(store("tab", monthly))
+    cal, ts = side_by_side(monthly.sparkSession, [partial(store, "cal", cal), partial(store, "ts", ts)])
 
     def long_form(summary: str, rows: DataFrame, period: str, amount: str) -> DataFrame:
         labels = [f"'{summary}' AS summary", *ACCOUNT, f"{period} AS period"]

@@ -1,29 +1,37 @@
 """The arguments that define one pricing run."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 
 @dataclass(frozen=True)
 class RunSettings:
-    """How far back a run looks, and the day on which it takes place.
+    """How far back a run looks, the day on which it takes place, and any further spellings of billing dates.
 
-    Nothing in a run reads the clock, so it can be repeated later with the same outcome.
+    With a ``run_date`` nothing reads the clock, so the run can be repeated later with the same outcome.
+    Without one, a run takes the day on which it starts, and a stream follows the clock. ``date_forms`` are
+    as in ``functions.dates.parse_date``.
     """
 
     lookback_days: int
-    run_date: date
+    run_date: date | None = None
+    date_forms: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0:
             raise ValueError(f"lookback_days must not be negative, got {self.lookback_days}")
 
+    def dated(self) -> "RunSettings":
+        """These settings with a run date, which is today unless one was given."""
+        return self if self.run_date else replace(self, run_date=date.today())
+
     @property
     def quarter(self) -> str:
         """The label under which the run files its reports, such as ``Q2_2024``."""
-        return f"Q{(self.run_date.month + 2) // 3}_{self.run_date.year}"
+        day = self.dated().run_date
+        return f"Q{(day.month + 2) // 3}_{day.year}"
 
     @property
     def last_file_date(self) -> date:
         """The newest file date the run accepts: overnight exports carry tomorrow's date."""
-        return self.run_date + timedelta(days=1)
+        return self.dated().run_date + timedelta(days=1)

@@ -1,14 +1,17 @@
 """The layout of a report's five sheets: which cells each row has, and in which order the rows stand."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from meterloom.functions.dates import SERIAL_DAY_ZERO
 from meterloom.keys import RFP
 from meterloom.operators.summaries import MONTH_COLUMNS, active_months, history_lines
+from meterloom.operators.usage import FURTHER_CELLS
 from meterloom.toolkit.joins import join_small, lookup, small_table
 from meterloom.toolkit.staging import side_by_side, stage
 
@@ -48,17 +51,49 @@ SHEETS = {
 # Rows of all sheets sort by these columns; each sheet fills the ones it needs.
 SORT_COLUMNS = {"src_rank": "int", "file_date": "date", "label": "string", "major": "long", "minor": "long"}
 
-_MONTH_HEADERS = {"cal_summary": "month_numbers", "tab_summary": "months"}
+# In the usage sheet, a utility's own further columns can take the place of these three.
+_USAGE_DETAILS = slice(5, 8)
+# Marks on cells: the month columns of a grid, and the month of a time series.
+_FROM_THIRD_CELL, _THIRD_CELL = ~0b11, 0b100
+
+
+@dataclass(frozen=True)
+class SheetOptions:
+    """Departures from the standard layout.
+
+    With ``usage_headers``, which lists each utility's ``further_headers``, the usage sheet shows those from
+    the reads' ``extra`` cells instead of meter, rate class and remark. With ``real_dates``, month-ends are
+    dates that a spreadsheet can filter and calculate with, instead of text.
+    """
+
+    usage_headers: DataFrame | None = None
+    real_dates: bool = False
+
+    def with_further_cells(self, reads: DataFrame) -> DataFrame:
+        """The raw reads, ready to carry the cells that the usage sheet will show."""
+        if self.usage_headers is None:
+            return reads
+        cells = F.transform("further_headers", lambda header: F.try_element_at("extra", header))
+        return self.with_headers(reads).select(*reads.columns, cells.alias(FURTHER_CELLS))
+
+    def with_headers(self, rows: DataFrame) -> DataFrame:
+        """Add the ``further_headers`` of each row's utility."""
+        return join_small(rows, self.usage_headers, ["utility"], "further_headers", how="left")
 
 
 class ReportSheets:
     """The rows of the reports' sheets: utility, RFP, ``sheet_no`` and ``cells``, an array of text.
 
+    Bit i of ``number_cells`` is set if cell i holds a number, and of ``date_cells`` if that is a date.
+
     ``table`` gives the rows of a report table by its name. The typical year has a column for each of the
     utility's ``month_numbers``, and the monthly history one for each month of the RFP.
     """
 
-    def __init__(self, table: Callable[[str], DataFrame], month_numbers: DataFrame):
+    def __init__(
+        self, table: Callable[[str], DataFrame], month_numbers: DataFrame, options: SheetOptions = SheetOptions()
+    ):
+        self.options = options
         self._table = table
         self._utility_months, self._rfp_months = side_by_side(
             month_numbers.sparkSession,
@@ -67,50 +102,67 @@ class ReportSheets:
 
     def headers(self, reports: DataFrame) -> DataFrame:
         """Five header rows for each row of ``reports``."""
-        headers = [
-            F.concat(F.lit(list(layout)), F.expr(_as_cells(_MONTH_HEADERS.get(name, "NULL"))))
-            for name, layout in SHEETS.items()
-        ]
         described = lookup(self._with_month_numbers(reports), self._rfp_months, RFP, "left")
-        rows = described.select(*reports.columns, F.posexplode(F.array(*headers)).alias("index", "cells"))
-        return rows.withColumn("sheet_no", F.col("index") + 1).drop("index")
+        headers = {name: [F.lit(header) for header in layout] for name, layout in SHEETS.items()}
+        cells = {name: F.array(*fixed) for name, fixed in headers.items()}
+        cells["cal_summary"] = _joined(headers["cal_summary"], F.col("month_numbers"))
+        cells["tab_summary"] = _joined(headers["tab_summary"], F.transform("months", self._month_end))
+        if self.options.usage_headers is not None:
+            described = self.options.with_headers(described)
+            cells["867 Data"] = _with_details(headers["867 Data"], F.col("further_headers"))
+        rows = described.select(*reports.columns, F.posexplode(F.array(*cells.values())).alias("index", "cells"))
+        has_dates = (F.col("index") == list(SHEETS).index("tab_summary")) & self.options.real_dates
+        dates = F.when(has_dates, _FROM_THIRD_CELL).otherwise(0).cast("long")
+        return rows.withColumns({"sheet_no": F.col("index") + 1, "number_cells": dates, "date_cells": dates}).drop("index")
 
     def bodies(self) -> DataFrame:
-        """The rows below the headers, with the ``SORT_COLUMNS``.
-
-        Bit i of ``number_cells`` is set if cell i holds a number.
-        """
+        """The rows below the headers, with the ``SORT_COLUMNS``."""
         table = self._table
         typical_year = self._with_month_numbers(table("cal_summary"))
         typical_use = f"transform(month_numbers, number -> array({', '.join(MONTH_COLUMNS)})[number - 1])"
         history = lookup(history_lines(table("monthly_usage")), self._rfp_months, RFP)
         monthly_use = "transform(months, month -> history[month])"
         as_delivered = dict(zip(SORT_COLUMNS, ("src_rank", "file_date", "path", "row_no", "submission_row")))
+        series = table("ts_summary").withColumns({"day": F.unix_date("attr"), "attr": self._month_end(F.col("attr"))})
         sheets = [
             _body("Acct_Data", table("account_status"), {"major": "row_no"}),
             _body("867 Data", table("usage_by_rfp"), as_delivered),
             _body("cal_summary", typical_year, {"label": "account"}, typical_use),
             _body("tab_summary", history, {"label": "account"}, monthly_use),
-            _body("ts_data", table("ts_summary"), {"label": "account", "major": "unix_date(attr)"}),
+            _body("ts_data", series, {"label": "account", "major": "day"}, dates=_THIRD_CELL * self.options.real_dates),
         ]
         return reduce(DataFrame.unionByName, sheets)
 
     def _with_month_numbers(self, rows: DataFrame) -> DataFrame:
         return join_small(rows, self._utility_months, ["utility"], "month_numbers", how="left")
 
+    def _month_end(self, day: Column) -> Column:
+        """The day as it is, or as its serial number, which counts a 29 February 1900 that never was."""
+        days = F.datediff(day, F.lit(SERIAL_DAY_ZERO))
+        return F.when(days > 60, days).otherwise(days - 1) if self.options.real_dates else day
 
-def _body(name: str, rows: DataFrame, order: Mapping[str, str], amounts: str = "NULL") -> DataFrame:
+
+def _body(name: str, rows: DataFrame, order: Mapping[str, str], amounts: str | None = None, dates: int = 0) -> DataFrame:
     columns = list(SHEETS[name].values())
-    text_cells = [i for i, column in enumerate(columns) if not isinstance(rows.schema[column].dataType, NumericType)]
-    fixed = ", ".join(f"string({column})" for column in columns)
-    return rows.selectExpr(
+    numbers = sum(1 << i for i, column in enumerate(columns) if isinstance(rows.schema[column].dataType, NumericType))
+    fixed = [F.expr(f"string({column})") for column in columns]
+    if amounts:
+        cells, numbers = _joined(fixed, F.expr(amounts)), _FROM_THIRD_CELL
+    else:
+        cells = _with_details(fixed, F.col(FURTHER_CELLS)) if FURTHER_CELLS in rows.columns else F.array(*fixed)
+    return rows.withColumn("cells", cells).selectExpr(
         *RFP,
         f"{list(SHEETS).index(name) + 1} AS sheet_no",
         *[f"CAST({order.get(key, 'NULL')} AS {kind}) AS {key}" for key, kind in SORT_COLUMNS.items()],
-        f"concat(array({fixed}), {_as_cells(amounts)}) AS cells",
-        f"~{sum(1 << i for i in text_cells)}L AS number_cells",
+        "cells",
+        f"{numbers}L AS number_cells",
+        f"{dates}L AS date_cells",
     )
 
 
-def _as_cells(array: str) -> str:
-    return f"coalesce(CAST({array} AS array<string>), array())"
+def _joined(fixed: list[Column], further: Column) -> Column:
+    return F.concat(F.array(*fixed), F.coalesce(further.cast("array<string>"), F.array()))
+
+
+def _with_details(usage_cells: list[Column], details: Column) -> Column:
+    return F.concat(_joined(usage_cells[: _USAGE_DETAILS.start], details), F.array(*usage_cells[_USAGE_DETAILS.stop :]))

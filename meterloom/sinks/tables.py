@@ -1,8 +1,8 @@
 """Parquet tables whose writes take effect completely or not at all.
 
-Each write goes to a new subfolder, and counts once an empty marker of the same name stands in
-``_commits``. A job that stops midway leaves the previous state readable, and nothing is ever
-overwritten or deleted. A table has one writer at a time.
+Each write goes to a new subfolder, which stays hidden until it is whole, and counts once an empty marker
+of the same name stands in ``_commits``. A job that stops midway leaves the previous state readable, and
+nothing is ever overwritten or deleted. A table has one writer at a time.
 """
 
 import uuid
@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.toolkit.folders import create_marker, list_names, literal_path, size_in_bytes
+from meterloom.toolkit.folders import create_marker, list_names, literal_path, rename, size_in_bytes
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import last_by
 
 MAX_UPSERTS_BEFORE_COMPACTION = 32
+# A lookup of up to so many keys tells the scan which ones it wants.
+MAX_PUSHED_KEYS = 10_000
 
 
 class _Commit(NamedTuple):
@@ -32,12 +34,18 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that is appended to or replaced. With a ``schema``, it reads as empty until written."""
+    """A table that is appended to or replaced. With a ``schema``, it reads as empty until written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    A filter on the columns ``partition_by`` skips the folders of all other values.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._schema = schema
+        self._partition_by = list(partition_by)
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -52,12 +60,12 @@ class Table:
         return self._read(self._current_commits())
 
     def appended_folders(self) -> str:
-        """A pattern for a file stream to follow the appends by. It sees a retried append's rows twice."""
+        """A pattern for a file stream to follow the appends by. It sees each tagged append once, however retried."""
         return f"{literal_path(self.path)}/*-append-*"
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(rows, "replace", None)
+    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored. ``tag`` works as in ``append``."""
+        return self._write(rows, "replace", tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored.
@@ -88,26 +96,49 @@ class Table:
         if self._schema is None and not commits:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        # Every commit is a root of partition folders, which Spark would otherwise take for a mistake.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
         return reader.parquet(*[f"{self.path}/{commit.name}" for commit in commits])
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
         if tag is not None and not tag.isidentifier():
             raise ValueError(f"A tag consists of letters, digits and underscores, got {tag!r}")
+        rows = self._laid_out(rows)
         self._schema = self._schema or rows.schema
         commits = self._commits()
         if earlier := [commit for commit in commits if commit.tag == tag]:
             return self._read(earlier)
         commit = _Commit(f"{len(commits):010d}", mode, uuid.uuid4().hex[:12], tag or "0")
-        rows.write.parquet(f"{self.path}/{commit.name}")
+        if tag and (unmarked := self._whole_attempt_at(commit)):
+            commit = unmarked
+        else:
+            rows.write.parquet(f"{self.path}/_{commit.attempt}", partitionBy=self._partition_by or None)
+            rename(self.spark, f"{self.path}/_{commit.attempt}", f"{self.path}/{commit.name}")
         create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         return self._read([commit])
 
+    def _whole_attempt_at(self, commit: _Commit) -> _Commit | None:
+        """An earlier attempt that stopped just short of its marker.
+
+        Streams that follow the table may have seen its rows, so it is completed instead of repeated.
+        """
+        names = list_names(self.spark, self.path)
+        attempts = (commit._replace(attempt=name.split("-")[2]) for name in names if name.startswith(commit.number))
+        return next((found for found in attempts if found.name in names and f"_{found.attempt}" not in names), None)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing keeps every task from writing a small file into every partition."""
+        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+
 
 class KeyedTable(Table):
     """A table with one row per non-null ``key``, kept current by upserts.
 
     An upsert writes only the rows it is given, so its cost follows the change and not the table. Reads
     let newer rows hide older ones. Once ``compact_after`` upserts pile up, they are rewritten as one.
+
+    ``cluster_by`` names the key columns that rows are looked up by. The table is then partitioned by the
+    first of them and its files are sorted by a hash of all, so that a small lookup reads little.
     """
 
     def __init__(
@@ -115,10 +146,12 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         key: Sequence[str],
-        schema: StructType | str | None = None,
+        schema: str | None = None,
         compact_after: int = MAX_UPSERTS_BEFORE_COMPACTION,
+        cluster_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, f"{schema}, _cluster int" if cluster_by and schema else schema, cluster_by[:1])
+        self._cluster_by = list(cluster_by)
         self.key = list(key)
         self._compact_after = compact_after
 
@@ -137,6 +170,18 @@ class KeyedTable(Table):
         """Like ``read``, but rows that newer ones hide may still be there. That spares a shuffle."""
         return self._scan(self._current_commits(), matching).drop("_commit")
 
+    def _write(self, rows: DataFrame, mode: str, tag: str | None) -> DataFrame:
+        return super()._write(rows, mode, tag).drop("_cluster")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self._cluster_by:
+            return rows
+        place = [*self._partition_by, "_cluster"]
+        return self._with_cluster(rows).hint("rebalance", *place).sortWithinPartitions(*place)
+
+    def _with_cluster(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_cluster", F.hash(*self._cluster_by))
+
     def _compact(self, commits: Sequence[_Commit]) -> None:
         """Old commits that outweigh all later ones are left alone, so a large table is seldom rewritten."""
         sizes = [size_in_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
@@ -155,10 +200,26 @@ class KeyedTable(Table):
         return oldest.join(newer, self.key, "left_anti").unionByName(newest.drop("_commit"))
 
     def _scan(self, commits: Sequence[_Commit], matching: DataFrame | None) -> DataFrame:
-        rows = self._read(commits).withColumn("_commit", _commit_number())
-        return rows if matching is None else lookup(rows, matching, matching.columns, "left_semi")
-
-
-def _commit_number() -> Column:
-    commit_folder = F.substring_index("_metadata.file_path", "/", -2)
+        rows = self._read(commits).withColumn("_commit", _commit_number(len(self._partition_by)))
+        if matching is not None:
+            rows = lookup(self._pruned(rows, matching), matching, matching.columns, "left_semi")
+        return rows.drop("_cluster")
+
+    def _pruned(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        """Add filters by which Spark skips partitions, and Parquet row groups, that cannot match."""
+        if not self._cluster_by:
+            return rows
+        partitions, clusters = (
+            [value for (value,) in self._with_cluster(matching).select(column).distinct().take(MAX_PUSHED_KEYS + 1)]
+            for column in (*self._partition_by, "_cluster")
+        )
+        if len(partitions) <= MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(*self._partition_by).isin(partitions))
+        if 0 < len(clusters) <= MAX_PUSHED_KEYS:
+            rows = rows.where(f"_cluster IN ({', '.join(map(str, clusters))})")
+        return rows
+
+
+def _commit_number(partition_levels: int) -> Column:
+    commit_folder = F.substring_index("_metadata.file_path", "/", -2 - partition_levels)
     return F.substring_index(commit_folder, "-", 1).cast("long")

@@ -16,10 +16,13 @@ _SCHEMA = (
 
 
 class UsageStore:
-    """``history`` holds the latest version of each read, and ``rejected`` the unusable rows with their cause."""
+    """``history`` holds the latest version of each read, and ``rejected`` the unusable rows with their cause.
+
+    The history is clustered by account, so a merge reads only the part of it that its accounts lie in.
+    """
 
     def __init__(self, spark: SparkSession, root: str, profiles: DataFrame):
-        self.history = KeyedTable(spark, f"{root}/usage_history", METER_READ, _SCHEMA)
+        self.history = KeyedTable(spark, f"{root}/usage_history", METER_READ, _SCHEMA, cluster_by=ACCOUNT)
         self.rejected = Table(spark, f"{root}/rejected_reads")
         self._spark = spark
         self._profiles = profiles

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterloom.functions.amounts import parse_decimal
 from meterloom.functions.paths import WORKBOOK_SUFFIX, parent_folder, partial_title
 from meterloom.keys import RFP
 from meterloom.session import shuffle_partitions
@@ -32,6 +33,7 @@ _UNSAFE_IN_NAME = r'[\\/:*?"<>|~\p{Cntrl}]|\A[._]|\A\z|\A(?=(?i:con|prn|aux|nul|
 _MAX_NAME_BYTES = 180
 
 _FILE = [*RFP, "part"]
+_SHEET_ROW = ["path", "sheet_no", "cells", "number_cells", "date_cells"]
 
 
 class ReportWorkbooks:
@@ -62,9 +64,9 @@ class ReportWorkbooks:
         files = self.begun.append(parts.select(*RFP, "report_path", "part", _part_path().alias("path")))
 
         # Only header rows carry the path, so the many rows below them need no join to find their file.
-        headers = sheets.headers(files).selectExpr(*_FILE, "sheet_no", "path", "cells", "0L AS number_cells")
+        headers = sheets.headers(files).select(*_FILE, *_SHEET_ROW)
         bodies = self._assign_parts(sheets.bodies(), oversized=small_table(files.where("part = 2").select(*RFP)))
-        self._write_rows(bodies.unionByName(headers, allowMissingColumns=True))
+        self._write_rows(bodies.unionByName(headers, allowMissingColumns=True), sheets.options.real_dates)
         self.files.append(files.join(self.files.read(), "path", "left_anti"))
 
     def read_files(self) -> DataFrame:
@@ -95,6 +97,28 @@ class ReportWorkbooks:
             .agg(F.max(F.array_join("header", ",")).alias("header"), F.sum("data_rows").alias("data_rows"))
         )
 
+    def column_census(self) -> DataFrame:
+        """Read the workbooks back: each column that has cells below its ``header``, over all parts of a report.
+
+        ``n_cells`` counts those, and ``date_cells`` the real dates with the header, except in the usage sheet.
+        Amounts and day counts have a ``total``, and other columns their ``least_text`` and ``greatest_text``.
+        """
+        decoded = decode_sheets(self.read_files(), F.lit(list(SHEETS)), "formats")
+        cells = decoded.select(*RFP, "report_path", "sheet", "cells", "dates").withColumn(
+            "header", F.explode(F.coalesce(F.map_keys("cells"), "dates"))
+        )
+        header, text, in_usage_sheet = F.col("header"), F.col("cells")[F.col("header")], F.col("sheet") == "867 Data"
+        is_label = (F.col("sheet") == "Acct_Data") | header.isin("RFP_Name", "AccountNumber", "attr")
+        is_amount = F.when(in_usage_sheet, header == "ProjectedUsage").otherwise(~is_label)
+        columns = cells.groupBy(*RFP, "report_path", "sheet", "header").agg(
+            F.count(text).alias("n_cells"),
+            F.when(~in_usage_sheet, F.count_if(F.array_contains("dates", header))).alias("date_cells"),
+            F.sum(F.when(is_amount, parse_decimal(text))).alias("total"),
+            F.min(F.when(~is_amount, text)).alias("least_text"),
+            F.max(F.when(~is_amount, text)).alias("greatest_text"),
+        )
+        return columns.where("n_cells > 0").withColumnRenamed("sheet", "sheet_name")
+
     def _assign_parts(self, bodies: DataFrame, oversized: DataFrame) -> DataFrame:
         """Only the rows of oversized reports need a number to find their ``part``."""
         if oversized.isEmpty():
@@ -103,7 +127,7 @@ class ReportWorkbooks:
         numbered = number_rows(join_small(bodies, oversized, RFP), [*RFP, "sheet_no"], list(SORT_COLUMNS), "part")
         return whole.unionByName(numbered.withColumn("part", F.ceil(F.col("part") / self._rows_per_sheet)))
 
-    def _write_rows(self, rows: DataFrame) -> None:
+    def _write_rows(self, rows: DataFrame, has_dates: bool) -> None:
         root_uri, names = self._root_uri, list(SHEETS)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,13 +138,13 @@ class ReportWorkbooks:
                         (names[sheet_no - 1], map(itemgetter(2), in_sheet))
                         for sheet_no, in_sheet in groupby(in_file, itemgetter(1))
                     )
-                    put_file(filesystem, f"{root}/{path}", pack_workbook(sheets))
+                    put_file(filesystem, f"{root}/{path}", pack_workbook(sheets, has_dates))
                     yield pa.record_batch({"path": [path]})
 
         (
             rows.repartition(shuffle_partitions(self._spark), *_FILE)
             .sortWithinPartitions(F.xxhash64(*_FILE), *_FILE, "sheet_no", F.isnull("path"), *SORT_COLUMNS)
-            .select("path", "sheet_no", "cells", "number_cells")
+            .select(*_SHEET_ROW)
             .mapInArrow(write, "path string")
             .write.format("noop")
             .mode("append")
@@ -135,7 +159,8 @@ def _rendered_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int
         index, is_header = np.arange(batch.num_rows), batch["path"].is_valid().to_numpy(zero_copy_only=False)
         row_numbers = index + 1 - np.maximum.accumulate(np.where(is_header, index, -rows_so_far))
         rows_so_far = row_numbers[-1]
-        rendered = render_rows(batch["cells"], row_numbers, batch["number_cells"].to_numpy())
+        marks = batch["number_cells"].to_numpy(), batch["date_cells"].to_numpy()
+        rendered = render_rows(batch["cells"], row_numbers, *marks)
         for start, end in pairwise(sorted({0, *index[is_header].tolist(), batch.num_rows})):
             path = batch["path"][start].as_py() or path
             yield path, batch["sheet_no"][start].as_py(), rendered[start:end]

@@ -22,6 +22,15 @@ _SPREADSHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml
 _RELATIONS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 _PROLOG = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 
+# The least styles that a workbook may have, and as style 1 a date format.
+_STYLES = (
+    f'<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/></numFmts>'
+    '<fonts><font/></fonts><fills><fill><patternFill patternType="none"/></fill>'
+    '<fill><patternFill patternType="gray125"/></fill></fills><borders><border/></borders>'
+    '<cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf numFmtId="0"/><xf numFmtId="164" applyNumberFormat="1"/></cellXfs>'
+    "</styleSheet>"
+)
+
 # Written as _xHHHH_: what XML cannot carry or would not keep, and text that looks like such a code.
 _UNWRITABLE = "[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]"
 _NEEDS_CODE = re.compile(_UNWRITABLE + "|_(?=x[0-9a-fA-F]{4})")
@@ -30,32 +39,35 @@ _NEEDS_CODE = re.compile(_UNWRITABLE + "|_(?=x[0-9a-fA-F]{4})")
 _PLAIN_ZIP_BYTES = 128 << 20
 
 
-def render_rows(cells: pa.ListArray, row_numbers: np.ndarray, number_cells: np.ndarray) -> pa.StringArray:
+def render_rows(
+    cells: pa.ListArray, row_numbers: np.ndarray, number_cells: np.ndarray, date_cells: np.ndarray
+) -> pa.StringArray:
     """The ``<row>`` element of each array of cell text. A null gives no cell.
 
     Bit i of a row's ``number_cells`` marks cell i as a number, the sign bit standing for all later cells.
+    ``date_cells`` marks in the same way the numbers that are shown as dates.
     """
     starts = cells.offsets.to_numpy() - cells.offsets[0].as_py()
     row = np.repeat(np.arange(len(cells)), np.diff(starts))
     column = np.arange(len(row)) - starts[row]
-    is_number = pa.array((number_cells[row] >> np.minimum(column, 63)) & 1 == 1)
+    is_number, is_date = ((marks[row] >> np.minimum(column, 63)) & 1 for marks in (number_cells, date_cells))
     numbers = pa.array(row_numbers).cast(pa.string())
     letters = pa.array([_column_letters(index) for index in range(column.max() + 1)])
     elements = pc.binary_join_element_wise(
         '<c r="',
         letters.take(column),
         numbers.take(row),
-        pc.if_else(is_number, '"><v>', '" t="inlineStr"><is><t>'),
+        pa.array(['" t="inlineStr"><is><t>', '"><v>', '" s="1"><v>']).take(is_number + is_date),
         _escape(cells.flatten()),
-        pc.if_else(is_number, "</v></c>", "</t></is></c>"),
+        pa.array(["</t></is></c>", "</v></c>"]).take(is_number),
         "",
     )
     contents = pc.binary_join(pa.ListArray.from_arrays(starts.astype(np.int32), elements.fill_null("")), "")
     return pc.binary_join_element_wise('<row r="', numbers, '">', contents, "</row>", "")
 
 
-def pack_workbook(sheets: Iterable[tuple[str, Iterable[pa.StringArray]]]) -> bytes:
-    """The file for sheets given by name and runs of rendered rows."""
+def pack_workbook(sheets: Iterable[tuple[str, Iterable[pa.StringArray]]], has_dates: bool = False) -> bytes:
+    """The file for sheets given by name and runs of rendered rows. Only date cells need a part with styles."""
     buffer, names = io.BytesIO(), []
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, runs in sheets:
@@ -67,7 +79,7 @@ def pack_workbook(sheets: Iterable[tuple[str, Iterable[pa.StringArray]]]) -> byt
             member = f"xl/worksheets/sheet{len(names)}.xml"
             with archive.open(member, "w", force_zip64=len(head) >= _PLAIN_ZIP_BYTES) as sheet:
                 sheet.writelines(chain([head], chunks, [b"</sheetData></worksheet>"]))
-        for member, text in _directory(names).items():
+        for member, text in _directory(names, has_dates).items():
             archive.writestr(member, _PROLOG + text)
     return buffer.getvalue()
 
@@ -104,16 +116,17 @@ def _column_letters(index: int) -> str:
     return (_column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def _directory(names: list[str]) -> dict[str, str]:
-    def relations(kind: str, targets: list[str]) -> str:
+def _directory(names: list[str], has_dates: bool) -> dict[str, str]:
+    def relations(kinds: dict[str, str]) -> str:
         links = [
             f'<Relationship Id="rId{n}" Type="{_RELATIONS}/{kind}" Target="{target}"/>'
-            for n, target in enumerate(targets, 1)
+            for n, (target, kind) in enumerate(kinds.items(), 1)
         ]
         return f'<Relationships xmlns="{_PACKAGE}/relationships">{"".join(links)}</Relationships>'
 
-    members = [f"worksheets/sheet{n}.xml" for n in range(1, len(names) + 1)]
-    kinds = {"workbook.xml": "sheet.main", **dict.fromkeys(members, "worksheet")}
+    members = {f"worksheets/sheet{n}.xml": "worksheet" for n in range(1, len(names) + 1)}
+    members |= {"styles.xml": "styles"} if has_dates else {}
+    kinds = {"workbook.xml": "sheet.main", **members}
     types = [f'<Default Extension="rels" ContentType="{_RELATIONS_TYPE}"/>'] + [
         f'<Override PartName="/xl/{member}" ContentType="{_SPREADSHEET_TYPE}.{kind}+xml"/>'
         for member, kind in kinds.items()
@@ -121,7 +134,8 @@ def _directory(names: list[str]) -> dict[str, str]:
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="rId{n}"/>' for n, name in enumerate(names, 1))
     return {
         "[Content_Types].xml": f'<Types xmlns="{_PACKAGE}/content-types">{"".join(types)}</Types>',
-        "_rels/.rels": relations("officeDocument", ["xl/workbook.xml"]),
+        "_rels/.rels": relations({"xl/workbook.xml": "officeDocument"}),
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}"><sheets>{tabs}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": relations("worksheet", members),
+        "xl/_rels/workbook.xml.rels": relations(members),
+        **({"xl/styles.xml": _STYLES} if has_dates else {}),
     }

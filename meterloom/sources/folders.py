@@ -1,18 +1,20 @@
 """Real folders as the file tables that the jobs take. All paths are relative to a common root.
 
-Spark does not list empty files, nor names that start with ``_`` or ``.``.
+Spark does not list names that start with ``_`` or ``.``, and a stream does not deliver empty files.
 """
 
 from collections.abc import Iterable
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions.paths import WORKBOOK_SUFFIX
 from meterloom.sources.inputs import ANY_FILE_AGE, CONFIGURATION_TABLES, SCHEMAS, InputError, Inputs
 from meterloom.sources.snapshots import latest_snapshot_files
-from meterloom.toolkit.folders import exists, full_uri, literal_path
+from meterloom.toolkit.folders import exists, full_uri, listed_files, literal_path
+from meterloom.toolkit.joins import small_table
 from meterloom.toolkit.ordering import number_rows
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,10 +31,16 @@ def read_configuration(spark: SparkSession, root: str) -> Inputs:
 def inputs_from_folders(spark: SparkSession, root: str, submissions_folder: str, output_root: str) -> Inputs:
     """The inputs of a run that starts from workbooks. Earlier reports are looked for below ``output_root``."""
     inputs = read_configuration(spark, root)
+    inputs = inputs.replacing(feed_files=read_files(spark, root, _configured(inputs["feed_patterns"], "folder")))
+    return with_desk_and_reports(inputs, root, submissions_folder, output_root)
+
+
+def with_desk_and_reports(inputs: Inputs, root: str, submissions_folder: str, output_root: str) -> Inputs:
+    """Add the submission workbooks, and the earlier reports below ``output_root``."""
+    report_folders = _configured(inputs["utility_profiles"], "output_folder")
     return inputs.replacing(
-        master_workbooks=read_files(spark, root, [submissions_folder]),
-        feed_files=read_files(spark, root, _configured(inputs["feed_patterns"], "folder")),
-        published_reports=read_files(spark, output_root, _configured(inputs["utility_profiles"], "output_folder")),
+        master_workbooks=read_files(inputs.spark, root, [submissions_folder]),
+        published_reports=read_files(inputs.spark, output_root, report_folders),
     )
 
 
@@ -58,12 +66,17 @@ def with_watched_feeds(inputs: Inputs, root: str) -> Inputs:
 def read_files(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
     """``path``, ``modified_at`` and ``content`` of the files in and below those ``folders`` that exist.
 
-    Content is read only if a query uses it, and filters on ``path`` apply before files are opened.
+    Content is read only if a query uses it, and filters on ``path`` apply before files are opened. Spark's
+    scan skips empty files, so they are taken from its listing, with no ``modified_at``.
     """
     folders = set(folders)
     outermost = [folder for folder in folders if not any(folder.startswith(f"{other}/") for other in folders)]
     reader = spark.read.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-    return _as_file_table(reader.load(_existing(spark, root, outermost)), root)
+    scan = reader.load(_existing(spark, root, outermost))
+    files = _as_file_table(scan, root)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(listed_files(scan), pa.string())}))
+    empty = listed.select(_relative_path(spark, root, "uri")).join(files, "path", "left_anti")
+    return files.unionByName(small_table(empty).withColumn("content", F.lit(b"")), allowMissingColumns=True)
 
 
 def read_csv_lines(spark: SparkSession, root: str, paths: Iterable[str]) -> DataFrame:
@@ -92,9 +105,9 @@ def _as_file_table(files: DataFrame, root: str) -> DataFrame:
     return files.select(_relative_path(files.sparkSession, root), modified_at, "content")
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
+def _relative_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     root_path = unquote(urlsplit(full_uri(spark, str(root))).path).rstrip("/")
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:]+:(//[^/]*)?", "")
+    encoded = F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?", "")
     # In a URI's path, unlike in form data, a plus sign stands for itself.
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.substr(absolute, F.lit(len(root_path) + 2)).alias("path")

@@ -22,16 +22,14 @@ def decode_master_workbooks(workbooks: DataFrame, profiles: DataFrame) -> DataFr
     """``decode_sheets`` for every sheet that is named after a utility, which becomes ``utility``."""
     sheet_names = profiles.agg(F.collect_list("utility")).scalar()
     files = spread_files(workbooks.select("path", "content"))
-    return decode_sheets(files, sheet_names).withColumnRenamed("sheet", "utility")
+    return decode_sheets(files, sheet_names, only=list(SUBMISSION_HEADERS)).withColumnRenamed("sheet", "utility")
 
 
 def submission_rows(decoded: DataFrame) -> DataFrame:
     """The cell text of every row that fills any of the four columns, from sheets that have all four."""
-    incomplete = sheet_log(decoded).where(F.size(_missing_headers()) > 0).select("path", "utility")
     columns = [cell(header).alias(name) for header, name in SUBMISSION_HEADERS.items()]
     rows = sheet_rows(decoded).select("path", "utility", "row_no", *columns)
-    filled = rows.where(F.coalesce(*SUBMISSION_HEADERS.values()).isNotNull())
-    return lookup(filled, incomplete, ["path", "utility"], "left_anti")
+    return rows.where(F.coalesce(*SUBMISSION_HEADERS.values()).isNotNull())
 
 
 def workbook_problems(decoded: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ A zipped workbook cannot be split, so the work is parallel across files; the for
 about a million rows. Python only extracts cell text. What the cells mean is decided in Spark.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import chain
 from typing import Literal
 
@@ -15,19 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterloom.session import shuffle_partitions
-from meterloom.sources.xlsx import Workbook
+from meterloom.sources.xlsx import DayText, Workbook
 
 LOADED = "loaded"
 NO_SHEET = "no_sheet"
 UNREADABLE = "unreadable"
 
-Detail = Literal["rows", "counts", "header", "outline"]
+Detail = Literal["formats", "rows", "counts", "header", "outline"]
 
 # The rows of a workbook take a few dozen times its size in memory.
 MAX_HELD_FILE_BYTES = 4 << 20
 
 _DECODED = (
-    "sheet string, outcome string, header array<string>, data_rows bigint, row_no bigint, cells map<string, string>"
+    "sheet string, outcome string, header array<string>, data_rows bigint, row_no bigint, "
+    "cells map<string, string>, dates array<string>"
 )
 _ROWS_PER_BATCH = 20_000
 _TASKS_PER_CORE = 4
@@ -45,7 +46,7 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(min(enough_tasks, shuffle_partitions(spark)), "path")
 
 
-def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") -> DataFrame:
+def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows", only: Collection[str] = ()) -> DataFrame:
     """Read the sheets named by the array ``sheets`` from each file's ``content``.
 
     All other columns of ``files`` are passed on. Each file and ``sheet`` gives one log row, which has
@@ -53,11 +54,13 @@ def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") ->
 
     - ``rows``: each row below the header follows, with its ``row_no`` and its ``cells`` by header. Of
       repeated headers the leftmost counts.
+    - ``formats``: besides, ``dates`` names the headers under which a row, or the header row, holds a real date.
     - ``counts``: those rows are only counted.
     - ``header``: they are only checked for damage.
     - ``outline``: they are counted by a shortcut that holds for this library's own workbooks.
 
-    A damaged file is logged as unreadable and gives no rows at all.
+    A damaged file is logged as unreadable and gives no rows at all. If ``only`` names some headers, all
+    other cells are skipped, and a sheet that lacks one of them gives no rows.
     """
     carried = [column for column in files.columns if column != "content"]
     decoded = StructType.fromDDL(_DECODED)
@@ -72,7 +75,7 @@ def decode_sheets(files: DataFrame, sheets: Column, detail: Detail = "rows") ->
         for batch in batches:
             origins, records = [], []
             for index, (content, names) in enumerate(zip(batch["content"], batch["_sheets"])):
-                for record in _decode_file(content.as_py(), names.as_py(), detail):
+                for record in _decode_file(content.as_py(), names.as_py(), detail, only):
                     origins.append(index)
                     records.append(record)
                     if len(records) == _ROWS_PER_BATCH:
@@ -99,28 +102,28 @@ def cell(header: str) -> Column:
     return F.try_element_at("cells", F.lit(header))
 
 
-def _decode_file(content: bytes, sheets: list[str], detail: Detail) -> Iterable[tuple]:
+def _decode_file(content: bytes, sheets: list[str], detail: Detail, only: Collection[str]) -> Iterable[tuple]:
     """No row leaves before the whole file proves sound. One too large to hold is read twice for that."""
 
     def records(level: Detail) -> Iterator[tuple]:
-        return chain.from_iterable(_decode_sheet(workbook, sheet, level) for sheet in sheets)
+        return chain.from_iterable(_decode_sheet(workbook, sheet, level, only) for sheet in sheets)
 
     try:
         workbook = Workbook(content)
-        if detail != "rows" or len(content) <= MAX_HELD_FILE_BYTES:
+        if detail not in ("formats", "rows") or len(content) <= MAX_HELD_FILE_BYTES:
             return list(records(detail))
         list(records("counts"))
-        return records("rows")
+        return records(detail)
     except MemoryError:
         raise
     except Exception:
         # The zip, deflate and XML layers each have errors of their own for damaged bytes.
-        return [(sheet, UNREADABLE, None, 0, None, None) for sheet in sheets]
+        return [(sheet, UNREADABLE, None, 0, None, None, None) for sheet in sheets]
 
 
-def _decode_sheet(workbook: Workbook, sheet: str, detail: Detail) -> Iterator[tuple]:
+def _decode_sheet(workbook: Workbook, sheet: str, detail: Detail, only: Collection[str]) -> Iterator[tuple]:
     if sheet not in workbook.sheets:
-        yield sheet, NO_SHEET, None, 0, None, None
+        yield sheet, NO_SHEET, None, 0, None, None, None
         return
     rows = workbook.rows(sheet)
     row_no, top = next(rows, (1, {}))
@@ -134,9 +137,13 @@ def _decode_sheet(workbook: Workbook, sheet: str, detail: Detail) -> Iterator[tu
         data_rows = workbook.count_rows(sheet) - 1
     else:
         columns, data_rows = {top[column]: column for column in sorted(top, reverse=True)}, 0
+        wants_rows = detail != "counts" and columns.keys() >= set(only)
+        columns = {name: column for name, column in columns.items() if name in only or not only}
         for row_no, cells in rows:
             data_rows += 1
-            if detail == "rows":
+            if wants_rows:
                 named = [(name, cells[column]) for name, column in columns.items() if column in cells]
-                yield sheet, None, None, None, row_no, named
-    yield sheet, LOADED, [top[column] for column in sorted(top)], data_rows, None, None
+                dates = [name for name, text in named if isinstance(text, DayText)] if detail == "formats" else None
+                yield sheet, None, None, None, row_no, named, dates
+    header = [top[column] for column in sorted(top)]
+    yield sheet, LOADED, header, data_rows, None, None, [name for name in header if isinstance(name, DayText)]

@@ -24,6 +24,10 @@ _FIRST_CHUNK_BYTES = 1 << 11
 _MAX_CHUNK_BYTES = 1 << 16
 
 
+class DayText(str):
+    """The text of a cell that holds a number in a date format."""
+
+
 class Workbook:
     """An open workbook. Damaged content raises an error, either here or while a sheet is read."""
 
@@ -93,7 +97,7 @@ class Workbook:
             days = int(float(serial))
             # The 1900 system counts a 29 February 1900 that never was.
             day_zero = _DAY_ZERO_1904 if self._from_1904 else _DAY_ZERO_1900 + (days < 60)
-            return date.fromordinal(day_zero + days).isoformat()
+            return DayText(date.fromordinal(day_zero + days))
         except (OverflowError, ValueError):
             return serial
 

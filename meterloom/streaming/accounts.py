@@ -1,5 +1,8 @@
 """Streaming jobs that follow submitted accounts: their status, their RFP's readiness and their responses."""
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,80 +20,118 @@ from meterloom.toolkit.staging import stage
 
 FOLLOW_UP_DAYS = 7
 
+_ROSTER = "utility string, account string, rfp_name string"
 
-class AccountStatus(StreamJob):
-    """Keeps each recently submitted account's status and first response current.
 
-    The accounts are fixed when the job first starts, all Not Back. State is a maximum and a minimum per
-    account, so neither repeats nor the order of arrival matter.
+class RosterJob(StreamJob):
+    """A job about the recently submitted accounts, its roster. The roster enters the state as one more stream.
+
+    The state holds only for one roster and one file window. So each start compares them with those of the
+    checkpoint, and if the sheet or the settings have changed, begins a new generation that reads the feeds
+    afresh. The old results stay readable until that generation's first batch replaces them.
     """
 
-    name = "stream_account_status"
+    ends_at_run_date = True
 
     def __init__(self, inputs: Inputs, root: str, settings: RunSettings):
         super().__init__(inputs, root)
         self._run = PricingRun(inputs, settings)
-        self._status = KeyedTable(self.spark, f"{self.folder}/account_status", ACCOUNT)
+        self._last_file_date = settings.last_file_date if settings.run_date and self.ends_at_run_date else None
+        self._generations = Table(self.spark, f"{self.folder}/generation", "name string, basis string")
+        self._generation = ""
 
     def prepare(self) -> None:
-        if not self._status.exists():
-            nothing = F.lit(None).cast("struct<description: string, reason: string>")
-            waiting = {"back": F.lit(False), "response": nothing}
-            accounts = first_submissions(self._run.submissions).withColumns(waiting)
-            self._status.replace(self._as_status(accounts))
+        roster = stage(first_submissions(self._run.submissions).select(*ACCOUNT, "rfp_name"), "roster")
+        starts = self._run.lookback.sheets.join(self._run.profiles, "utility").select("utility", "latest_day", "acct_len")
+        basis = f"{_digest(roster)} {_digest(starts)} {self._run.settings.lookback_days} {self._last_file_date}"
+        current = self._generations.read().first()
+        if current is None or current.basis != basis:
+            new = self.spark.sql("SELECT ? AS name, ? AS basis", [uuid.uuid4().hex[:12], basis])
+            current = self._generations.replace(new).first()
+        self._generation, self.checkpoint = current.name, f"{self.folder}/checkpoint-{current.name}"
+        self._roster_table().append(roster, "roster")
+
+    def _roster(self) -> DataFrame:
+        return self.spark.readStream.schema(_ROSTER).parquet(self._roster_table().appended_folders())
+
+    def _feed(self, table: str) -> DataFrame:
+        """The keyed rows from the start of the window on. Without a run date, no file is too new."""
+        rows = self._run.lookback.since_start(self.inputs.stream(table), "file_date")
+        if self._last_file_date:
+            rows = rows.where(F.col("file_date") <= self._last_file_date)
+        return feed_rows_with_accounts(rows, self._run.profiles)
+
+    def _write(self, table: KeyedTable, rows: DataFrame, batch: int) -> DataFrame:
+        """The first batch holds the whole roster, and so replaces what an earlier generation stored."""
+        return write_batch(table, rows, f"{batch_tag(batch)}_{self._generation}", replace=batch == 0)
+
+    def _roster_table(self) -> Table:
+        return Table(self.spark, f"{self.folder}/roster-{self._generation}", _ROSTER)
+
+
+class AccountStatus(RosterJob):
+    """Keeps each recently submitted account's status and first response current.
 
-    def changes(self) -> DataFrame:
-        def feed(table: str) -> DataFrame:
-            return feed_rows_with_accounts(self._run.lookback.within(self.inputs.stream(table)), self._run.profiles)
+    State is a maximum and a minimum per account, so neither repeats nor the order of arrival matter. A
+    batch writes the accounts that it touched and reads no table.
+    """
 
+    name = "stream_account_status"
+
+    def __init__(self, inputs: Inputs, root: str, settings: RunSettings):
+        super().__init__(inputs, root, settings)
+        schema = f"{_ROSTER}, status string, description string, reason string"
+        self._status = KeyedTable(self.spark, f"{self.folder}/account_status", ACCOUNT, schema)
+
+    def changes(self) -> DataFrame:
         response = F.struct(*READING_ORDER, "description", "reason").alias("response")
-        usage = feed("usage_reads").select(*ACCOUNT, F.lit(True).alias("back"))
-        events = usage.unionByName(feed("account_responses").select(*ACCOUNT, response), allowMissingColumns=True)
-        return events.groupBy(*ACCOUNT).agg(F.max("back").alias("back"), F.min("response").alias("response"))
+        events = (
+            self._roster()
+            .withColumn("submitted", F.lit(True))
+            .unionByName(self._feed("usage_reads").select(*ACCOUNT, F.lit(True).alias("back")), True)
+            .unionByName(self._feed("account_responses").select(*ACCOUNT, response), True)
+        )
+        facts = [F.max(name).alias(name) for name in ("submitted", "rfp_name", "back")]
+        accounts = events.groupBy(*ACCOUNT).agg(*facts, F.min("response").alias("response")).where("submitted")
+        status = status_label(F.col("back")).alias("status")
+        return accounts.select(*ACCOUNT, "rfp_name", status, "response.description", "response.reason")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        submitted = self._status.read().join(stage(changes, "batch", self.spark), ACCOUNT)
-        self._status.upsert(self._as_status(submitted), batch_tag(batch))
+        self._write(self._status, changes, batch)
 
     def result(self) -> DataFrame:
         return self._status.read()
 
-    @staticmethod
-    def _as_status(accounts: DataFrame) -> DataFrame:
-        status = status_label(F.col("back")).alias("status")
-        return accounts.select(*ACCOUNT, "rfp_name", status, "response.description", "response.reason")
-
 
-class RfpReadiness(StreamJob):
+class RfpReadiness(RosterJob):
     """Keeps, per recent RFP, how many accounts are back and when the first and the last one arrived.
 
-    The accounts are fixed when the job first starts. Each batch recounts only the RFPs that it touches.
+    Each batch recounts only the RFPs that it touches, from a table that is clustered by RFP.
     """
 
     name = "stream_rfp_ready"
+    ends_at_run_date = False
 
     def __init__(self, inputs: Inputs, root: str, settings: RunSettings):
-        super().__init__(inputs, root)
-        self._run = PricingRun(inputs, settings)
-        self._accounts = KeyedTable(self.spark, f"{self.folder}/account_arrivals", [*RFP, "account"])
-        self._rfps = KeyedTable(self.spark, f"{self.folder}/rfp_readiness", RFP)
-
-    def prepare(self) -> None:
-        if not self._rfps.exists():
-            accounts = first_submissions(self._run.submissions).where("rfp_name IS NOT NULL")
-            waiting = self._accounts.replace(accounts.selectExpr(*RFP, "account", "timestamp(NULL) AS back_at"))
-            self._rfps.replace(self._readiness(waiting))
+        super().__init__(inputs, root, settings)
+        path, schema = f"{self.folder}/account_arrivals", f"{_ROSTER}, back_at timestamp"
+        self._accounts = KeyedTable(self.spark, path, [*RFP, "account"], schema, cluster_by=RFP)
+        schema = (
+            "utility string, rfp_name string, n_accounts bigint, n_back bigint, "
+            "first_data_at timestamp, complete_at timestamp"
+        )
+        self._rfps = KeyedTable(self.spark, f"{self.folder}/rfp_readiness", RFP, schema)
 
     def changes(self) -> DataFrame:
-        reads = self._run.lookback.since_start(self.inputs.stream("usage_reads"), "file_date")
-        accounts = feed_rows_with_accounts(reads, self._run.profiles).groupBy(*ACCOUNT)
-        return accounts.agg(F.min("received_at").alias("back_at"))
+        events = self._roster().unionByName(self._feed("usage_reads").select(*ACCOUNT, "received_at"), True)
+        facts = F.max("rfp_name").alias("rfp_name"), F.min("received_at").alias("back_at")
+        return events.groupBy(*ACCOUNT).agg(*facts).where("rfp_name IS NOT NULL")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        submitted = self._accounts.read().drop("back_at").join(stage(changes, "batch", self.spark), ACCOUNT)
-        arrived = self._accounts.upsert(submitted, batch_tag(batch))
-        accounts = self._accounts.read(matching=arrived.select(*RFP).distinct())
-        self._rfps.upsert(self._readiness(accounts), batch_tag(batch))
+        accounts = self._write(self._accounts, changes, batch)
+        if batch > 0:
+            accounts = self._accounts.read(matching=accounts.select(*RFP).distinct())
+        self._write(self._rfps, self._readiness(accounts), batch)
 
     def result(self) -> DataFrame:
         return self._rfps.read()
@@ -110,7 +151,7 @@ class ResponseFollowUp(StreamJob):
 
     Spark's outer join of two streams needs a watermark, which would drop late rows and hold back the
     newest responses. Here both streams are reduced to their new sightings instead, and the join is
-    redone for just the accounts that a batch touches.
+    redone for just the responses that a batch touches, from the sightings of a week either way.
     """
 
     name = "stream_response_followup"
@@ -120,7 +161,8 @@ class ResponseFollowUp(StreamJob):
         schema = "utility string, account string, response_date date, usage_date date, usage_files bigint"
         key = [*ACCOUNT, "response_date"]
         self._follow_ups = KeyedTable(self.spark, f"{self.folder}/response_followup", key, schema)
-        self._sightings = Table(self.spark, f"{self.folder}/sightings")
+        schema = "utility string, account string, usage_path string, file_date date"
+        self._sightings = Table(self.spark, f"{self.folder}/sightings", schema, partition_by=["file_date"])
 
     def changes(self) -> DataFrame:
         usage = self.inputs.stream("usage_reads").selectExpr(*ACCOUNT, "file_date", "path AS usage_path")
@@ -129,18 +171,27 @@ class ResponseFollowUp(StreamJob):
         return first_sightings(feed_rows_with_accounts(both, self.inputs["utility_profiles"]))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        new = write_batch(self._sightings, changes, batch)
-        sightings = lookup(self._sightings.read(), new.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
-        responses = sightings.where("usage_path IS NULL").selectExpr(*ACCOUNT, "file_date AS response_date")
-        # A delivery is listed under each response day that it could follow, so the range join is an equi-join.
-        days = F.sequence(F.date_sub("file_date", FOLLOW_UP_DAYS), "file_date")
-        deliveries = sightings.where("usage_path IS NOT NULL").withColumn("response_date", F.explode(days))
-        follow_ups = (
-            lookup(responses, deliveries, self._follow_ups.key, "left")
-            .groupBy(*self._follow_ups.key)
-            .agg(F.min("file_date").alias("usage_date"), F.count_distinct("usage_path").alias("usage_files"))
+        new = write_batch(self._sightings, changes, batch_tag(batch))
+        shifts = [timedelta(days) for days in range(-FOLLOW_UP_DAYS, FOLLOW_UP_DAYS + 1)]
+        days = {day + shift for (day,) in new.select("file_date").distinct().collect() for shift in shifts}
+        nearby = self._sightings.read().where(F.col("file_date").isin(sorted(days)))
+
+        # A sighting is listed under each response day that it could follow, so the range join is an equi-join.
+        key, followed = self._follow_ups.key, F.explode(F.sequence(F.date_sub("file_date", FOLLOW_UP_DAYS), "file_date"))
+        touched = new.select(*ACCOUNT, followed.alias("response_date")).distinct()
+        sightings = lookup(nearby, new.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+        weeks = sightings.withColumn("response_date", followed).groupBy(*key).agg(
+            F.expr("min(file_date) FILTER (WHERE usage_path IS NOT NULL) AS usage_date"),
+            F.count_distinct("usage_path").alias("usage_files"),
+            F.expr("any(usage_path IS NULL AND file_date = response_date) AS responded"),
         )
+        follow_ups = weeks.where("responded").drop("responded").join(touched, key, "left_semi")
         self._follow_ups.upsert(follow_ups, batch_tag(batch))
 
     def result(self) -> DataFrame:
         return self._follow_ups.read()
+
+
+def _digest(rows: DataFrame) -> int | None:
+    """A hash of distinct rows that does not depend on their order."""
+    return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]

@@ -32,10 +32,10 @@ class WorkbookLanding(StreamJob):
         return self.inputs.stream("feed_files")
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        self.zone.load_feeds(changes, self._matcher, batch_tag(batch))
+        self.zone.append_feeds(changes, self._matcher, batch_tag(batch))
 
     def result(self) -> DataFrame:
-        return self.zone.load_log.read()
+        return self.zone.feeds().load_log
 
 
 class DistinctReads(StreamJob):
@@ -52,7 +52,7 @@ class DistinctReads(StreamJob):
         return first_sightings(with_usage(self.inputs.stream("usage_reads")).select(*RAW_READ))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        write_batch(self._reads, changes, batch)
+        write_batch(self._reads, changes, batch_tag(batch))
 
     def result(self) -> DataFrame:
         return self._reads.read()
@@ -62,7 +62,8 @@ class MonthlyHistory(StreamJob):
     """Keeps usage per account and month current, letting corrections replace what they correct.
 
     Reads are merged into a ``UsageStore``. The months that a changed read touches are then summed afresh
-    from the store, so no error builds up from adding and subtracting amounts.
+    from the store, so no error builds up from adding and subtracting amounts. Both steps read only the
+    part of the store that the batch's accounts lie in.
     """
 
     name = "stream_monthly_history"
@@ -117,7 +118,7 @@ class FeedArrivals(StreamJob):
         )
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        write_batch(self._files, changes, batch)
+        write_batch(self._files, changes, batch_tag(batch))
 
     def result(self) -> DataFrame:
         days = self._files.read().groupBy(*self._DAY)

@@ -42,6 +42,7 @@ class StreamJob(ABC):
         self.spark = inputs.spark
         self.inputs = inputs
         self.folder = f"{root}/{self.name}"
+        self.checkpoint = f"{self.folder}/checkpoint"
 
     def prepare(self) -> None:
         """Store what must be there before the first batch. Runs on every start."""
@@ -60,11 +61,12 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the job. It looks for new files at an interval such as ``"5 minutes"``, or else only once."""
-        self.prepare()
+        with temporary_staging(self.spark):
+            self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode("update" if self.stateful else "append").trigger(**trigger)
         with _starting, _state_store_defaults(self.spark):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._on_batch).start()
+            return writer.option("checkpointLocation", self.checkpoint).foreachBatch(self._on_batch).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived since the last time, and return the ``result``."""
@@ -81,15 +83,15 @@ def batch_tag(batch: int) -> str:
     return f"batch_{batch}"
 
 
-def write_batch(table: Table, changes: DataFrame, batch: int) -> DataFrame:
-    """Add a stateful job's batch to a table once, and return its rows as stored.
+def write_batch(table: Table, changes: DataFrame, tag: str, replace: bool = False) -> DataFrame:
+    """Write a stateful job's batch to a table once, and return its rows as stored.
 
     Spark commits state only if the whole batch is read, so a replay must read what it need not write.
     """
-    if table.has_tag(batch_tag(batch)):
+    if table.has_tag(tag):
         changes.write.format("noop").mode("append").save()
-    write = table.upsert if isinstance(table, KeyedTable) else table.append
-    return write(changes, batch_tag(batch))
+    add = table.upsert if isinstance(table, KeyedTable) else table.append
+    return table.replace(changes, tag) if replace else add(changes, tag)
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:

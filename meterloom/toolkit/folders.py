@@ -5,7 +5,7 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -36,10 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = hadoop_path(spark, folder)
     if not filesystem.exists(location):
         return []
-    # Joined in the JVM, because fetching the entries one by one takes several calls for each.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return sorted(path.rpartition("/")[2] for path in _as_texts(spark, paths))
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """The URIs that Spark has listed for a scan, those of empty files included."""
+    return _as_texts(scan.sparkSession, scan._jdf.inputFiles())
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -54,11 +57,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.rename(location, hadoop_path(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def new_shared_folder(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, below the folder that the session names in ``spark.checkpoint.dir``."""
     return f"{_shared_root(spark).rstrip('/')}/meterloom/{label}-{uuid.uuid4().hex}"
 
 
+def _as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """Joined in the JVM, because fetching the entries one by one takes several calls for each."""
+    return [text for text in spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0") if text]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

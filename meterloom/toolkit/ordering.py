@@ -26,15 +26,23 @@ def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *columns
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, task_rows: int = GROUP_ROWS_PER_TASK
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    task_rows: int = GROUP_ROWS_PER_TASK,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, as the bigint column ``name``.
 
-    Groups of up to ``task_rows`` rows get a plain window, and larger ones are numbered across tasks.
+    Groups of up to ``task_rows`` rows get a plain window, and larger ones are numbered across tasks. They
+    are not looked for if the caller knows that the ``largest_group`` is within that size.
     """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    if largest_group is not None and largest_group <= task_rows:
+        return rows.withColumn(name, place)
     rows = stage(rows, name)
     large = _large_groups(rows, keys, task_rows)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     if large.isEmpty():
         return rows.withColumn(name, place)
     in_one_task = join_small(rows, large, keys, how="left_anti").select(*rows.columns, place.alias(name))

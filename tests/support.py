@@ -97,6 +97,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query without adaptive execution, and return how many rows its file scans produced."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def _sorted(rows) -> list[tuple]:
     rows = list(rows)
     inexact = [any(isinstance(value, float) for value in column) for column in zip(*rows)]

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from meterloom import Publication, ReportArchive
+from meterloom import LandingZone, Publication, ReportArchive
 from meterloom.cli import main
 from meterloom.keys import ACCOUNT
 from meterloom.queries.catalog import QUERIES
@@ -105,17 +105,17 @@ def test_loading_snapshots_from_a_share(spark, share, tmp_path):
 
 def test_watching_real_folders(spark, share, tmp_path):
     command = ["watch", "stream_workbook_landing", "--once", "--share", str(share), "--output", str(tmp_path)]
-    log = Table(spark, tmp_path / "stream_workbook_landing/load_log")
+    zone = LandingZone(spark, f"{tmp_path}/stream_workbook_landing")
     first = ("EW", "867", FEED_FILE, 0, date(2024, 3, 25), "loaded", 1)
     assert main(command) == 0
-    assert_rows(log.read(), [first])
+    assert_rows(zone.feeds().load_log, [first])
 
     late_file = "absent/f_20230101120000.xlsx"
     (share / "absent").mkdir()
     (share / late_file).write_bytes(b"damaged on purpose")
     os.utime(share / late_file, (0, 0))
     assert main(command) == 0
-    assert_rows(log.read(), [first, ("EW", "814", late_file, 0, date(2023, 1, 1), "unreadable", 0)])
+    assert_rows(zone.feeds().load_log, [first, ("EW", "814", late_file, 0, date(2023, 1, 1), "unreadable", 0)])
 
 
 def test_other_streams_follow_the_landed_rows(spark, share, tmp_path):
@@ -133,3 +133,12 @@ def test_listing_and_saving_queries(spark, tiny_dir, tmp_path, capsys):
     assert main(["query", "submission_lookback", *arguments]) == 0
     saved = spark.read.parquet(f"{tmp_path}/result")
     assert saved.where("day_submitted = latest_day").count() == saved.count() > 0
+
+
+def test_an_empty_delivery_is_logged_as_unreadable(spark, share, tmp_path):
+    empty_file = FEED_FILE.replace("25", "26")
+    (share / empty_file).touch()
+    options = ["--run-date", "2024-04-02", "--all-columns", "--real-dates"]
+    assert main(["publish", "--share", str(share), "--output", str(tmp_path), *options]) == 0
+    log = LandingZone(spark, f"{tmp_path}/landing").feeds().load_log
+    assert_rows(log.select("path", "outcome"), [(FEED_FILE, "loaded"), (empty_file, "unreadable")])

@@ -138,3 +138,20 @@ def test_settings():
     assert quarters == ["Q1_2024", "Q1_2024", "Q2_2024", "Q4_2024"]
     with pytest.raises(ValueError):
         RunSettings(-1, date(2024, 1, 1))
+
+
+def test_further_date_forms(spark):
+    expected = {
+        " 1/15/24 ": date(2024, 1, 15),
+        "12/31/69": date(1969, 12, 31),
+        "1/1/68": date(2068, 1, 1),
+        "15.01.2024 9:05": date(2024, 1, 15),
+        "45306": date(2024, 1, 15),
+        "1/2/2024": date(2024, 1, 2),
+        **dict.fromkeys(["2/30/24", "15x01x2024 9:05", "15.01.2024 9:60", "4530", "", None]),
+    }
+    texts = frame(spark, "text string", [(text,) for text in expected])
+    parsed = parse_date("text", ["M/d/yy", "dd.MM.yyyy H:mm", "serial", "d/M/yyyy"])
+    assert dict(texts.select("text", parsed).collect()) == expected
+    with pytest.raises(ValueError, match="needs a year"):
+        parse_date("text", ["MMM d"])

@@ -142,3 +142,25 @@ def test_every_report_of_the_quarter_is_checked_for_news(spark, tmp_path):
     )
     stale = reports.stale_reports(spark, folder).select("rfp_name", "n_accounts", "changed_accounts", "last_news_at")
     assert_rows(stale, [("Old", 1, 1, february), ("Gone", 0, 0, None)])
+
+
+def test_no_two_reports_get_one_path(spark, tmp_path):
+    # "B - (1)" gives way to "B", and so does not block "B - (1) - (2)".
+    missing = {"B": 1, "B - (1)": 2, "B - (1) - (2)": 0, "C - (1)": 0, "C": 1}
+    submissions = [{"account": f"{name}{k}", "rfp_name": name} for name, n in missing.items() for k in range(n + 1)]
+    folder = write_tables(tmp_path, submissions=submissions, usage_reads=[{"account": f"{name}0"} for name in missing])
+    decided = reports.publish_decision(spark, folder).toArrow()
+    expected = dict(zip(missing, ["publish", "exists", "publish", "publish", "exists"]))
+    assert dict(rows_of(decided, "rfp_name", "decision")) == expected
+    assert_rows(decided, run_sql(folder, sql_definition("publish_decision")))
+
+
+def test_a_described_run_with_few_due_reports_computes_each_table_once(spark, tmp_path, staged_tables):
+    folder = write_tables(
+        tmp_path,
+        submissions=[{"account": account, "rfp_name": "Due" if account == "1" else "Done"} for account in "12345"],
+        usage_reads=[{"account": account} for account in "12345"],
+        published_reports=[{"path": "out/U/Q2_2024/Done.xlsx"}],
+    )
+    reports.all_utilities_report(spark, folder, output_root=tmp_path)
+    assert [sum(f"/staged-{name}-" in path for path in staged_tables) for name in ("reads", "monthly-usage")] == [1, 1]

@@ -1,5 +1,6 @@
+import re
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from meterloom.sources.feed_files import FEED_SHEETS
 from meterloom.sources.inputs import SCHEMAS
 from meterloom.sources.workbooks import MAX_HELD_FILE_BYTES, decode_sheets
 from meterloom.sources.xlsx import Workbook
-from tests.support import arrow_schema, assert_rows, frame, rows_of, run_sql, write_tables
+from tests.support import NOON, arrow_schema, assert_rows, final_plan, frame, rows_of, run_sql, write_tables
 from tests.xlsx_files import make_workbook, read_workbook, records
 
 SUBMISSION_HEADER = ["AccountNumber", "Day Submitted", "RFP Name", "Broker"]
@@ -231,3 +232,23 @@ def test_the_job_from_workbooks_equals_the_job_on_their_rows(spark, data_dir, pl
     )
     assert_rows(reports.report_from_workbooks(spark, data_dir, output_root=tmp_path), expected)
     assert len(list(tmp_path.rglob("*.xlsx"))) == expected["decision"].to_pylist().count("publish") > 0
+
+
+def test_a_second_run_decodes_only_new_and_changed_files(spark, tmp_path):
+    def scan(*feed_files: tuple[int, str, int]):
+        rows = [
+            {
+                "path": f"drop/f_202403{day}120000.xlsx",
+                "modified_at": NOON + timedelta(age),
+                "content": usage_file(["AccountNumber"], [account]),
+            }
+            for day, account, age in feed_files
+        ]
+        folder = write_tables(tmp_path, submissions=[{"account": "1"}], feed_files=rows)
+        return files.scan_usage_workbooks(spark, folder, output_root=tmp_path / "out")
+
+    scan((21, "kept", 0), (22, "old", 0), (23, "removed", 0))
+    # The first file's new content would show if it were decoded again.
+    second = scan((21, "unseen", 0), (22, "changed", 1), (24, "new", 0))
+    assert rows_of(second, "account") == [("changed",), ("kept",), ("new",)]
+    assert re.search(r"PartitionFilters: \[[^\]]*day#", final_plan(second.where("file_date = DATE '2024-03-22'")))

@@ -2,17 +2,22 @@
 
 import random
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterloom import Inputs
+from meterloom import Inputs, ReportArchive, RunSettings
+from meterloom.queries import reports, streams
 from meterloom.queries.catalog import QUERIES, sql_definition
+from meterloom.sinks import tables
 from meterloom.sinks.tables import Table
-from meterloom.streaming.deliveries import DistinctReads, WorkbookLanding
-from tests.support import assert_rows, run_sql
+from meterloom.streaming.deliveries import DistinctReads, FeedArrivals, WorkbookLanding
+from tests.support import assert_rows, rows_of, run_sql, write_tables
+from tests.test_reading_workbooks import SUBMISSION_HEADER, usage_file
+from tests.xlsx_files import make_workbook
 
 # The table after whose write each job is made to crash, before Spark has recorded the batch as done.
 CRASH_POINTS = {
@@ -76,10 +81,10 @@ def test_workbooks_land_once_despite_a_crash(spark, tiny_dir, tmp_path, monkeypa
     undisturbed = WorkbookLanding(Inputs(spark, tiny_dir), f"{tmp_path}/undisturbed")
     deliveries = Deliveries(tiny_dir, tmp_path / "in", "feed_files")
     job = WorkbookLanding(Inputs(spark, deliveries.folder), f"{tmp_path}/out")
-    log = run_with_crash(deliveries, job.catch_up, "usage_rows", monkeypatch)
+    log = run_with_crash(deliveries, job.catch_up, "feeds", monkeypatch)
     assert_rows(log, undisturbed.catch_up())
-    assert_rows(job.zone.usage.read(), undisturbed.zone.usage.read())
-    stored = job.zone.usage.read().count() + job.zone.responses.read().count()
+    assert_rows(job.zone.feeds().usage, undisturbed.zone.feeds().usage)
+    stored = job.zone.feeds().usage.count() + job.zone.feeds().responses.count()
     assert stored == log.groupBy().sum("data_rows").first()[0] > 0
 
 
@@ -98,3 +103,89 @@ def test_a_running_job_follows_a_given_stream_and_leaves_the_session_as_it_was(s
         query.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     assert_rows(job.result(), run_sql(messy_dir, sql_definition("stream_usage_dedup")))
+
+
+def arrive(folder: Path, table: str, rows: list[dict]) -> None:
+    """Add a file to a streamed table of ``folder``."""
+    target = folder / f"{table}.parquet"
+    if target.is_file():
+        target.unlink()
+        target.mkdir()
+    written = write_tables(folder / "next", **{table: rows})
+    Path(written, target.name).rename(target / f"part-{len(list(target.iterdir()))}.parquet")
+
+
+def delivery(number: int, account: str, day: date = date(2024, 3, 25)) -> dict:
+    rows = ["AccountNumber", "FromDate", "ToDate", "TotalUsage"], [account, "2023-04-01", "2023-04-30", number]
+    return {"path": f"drop/f_{day:%Y%m%d}00000{number}.xlsx", "content": usage_file(*rows)}
+
+
+def crash_before_marker(monkeypatch, table: str, run) -> None:
+    create_marker = tables.create_marker
+
+    def crash(spark, path: str) -> None:
+        if f"/{table}/" in path:
+            raise OSError("crash made up for the test")
+        create_marker(spark, path)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up for the test"):
+        patch.setattr(tables, "create_marker", crash)
+        run()
+
+
+def test_a_chained_job_counts_a_row_once_if_the_landing_crashes_before_its_marker(spark, tmp_path, monkeypatch):
+    inputs = Inputs(spark, write_tables(tmp_path, feed_files=[delivery(1, "1")]))
+    landing = WorkbookLanding(inputs, f"{tmp_path}/out")
+    crash_before_marker(monkeypatch, "feeds", landing.catch_up)
+    landing.catch_up()
+    arrivals = FeedArrivals(landing.zone.with_feed_streams(inputs), f"{tmp_path}/out").catch_up()
+    assert rows_of(arrivals, "feed", "file_date", "n_rows") == [("867", date(2024, 3, 25), 1)]
+
+
+def test_status_takes_in_later_files_and_later_submissions(spark, tmp_path):
+    def status(accounts: str, run_date: date | None) -> list[str]:
+        reads = [{"account": "1", "file_date": date(2024, 4, 5)}, {"account": "2"}]
+        folder = write_tables(tmp_path, submissions=[{"account": name} for name in accounts], usage_reads=reads)
+        result = streams.stream_account_status(spark, folder, RunSettings(60, run_date), tmp_path / "out")
+        return [label for _, label in rows_of(result, "account", "status")]
+
+    assert status("1", date(2024, 4, 2)) == ["Not Back"]
+    assert status("1", None) == ["Back"]
+    assert status("123", None) == ["Back", "Back", "Not Back"]
+
+
+def test_a_follow_up_batch_reads_only_the_days_near_its_own(spark, tmp_path):
+    folder = write_tables(tmp_path, account_responses=[{"account": "1"}, {"account": "1", "file_date": date(2024, 1, 5)}])
+    arrive(tmp_path, "usage_reads", [])
+    streams.stream_response_followup(spark, folder, tmp_path / "out")
+    (distant,) = tmp_path.glob("out/*/sightings/*/file_date=2024-01-05/*.parquet")
+    distant.write_bytes(b"damaged on purpose, so that reading it fails")
+    arrive(tmp_path, "usage_reads", [{"account": "1", "file_date": date(2024, 4, 1)}])
+    result = streams.stream_response_followup(spark, folder, tmp_path / "out").drop("utility", "account")
+    assert_rows(result, [(date(2024, 1, 5), None, 0), (date(2024, 3, 25), date(2024, 4, 1), 1)])
+
+
+def test_reports_follow_the_arriving_workbooks_and_the_clock_despite_a_crash(spark, tmp_path, monkeypatch):
+    settings, today = RunSettings(60), date.today()
+    desk = make_workbook({"U": [SUBMISSION_HEADER, ["1", today, "Mill"], ["2"], ["3", today, "Barn"]]})
+    folder = write_tables(tmp_path, master_workbooks=[{"path": "desk.xlsx", "content": desk}])
+
+    def catch_up():
+        return streams.stream_report_publishing(spark, folder, settings, tmp_path)
+
+    arrive(tmp_path, "feed_files", [delivery(1, "1", today), {**delivery(2, "3", today), "content": b"damaged on purpose"}])
+    crash_before_marker(monkeypatch, "ledger", catch_up)
+    arrive(tmp_path, "feed_files", [delivery(3, "2", today)])
+    complete, partial = (f"out/U/{settings.quarter}/Mill{suffix}.xlsx" for suffix in ("", " - (1)"))
+    assert_rows(catch_up(), [("U", "Mill", 0, 2, complete, True, 1, 2), ("U", "Barn", 1, 0, None, False, 0, None)])
+    assert_rows(ReportArchive(spark, str(tmp_path)).outbox.read().select("attachment_path"), [(complete,), (partial,)])
+    assert sorted(tmp_path.glob("out/U/*/*")) == [tmp_path / partial, tmp_path / complete]
+
+
+def test_the_report_stream_ends_where_a_single_run_does(spark, tiny_dir):
+    counts = ["utility", "rfp_name", "not_back", "read_rows"]
+    single, streamed = reports.report_from_workbooks(spark, tiny_dir), streams.stream_report_publishing(spark, tiny_dir)
+    assert_rows(
+        streamed.selectExpr(*counts, "IF(issued, current_path, NULL) AS path", "notifications", "stored_reads"),
+        single.selectExpr(*counts, "report_path", "bigint(decision = 'publish') AS n", "IF(n = 1, read_rows, NULL)"),
+    )

@@ -4,13 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from meterloom import Inputs
+from meterloom import Inputs, RunSettings
 from meterloom.queries.catalog import sql_definition
-from meterloom.queries.history import feed_quality_by_file, usage_store_merge
-from meterloom.queries.usage import period_daily_rate, usage_summaries
+from meterloom.queries.history import feed_quality_by_file, quarantine_replay, usage_store_merge
+from meterloom.queries.usage import monthly_usage, period_daily_rate, usage_summaries
 from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sinks.usage_store import UsageStore
-from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
+from tests.support import assert_rows, frame, rows_of, rows_scanned, run_sql, write_tables
 
 PAIRS = "key int, value string"
 
@@ -93,9 +93,10 @@ def test_every_faulty_row_is_quarantined_once(spark, messy_dir, tmp_path):
 
 def test_reads_with_an_unreadable_date_are_set_aside(spark, tmp_path):
     reads = [{"account": "1"}, {"account": "1", "to_date": "TBD"}, {"account": "1", "from_date": None}]
+    reads += [{"account": "never submitted", "to_date": "TBD"}]
     folder = write_tables(tmp_path, submissions=[{"account": "1"}], usage_reads=reads + reads)
     assert rows_of(period_daily_rate(spark, folder, output_root=tmp_path), "row_no", "daily_use") == [(1, 10.0)]
-    assert rows_of(Table(spark, tmp_path / "undated_reads").read(), "row_no") == [(2,), (3,)]
+    assert rows_of(Table(spark, tmp_path / "undated_reads").read(), "row_no", "rfp_name") == [(2, "A"), (3, "A")]
 
 
 def test_a_rerun_replaces_the_summaries(spark, tmp_path):
@@ -105,3 +106,37 @@ def test_a_rerun_replaces_the_summaries(spark, tmp_path):
         stored = usage_summaries(spark, folder, output_root=tmp_path / "out")
         assert_rows(stored.select("summary", "amount"), [("cal", usage), ("tab", usage), ("ts", usage)])
     assert_rows(Table(spark, tmp_path / "out/unprorated_reads").read().select("row_no", "cause"), [(2, "bad_date")])
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, tmp_path, set_conf):
+    inputs = Inputs(spark, write_tables(tmp_path, utility_profiles=[{"utility": name} for name in "UV"], usage_reads=[{}]))
+    reads = inputs["usage_reads"].drop("utility", "account").selectExpr("*", "explode(sequence(1, 40000)) AS n")
+    store = UsageStore(spark, f"{tmp_path}/store", inputs["utility_profiles"])
+    set_conf("parquet.block.size", "8192")
+    store.merge(reads.selectExpr("*", "IF(n % 2 = 0, 'U', 'V') AS utility", "string(n) AS account"), 1)
+
+    set_conf("spark.sql.adaptive.enabled", "false")
+    accounts = [("U", f"E{number:010d}") for number in (2, 20_000, 40_000)]
+    stored = store.history.read_unmerged(matching=frame(spark, "utility string, account string", accounts))
+    assert 3 <= rows_scanned(stored) < 2_000
+    assert rows_of(stored, "utility", "account") == accounts
+
+
+def test_further_date_forms_bring_reads_into_their_months(spark, tmp_path):
+    reads = [
+        {"from_date": "4/1/23"},
+        {"from_date": "45017", "to_date": "4/30/2023 0:00", "projected_usage": 600.0},
+        {"from_date": "5/1/23"},
+        {"from_date": "4/1/23", "projected_usage": None},
+        {"from_date": "4/1/2023 24:00"},
+    ]
+    folder = write_tables(tmp_path, submissions=[{"account": "1"}], usage_reads=[{"account": "1", **r} for r in reads])
+    outcomes = list(enumerate(["superseded", "recovered", "no_days", "no_usage", "bad_date"], start=1))
+    for _ in ("replay", "second replay"):
+        replayed = quarantine_replay(spark, folder, tmp_path)
+        assert rows_of(replayed, "row_no", "outcome") == outcomes
+        assert rows_of(Table(spark, tmp_path / "quarantine").read(), "row_no", "cause") == outcomes[2:]
+        assert rows_of(Table(spark, tmp_path / "monthly_history").read(), "prorated_use") == [(600.0,)]
+    assert_rows(replayed, run_sql(folder, sql_definition("quarantine_replay")))
+    months = monthly_usage(spark, folder, RunSettings(60, date(2024, 4, 2), ("M/d/yy",)))
+    assert rows_of(months, "attr", "prorated_use") == [(date(2023, 4, 30), 300.0)]

@@ -4,9 +4,11 @@ from xml.dom import minidom
 import pytest
 
 from meterloom import Inputs, Publication, ReportArchive
+from meterloom.queries import reports
 from tests.support import assert_rows, rows_of, write_tables
 from tests.test_pricing_run import KEY, SETTINGS, worked_example
-from tests.xlsx_files import read_workbook, records
+from tests.test_reading_workbooks import SUBMISSION_HEADER, usage_file
+from tests.xlsx_files import make_workbook, read_workbook, records
 
 
 def publish(spark, folder, root, **options) -> ReportArchive:
@@ -58,7 +60,7 @@ def test_awkward_text_and_wide_grids_come_back_unchanged(spark, tmp_path):
 
 def test_stored_names_are_safe_and_never_collide(spark, tmp_path):
     names = ["plain", "Twin", "twin", "a\\b", "a*b", "a-b", "", "..", "_x", "NUL"]
-    names += ["工" * 99, "工" * 98 + "x", "B - (1)", "B"]
+    names += ["工" * 99, "工" * 98 + "x", "b - (1)", "B"]
     submissions = [{"account": str(number), "rfp_name": name} for number, name in enumerate(names)]
     reads = [{"account": row["account"]} for row in submissions]
     folder = write_tables(tmp_path, submissions=[*submissions, {"account": "99", "rfp_name": "B"}], usage_reads=reads)
@@ -92,3 +94,28 @@ def test_an_existing_file_is_left_alone(spark, tmp_path):
     publish(spark, worked_example(tmp_path), tmp_path)
     assert existing.read_bytes() == b"edited by hand"
     assert len(list(existing.parent.iterdir())) == 2
+
+
+@pytest.mark.parametrize("other_header", ["LDC", "Zone"])
+def test_a_full_export_has_every_usage_column_and_real_dates(spark, tmp_path, other_header):
+    read = ["1", "2023-04-01", "2023-05-10", 400]
+    sheets = [
+        [["AccountNumber", "FromDate", "ToDate", "TotalUsage", "AcctNo", "Peak <kW>"], [*read, "X1", 7]],
+        [["AccountNumber", "FromDate", "ToDate", "ProjectedUsage", other_header, "Peak <kW>"], [*read, "later", 8]],
+    ]
+    feed_files = [{"path": f"drop/f_2024032{n}120000.xlsx", "content": usage_file(*sheets[n])} for n in (0, 1)]
+    desk = {"path": "desk.xlsx", "content": make_workbook({"U": [SUBMISSION_HEADER, ["1", "2024-03-20", "A", "Acme"]]})}
+    folder = write_tables(tmp_path, master_workbooks=[desk], feed_files=feed_files)
+    census = {row[2:4]: row[4:] for row in rows_of(reports.report_full_export(spark, folder, output_root=tmp_path))}
+    assert census["867 Data", "Peak <kW>"] == (1, None, None, "7", "7")
+    assert census["867 Data", "ProjectedUsage"] == (1, None, 400, None, None)
+    assert census["cal_summary", "5"] == (1, 0, 310, None, None)
+    assert census["tab_summary", "2023-05-31"] == (1, 1, 100, None, None)
+    assert census["ts_data", "attr"] == (1, 1, None, "2023-04-30", "2023-04-30")
+
+    stored = tmp_path / "out/U/Q2_2024/A.xlsx"
+    further = ["AcctNo", "Peak <kW>"] if other_header == "LDC" else ["Peak <kW>", "Zone"]
+    assert list(read_workbook(stored.read_bytes())["867 Data"][1].values())[4:] == ["LDC", *further, "RFP_Name", "Broker"]
+    with zipfile.ZipFile(stored) as archive:
+        assert '<c r="C2" s="1"><v>45046</v></c>' in archive.read("xl/worksheets/sheet5.xml").decode()
+        assert minidom.parseString(archive.read("xl/styles.xml")).getElementsByTagName("numFmt")
