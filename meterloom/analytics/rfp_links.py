@@ -140,7 +140,8 @@ def _with_common_accounts(pairs: DataFrame, common: DataFrame, head_size: int) -
         *_RFP_ID, "parent", (F.col("shared") + F.coalesce("overlap", _in_both_heads(), F.lit(0))).alias("shared")
     )
 
-    subsets = "transform(sequence(1, shiftleft(1, size(head)) - 1), bits -> filter(head, (a, i) -> getbit(bits, i) = 1))"
+    subset = "filter(head, (account, i) -> getbit(bits, i) = 1)"
+    subsets = f"transform(sequence(1, shiftleft(1, size(head)) - 1), bits -> {subset})"
     by_subset = kinds.withColumn("subset", F.explode(F.expr(subsets))).selectExpr(
         "utility", "md5(to_json(subset)) AS timeline", "rfp", "rfp AS parent", "bigint(size(subset)) AS shared"
     )

@@ -157,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--lookback", type=_days, default=60, help="days before the latest submission (60)")
     common.add_argument("--run-date", type=date.fromisoformat, help="YYYY-MM-DD (follow the clock)")
-    common.add_argument("--date-forms", nargs="+", default=[], help="further spellings of billing dates, such as M/d/yy")
+    common.add_argument("--date-forms", nargs="+", default=[], help="further spellings of billing dates (M/d/yy)")
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
 

@@ -26,6 +26,7 @@ _ROWS_PER_BLOCK = 512
 _GUESTS_PER_TASK = 50_000
 _CELL = ["utility", "cell"]
 _POINT = [*ACCOUNT, "shape", "cell"]
+_FOUND = "utility string, account string, neighbor string, distance double"
 
 
 def nearest_shapes(shapes: DataFrame, k: int = 3, slack: float = SLACK, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -115,7 +116,7 @@ def _search(asking: DataFrame, offered: DataFrame, group: list[str], k: int) ->
         return _search_group(points[points["asks"]], points[~points["asks"]].drop_duplicates("account"), k)
 
     both = asking.withColumn("asks", F.lit(True)).unionByName(offered.withColumn("asks", F.lit(False)))
-    return both.groupBy(*group).applyInPandas(search, "utility string, account string, neighbor string, distance double")
+    return both.groupBy(*group).applyInPandas(search, _FOUND)
 
 
 def _search_group(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:

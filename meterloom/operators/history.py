@@ -47,7 +47,9 @@ def rejected_reads(reads: DataFrame, profiles: DataFrame, date_forms: Sequence[s
     return faulty.select(*reads.columns, "cause").distinct()
 
 
-def replay_outcomes(undated: DataFrame, history: DataFrame, profiles: DataFrame, date_forms: Sequence[str]) -> DataFrame:
+def replay_outcomes(
+    undated: DataFrame, history: DataFrame, profiles: DataFrame, date_forms: Sequence[str]
+) -> DataFrame:
     """What becomes of raw rows with unreadable dates once ``date_forms`` are accepted too.
 
     The ``outcome`` is the fault that remains, else ``recovered`` if the new ``history`` keeps the row, else

@@ -113,7 +113,8 @@ class ReportSheets:
         rows = described.select(*reports.columns, F.posexplode(F.array(*cells.values())).alias("index", "cells"))
         has_dates = (F.col("index") == list(SHEETS).index("tab_summary")) & self.options.real_dates
         dates = F.when(has_dates, _FROM_THIRD_CELL).otherwise(0).cast("long")
-        return rows.withColumns({"sheet_no": F.col("index") + 1, "number_cells": dates, "date_cells": dates}).drop("index")
+        marked = rows.withColumns({"sheet_no": F.col("index") + 1, "number_cells": dates, "date_cells": dates})
+        return marked.drop("index")
 
     def bodies(self) -> DataFrame:
         """The rows below the headers, with the ``SORT_COLUMNS``."""
@@ -142,7 +143,7 @@ class ReportSheets:
         return F.when(days > 60, days).otherwise(days - 1) if self.options.real_dates else day
 
 
-def _body(name: str, rows: DataFrame, order: Mapping[str, str], amounts: str | None = None, dates: int = 0) -> DataFrame:
+def _body(name: str, rows: DataFrame, order: Mapping[str, str], amounts: str = "", dates: int = 0) -> DataFrame:
     columns = list(SHEETS[name].values())
     numbers = sum(1 << i for i, column in enumerate(columns) if isinstance(rows.schema[column].dataType, NumericType))
     fixed = [F.expr(f"string({column})") for column in columns]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.keys import ACCOUNT, READING_ORDER, RFP
-from meterloom.operators.profiles import feed_rows_with_accounts
+from meterloom.operators.profiles import feed_rows_with_accounts, with_profile
 from meterloom.operators.status import status_label
 from meterloom.operators.submissions import first_submissions
 from meterloom.plans.pricing_run import PricingRun
@@ -42,7 +42,7 @@ class RosterJob(StreamJob):
 
     def prepare(self) -> None:
         roster = stage(first_submissions(self._run.submissions).select(*ACCOUNT, "rfp_name"), "roster")
-        starts = self._run.lookback.sheets.join(self._run.profiles, "utility").select("utility", "latest_day", "acct_len")
+        starts = with_profile(self._run.lookback.sheets.select("utility", "latest_day"), self._run.profiles, "acct_len")
         basis = f"{_digest(roster)} {_digest(starts)} {self._run.settings.lookback_days} {self._last_file_date}"
         current = self._generations.read().first()
         if current is None or current.basis != basis:
@@ -177,7 +177,8 @@ class ResponseFollowUp(StreamJob):
         nearby = self._sightings.read().where(F.col("file_date").isin(sorted(days)))
 
         # A sighting is listed under each response day that it could follow, so the range join is an equi-join.
-        key, followed = self._follow_ups.key, F.explode(F.sequence(F.date_sub("file_date", FOLLOW_UP_DAYS), "file_date"))
+        key = self._follow_ups.key
+        followed = F.explode(F.sequence(F.date_sub("file_date", FOLLOW_UP_DAYS), "file_date"))
         touched = new.select(*ACCOUNT, followed.alias("response_date")).distinct()
         sightings = lookup(nearby, new.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
         weeks = sightings.withColumn("response_date", followed).groupBy(*key).agg(

@@ -43,7 +43,8 @@ class ReportPublishing(WorkbookLanding):
         arrived = self.zone.append_feeds(changes, self._matcher, batch_tag(batch))
         settings, utilities = self._settings.dated(), F.col("in_all")
         if settings.run_date == self._all_seen_on:
-            utilities &= F.col("utility").isin([name for (name,) in arrived.files.select("utility").distinct().collect()])
+            senders = arrived.files.select("utility").distinct().collect()
+            utilities &= F.col("utility").isin([sender.utility for sender in senders])
         Publication(self._landed(), settings, self.archive, utilities, [WORKBOOKS]).publish()
         self._all_seen_on = settings.run_date
 

@@ -17,6 +17,7 @@ from meterloom.sinks.tables import Table
 from tests.support import assert_rows, frame, rows_of, run_sql, write_tables
 
 PROFILE = "utility string, account string, attr_month int, typical_use double, rfp_name string"
+MONTHS = "utility string, account string, attr date, prorated_use double, month_days int"
 SHAPES = "utility string, account string, shape array<double>"
 
 
@@ -189,7 +190,7 @@ def test_risk_weighs_firms_and_not_their_first_words(spark, tmp_path):
     folder = write_tables(tmp_path, submissions=submissions, usage_reads=[{"account": str(n)} for n in range(6)])
     models.not_back_risk(spark, folder, tmp_path, held_out_from=date(2024, 4, 1))
     weights = Table(spark, tmp_path / "risk_scorecard").read().where("feature = 'firm'")
-    assert_rows(weights.select("value", "n_examples", "n_never_back"), [("Northway Gas", 6, 0), ("Northway Power", 5, 5)])
+    assert rows_of(weights, "value", "n_examples", "n_never_back") == [("Northway Gas", 6, 0), ("Northway Power", 5, 5)]
 
 
 def test_a_utility_that_cannot_be_fitted_is_named_and_stops_no_other(spark, caplog):
@@ -205,5 +206,5 @@ def test_idle_accounts_have_no_vote_on_the_seasons(spark):
         return [("U", account, date(2000 + year, month, 28), daily * 28, 28) for year, month in enumerate(numbers)]
 
     rows = months("idle", 0.0, [*range(1, 13)]) + months("flat", 5.0, [*range(1, 13)]) + months("new", 8.0, [1] * 12)
-    model = fit_forecast(frame(spark, "utility string, account string, attr date, prorated_use double, month_days int", rows))
+    model = fit_forecast(frame(spark, MONTHS, rows))
     assert dict(rows_of(model, "account", "daily_rates"))["new"] == [8.0] * 12

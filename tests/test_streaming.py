@@ -155,7 +155,8 @@ def test_status_takes_in_later_files_and_later_submissions(spark, tmp_path):
 
 
 def test_a_follow_up_batch_reads_only_the_days_near_its_own(spark, tmp_path):
-    folder = write_tables(tmp_path, account_responses=[{"account": "1"}, {"account": "1", "file_date": date(2024, 1, 5)}])
+    responses = [{"account": "1"}, {"account": "1", "file_date": date(2024, 1, 5)}]
+    folder = write_tables(tmp_path, account_responses=responses)
     arrive(tmp_path, "usage_reads", [])
     streams.stream_response_followup(spark, folder, tmp_path / "out")
     (distant,) = tmp_path.glob("out/*/sightings/*/file_date=2024-01-05/*.parquet")
@@ -173,7 +174,8 @@ def test_reports_follow_the_arriving_workbooks_and_the_clock_despite_a_crash(spa
     def catch_up():
         return streams.stream_report_publishing(spark, folder, settings, tmp_path)
 
-    arrive(tmp_path, "feed_files", [delivery(1, "1", today), {**delivery(2, "3", today), "content": b"damaged on purpose"}])
+    damaged = {**delivery(2, "3", today), "content": b"damaged on purpose"}
+    arrive(tmp_path, "feed_files", [delivery(1, "1", today), damaged])
     crash_before_marker(monkeypatch, "ledger", catch_up)
     arrive(tmp_path, "feed_files", [delivery(3, "2", today)])
     complete, partial = (f"out/U/{settings.quarter}/Mill{suffix}.xlsx" for suffix in ("", " - (1)"))

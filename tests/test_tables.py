@@ -109,7 +109,7 @@ def test_a_rerun_replaces_the_summaries(spark, tmp_path):
 
 
 def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, tmp_path, set_conf):
-    inputs = Inputs(spark, write_tables(tmp_path, utility_profiles=[{"utility": name} for name in "UV"], usage_reads=[{}]))
+    inputs = Inputs(spark, write_tables(tmp_path, utility_profiles=[{}, {"utility": "V"}], usage_reads=[{}]))
     reads = inputs["usage_reads"].drop("utility", "account").selectExpr("*", "explode(sequence(1, 40000)) AS n")
     store = UsageStore(spark, f"{tmp_path}/store", inputs["utility_profiles"])
     set_conf("parquet.block.size", "8192")
