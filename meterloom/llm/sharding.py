@@ -183,8 +183,9 @@ def _lay_out(docs: DataFrame) -> DataFrame:
     order = ["first_id", "text_sha256", "doc_id"]
     in_ranges = lookup(rows, groups, ["text_sha256"]).repartitionByRange(*order)
     blocks = stage(in_ranges.withColumn("block", F.spark_partition_id()), "shard-blocks")
+    block_sizes = blocks.groupBy("block").agg(F.sum(weight), F.sum("repeats")).collect()
     shifts, position, rank = [], 0, 0
-    for block, block_bytes, block_rows in sorted(blocks.groupBy("block").agg(F.sum(weight), F.sum("repeats")).collect()):
+    for block, block_bytes, block_rows in sorted(block_sizes):
         shifts.append((block, position, rank))
         position, rank = position + block_bytes, rank + block_rows
     one_row_per_block = docs.sparkSession.createDataFrame(shifts, "block int, bytes_before long, rows_before long")

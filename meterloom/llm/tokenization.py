@@ -17,7 +17,7 @@ from meterloom.llm.tasks import Memo, per_worker
 CACHED_WORDS = 700_000
 
 _TEXTS_PER_CALL = 2_000
-_SPACING_PROBE = "It's one of the  best.\nNew York, U.S.A.\n\n  (1 000 km);\tok ́é\xa0 ΟΔΟΣ 中 文 \r\n"
+_SPACING_PROBE = "It's one of the  best.\nNew York, U.S.A.\n\n  (1 000 km);\tok \u0301é\xa0 ΟΔΟΣ 中 文 \r\n"
 
 
 def _byte_class(members: bytes) -> bytes:

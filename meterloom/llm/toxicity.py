@@ -264,7 +264,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _calibrate(scorer: Scorer, toxic: list[_Words], ordinary: list[_Words]) -> tuple[int, float]:
-    """The price and threshold with the best balanced accuracy, false alarms counting threefold; of several, the middle."""
+    """The middle one of the prices and thresholds with the best balanced accuracy. False alarms count threefold."""
     advantages = [[scorer.advantages_in(part) for part in parts] for parts in (toxic, ordinary)]
     merits = {}
     for price in _SWITCH_PRICES:

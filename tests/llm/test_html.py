@@ -61,7 +61,7 @@ def test_classes_that_change_order_or_straddle_others_are_no_template(spark):
         ("<SCRIPT>a = '</p>'</script ><style>p {}</style><!-- <p>no --><p title='a>b'>one<p>two", "one\n\ntwo"),
         ("<nav>menu</nav><main><article><header><h1>Title</h1></header><p>Text</article></main>", "Title\n\nText"),
         ("<article><p>Text<div class='top-ad'>Buy</div><article>a long comment</article><p hidden>x", "Text"),
-        ("<form><div class=has-sidebar><h1>Title</h1><p>The text</p><aside>more</aside></div></form>", "Title\n\nThe text"),
+        ("<form><div class=has-sidebar><h1>Title</h1><p>The text</p><aside>more</aside></div>", "Title\n\nThe text"),
         ("<div><h1>Title</h1><div class=body><p>one<p>two</div></div><div id=comments>wow", "Title\n\none\n\ntwo"),
         ("<main><section><p>a longer part</section><section><ul><li>b<li>c</ul></section>", "a longer part\n\nb\n\nc"),
         ("<ul><li><a href=/>Home</a></ul><p>See <a href=/x>this</a>.<footer>legal", "See this."),
@@ -72,7 +72,7 @@ def test_a_single_page_is_judged_by_its_markup(markup, expected):
     assert Page(markup).main_text({}) == expected
 
 
-@given(st.lists(st.sampled_from("< > </ p div li td article h1 nav script <!-- --> = ' & x <div> </div>".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>='& x", *"</ p div li td article h1 nav script <!-- --> <div> </div>".split()])))
 @settings(max_examples=300, deadline=None)
 def test_broken_markup_never_fails(pieces):
     assert isinstance(Page("".join(pieces)).main_text({}), str)

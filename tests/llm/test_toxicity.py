@@ -14,10 +14,8 @@ INSULTS = ["grubwit", "snorkface", "plonk"]
 
 def labelled_rows() -> list[tuple[int, str, int]]:
     """Every fourth text holds an insult."""
-    return [
-        (number, f"{text(number, 30)} {INSULTS[number % 3] * (number % 4 == 0)} {text(-number, 9)}", int(number % 4 == 0))
-        for number in range(1_000, 1_400)
-    ]
+    labels = {number: int(number % 4 == 0) for number in range(1_000, 1_400)}
+    return [(n, f"{text(n, 30)} {INSULTS[n % 3] * toxic} {text(-n, 9)}", toxic) for n, toxic in labels.items()]
 
 
 def test_an_insult_is_found_anywhere_and_odd_rows_are_left_alone(spark):
@@ -53,6 +51,7 @@ def test_without_both_classes_nothing_is_toxic(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
-    held_out = toxicity_scores(spark, large_dir).where("held_out").join(read_table(spark, large_dir, "labels"), "doc_id")
+    labels = read_table(spark, large_dir, "labels")
+    held_out = toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert flagged[1] >= 0.9 and flagged[0] <= 0.02
