@@ -5,8 +5,11 @@ and a large bucket is cut into blocks, each two of which form a tile of bounded
 are pruned by a Bayesian test on their signatures and the rest are compared exactly. A pair belongs to the
 first band it agrees in, so it is counted once.
 
-Pairs never leave their task: a tile reports only each text's number of links and a spanning forest. So the
-rows stay in proportion to the corpus, although n different near copies still take n² comparisons.
+Pairs never leave their task: a tile reports only each text's number of links and a spanning forest.
+
+A large group of near copies would fill a large bucket in every band. It is recognized as a crowd, which
+meets once in a bucket of its own. There, the texts that provably form a clique are not compared with each
+other at all. Only the remaining ones, whose links must be counted one by one, cost quadratic work.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.bloom import BloomFilter
-from meterloom.llm.corpus import identified_texts, without_ids
+from meterloom.llm.cliques import clique_links, mark_cliques, shingle_arrays
+from meterloom.llm.corpus import identified_texts, stage_outcome, without_ids
 from meterloom.llm.minhash import SIGNATURE_TYPE, JaccardRules, plausible, signatures
 from meterloom.llm.tasks import runs, spans_by_weight, text_slices, whole_groups
 from meterloom.llm.words import BASE, mix, shingles, spaced_words
@@ -33,6 +37,7 @@ BLOCK_TEXTS = 1000
 BLOCK_SHINGLES = 500_000
 
 _SIGNED = "doc_id long, row long, content binary, size long, signature binary"
+_LINKS = "node long, other long, links long"
 _PAIRS_PER_PASS = 1 << 17
 _MATRIX_CELLS = 1 << 22
 _SPARSE_PAIRS_PER_TEXT = 3
@@ -57,11 +62,14 @@ def jaccard_join(docs: DataFrame, rules: JaccardRules = JaccardRules(), block_te
     )
     nodes = stage(distinct.select("content", "copies", "first.*"), "distinct-texts")
 
+    banded = stage(_shared_buckets(nodes, rules, block_texts), "shared-buckets")
+    crowds = _crowds(banded, nodes, texts, rules)
+
     # Signatures alone tell which few texts have to bring their shingles to which tiles.
-    seats = _seats(nodes, rules, block_texts)
+    seats = _seats(banded, crowds, nodes)
     needed = stage(_by_tile(seats).mapInArrow(partial(_keep_hopeful, rules), seats.schema), "hopeful-seats")
-    equipped = needed.join(_shingle_sets(texts, BloomFilter(needed, "row"), rules), ["node", "row"])
-    linked = stage(_by_tile(equipped).mapInArrow(partial(_verify, rules), "node long, other long, links long"), "links")
+    verified = _by_tile(_with_shingles(needed, texts, rules)).mapInArrow(partial(_verify, rules), _LINKS)
+    linked = stage(verified.unionByName(clique_links(crowds)), "links")
 
     classes = (
         nodes.select("content", "copies", "node")
@@ -96,22 +104,59 @@ def _sign(rules: JaccardRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
-def _seats(nodes: DataFrame, rules: JaccardRules, block_texts: int) -> DataFrame:
-    """A row per text and tile. ``side`` is 0 where a block meets itself, and else -1 or 1."""
+def _shared_buckets(nodes: DataFrame, rules: JaccardRules, block_texts: int) -> DataFrame:
+    """A row per text and bucket that it shares. A bucket that exceeds one block has a ``leader``, its least text."""
     width = rules.band_width * SIGNATURE_TYPE.itemsize
     bands = [F.substring("signature", band * width + 1, width) for band in range(rules.bands)]
     buckets = [F.xxhash64(F.lit(band), values) for band, values in enumerate(bands)]
-    banded = nodes.select("node", "size", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
-    blocks_by_size = F.sum(F.least("size", F.lit(BLOCK_SHINGLES))) / BLOCK_SHINGLES
-    blocks = F.ceil(F.greatest(F.count("*") / block_texts, blocks_by_size))
-    shared = banded.groupBy("bucket").agg(F.when(F.count("*") > 1, blocks).alias("blocks")).where("blocks IS NOT NULL")
+    load = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // block_texts)), F.lit(BLOCK_SHINGLES))
+    banded = nodes.select("node", load.alias("load"), F.posexplode(F.array(*buckets)).alias("band", "bucket"))
+    leader = F.when(F.sum("load") > BLOCK_SHINGLES, F.min("node"))
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("texts"), leader.alias("leader")).where("texts > 1")
+    return lookup(banded, shared.drop("texts"), ["bucket"])
+
+
+def _crowds(banded: DataFrame, nodes: DataFrame, texts: DataFrame, rules: JaccardRules) -> DataFrame:
+    """The texts of large buckets, each in the ``crowd`` of its least leader, and whether it is ``in_clique``."""
+    following = banded.where("leader IS NOT NULL").groupBy("node", "load").agg(F.min("leader").alias("crowd"))
+    members = stage(following.join(nodes.select("node", "row", "copies"), "node"), "crowds")
+    if members.isEmpty():
+        return members.withColumn("in_clique", F.lit(False))
+
+    def judge() -> DataFrame:
+        return mark_cliques(stage(_with_shingles(members, texts, rules), "crowd-shingles"), rules.threshold)
+
+    return stage_outcome(texts.sparkSession, judge, "cliques")
+
+
+def _seats(banded: DataFrame, crowds: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A row per text and tile. ``side`` is 0 where a block meets itself, and else -1 or 1.
+
+    Texts of one ``team`` need not meet: in a band that is a crowd, and in a crowd's own bucket its clique.
+    A bucket's largest team gets blocks of its own, which form tiles only with the blocks of the others.
+    """
+    in_bands = banded.drop("leader").join(crowds.selectExpr("node", "crowd AS team"), "node", "left")
+    in_crowds = crowds.selectExpr(
+        "node", "load", "0 AS band", "xxhash64(crowd) AS bucket", "IF(in_clique, crowd, NULL) AS team"
+    )
+    members = in_bands.unionByName(in_crowds)
+    teams = members.groupBy("bucket", "team").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("team"), F.struct("load", "team")))
+    team_load = F.coalesce(largest["load"], F.lit(0))
+    buckets = teams.groupBy("bucket").agg(
+        largest["team"].alias("largest_team"),
+        F.ceil(team_load / BLOCK_SHINGLES).alias("team_blocks"),
+        F.ceil((F.sum("load") - team_load) / BLOCK_SHINGLES).alias("blocks"),
+    )
+    own = "IF(team = largest_team, blocks + pmod(xxhash64(node), team_blocks), pmod(xxhash64(node), blocks))"
+    others = "sequence(0, IF(team = largest_team, blocks, blocks + team_blocks) - 1)"
     return (
-        lookup(banded.drop("size"), shared, ["bucket"])
+        lookup(members, buckets.where("blocks > 0"), ["bucket"])
         .join(nodes.select("node", "row", "copies", "signature"), "node")
-        .withColumn("own", F.pmod(F.xxhash64("node", "band"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
         .withColumn("tile", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")))
-        .selectExpr("tile", "int(sign(own - other)) AS side", "band", "node", "row", "copies", "signature")
+        .withColumn("team", F.coalesce("team", "row"))
+        .selectExpr("tile", "int(sign(own - other)) AS side", "band", "team", "node", "row", "copies", "signature")
     )
 
 
@@ -121,14 +166,18 @@ def _by_tile(seats: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("tile", "side", "node")
 
 
-def _shingle_sets(texts: DataFrame, wanted_rows: BloomFilter, rules: JaccardRules) -> DataFrame:
+def _with_shingles(wanted: DataFrame, texts: DataFrame, rules: JaccardRules) -> DataFrame:
+    """Add each node's distinct ``shingles``, sorted. The texts of other nodes are scanned but not shuffled."""
+    wanted_rows = BloomFilter(wanted, "row")
+
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batch.filter(wanted_rows.may_hold(batch["row"].to_numpy())) for batch in batches):
             hashes = shingles(spaced_words(rows["text"]), rules.shingle_words)
             sets = [np.unique(hashes.of(text), return_counts=True)[0].tobytes() for text in range(len(rows))]
             yield pa.record_batch({"node": rows["doc_id"], "row": rows["row"], "shingles": sets})
 
-    return texts.mapInArrow(shingle, "node long, row long, shingles binary").dropDuplicates(["node", "row"])
+    sets = texts.mapInArrow(shingle, "node long, row long, shingles binary").dropDuplicates(["node", "row"])
+    return wanted.join(sets, ["node", "row"])
 
 
 def _hopeful_pairs(seats: pa.Table, rules: JaccardRules) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,7 +187,7 @@ def _hopeful_pairs(seats: pa.Table, rules: JaccardRules) -> Iterator[tuple[np.nd
     for column in range(rules.band_width):
         band_keys = mix(band_keys * BASE + values[:, column : rules.bands * rules.band_width : rules.band_width].T)
 
-    tile, side, band = (seats[name].to_numpy() for name in ("tile", "side", "band"))
+    tile, side, band, team = (seats[name].to_numpy() for name in ("tile", "side", "band", "team"))
     place = 4 * np.searchsorted(tile, tile) + side
     first = np.where(side == 0, np.arange(len(seats)) + 1, np.searchsorted(place, place, side="right"))
     partners = np.searchsorted(tile, tile, side="right") - first
@@ -146,6 +195,8 @@ def _hopeful_pairs(seats: pa.Table, rules: JaccardRules) -> Iterator[tuple[np.nd
         counts = partners[start:end]
         left = np.repeat(np.arange(start, end), counts)
         right = np.arange(len(left)) + np.repeat(first[start:end] - (np.cumsum(counts) - counts), counts)
+        strangers = team[left] != team[right]
+        left, right = left[strangers], right[strangers]
         for earlier, keys in enumerate(band_keys[: band[start:end].max()]):
             not_met_yet = (keys[left] != keys[right]) | (band[left] <= earlier)
             left, right = left[not_met_yet], right[not_met_yet]
@@ -164,7 +215,7 @@ def _keep_hopeful(rules: JaccardRules, batches: Iterator[pa.RecordBatch]) -> Ite
 def _verify(rules: JaccardRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for seats in whole_groups(batches, "tile"):
         tile, node, copies = (seats[name].to_numpy() for name in ("tile", "node", "copies"))
-        sets = [np.frombuffer(cell.as_buffer(), np.uint64) for cell in seats["shingles"]]
+        sets = shingle_arrays(seats["shingles"])
         sizes = np.array([len(members) for members in sets])
         links, roots = np.zeros(len(seats), np.int64), np.arange(len(seats))
         for left, right in _hopeful_pairs(seats, rules):

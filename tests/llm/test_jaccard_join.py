@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from meterloom.llm.jaccard_join import jaccard_join
@@ -49,6 +50,14 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, set_conf, threshold,
     assert_rows(result, all_pairs_join({doc_id: content for doc_id, content in rows if doc_id is not None}, threshold))
 
 
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_members(spark, staged_tables):
+    original, size = prose(5, 120), 6_000
+    texts = [" ".join([*original[: n % 120], f"x{n}", *original[n % 120 + 1 :]]) for n in range(size)]
+    assert_rows(jaccard_join(documents(spark, enumerate(texts))), [(n, 0, size - 1) for n in range(size)])
+    (compared,) = (pq.read_table(path) for path in staged_tables if "hopeful-seats" in path)
+    assert compared.num_rows == 0
+
+
 def test_the_posterior_equals_its_integral():
     similarity = (np.arange(100_000) + 0.5) / 100_000
     for matches, chance in enumerate(posteriors(32, 0.8)):
