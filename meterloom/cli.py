@@ -85,9 +85,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace, settings: RunSetting
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: RunSettings) -> None:
     query = QUERIES[args.name]
-    options = _accepted(
-        query, settings=settings, output_root=args.output, utility=args.utility, date_forms=args.date_forms or None
-    )
+    given = {"output_root": args.output, "utility": args.utility, "store": args.store}
+    options = _accepted(query, settings=settings, date_forms=args.date_forms or None, **given)
     result = query(spark, args.data, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -185,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder of Parquet input tables")
     query.add_argument("--output", help="root of the tables that the query stores")
     query.add_argument("--utility", help="the utility, for queries that take one")
+    query.add_argument("--store", help="root of a usage store, for queries that can start from one")
     query.add_argument("--save", help="write the result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="rows to show if the result is not saved (20)")
     query.set_defaults(run=_query)

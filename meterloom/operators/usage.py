@@ -67,6 +67,14 @@ def attach_to_rfps(reads: DataFrame, submissions: DataFrame, accounts: DataFrame
     return salted_join(reads, requests, ACCOUNT, hot, spread_by=["path", "row_no"])
 
 
+def account_sizes(reads: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``n_reads`` and ``n_submissions`` of each keyed account, in a single shuffle."""
+    both = reads.selectExpr(*ACCOUNT, "true AS is_read").union(submissions.selectExpr(*ACCOUNT, "false"))
+    return both.groupBy(*ACCOUNT).agg(
+        F.expr("count_if(is_read) AS n_reads"), F.expr("count_if(NOT is_read) AS n_submissions")
+    )
+
+
 def reads_per_account(reads: DataFrame) -> DataFrame:
     """``n_reads`` of each keyed account."""
     return reads.groupBy(*ACCOUNT).agg(F.count("*").alias("n_reads"))

@@ -9,7 +9,7 @@ from meterloom.operators import decisions, status, summaries, usage
 from meterloom.operators.lookback import Lookback
 from meterloom.operators.profiles import feed_rows_with_accounts, with_profile
 from meterloom.operators.proration import unproratable_reads
-from meterloom.operators.submissions import clean_submissions
+from meterloom.operators.submissions import clean_submissions, tidy_submissions
 from meterloom.settings import RunSettings
 from meterloom.sources.inputs import Inputs
 from meterloom.toolkit.joins import lookup, small_table
@@ -88,14 +88,14 @@ class PricingRun:
     @computed_once
     def usage_by_rfp(self) -> DataFrame:
         """Each read, once for every submission of its account."""
-        return usage.attach_to_rfps(self.reads, self.submissions, self.accounts)
+        return usage.attach_to_rfps(self.reads, self.submissions, self._account_sizes())
 
     @computed_once
     def unprorated_reads(self) -> DataFrame:
         """The rows of ``usage_by_rfp`` that reach no month, with the ``cause``. Only those few are shuffled."""
         faulty = unproratable_reads(with_profile(self.raw_reads, self.profiles, "read_type"), self.settings.date_forms)
         reads = stage(usage.first_deliveries(faulty, self.profiles), "unprorated-reads")
-        joined = usage.attach_to_rfps(reads, self.submissions, status.label_accounts(self.submissions, reads))
+        joined = usage.attach_to_rfps(reads, self.submissions, usage.account_sizes(reads, self._submitted()))
         return unproratable_reads(joined, self.settings.date_forms)
 
     @computed_once
@@ -157,9 +157,16 @@ class PricingRun:
             return getattr(self, dataset).where("rfp_name IS NOT NULL")
         if dataset == "usage_by_rfp":
             # Choosing the RFPs ahead of the join spares the largest table a shuffle.
-            return usage.attach_to_rfps(self.reads, _of_rfps(self.submissions, rfps), self.accounts)
+            return usage.attach_to_rfps(self.reads, _of_rfps(self.submissions, rfps), self._account_sizes())
         return _of_rfps(getattr(self, dataset), rfps)
 
+    def _account_sizes(self) -> DataFrame:
+        """Overestimates will do to find hot accounts, so neither the sheet nor the reads are cleaned for them."""
+        return usage.account_sizes(feed_rows_with_accounts(self.raw_reads, self.profiles), self._submitted())
+
+    def _submitted(self) -> DataFrame:
+        return tidy_submissions(self.inputs["submissions"], self.profiles)
+
     def _shared(self, table: DataFrame, label: str) -> DataFrame:
         return table
 
@@ -179,6 +186,9 @@ class StagedPricingRun(PricingRun):
         """A run that is right for ``rfps``, which hold ``n_submissions``, and may skip the reads of others."""
         return _NarrowedRun(self, rfps) if n_submissions <= MAX_NARROWED_SUBMISSIONS else self
 
+    def _account_sizes(self) -> DataFrame:
+        return self.accounts
+
     def _shared(self, table: DataFrame, label: str) -> DataFrame:
         return stage(table, label)
 

@@ -5,12 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterloom.keys import DELIVERY_ORDER, METER_READ
 from meterloom.operators.history import latest_versions, usable_reads
 from meterloom.operators.profiles import feed_rows_with_accounts
 from meterloom.operators.submissions import clean_submissions
 from meterloom.plans.pricing_run import PricingRun
 from meterloom.settings import RunSettings
-from meterloom.sources.inputs import Inputs
+from meterloom.sinks.usage_store import UsageStore
+from meterloom.sources.inputs import InputError, Inputs
 from meterloom.toolkit.folders import new_shared_folder
 
 logger = logging.getLogger(__name__)
@@ -42,6 +44,11 @@ def keyed_feed(inputs: Inputs, table: str) -> DataFrame:
     return feed_rows_with_accounts(inputs[table], inputs["utility_profiles"])
 
 
-def clean_history(inputs: Inputs) -> DataFrame:
-    """The latest version of every usable read."""
+def clean_history(inputs: Inputs, store: str | None = None) -> DataFrame:
+    """The latest version of every usable read: from the raw rows, or from the root of a usage ``store``."""
+    if store:
+        history = UsageStore(inputs.spark, str(store), inputs["utility_profiles"]).history
+        if not history.exists():
+            raise InputError(f"There is no usage store at {store}")
+        return history.read().select(*METER_READ, *DELIVERY_ORDER, "usage")
     return latest_versions(usable_reads(inputs["usage_reads"], inputs["utility_profiles"]))

@@ -1,4 +1,8 @@
-"""The clean history of all deliveries, and the audits and statistics built on it."""
+"""The clean history of all deliveries, and the audits and statistics built on it.
+
+A query that takes a ``store`` can start from the history that ``usage_store_merge`` keeps below that root,
+instead of cleaning all raw rows again.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -31,9 +35,11 @@ def usage_history(spark: SparkSession, data_dir: str, output_root: str | None =
     return clean_history(inputs).select(*METER_READ, "usage", "file_date")
 
 
-def monthly_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def monthly_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, store: str | None = None
+) -> DataFrame:
     """Store and return every account's usage per calendar month, free of double counting."""
-    months = history.monthly_history(clean_history(Inputs(spark, data_dir)))
+    months = history.monthly_history(clean_history(Inputs(spark, data_dir), store))
     return Table(spark, f"{output_folder(spark, output_root)}/monthly_history").replace(months)
 
 
@@ -92,10 +98,12 @@ def usage_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.restatements(history.usable_reads(inputs["usage_reads"], inputs["utility_profiles"]))
 
 
-def usage_inflation_audit(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
+def usage_inflation_audit(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS, store: str | None = None
+) -> DataFrame:
     """How far repeated submissions, respelled copies and corrections inflate each account's reported usage."""
     run = pricing_run(spark, data_dir, settings)
-    clean_months = history.monthly_history(clean_history(run.inputs))
+    clean_months = history.monthly_history(clean_history(run.inputs, store))
     return data_quality.inflation(run.monthly_usage, clean_months, run.submissions)
 
 
@@ -105,14 +113,14 @@ def feed_quality_by_file(spark: SparkSession, data_dir: str, output_root: str |
     return data_quality.faults_by_file(inputs["usage_reads"], _quarantine(inputs, output_root))
 
 
-def coverage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_spans(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each account's unbroken spans of history, and the gaps that must be requested again."""
-    return history.coverage_spans(clean_history(Inputs(spark, data_dir)))
+    return history.coverage_spans(clean_history(Inputs(spark, data_dir), store))
 
 
-def complete_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_month_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How often the day-count test passes a month with a hidden gap, or fails one that is fully covered."""
-    return data_quality.day_count_errors(history.monthly_history(clean_history(Inputs(spark, data_dir))))
+    return data_quality.day_count_errors(history.monthly_history(clean_history(Inputs(spark, data_dir), store)))
 
 
 def read_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,19 +130,19 @@ def read_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.check_read_types(history.usable_reads(inputs["usage_reads"], profiles), profiles)
 
 
-def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_spikes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each meter's highest daily rate against its median, to catch misread amounts."""
-    return data_quality.spikes(clean_history(Inputs(spark, data_dir)))
+    return data_quality.spikes(clean_history(Inputs(spark, data_dir), store))
 
 
-def utility_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def utility_daily_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each utility's daily load curve, with the reads and accounts behind every day."""
-    return load.daily_load(clean_history(Inputs(spark, data_dir)))
+    return load.daily_load(clean_history(Inputs(spark, data_dir), store))
 
 
-def trailing_year_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_year_usage(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each account's rolling twelve-month usage, and each month against the same one a year before."""
-    return load.trailing_year(history.monthly_history(clean_history(Inputs(spark, data_dir))))
+    return load.trailing_year(history.monthly_history(clean_history(Inputs(spark, data_dir), store)))
 
 
 def approx_accounts_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +150,9 @@ def approx_accounts_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_statistics.accounts_delivered(keyed_feed(Inputs(spark, data_dir), "usage_reads"))
 
 
-def approx_daily_use_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_use_quantiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimated percentiles of daily usage by utility and month of the year, for sizing accounts."""
-    return feed_statistics.daily_use_quantiles(clean_history(Inputs(spark, data_dir)))
+    return feed_statistics.daily_use_quantiles(clean_history(Inputs(spark, data_dir), store))
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

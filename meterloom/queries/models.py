@@ -54,13 +54,17 @@ def load_shape_clusters(
     return accounts
 
 
-def account_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_usage_trend(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each account's yearly growth in daily usage, net of its seasonal pattern."""
-    return yearly_growth(monthly_history(clean_history(Inputs(spark, data_dir))))
+    return yearly_growth(monthly_history(clean_history(Inputs(spark, data_dir), store)))
 
 
 def monthly_usage_forecast(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, held_out_from: date = date(2023, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    held_out_from: date = date(2023, 7, 1),
+    store: str | None = None,
 ) -> DataFrame:
     """Fit a forecast on the full months before ``held_out_from``, and backtest it on the later ones.
 
@@ -68,7 +72,7 @@ def monthly_usage_forecast(
     """
     root = output_folder(spark, output_root)
     with temporary_staging(spark):
-        months = stage(fully_covered(monthly_history(clean_history(Inputs(spark, data_dir)))), "full-months")
+        months = stage(fully_covered(monthly_history(clean_history(Inputs(spark, data_dir), store))), "full-months")
         held_out = F.col("attr") >= held_out_from
         model = Table(spark, f"{root}/forecast_model").replace(fit_forecast(months.where(~held_out)))
         results = Table(spark, f"{root}/forecast_backtest").replace(backtest(model, months.where(held_out)))

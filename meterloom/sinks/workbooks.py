@@ -19,9 +19,9 @@ from meterloom.keys import RFP
 from meterloom.session import shuffle_partitions
 from meterloom.sinks.sheets import SHEETS, SORT_COLUMNS, ReportSheets
 from meterloom.sinks.tables import Table
-from meterloom.sinks.xlsx import file_exists, open_folder, pack_workbook, put_file, render_rows
+from meterloom.sinks.xlsx import file_exists, pack_workbook, put_file, render_rows
 from meterloom.sources.workbooks import decode_sheets
-from meterloom.toolkit.folders import full_uri
+from meterloom.toolkit.folders import full_uri, open_folder
 from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.ordering import number_rows
 

@@ -84,11 +84,6 @@ def pack_workbook(sheets: Iterable[tuple[str, Iterable[pa.StringArray]]], has_da
     return buffer.getvalue()
 
 
-def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a Hadoop URI."""
-    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
-
-
 def file_exists(filesystem: fs.FileSystem, path: str) -> bool:
     """Whether anything is stored at ``path``."""
     return filesystem.get_file_info(path).type != fs.FileType.NotFound

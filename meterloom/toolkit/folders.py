@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -20,6 +21,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a Hadoop URI, for use inside tasks."""
+    return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

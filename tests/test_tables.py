@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from meterloom import Inputs, RunSettings
 from meterloom.queries.catalog import sql_definition
-from meterloom.queries.history import feed_quality_by_file, quarantine_replay, usage_store_merge
+from meterloom.queries.history import coverage_spans, feed_quality_by_file, quarantine_replay, usage_store_merge
 from meterloom.queries.usage import monthly_usage, period_daily_rate, usage_summaries
 from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sinks.usage_store import UsageStore
@@ -80,9 +80,11 @@ def test_a_merge_inserts_corrects_and_ignores_stale_rows(spark, tmp_path):
     assert_rows(store.rejected.read().select("row_no", "cause"), [(4, "no_account")])
 
 
-def test_the_order_of_batches_does_not_matter(spark, messy_dir):
-    merged = usage_store_merge(spark, messy_dir, batches=(3, 1, 2, 1))
+def test_the_order_of_batches_does_not_matter_and_queries_can_start_from_the_store(spark, messy_dir, tmp_path):
+    merged = usage_store_merge(spark, messy_dir, tmp_path, batches=(3, 1, 2, 1))
     assert_rows(merged, run_sql(messy_dir, sql_definition("usage_store_merge")))
+    spans = coverage_spans(spark, write_tables(tmp_path / "no raw rows"), store=tmp_path)
+    assert_rows(spans, run_sql(messy_dir, sql_definition("coverage_spans")))
 
 
 def test_every_faulty_row_is_quarantined_once(spark, messy_dir, tmp_path):

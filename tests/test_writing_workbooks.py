@@ -115,7 +115,8 @@ def test_a_full_export_has_every_usage_column_and_real_dates(spark, tmp_path, ot
 
     stored = tmp_path / "out/U/Q2_2024/A.xlsx"
     further = ["AcctNo", "Peak <kW>"] if other_header == "LDC" else ["Peak <kW>", "Zone"]
-    assert list(read_workbook(stored.read_bytes())["867 Data"][1].values())[4:] == ["LDC", *further, "RFP_Name", "Broker"]
+    header = list(read_workbook(stored.read_bytes())["867 Data"][1].values())
+    assert header[4:] == ["LDC", *further, "RFP_Name", "Broker"]
     with zipfile.ZipFile(stored) as archive:
         assert '<c r="C2" s="1"><v>45046</v></c>' in archive.read("xl/worksheets/sheet5.xml").decode()
         assert minidom.parseString(archive.read("xl/styles.xml")).getElementsByTagName("numFmt")
