@@ -21,7 +21,6 @@ from itertools import accumulate, groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from meterloom.llm.tasks import SLICE_BYTES, runs, spans_by_weight, text_slices
 from meterloom.llm.tokenization import narrowest_id_type, shared_encoder
 from meterloom.llm.words import mix
 from meterloom.session import shuffle_partitions
-from meterloom.toolkit.folders import exists, full_uri, literal_path
+from meterloom.toolkit.folders import exists, full_uri, literal_path, open_folder
 from meterloom.toolkit.staging import stage
 
 SHARD_TEXT_BYTES = 1 << 30
@@ -124,7 +123,7 @@ class TokenStore:
 
     def _find(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of an index part's ``keys`` that are stored, and their slots."""
-        filesystem, folder = fs.FileSystem.from_uri(self.uri)
+        filesystem, folder = open_folder(self.uri)
         if part not in self._hashes and not filesystem.get_file_info(f"{folder}/{_index_file(part)}").is_file:
             return keys[:0], np.zeros(0, _SLOT)
         with _open(self.uri, _index_file(part)) as file:
@@ -213,14 +212,14 @@ def _index_file(part: int) -> str:
 
 
 def _open(uri: str, name: str) -> pa.NativeFile:
-    filesystem, folder = fs.FileSystem.from_uri(uri)
+    filesystem, folder = open_folder(uri)
     return filesystem.open_input_file(f"{folder}/{name}")
 
 
 @contextmanager
 def _creating(uri: str, name: str) -> Iterator[pa.NativeFile]:
     """A stream to a file that gets its name only when it is complete."""
-    filesystem, folder = fs.FileSystem.from_uri(uri)
+    filesystem, folder = open_folder(uri)
     filesystem.create_dir(folder)
     attempt = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with filesystem.open_output_stream(attempt, compression=None, buffer_size=SLICE_BYTES) as file:

@@ -15,7 +15,8 @@ from meterloom.llm.tokenization import DocumentEncoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, text
 from tests.support import rows_of
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 \u3000.,'", "'s", "a", "Σ", "é", "\u0301", "7", "中", "😀", "the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0 \u3000.,'"]
+AWKWARD += ["'s", "a", "Σ", "é", "\u0301", "7", "中", "😀", "the", "<|endoftext|>"]
 
 
 @cache
