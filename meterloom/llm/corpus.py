@@ -1,7 +1,7 @@
 """The form in which the operators take documents."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterloom.functions import ColumnOrName, as_column
 from meterloom.toolkit.folders import literal_path
 from meterloom.toolkit.joins import lookup
-from meterloom.toolkit.staging import stage
+from meterloom.toolkit.staging import stage, temporary_staging
 
 FOLDS = 5
 BROADCAST_IDS = 1_000_000
@@ -55,12 +55,12 @@ def fold(doc_id: ColumnOrName = "doc_id") -> Column:
     return F.crc32(as_column(doc_id).cast("string").cast("binary")) % FOLDS
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free a query's shuffle files as soon as it ends. For steps whose results are staged."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Stage the table that ``build`` returns, and free the shuffle files and staged tables that led to it."""
+    outside, before = copy_context(), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        yield
+        with temporary_staging(spark):
+            return outside.run(stage, build(), label)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)

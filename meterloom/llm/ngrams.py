@@ -11,15 +11,14 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.bloom import BloomFilter
-from meterloom.llm.corpus import count_parts, releasing_shuffles
+from meterloom.llm.corpus import count_parts, stage_outcome
 from meterloom.llm.tasks import run_starts, runs, text_slices
 from meterloom.llm.words import BASE, Ragged, mix, spaced_words
 from meterloom.session import shuffle_partitions
-from meterloom.toolkit.staging import stage
 
 # Two arbitrary hashes that stand before and after the words of every text.
 START, END = 0x243F6A8885A308D3, 0x13198A2E03707344
@@ -42,20 +41,36 @@ def extend(grams: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(grams * BASE + tokens)
 
 
-def count_ngrams(texts: DataFrame, longest: int, min_count: int) -> list[DataFrame]:
-    """A staged table per length: all single tokens, and the longer n-grams that occur ``min_count`` times.
+def count_buckets(texts: DataFrame) -> int:
+    """Into how many buckets the n-grams of these texts must be hashed for one bucket to fit a task."""
+    return max(count_parts(texts, _BUCKET_TEXT_BYTES), shuffle_partitions(texts.sparkSession))
+
+
+def bucket_of(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket is a range of unsigned hashes, so sorted n-grams are also sorted by bucket."""
+    return ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
+def bucket_column(gram: str, buckets: int) -> Column:
+    """``bucket_of`` in Spark."""
+    return F.shiftright(F.shiftrightunsigned(gram, 32) * buckets, 32)
+
+
+def count_ngrams(
+    texts: DataFrame, buckets: int, length: int = 1, min_count: int = 1, shorter: DataFrame | None = None
+) -> DataFrame:
+    """The staged n-grams of ``length`` tokens that occur ``min_count`` times, given those one token ``shorter``.
 
     Besides ``gram`` and its ``count`` a row has the hashes of the n-gram without its last token
     (``context``), without its first (``shorter``) and without both (``parent``); 0 stands for no tokens.
     """
-    buckets = max(count_parts(texts, _BUCKET_TEXT_BYTES), shuffle_partitions(texts.sparkSession))
-    tables: list[DataFrame] = []
-    with releasing_shuffles(texts.sparkSession):
-        for length in range(1, longest + 1):
-            frequent = BloomFilter(tables[-1].where(F.col("count") >= min_count), "gram") if tables else None
-            bundles = texts.mapInArrow(partial(_bundle, length, frequent, buckets), "bucket long, bundle binary")
-            tables.append(stage(_add_up(bundles, length, min_count if tables else 1), f"ngrams-{length}"))
-    return tables
+
+    def count() -> DataFrame:
+        frequent = BloomFilter(shorter.where(F.col("count") >= min_count), "gram") if length > 1 else None
+        bundles = texts.mapInArrow(partial(_bundle, length, frequent, buckets), "bucket long, bundle binary")
+        return _add_up(bundles, length, min_count)
+
+    return stage_outcome(texts.sparkSession, count, f"ngrams-{length}")
 
 
 def _bundle(
@@ -65,13 +80,13 @@ def _bundle(
         ngrams = np.concatenate(parts, axis=1)
         parts.clear()
         grams, examples, counts = _tally(ngrams)
-        bucket_of = ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        targets = bucket_of(grams, buckets)
         compressor = zstandard.ZstdCompressor(level=1)
         bundles = [
             compressor.compress(ngrams.take(examples[start:end], axis=1).tobytes() + counts[start:end].tobytes())
-            for start, end in runs(bucket_of)
+            for start, end in runs(targets)
         ]
-        return pa.record_batch({"bucket": bucket_of[run_starts(bucket_of)], "bundle": pa.array(bundles, pa.binary())})
+        return pa.record_batch({"bucket": targets[run_starts(targets)], "bundle": pa.array(bundles, pa.binary())})
 
     pending: list[np.ndarray] = []
     for rows in text_slices(batches):

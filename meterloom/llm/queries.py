@@ -9,10 +9,11 @@ from meterloom.llm.html_templates import extract_articles
 from meterloom.llm.jaccard_join import jaccard_join
 from meterloom.llm.packing import pack_documents
 from meterloom.llm.sharding import assign_shards
-from meterloom.llm.suffix_tree import score_documents, train_suffix_tree
+from meterloom.llm.suffix_tree import train_suffix_tree
 from meterloom.llm.token_store import stored_keys, write_token_store
 from meterloom.llm.tokenization import tokenizer_file
 from meterloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from meterloom.llm.tree_scoring import score_documents
 from meterloom.toolkit.folders import new_shared_folder
 
 PACKING_VOCABULARY, PACKING_END_ID = "byte_bpe_50k.json", 0

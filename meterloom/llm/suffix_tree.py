@@ -13,25 +13,17 @@ node, and scoring is a join, however large the tree grows.
 """
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.bloom import BloomFilter
-from meterloom.llm.corpus import or_empty
-from meterloom.llm.ngrams import START, count_ngrams, extend, framed_tokens
-from meterloom.llm.tasks import per_worker, text_slices
+from meterloom.llm.corpus import or_empty, stage_outcome
+from meterloom.llm.ngrams import START, count_buckets, count_ngrams
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.staging import stage
 
-BROADCAST_NGRAMS = 1_000_000
-
 
 @dataclass(frozen=True)
 class TreeRules:
@@ -71,18 +63,38 @@ def train_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> Suffix
     """
     if rules.max_depth < 1 or not 0 < rules.discount < rules.min_count:
         raise ValueError("max_depth must be positive, and discount between 0 and min_count.")
-    unigrams, *longer = count_ngrams(docs.select(or_empty("text").alias("text")), rules.max_depth + 1, rules.min_count)
+    spark, texts = docs.sparkSession, docs.select(or_empty("text").alias("text"))
+    buckets = count_buckets(texts)
+    unigrams = count_ngrams(texts, buckets)
     words = unigrams.where(F.col("gram") != START)
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    contexts = _stacked([unigrams, *longer[:-1]]).where(F.col("count") >= rules.min_count)
-    successors = lookup(_stacked(longer), contexts.selectExpr("gram AS context", "count AS occurrences"), ["context"])
-    estimates = stage(successors.withColumn("p", (F.col("count") - rules.discount) / F.col("occurrences")), "estimates")
     at_root = words.withColumn("p", (F.col("count") + 0.5) / _smoothed_total(train_tokens, vocabulary))
-    of_parents = _stacked([rows.selectExpr("gram AS shorter", "p AS q") for rows in (at_root, estimates)])
-    edges = stage(lookup(estimates, of_parents, ["shorter"]).drop("shorter"), "tree-edges")
-    nodes = _retained_nodes(edges, rules)
 
+    def build_edges() -> DataFrame:
+        """Each frequent successor with its probability in its node (``p``) and in that node's parent (``q``)."""
+        estimates = stage_outcome(spark, partial(_successors, texts, buckets, unigrams, rules), "tree-estimates")
+        of_parents = _stacked([rows.selectExpr("gram AS shorter", "p AS q") for rows in (at_root, estimates)])
+        return lookup(estimates, of_parents, ["shorter"]).drop("shorter")
+
+    def build_weights() -> DataFrame:
+        edges = stage_outcome(spark, build_edges, "tree-edges")
+        return _weights(words, _retained_nodes(edges, rules), edges)
+
+    return SuffixTree(stage_outcome(spark, build_weights, "suffix-tree"), rules.max_depth, train_tokens, vocabulary)
+
+
+def _successors(texts: DataFrame, buckets: int, unigrams: DataFrame, rules: TreeRules) -> DataFrame:
+    """The frequent n-grams, with the ``occurrences`` of their context and their discounted share ``p`` of those."""
+    by_length = [unigrams]
+    for length in range(2, rules.max_depth + 2):
+        by_length.append(count_ngrams(texts, buckets, length, rules.min_count, by_length[-1]))
+    contexts = _stacked(by_length[:-1]).where(F.col("count") >= rules.min_count)
+    occurrences = contexts.selectExpr("gram AS context", "count AS occurrences")
+    successors = lookup(_stacked(by_length[1:]), occurrences, ["context"])
+    return successors.withColumn("p", (F.col("count") - rules.discount) / F.col("occurrences"))
+
+
+def _weights(words: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     terms = [
         words.selectExpr("gram", "count", "log10(2 * count + 1) AS root", "0D AS below"),
         nodes.selectExpr("context AS gram", "occurrences AS count", "0D AS root", "back_off AS below"),
@@ -90,49 +102,9 @@ def train_suffix_tree(docs: DataFrame, rules: TreeRules = TreeRules()) -> Suffix
             "gram", "count", "0D AS root", "log10(p / q) - back_off AS below"
         ),
     ]
-    weights = _stacked(terms).groupBy("gram").agg(
+    return _stacked(terms).groupBy("gram").agg(
         F.max("count").alias("count"), F.sum("root").alias("root"), F.sum("below").alias("below")
     )
-    return SuffixTree(stage(weights, "suffix-tree"), rules.max_depth, train_tokens, vocabulary)
-
-
-def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = BROADCAST_NGRAMS) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and its log10 probability at the root and in the tree.
-
-    The last two are ``base_score`` and ``score``. Up to ``broadcast_ngrams`` of the commonest n-grams are
-    broadcast and all others are joined, so the join has no hot keys; the split does not affect the scores.
-
-    Every row is scored, also if it is repeated or has no id. A null or empty text is one token, its end.
-    """
-    is_common = F.col("count") >= _least_broadcast_count(tree.weights, broadcast_ngrams)
-    common = tree.weights.where(is_common).select("gram", "root", "below").toArrow()
-    rare = tree.weights.where(~is_common).drop("count")
-    indexed = per_worker(docs.sparkSession, partial(_indexed, common))
-    walk = partial(_walk, indexed, BloomFilter(rare, "gram"), tree.max_depth)
-    walked = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text")).mapInArrow(
-        walk, "doc_id long, n_tokens long, n_known long, root double, below double, rare array<long>"
-    )
-    # Numbering is safe here, because the numbers are written once and only ever read back.
-    partial_sums = stage(walked.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-
-    rare_terms = lookup(partial_sums.select("row", F.explode("rare").alias("gram")), rare, ["gram"])
-    rest = rare_terms.groupBy("row").agg(
-        F.count_if(F.col("root") > 0).alias("more_known"),
-        F.sum("root").alias("more_root"),
-        F.sum("below").alias("more_below"),
-    )
-    base_score = F.col("n_tokens") * tree.unknown_word_score + F.col("root") + F.col("more_root")
-    return (
-        partial_sums.join(rest, "row", "left")
-        .fillna(0, ["more_known", "more_root", "more_below"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.col("more_known")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("below") + F.col("more_below")).alias("score"),
-        )
-    )
 
 
 def _smoothed_total(train_tokens: int, vocabulary: int) -> float:
@@ -158,61 +130,3 @@ def _retained_nodes(edges: DataFrame, rules: TreeRules) -> DataFrame:
         generations.append(candidates.join(generations[-1].selectExpr("parent AS context").distinct(), "context"))
     wanted = _stacked(generations).select(F.explode(F.array("context", "parent")).alias("context")).distinct()
     return stage(candidates.join(wanted, "context").select("context", "occurrences", "back_off"), "tree-nodes")
-
-
-def _least_broadcast_count(weights: DataFrame, limit: int) -> int:
-    """A count that at most ``limit`` n-grams reach, from a histogram with a few hundred bins at most."""
-    bins = weights.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
-    for _, highest, ngrams in sorted(bins.collect(), reverse=True):
-        if (limit := limit - ngrams) < 0:
-            return highest + 1
-    return 0
-
-
-def _indexed(common: pa.Table) -> pd.DataFrame:
-    return common.to_pandas().set_index("gram")
-
-
-def _walk(
-    common: Callable[[], pd.DataFrame], rare: BloomFilter, max_depth: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Follow every token down the tree, adding up the common n-grams and listing those that may be rare ones."""
-    root_weights, weights_below = common()["root"].to_numpy(), common()["below"].to_numpy()
-    for rows in text_slices(batches):
-        tokens = framed_tokens(rows["text"])
-        owners, grams = tokens.owners, tokens.values
-        places = np.arange(len(grams))
-        known, root, below = np.zeros((3, len(rows)))
-        rare_places, rare_grams = [], []
-        for depth in range(max_depth + 1):
-            if depth:
-                grams = extend(np.roll(grams, 1), tokens.values)
-                places = places[places - depth >= tokens.offsets[owners[places]]]
-            entries = common().index.get_indexer(grams[places].view(np.int64))
-            found = entries >= 0
-            texts, entries = owners[places[found]], entries[found]
-            below += np.bincount(texts, weights_below[entries], len(rows))
-            if not depth:
-                root += np.bincount(texts, root_weights[entries], len(rows))
-                known += np.bincount(texts, root_weights[entries] > 0, len(rows))
-
-            others = np.flatnonzero(~found)
-            others = others[rare.may_hold(grams[places[others]])]
-            rare_places.append(places[others])
-            rare_grams.append(grams[places[others]])
-            found[others] = True
-            places = places[found]
-
-        places = np.concatenate(rare_places)
-        order = np.argsort(places)
-        bounds = np.searchsorted(places[order], tokens.offsets).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_tokens": tokens.lengths - 1,
-                "n_known": known.astype(np.int64),
-                "root": root,
-                "below": below,
-                "rare": pa.ListArray.from_arrays(bounds, np.concatenate(rare_grams)[order].view(np.int64)),
-            }
-        )

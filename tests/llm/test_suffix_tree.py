@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from meterloom.llm.queries import language_model_scores
-from meterloom.llm.suffix_tree import TreeRules, score_documents, train_suffix_tree
+from meterloom.llm.suffix_tree import TreeRules, train_suffix_tree
+from meterloom.llm.tree_scoring import score_documents
 from tests.llm.support import ODD_ROWS, documents, text
 from tests.support import assert_rows
 
@@ -79,7 +80,8 @@ def test_scores_equal_those_of_a_plain_tree_however_much_is_broadcast(spark):
 
 
 def test_the_tree_beats_the_unigrams_on_held_out_documents(spark, data_dir):
-    score, base_score = language_model_scores(spark, data_dir).where("held_out").groupBy().sum("score", "base_score").first()
+    held_out = language_model_scores(spark, data_dir).where("held_out")
+    score, base_score = held_out.groupBy().sum("score", "base_score").first()
     assert base_score < score < 0
 
 
