@@ -37,7 +37,7 @@ def sheet_warnings(submissions: DataFrame, profiles: DataFrame, settings: RunSet
     account, has_account = strip_space("account"), F.isnotnull("account")
     checks = [
         ("lost_heading", "rfp_name", ~has_account & F.isnotnull("rfp_name")),
-        ("future_day", "day_submitted", has_account & (parse_date("day_submitted") > settings.run_date)),
+        ("future_day", "day_submitted", has_account & (parse_date("day_submitted") > settings.dated().run_date)),
         ("blank_name", "rfp_name", has_account & (tidy_rfp_name("rfp_name") == "")),
         ("not_a_number", "account", ~account.rlike(r"\A\d+\z")),
         ("too_long", "account", F.length(account) > F.col("acct_len")),

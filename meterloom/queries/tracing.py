@@ -87,21 +87,21 @@ def usage_default_ldc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_periods(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The joined reads that go on to proration, with both dates read as the utility stated them."""
-    periods = dated_reads(pricing_run(spark, data_dir, settings).usage_by_rfp)
+    periods = dated_reads(pricing_run(spark, data_dir, settings).usage_by_rfp, settings.date_forms)
     stated = ["start_date AS from_date", "date_add(end_date, read_type) AS to_date"]
     return periods.selectExpr(*JOINED_READ, "rfp_name", "account", *stated, "usage")
 
 
 def period_month_explode(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each distinct read once per calendar month it touches, with its first and last day in that month."""
-    months = split_by_month(dated_reads(pricing_run(spark, data_dir, settings).reads))
+    months = split_by_month(dated_reads(pricing_run(spark, data_dir, settings).reads, settings.date_forms))
     days = ["attr_start AS first_day", "least(end_date, attr) AS last_day"]
     return months.selectExpr("utility", "path", "row_no", "account", "attr", *days)
 
 
 def month_boundaries(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each utility's billing cycles: the days on which reads start, and the month-ends on either side."""
-    reads = dated_reads(pricing_run(spark, data_dir, settings).read_amounts)
+    reads = dated_reads(pricing_run(spark, data_dir, settings).read_amounts, settings.date_forms)
     starts = reads.groupBy("utility", "start_date").agg(F.count("*").alias("n_reads"))
     ends = {"previous_month_end": dates.previous_month_end("start_date"), "month_end": F.last_day("start_date")}
     return starts.withColumns(ends)
