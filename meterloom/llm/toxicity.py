@@ -47,7 +47,11 @@ _MIN_RATE_RATIO, _MIN_EVIDENCE = 20, 9.0
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """The most labelled text that is fitted on. Documents are drawn by hash and always whole."""
+    """The most labelled text that is fitted on.
+
+    Documents are drawn by hash and always whole. One that would take over an eighth of its class's bytes is
+    not drawn, though it is scored like any other.
+    """
 
     toxic_bytes: int = 6 << 20
     ordinary_bytes: int = 18 << 20
