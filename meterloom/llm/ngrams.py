@@ -10,13 +10,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.llm.bloom import BloomFilter
+from meterloom.llm.bundles import BUNDLES, BY_NUMBER, bundled, unbundled
 from meterloom.llm.corpus import count_parts, stage_outcome
-from meterloom.llm.tasks import run_starts, runs, text_slices
+from meterloom.llm.tasks import run_starts, text_slices
 from meterloom.llm.words import BASE, Ragged, mix, spaced_words
 from meterloom.session import shuffle_partitions
 
@@ -51,11 +51,6 @@ def bucket_of(grams: np.ndarray, buckets: int) -> np.ndarray:
     return ((grams >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
 
 
-def bucket_column(gram: str, buckets: int) -> Column:
-    """``bucket_of`` in Spark."""
-    return F.shiftright(F.shiftrightunsigned(gram, 32) * buckets, 32)
-
-
 def count_ngrams(
     texts: DataFrame, buckets: int, length: int = 1, min_count: int = 1, shorter: DataFrame | None = None
 ) -> DataFrame:
@@ -67,7 +62,7 @@ def count_ngrams(
 
     def count() -> DataFrame:
         frequent = BloomFilter(shorter.where(F.col("count") >= min_count), "gram") if length > 1 else None
-        bundles = texts.mapInArrow(partial(_bundle, length, frequent, buckets), "bucket long, bundle binary")
+        bundles = texts.mapInArrow(partial(_bundle, length, frequent, buckets), BUNDLES)
         return _add_up(bundles, length, min_count)
 
     return stage_outcome(texts.sparkSession, count, f"ngrams-{length}")
@@ -80,13 +75,7 @@ def _bundle(
         ngrams = np.concatenate(parts, axis=1)
         parts.clear()
         grams, examples, counts = _tally(ngrams)
-        targets = bucket_of(grams, buckets)
-        compressor = zstandard.ZstdCompressor(level=1)
-        bundles = [
-            compressor.compress(ngrams.take(examples[start:end], axis=1).tobytes() + counts[start:end].tobytes())
-            for start, end in runs(targets)
-        ]
-        return pa.record_batch({"bucket": targets[run_starts(targets)], "bundle": pa.array(bundles, pa.binary())})
+        return bundled(np.vstack([ngrams.take(examples, axis=1), counts]), bucket_of(grams, buckets), BY_NUMBER)
 
     pending: list[np.ndarray] = []
     for rows in text_slices(batches):
@@ -119,9 +108,7 @@ def _tally(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
 
 def _add_up(bundles: DataFrame, length: int, min_count: int) -> DataFrame:
     def add_up(bucket: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor().decompress
-        parts = (np.frombuffer(unpack(bundle.as_buffer()), np.uint64) for bundle in bucket["bundle"])
-        entries = np.concatenate([part.reshape(length + 1, -1) for part in parts], axis=1)
+        entries = unbundled(bucket, length + 1, BY_NUMBER).view(np.uint64)
         _, examples, counts = _tally(entries[:-1], entries[-1])
         kept = counts >= min_count
         ngrams, no_tokens = entries[:-1, examples[kept]], np.zeros(kept.sum(), np.uint64)

@@ -27,6 +27,7 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
     def get() -> Value:
         if "value" not in shared.value:
             shared.value["value"] = cloudpickle.loads(shared.value["build"])()
+            del shared.value["build"]
         return shared.value["value"]
 
     return get

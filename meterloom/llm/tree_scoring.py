@@ -2,7 +2,7 @@
 
 Every token walks down the tree for as long as the n-gram that ends in it is known. The commonest n-grams
 are broadcast and looked up on the spot, which leaves no hot keys. The others travel in compressed bundles
-to the bucket that holds their weights, and only a sum per document comes back. Texts are never shuffled.
+to the bucket that holds their weights, and their sums come back in bundles too. Texts are never shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,24 +11,24 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterloom.llm.bloom import BloomFilter
+from meterloom.llm.bundles import BUNDLES, bundled, unbundled
 from meterloom.llm.corpus import or_empty, stage_outcome
-from meterloom.llm.ngrams import bucket_column, bucket_of, count_buckets, extend, framed_tokens
+from meterloom.llm.ngrams import bucket_of, count_buckets, extend, framed_tokens
 from meterloom.llm.suffix_tree import SuffixTree
-from meterloom.llm.tasks import per_worker, run_starts, runs, text_slices
+from meterloom.llm.tasks import per_worker, text_slices
 from meterloom.llm.words import Ragged
 
 BROADCAST_NGRAMS = 1_000_000
 
-_LOOKUPS_PER_BUNDLING = 1_500_000
-_WEIGHTS_PER_BUCKET = 1_000_000
-_ROW_BITS_PER_TASK = 33
+_RECORDS_PER_TASK = 1_000_000
+_BYTES_PER_LOOKUP = 8
+_ROW_BITS_PER_TASK, _ROW_BITS_PER_BLOCK = 33, 11
 _SUMS = ("known", "root", "below")
 # A walk gives rows of two sorts: one per document, and the bundles of its rare n-grams.
 _WALKED = pa.schema(
@@ -51,7 +51,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = B
     spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     is_common = F.col("count") >= _least_broadcast_count(tree.weights, broadcast_ngrams)
     rare = tree.weights.where(~is_common).drop("count")
-    buckets = max(count_buckets(texts), rare.count() // _WEIGHTS_PER_BUCKET)
+    n_rare = rare.count()
+    buckets = max(count_buckets(texts), n_rare // _RECORDS_PER_TASK)
 
     def walk() -> DataFrame:
         common = per_worker(spark, partial(_indexed, tree.weights.where(is_common).drop("count").toArrow()))
@@ -60,9 +61,7 @@ def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = B
 
     # Tasks number their rows, which is safe because the numbers are written once and only ever read back.
     walked = stage_outcome(spark, walk, "tree-walks")
-    bundles = walked.where("bucket IS NOT NULL").select("bucket", "bundle").groupBy("bucket")
-    weights = rare.withColumn("bucket", bucket_column("gram", buckets)).groupBy("bucket")
-    rest = bundles.cogroup(weights).applyInArrow(_look_up, "row long, known double, root double, below double")
+    rest = _rare_sums(walked.where("bucket IS NOT NULL").select("bucket", "bundle"), rare, n_rare, buckets)
     terms = walked.where("bucket IS NULL").unionByName(rest, allowMissingColumns=True)
     totals = terms.groupBy("row").agg(
         *(F.max(name).alias(name) for name in ("doc_id", "n_tokens")), *(F.sum(name).alias(name) for name in _SUMS)
@@ -77,6 +76,23 @@ def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = B
     )
 
 
+def _rare_sums(lookups: DataFrame, rare: DataFrame, n_rare: int, buckets: int) -> DataFrame:
+    """The ``_SUMS`` of each ``row`` over its rare n-grams. Buckets that turned out small are handled together."""
+
+    def bundle_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            fields = [column.to_numpy().view(np.uint64) for column in rows.columns]
+            yield _by_bucket(np.stack(fields), buckets, together)
+
+    n_lookups = (lookups.agg(F.sum(F.octet_length("bundle"))).first()[0] or 0) // _BYTES_PER_LOOKUP
+    tasks = max(max(n_lookups, n_rare) // _RECORDS_PER_TASK, lookups.sparkSession.sparkContext.defaultParallelism)
+    together = max(buckets // tasks, 1)
+    questions = lookups.withColumn("bucket", F.expr(f"bucket DIV {together}")).groupBy("bucket")
+    weights = rare.select("gram", "root", "below").mapInArrow(bundle_weights, BUNDLES).groupBy("bucket")
+    answers = questions.cogroup(weights).applyInArrow(_look_up, BUNDLES)
+    return answers.groupBy("bucket").applyInArrow(_add_up, "row long, known double, root double, below double")
+
+
 def _least_broadcast_count(weights: DataFrame, limit: int) -> int:
     """A count that at most ``limit`` n-grams reach, from a histogram with a few hundred bins at most."""
     bins = weights.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
@@ -124,6 +140,12 @@ def _walk_texts(
     buckets: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    def flush() -> pa.RecordBatch:
+        lookups = np.concatenate(pending, axis=1)
+        pending.clear()
+        bundles = _by_bucket(lookups, buckets)
+        return _walked(bucket=bundles["bucket"], bundle=bundles["bundle"])
+
     first_row, pending = TaskContext.get().partitionId() << _ROW_BITS_PER_TASK, []
     for rows in text_slices(batches):
         tokens = framed_tokens(rows["text"])
@@ -133,11 +155,10 @@ def _walk_texts(
         lookups[1] += np.uint64(first_row)
         first_row += len(rows)
         pending.append(lookups)
-        if sum(part.shape[1] for part in pending) >= _LOOKUPS_PER_BUNDLING:
-            yield _bundled(np.concatenate(pending, axis=1), buckets)
-            pending = []
+        if sum(part.shape[1] for part in pending) >= _RECORDS_PER_TASK:
+            yield flush()
     if pending:
-        yield _bundled(np.concatenate(pending, axis=1), buckets)
+        yield flush()
 
 
 def _walked(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -145,21 +166,24 @@ def _walked(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in _WALKED], _WALKED)
 
 
-def _bundled(lookups: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Bytes of like significance are put side by side, as the high ones of sorted hashes and of rows barely vary."""
-    lookups = lookups.take(np.argsort(lookups[0]), axis=1)
-    targets, compress = bucket_of(lookups[0], buckets), zstandard.ZstdCompressor(level=1).compress
-    planes = lookups.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
-    bundles = [compress(planes[:, :, start:end].tobytes()) for start, end in runs(targets)]
-    return _walked(bucket=targets[run_starts(targets)], bundle=pa.array(bundles, pa.binary()))
+def _by_bucket(records: np.ndarray, buckets: int, together: int = 1) -> pa.RecordBatch:
+    """Bundles of records whose first field is an n-gram. They are sorted in place."""
+    order = np.argsort(records[0])
+    for field in records:
+        field[:] = field[order]
+    return bundled(records, bucket_of(records[0], buckets) // together)
 
 
-def _look_up(bundles: pa.Table, weights: pa.Table) -> pa.Table:
-    unpack = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(unpack(bundle.as_buffer()), np.uint8).reshape(2, 8, -1) for bundle in bundles["bundle"]]
-    as_bytes = np.concatenate([np.zeros((2, 8, 0), np.uint8), *planes], axis=2).transpose(0, 2, 1).tobytes()
-    grams, rows = np.frombuffer(as_bytes, np.int64).reshape(2, -1)
-    owners, distinct_rows = pd.factorize(rows)
+def _look_up(lookups: pa.Table, weights: pa.Table) -> pa.Table:
+    """One bucket's sums for each row, bundled by blocks of rows."""
+    (grams, rows), (known_grams, root, below) = unbundled(lookups, 2), unbundled(weights, 3)
+    owners, distinct_rows = pd.factorize(rows, sort=True)
     sums = np.zeros((len(_SUMS), len(distinct_rows)))
-    _add_weights(sums, owners, grams, _indexed(weights))
-    return pa.table({"row": distinct_rows, **dict(zip(_SUMS, sums))})
+    _add_weights(sums, owners, grams, pd.DataFrame({"root": root.view(float), "below": below.view(float)}, known_grams))
+    return pa.table(bundled(np.vstack([distinct_rows, sums.view(np.int64)]), distinct_rows >> _ROW_BITS_PER_BLOCK))
+
+
+def _add_up(answers: pa.Table) -> pa.Table:
+    rows, *terms = unbundled(answers, 1 + len(_SUMS))
+    owners, distinct_rows = pd.factorize(rows)
+    return pa.table([distinct_rows, *(np.bincount(owners, term.view(float)) for term in terms)], ["row", *_SUMS])
