@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from meterloom.functions import ColumnOrName, as_column
 from meterloom.llm.corpus import or_empty
 from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.staging import stage
 
 KINDS = ("delta", "edit", "regenerate", "delete")
+BUSY_CONVERSATION_EVENTS = 100_000
 
 _MESSAGE = ["conv_id", "message_id"]
 
@@ -59,35 +61,40 @@ class ChatTemplate:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def reconstruct_messages(events: DataFrame) -> DataFrame:
+def reconstruct_messages(events: DataFrame, busy_above: int = BUSY_CONVERSATION_EVENTS) -> DataFrame:
     """Each message as it finally stands: ``conv_id``, ``message_id``, ``seq`` of its first event, ``role``, ``text``.
 
-    The last replacement of each message is found by an aggregate, and everything before it is dropped
-    unseen. So however many events a message has, only the pieces of its final text meet in one task.
+    The log is shuffled once, by conversation, and rendering needs no further shuffle. A conversation with
+    more than ``busy_above`` events first loses its repeated and superseded ones, in many tasks.
 
     Repeated events count once. With equal ``seq``, replacements come before deltas and the hash of the text
     decides the rest; a null ``seq`` is earliest. A null kind is a delta and a null text is empty. The role is
     the first one stated, else empty. Events of other kinds or without both ids are ignored.
     """
-    known = events.select(*_MESSAGE, "seq", "role", F.coalesce("kind", F.lit("delta")).alias("kind"), "text")
+    kind = F.coalesce("kind", F.lit("delta")).alias("kind")
+    known = events.select(*_MESSAGE, "seq", "role", kind, or_empty("text").alias("text")).dropna(subset=_MESSAGE)
     moment = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", F.xxhash64("text").alias("tie"))
-    timed = (
-        known.dropna(subset=_MESSAGE)
-        .where(F.col("kind").isin(*KINDS))
-        .withColumn("text", or_empty("text"))
-        .withColumn("moment", moment)
+    timed = known.where(F.col("kind").isin(*KINDS)).select(*_MESSAGE, moment.alias("moment"), "role", "text")
+
+    busy = stage(events.groupBy("conv_id").count().where(F.col("count") > busy_above), "busy-conversations")
+    if not busy.isEmpty():
+        thinned = _without_superseded(lookup(timed, busy, ["conv_id"], "left_semi"))
+        timed = lookup(timed, busy, ["conv_id"], "left_anti").unionByName(thinned)
+
+    event = F.struct("message_id", "moment")
+    is_repeat = F.lag(event).over(Window.partitionBy("conv_id").orderBy("message_id", "moment")).eqNullSafe(event)
+    pieces = F.collect_list(F.when(_is_current() & ~F.col("is_repeat"), F.struct("moment", "text")))
+    messages = (
+        timed.withColumn("is_repeat", is_repeat)
+        .withColumn("replaced", _last_replacement(~F.col("is_repeat")).over(Window.partitionBy(*_MESSAGE)))
+        .where(~F.col("replaced.kind").eqNullSafe("delete"))
+        .groupBy(*_MESSAGE)
     )
-    outlines = timed.groupBy(*_MESSAGE).agg(
+    return messages.agg(
         F.min("moment")["seq"].alias("seq"),
-        or_empty(F.min(F.when(F.isnotnull("role"), F.struct("moment", "role")))["role"]).alias("role"),
-        F.max(F.when(F.col("kind") != "delta", F.col("moment"))).alias("replaced"),
+        or_empty(_first_role()["role"]).alias("role"),
+        F.array_join(F.sort_array(pieces)["text"], "").alias("text"),
     )
-    standing = outlines.where(~F.col("replaced.kind").eqNullSafe("delete"))
-    current = lookup(timed.select(*_MESSAGE, "moment", "text"), standing, _MESSAGE).where(
-        F.isnull("replaced") | (F.col("moment") >= F.col("replaced"))
-    )
-    pieces = F.sort_array(F.collect_set(F.when(F.col("text") != "", F.struct("moment", "text"))))
-    return current.groupBy(*_MESSAGE, "seq", "role").agg(F.array_join(pieces["text"], "").alias("text"))
 
 
 def render_turns(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -180,3 +187,24 @@ def audit_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate(
         F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def _without_superseded(timed: DataFrame) -> DataFrame:
+    """Once each, the events that open a message, give its role or make up its final text."""
+    landmarks = timed.groupBy(*_MESSAGE).agg(
+        F.min("moment").alias("opened"), _first_role()["moment"].alias("cast"), _last_replacement().alias("replaced")
+    )
+    matters = _is_current() | (F.col("moment") == F.col("opened")) | (F.col("moment") == F.col("cast"))
+    return lookup(timed, landmarks, _MESSAGE).where(matters).select(*timed.columns).distinct()
+
+
+def _first_role() -> Column:
+    return F.min(F.when(F.isnotnull("role"), F.struct("moment", "role")))
+
+
+def _last_replacement(counts: Column | bool = True) -> Column:
+    return F.max(F.when(~F.col("moment.appends") & counts, F.col("moment")))
+
+
+def _is_current() -> Column:
+    return F.isnull("replaced") | (F.col("moment") >= F.col("replaced"))

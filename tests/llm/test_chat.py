@@ -5,7 +5,14 @@ import re
 
 import pytest
 
-from meterloom.llm.chat import ChatTemplate, audit_chats, format_chats, parse_turns, reconstruct_messages, text_under_mask
+from meterloom.llm.chat import (
+    ChatTemplate,
+    audit_chats,
+    format_chats,
+    parse_turns,
+    reconstruct_messages,
+    text_under_mask,
+)
 from tests.llm.support import with_clashing_columns
 from tests.support import assert_rows, final_plan, frame
 
@@ -33,10 +40,12 @@ def test_deltas_edits_and_regenerations_fold_into_the_rendered_text(spark):
     ((_, formatted, (span,)),) = result.collect()
     assert formatted == r"<s>[INST]What is 2+2? [\/INST][/INST][ANS]Föur</s>"
     assert formatted[span.start : span.start + span.length] == "Föur" and span.byte_length == 5
-    assert not re.search("Python|Arrow|Pandas", final_plan(audit_chats(result)))
+    plan = final_plan(audit_chats(result)).partition("Initial Plan")[0]
+    assert not re.search("Python|Arrow|Pandas", plan) and plan.count("Exchange") == 1
 
 
-def test_shuffled_logs_give_what_a_replay_in_order_gives(spark):
+@pytest.mark.parametrize("busy_above", [110, 100_000])
+def test_shuffled_logs_give_what_a_replay_in_order_gives(spark, busy_above):
     rng, events, state = random.Random(2), [], {}
     for seq in range(3_000):
         # One message takes a third of all events.
@@ -49,12 +58,13 @@ def test_shuffled_logs_give_what_a_replay_in_order_gives(spark):
         else:
             state[message] = first, None if kind == "delete" else f"{seq},"
     arrived = rng.sample(events, len(events)) + rng.sample(events, 300)
-    expected = [(*message, first, "user", content) for message, (first, content) in state.items() if content is not None]
-    assert_rows(reconstruct_messages(log(spark, arrived)), expected)
+    expected = [(*key, first, "user", content) for key, (first, content) in state.items() if content is not None]
+    assert_rows(reconstruct_messages(log(spark, arrived), busy_above), expected)
 
 
 def test_any_text_and_role_survive_a_round_trip(spark):
-    rng, pieces = random.Random(4), [*ChatTemplate().control_strings, "\\", "[", "<", "/s>", "INST]", "\n", "$1", "😀", "a"]
+    rng = random.Random(4)
+    pieces = [*ChatTemplate().control_strings, "\\", "[", "<", "/s>", "INST]", "\n", "$1", "😀", "a"]
     roles = ["system", "user", "assistant", "assistant", "tool", "", "[/ROLE]\\"]
     chats = {
         number: [(rng.choice(roles), "".join(rng.choices(pieces, k=rng.randrange(7)))) for _ in range(1 + number % 6)]
@@ -66,7 +76,7 @@ def test_any_text_and_role_survive_a_round_trip(spark):
         "conv_id", parse_turns("formatted"), text_under_mask("formatted", "loss_spans")
     )
     found = {number: (list(map(tuple, turns)), trained) for number, turns, trained in read_back.collect()}
-    said = {number: "".join(content for role, content in turns if role == "assistant") for number, turns in chats.items()}
+    said = {number: "".join(text for role, text in turns if role == "assistant") for number, turns in chats.items()}
     assert found == {number: (turns, said[number]) for number, turns in chats.items()}
 
 
