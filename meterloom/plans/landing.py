@@ -4,6 +4,7 @@ Decoding is the costly step and Spark cannot prune inside it, so each feed file
 whichever run meets it first, and every later step and run reads Parquet.
 """
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterloom.plans.pricing_run import PricingRun
 from meterloom.settings import RunSettings
-from meterloom.sinks.tables import Table
+from meterloom.sinks.tables import Table, digest
 from meterloom.sources import feed_files, master_workbooks
 from meterloom.sources.feed_files import FEED_COLUMNS, LOG_COLUMNS, RESPONSE_FEED, USAGE_FEED, FeedMatcher
 from meterloom.sources.inputs import Inputs, stream_table
@@ -61,17 +62,28 @@ class LandingZone:
         self._feeds = Table(spark, f"{root}/feeds", _LANDED, partition_by=["table", "day"])
 
     def load_submissions(self, workbooks: DataFrame, profiles: DataFrame) -> DataFrame:
-        """Replace the landed submission rows by those of ``workbooks``, and return them."""
+        """Replace the landed submission rows by those of ``workbooks``, and return them.
+
+        If these very workbooks were the last to be landed, nothing is decoded or written.
+        """
+        sources = workbooks.select(F.xxhash64("path", "content")).union(profiles.select(F.xxhash64("utility")))
+
+        def decode() -> DataFrame:
+            return stage(master_workbooks.decode_master_workbooks(workbooks, profiles), "master-sheets")
+
         with temporary_staging(self._spark):
-            decoded = stage(master_workbooks.decode_master_workbooks(workbooks, profiles), "master-sheets")
-            rows, _ = side_by_side(
-                self._spark,
-                [
-                    lambda: self.submissions.replace(master_workbooks.submission_rows(decoded)),
-                    lambda: self.submission_problems.replace(master_workbooks.workbook_problems(decoded)),
-                ],
-            )
-            return rows
+            if not self.submissions.exists():
+                decoded, version = side_by_side(self._spark, [decode, lambda: digest(sources)])
+            elif (version := digest(sources)) == self._landed_version():
+                return self.submissions.read()
+            else:
+                decoded = decode()
+            tag = f"sheets_{uuid.uuid4().hex[:8]}_{version}"
+            writes = [
+                lambda: self.submissions.replace(master_workbooks.submission_rows(decoded), tag),
+                lambda: self.submission_problems.replace(master_workbooks.workbook_problems(decoded), tag),
+            ]
+            return side_by_side(self._spark, writes)[0]
 
     def feeds(self) -> LandedFeeds:
         """All that was ever landed."""
@@ -115,6 +127,11 @@ class LandingZone:
         self.availability.replace(feed_files.availability(feeds.load_log, run.profiles))
         return feeds.as_inputs(inputs), feeds
 
+    def _landed_version(self) -> str | None:
+        """The digest of the submission workbooks, if both their tables were written from them."""
+        tag = self.submissions.last_tag()
+        return tag.rpartition("_")[2] if tag == self.submission_problems.last_tag() else None
+
 
 def _to_land(files: DataFrame, matcher: FeedMatcher) -> DataFrame:
     is_log = F.isnull("row_no")

@@ -55,6 +55,10 @@ class Table:
         """Whether a write with this tag has been completed."""
         return any(commit.tag == tag for commit in self._commits())
 
+    def last_tag(self) -> str | None:
+        """The tag of the latest completed write."""
+        return next((commit.tag for commit in reversed(self._commits())), None)
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the DataFrame."""
         return self._read(self._current_commits())
@@ -220,6 +224,11 @@ class KeyedTable(Table):
         return rows
 
 
+def digest(rows: DataFrame) -> str:
+    """Hex digits that tell whether distinct rows are still the same, in whatever order. They may stand in a tag."""
+    return rows.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0] or "0"
+
+
 def _commit_number(partition_levels: int) -> Column:
     commit_folder = F.substring_index("_metadata.file_path", "/", -2 - partition_levels)
     return F.substring_index(commit_folder, "-", 1).cast("long")

@@ -12,7 +12,7 @@ from meterloom.operators.status import status_label
 from meterloom.operators.submissions import first_submissions
 from meterloom.plans.pricing_run import PricingRun
 from meterloom.settings import RunSettings
-from meterloom.sinks.tables import KeyedTable, Table
+from meterloom.sinks.tables import KeyedTable, Table, digest
 from meterloom.sources.inputs import Inputs
 from meterloom.streaming.job import StreamJob, batch_tag, first_sightings, write_batch
 from meterloom.toolkit.joins import lookup
@@ -43,7 +43,7 @@ class RosterJob(StreamJob):
     def prepare(self) -> None:
         roster = stage(first_submissions(self._run.submissions).select(*ACCOUNT, "rfp_name"), "roster")
         starts = with_profile(self._run.lookback.sheets.select("utility", "latest_day"), self._run.profiles, "acct_len")
-        basis = f"{_digest(roster)} {_digest(starts)} {self._run.settings.lookback_days} {self._last_file_date}"
+        basis = f"{digest(roster)} {digest(starts)} {self._run.settings.lookback_days} {self._last_file_date}"
         current = self._generations.read().first()
         if current is None or current.basis != basis:
             new = self.spark.sql("SELECT ? AS name, ? AS basis", [uuid.uuid4().hex[:12], basis])
@@ -191,8 +191,3 @@ class ResponseFollowUp(StreamJob):
 
     def result(self) -> DataFrame:
         return self._follow_ups.read()
-
-
-def _digest(rows: DataFrame) -> int | None:
-    """A hash of distinct rows that does not depend on their order."""
-    return rows.agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]

@@ -10,10 +10,11 @@ from meterloom.operators.decisions import with_report_paths
 from meterloom.plans.pricing_run import PricingRun
 from meterloom.plans.publishing import WORKBOOKS, Publication, ReportArchive
 from meterloom.settings import RunSettings
-from meterloom.sinks.tables import Table
-from meterloom.sources.inputs import SCHEMAS, Inputs
+from meterloom.sources.inputs import Inputs
+from meterloom.sources.master_workbooks import as_one_sheet
 from meterloom.streaming.deliveries import WorkbookLanding
 from meterloom.streaming.job import batch_tag
+from meterloom.toolkit.staging import stage
 
 
 class ReportPublishing(WorkbookLanding):
@@ -32,11 +33,10 @@ class ReportPublishing(WorkbookLanding):
         super().__init__(inputs, root)
         self.archive = ReportArchive(self.spark, root)
         self._settings = settings
-        self._submissions = Table(self.spark, f"{self.folder}/submissions", SCHEMAS["submissions"])
         self._all_seen_on: date | None = None
 
     def prepare(self) -> None:
-        self._submissions.replace(self.zone.with_submissions(self.inputs)["submissions"])
+        self.zone.load_submissions(self.inputs["master_workbooks"], self.inputs["utility_profiles"])
         self._all_seen_on = None
 
     def store(self, changes: DataFrame, batch: int) -> None:
@@ -76,4 +76,5 @@ class ReportPublishing(WorkbookLanding):
         )
 
     def _landed(self) -> Inputs:
-        return self.zone.feeds().as_inputs(self.inputs).replacing(submissions=self._submissions.read())
+        submissions = stage(as_one_sheet(self.zone.submissions.read()), "submission-sheets")
+        return self.zone.feeds().as_inputs(self.inputs).replacing(submissions=submissions)

@@ -252,3 +252,13 @@ def test_a_second_run_decodes_only_new_and_changed_files(spark, tmp_path):
     second = scan((21, "unseen", 0), (22, "changed", 1), (24, "new", 0))
     assert rows_of(second, "account") == [("changed",), ("kept",), ("new",)]
     assert re.search(r"PartitionFilters: \[[^\]]*day#", final_plan(second.where("file_date = DATE '2024-03-22'")))
+
+
+def test_unchanged_submission_workbooks_are_not_landed_again(spark, tmp_path):
+    stored, workbooks = [], {account: make_workbook({"U": [SUBMISSION_HEADER, [account]]}) for account in "12"}
+    for account in "112":
+        desk = {"path": "desk.xlsx", "content": workbooks[account]}
+        rows = files.scan_submissions(spark, write_tables(tmp_path, master_workbooks=[desk]), tmp_path / "out")
+        assert rows_of(rows, "account") == [(account,)]
+        stored.append(set(rows.inputFiles()))
+    assert stored[0] == stored[1] != stored[2]
