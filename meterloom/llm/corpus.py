@@ -14,7 +14,10 @@ from meterloom.toolkit.staging import stage, temporary_staging
 FOLDS = 5
 BROADCAST_IDS = 1_000_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -56,11 +59,16 @@ def fold(doc_id: ColumnOrName = "doc_id") -> Column:
 
 
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
-    """Stage the table that ``build`` returns, and free the shuffle files and staged tables that led to it."""
-    outside, before = copy_context(), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    """Stage the table that ``build`` returns, and free the shuffle files and staged tables that led to it.
+
+    Meanwhile Python workers get their rows in small batches, which leaves more of their memory for the work.
+    """
+    outside, before = copy_context(), {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with temporary_staging(spark):
             return outside.run(stage, build(), label)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -11,6 +11,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = B
     buckets = max(count_buckets(texts), n_rare // _RECORDS_PER_TASK)
 
     def walk() -> DataFrame:
-        common = per_worker(spark, partial(_indexed, tree.weights.where(is_common).drop("count").toArrow()))
+        commonest = tree.weights.where(is_common).drop("count").toArrow().combine_chunks()
+        common = per_worker(spark, partial(_indexed, commonest))
         walker = partial(_walk_texts, common, BloomFilter(rare, "gram"), tree.max_depth, buckets)
         return texts.mapInArrow(walker, from_arrow_schema(_WALKED))
 
@@ -87,9 +89,10 @@ def _rare_sums(lookups: DataFrame, rare: DataFrame, n_rare: int, buckets: int) -
     n_lookups = (lookups.agg(F.sum(F.octet_length("bundle"))).first()[0] or 0) // _BYTES_PER_LOOKUP
     tasks = max(max(n_lookups, n_rare) // _RECORDS_PER_TASK, lookups.sparkSession.sparkContext.defaultParallelism)
     together = max(buckets // tasks, 1)
-    questions = lookups.withColumn("bucket", F.expr(f"bucket DIV {together}")).groupBy("bucket")
-    weights = rare.select("gram", "root", "below").mapInArrow(bundle_weights, BUNDLES).groupBy("bucket")
-    answers = questions.cogroup(weights).applyInArrow(_look_up, BUNDLES)
+    questions = lookups.selectExpr(f"bucket DIV {together} AS bucket", "bundle", "true AS asks")
+    weights = rare.select("gram", "root", "below").mapInArrow(bundle_weights, BUNDLES).withColumn("asks", F.lit(False))
+    # A cogroup would do the same, but in Python workers of its own, next to those that hold the memory of the walk.
+    answers = questions.union(weights).groupBy("bucket").applyInArrow(_look_up, BUNDLES)
     return answers.groupBy("bucket").applyInArrow(_add_up, "row long, known double, root double, below double")
 
 
@@ -103,7 +106,9 @@ def _least_broadcast_count(weights: DataFrame, limit: int) -> int:
 
 
 def _indexed(weights: pa.Table) -> pd.DataFrame:
-    return weights.select(["gram", "root", "below"]).to_pandas().set_index("gram")
+    """The weights by n-gram, sharing the table's memory."""
+    gram, root, below = (weights[name].to_numpy() for name in ("gram", "root", "below"))
+    return pd.DataFrame({"root": root, "below": below}, pd.Index(gram, copy=False), copy=False)
 
 
 def _add_weights(sums: np.ndarray, owners: np.ndarray, grams: np.ndarray, weights: pd.DataFrame) -> np.ndarray:
@@ -174,9 +179,10 @@ def _by_bucket(records: np.ndarray, buckets: int, together: int = 1) -> pa.Recor
     return bundled(records, bucket_of(records[0], buckets) // together)
 
 
-def _look_up(lookups: pa.Table, weights: pa.Table) -> pa.Table:
+def _look_up(bundles: pa.Table) -> pa.Table:
     """One bucket's sums for each row, bundled by blocks of rows."""
-    (grams, rows), (known_grams, root, below) = unbundled(lookups, 2), unbundled(weights, 3)
+    grams, rows = unbundled(bundles.filter(pc.field("asks")), 2)
+    known_grams, root, below = unbundled(bundles.filter(~pc.field("asks")), 3)
     owners, distinct_rows = pd.factorize(rows, sort=True)
     sums = np.zeros((len(_SUMS), len(distinct_rows)))
     _add_weights(sums, owners, grams, pd.DataFrame({"root": root.view(float), "below": below.view(float)}, known_grams))
