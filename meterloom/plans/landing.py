@@ -21,7 +21,7 @@ from meterloom.toolkit.staging import side_by_side, stage, temporary_staging
 
 _TABLES = {USAGE_FEED: "usage_reads", RESPONSE_FEED: "account_responses"}
 _LOG_TABLE = "load_log"
-_LANDED = f"{feed_files.TYPED_SCHEMA}, table string, day date"
+_LANDED = f"{feed_files.TYPED_SCHEMA}, table string"
 
 
 class LandedFeeds(NamedTuple):
@@ -33,9 +33,7 @@ class LandedFeeds(NamedTuple):
 
     @classmethod
     def among(cls, landed: DataFrame) -> "LandedFeeds":
-        """A filter on ``file_date`` of the two feeds skips the folders of all other days."""
-        by_day = landed.withColumn("file_date", F.col("day"))
-        feeds = [by_day.where(F.col("table") == name).select(*FEED_COLUMNS[feed]) for feed, name in _TABLES.items()]
+        feeds = [landed.where(F.col("table") == name).select(*FEED_COLUMNS[feed]) for feed, name in _TABLES.items()]
         return cls(*feeds, landed.where(F.col("table") == _LOG_TABLE).select(*LOG_COLUMNS, "received_at", "header"))
 
     @property
@@ -52,6 +50,8 @@ class LandingZone:
     """The tables below ``root`` that workbooks are loaded into, and the logs of what could not be loaded.
 
     Usage rows, response rows and the load log are partitions of ``feeds``, so one write commits all three.
+    Its files are sorted by ``file_date``, so a run skips the row groups of other days. A folder per day would
+    do the same, but leave many small files.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -59,7 +59,7 @@ class LandingZone:
         self.submissions = Table(spark, f"{root}/submission_rows")
         self.submission_problems = Table(spark, f"{root}/submission_problems")
         self.availability = Table(spark, f"{root}/feed_availability")
-        self._feeds = Table(spark, f"{root}/feeds", _LANDED, partition_by=["table", "day"])
+        self._feeds = Table(spark, f"{root}/feeds", _LANDED, partition_by=["table"])
 
     def load_submissions(self, workbooks: DataFrame, profiles: DataFrame) -> DataFrame:
         """Replace the landed submission rows by those of ``workbooks``, and return them.
@@ -111,7 +111,7 @@ class LandingZone:
 
     def with_feed_streams(self, inputs: Inputs) -> Inputs:
         """Inputs whose two feeds are streams of the rows appended here, to chain other jobs to the landing."""
-        folders = {name: f"{self._feeds.appended_folders()}/table={name}/day=*" for name in _TABLES.values()}
+        folders = {name: f"{self._feeds.appended_folders()}/table={name}" for name in _TABLES.values()}
         return inputs.replacing(**{name: stream_table(self._spark, name, folders[name]) for name in folders})
 
     def load_for_run(
@@ -134,12 +134,11 @@ class LandingZone:
 
 
 def _to_land(files: DataFrame, matcher: FeedMatcher) -> DataFrame:
-    is_log = F.isnull("row_no")
-    table = F.when(is_log, _LOG_TABLE)
+    table = F.when(F.isnull("row_no"), _LOG_TABLE)
     for feed, name in _TABLES.items():
         table = table.when(F.col("feed") == feed, name)
-    partitions = {"table": table, "day": F.when(~is_log, F.col("file_date"))}
-    return feed_files.with_typed_cells(matcher.decode(files)).withColumns(partitions)
+    rows = feed_files.with_typed_cells(matcher.decode(files)).withColumn("table", table)
+    return rows.sortWithinPartitions("table", "file_date")
 
 
 def _file_version() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterloom.toolkit.folders import create_marker, list_names, literal_path, rename, size_in_bytes
+from meterloom.toolkit.folders import NO_SUCCESS_FILE, create_marker, list_names, literal_path, rename, size_in_bytes
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import last_by
 
@@ -116,7 +116,8 @@ class Table:
         if tag and (unmarked := self._whole_attempt_at(commit)):
             commit = unmarked
         else:
-            rows.write.parquet(f"{self.path}/_{commit.attempt}", partitionBy=self._partition_by or None)
+            writer = rows.write.options(**NO_SUCCESS_FILE)
+            writer.parquet(f"{self.path}/_{commit.attempt}", partitionBy=self._partition_by or None)
             rename(self.spark, f"{self.path}/_{commit.attempt}", f"{self.path}/{commit.name}")
         create_marker(self.spark, f"{self.path}/_commits/{commit.name}")
         return self._read([commit])
@@ -131,8 +132,8 @@ class Table:
         return next((found for found in attempts if found.name in names and f"_{found.attempt}" not in names), None)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing keeps every task from writing a small file into every partition."""
-        return rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        """The rows as they are to be spread over files."""
+        return rows
 
 
 class KeyedTable(Table):

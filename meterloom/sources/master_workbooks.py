@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterloom.sources.workbooks import UNREADABLE, cell, decode_sheets, sheet_log, sheet_rows, spread_files
-from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.joins import SMALL_TABLE_ROWS, lookup, small_table
 from meterloom.toolkit.ordering import number_rows
 
 # The headers that every submission sheet must have.
@@ -44,7 +44,9 @@ def workbook_problems(decoded: DataFrame) -> DataFrame:
 
 def as_one_sheet(rows: DataFrame) -> DataFrame:
     """Rows like those of ``submissions``: ``row_no`` runs on from one workbook to the next, in path order."""
-    books = number_rows(rows.select("utility", "path").distinct(), ["utility"], ["path"], "book_no")
+    sheets = small_table(rows.select("utility", "path").distinct())
+    at_most = SMALL_TABLE_ROWS if sheets.isLocal() else None
+    books = number_rows(sheets, ["utility"], ["path"], "book_no", largest_group=at_most)
     row_no = F.col("book_no") * _ROW_NUMBERS_PER_WORKBOOK + F.col("row_no")
     return lookup(rows, books, ["utility", "path"]).select(
         "utility", row_no.alias("row_no"), *SUBMISSION_HEADERS.values()

@@ -171,7 +171,7 @@ class ResponseFollowUp(StreamJob):
         return first_sightings(feed_rows_with_accounts(both, self.inputs["utility_profiles"]))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        new = write_batch(self._sightings, changes, batch_tag(batch))
+        new = write_batch(self._sightings, changes.hint("rebalance", "file_date"), batch_tag(batch))
         shifts = [timedelta(days) for days in range(-FOLLOW_UP_DAYS, FOLLOW_UP_DAYS + 1)]
         days = {day + shift for (day,) in new.select("file_date").distinct().collect() for shift in shifts}
         nearby = self._sightings.read().where(F.col("file_date").isin(sorted(days)))

@@ -16,7 +16,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from meterloom.toolkit.folders import hadoop_path, new_shared_folder
+from meterloom.toolkit.folders import NO_SUCCESS_FILE, hadoop_path, new_shared_folder
 
 _staged_in_block: ContextVar[list[str] | None] = ContextVar("staged_in_block", default=None)
 
@@ -30,7 +30,7 @@ def stage(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Dat
     folder = new_shared_folder(spark, f"staged-{label}")
     if (folders := _staged_in_block.get()) is not None:
         folders.append(folder)
-    rows.write.parquet(folder)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(folder)
     if folders is None:
         filesystem, location = hadoop_path(spark, folder)
         filesystem.deleteOnExit(location)

@@ -1,4 +1,3 @@
-import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -234,7 +233,7 @@ def test_the_job_from_workbooks_equals_the_job_on_their_rows(spark, data_dir, pl
     assert len(list(tmp_path.rglob("*.xlsx"))) == expected["decision"].to_pylist().count("publish") > 0
 
 
-def test_a_second_run_decodes_only_new_and_changed_files(spark, tmp_path):
+def test_a_second_run_decodes_only_new_and_changed_files(spark, tmp_path, set_conf):
     def scan(*feed_files: tuple[int, str, int]):
         rows = [
             {
@@ -251,7 +250,8 @@ def test_a_second_run_decodes_only_new_and_changed_files(spark, tmp_path):
     # The first file's new content would show if it were decoded again.
     second = scan((21, "unseen", 0), (22, "changed", 1), (24, "new", 0))
     assert rows_of(second, "account") == [("changed",), ("kept",), ("new",)]
-    assert re.search(r"PartitionFilters: \[[^\]]*day#", final_plan(second.where("file_date = DATE '2024-03-22'")))
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    assert "EqualTo(file_date,2024-03-22)" in final_plan(second.where("file_date = DATE '2024-03-22'"))
 
 
 def test_unchanged_submission_workbooks_are_not_landed_again(spark, tmp_path):
