@@ -15,7 +15,6 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterloom.functions import ColumnOrName
 from meterloom.llm.corpus import identified_texts, or_empty
-from meterloom.llm.tasks import SLICE_BYTES, Memo, per_worker, run_starts, text_slices
+from meterloom.llm.tasks import SLICE_BYTES, Memo, per_worker, run_starts, spans_by_weight, text_slices
 from meterloom.llm.words import Ragged, bare_texts, shingles, spaced_words
 from meterloom.toolkit.staging import stage
 
@@ -129,12 +128,12 @@ class Scorer:
         return [len(self._ordinary.compress(word)) - len(self._toxic.compress(word)) for word in padded]
 
     def advantages_in(self, words: "_Words") -> Ragged:
-        known = np.array(self._known_advantages(words.vocabulary), np.int32)
+        known = np.array(self._known_advantages(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), np.int32)
         return Ragged(known[words.texts.values], words.texts.offsets)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         price, window = self._model.switch_price, self._model.window_words
-        parts = map(self.advantages_in, _split(texts))
+        parts = map(self.advantages_in, _split(texts, 4 * SLICE_BYTES))
         savings = np.concatenate([[], *(best_savings(part, price, window) for part in parts)])
         return savings / (savings + self._model.threshold)
 
@@ -154,10 +153,12 @@ def best_savings(advantages: Ragged, switch_price: int, window_words: int) -> np
 def fit(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
     """Calibrate on a quarter of the texts with dictionaries from the rest, then train on all of them."""
     training, calibration = [], []
-    for texts in map(_without_near_copies, (toxic, ordinary)):
-        held_out = np.arange(len(texts)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
-        training.append(list(_split(texts.filter(~held_out))))
-        calibration.append(list(_split(texts.filter(held_out))))
+    for texts in (toxic, ordinary):
+        originals = _originals(texts)
+        held_out = np.arange(len(originals)) % _CALIBRATION_SHARE == _CALIBRATION_SHARE - 1
+        for parts, chosen in ((training, originals[~held_out]), (calibration, originals[held_out])):
+            spans = spans_by_weight(pc.binary_length(texts).to_numpy()[chosen], SLICE_BYTES)
+            parts.append([words for start, end in spans for words in _split(texts.take(chosen[start:end]))])
     if not all(training):
         return ToxicityModel(b"", b"")
     model = _train_dictionaries(*(some + others for some, others in zip(training, calibration)))
@@ -170,20 +171,19 @@ def fit(toxic: pa.Array, ordinary: pa.Array) -> ToxicityModel:
 class _Words(NamedTuple):
     """Some texts, as positions in their ``vocabulary``."""
 
-    vocabulary: list[bytes]
+    vocabulary: pa.Array
     texts: Ragged
 
 
-def _split(texts: pa.Array) -> Iterator[_Words]:
-    for rows in text_slices(pa.table({"text": texts}).to_batches(), 4 * SLICE_BYTES):
+def _split(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[_Words]:
+    for rows in text_slices(pa.table({"text": texts}).to_batches(), slice_bytes):
         lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pa.array(bare_texts(rows["text"]), pa.string())))
         words = lists.flatten().cast(pa.binary()).dictionary_encode()
-        vocabulary = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        yield _Words(vocabulary, Ragged(words.indices.to_numpy(), lists.offsets.to_numpy()))
+        yield _Words(words.dictionary, Ragged(words.indices.to_numpy(), lists.offsets.to_numpy()))
 
 
-def _without_near_copies(texts: pa.Array) -> pa.Array:
-    """Otherwise every rare word of a much copied document would look like a mark of its class."""
+def _originals(texts: pa.Array) -> np.ndarray:
+    """The texts that are no near copy of an earlier one. Copies would make their rare words look like marks."""
     seen, keep = set(), []
     for rows in text_slices(pa.table({"text": texts}).to_batches()):
         hashes = shingles(spaced_words(rows["text"]), 3)
@@ -191,55 +191,64 @@ def _without_near_copies(texts: pa.Array) -> pa.Array:
             sketch = set(np.sort(hashes.of(text))[:_SKETCH_SHINGLES].tolist())
             keep.append(2 * len(sketch & seen) < len(sketch))
             seen |= sketch
-    return texts.filter(pa.array(keep, pa.bool_()))
+    return np.flatnonzero(keep)
 
 
 def _train_dictionaries(toxic: list[_Words], ordinary: list[_Words]) -> ToxicityModel:
-    in_toxic, in_ordinary = _documents_per_word(toxic), _documents_per_word(ordinary)
-    marks = _distinctive_words(in_toxic, in_ordinary)
-    everyday = in_ordinary.index[~in_ordinary.index.isin(marks)].tolist()
-    model = ToxicityModel(_train_dictionary(marks) + _joined(marks), _train_dictionary(everyday[:_COMMON_WORDS]))
+    words, counts = _documents_per_word(toxic, ordinary)
+    is_mark = _are_distinctive(words, counts)
+    marks, everyday = _commonest_first(words, counts[0] * is_mark), _commonest_first(words, counts[1] * ~is_mark)
+    toxic_dictionary = _train_dictionary(marks.to_pylist()) + _joined(marks.to_pylist())
+    model = ToxicityModel(toxic_dictionary, _train_dictionary(everyday[:_COMMON_WORDS].to_pylist()))
 
     # The ordinary dictionary also gets the everyday words that the toxic one would otherwise win.
-    stems, endings = {word[:_STEM_BYTES] for word in marks}, {word[-_STEM_BYTES:] for word in marks}
-    suspects = everyday[:_COMMON_WORDS] + [
-        word for word in everyday[_COMMON_WORDS:] if word[:_STEM_BYTES] in stems or word[-_STEM_BYTES:] in endings
-    ]
+    is_suspect = np.arange(len(everyday)) < _COMMON_WORDS
+    for part in (_stems, _endings):
+        is_suspect |= pc.is_in(part(everyday), part(marks)).to_numpy(zero_copy_only=False)
+    suspects = everyday.filter(is_suspect).to_pylist()
     lookalikes = [word for word, advantage in zip(suspects, Scorer(model).advantages(suspects)) if advantage > 0]
     return replace(model, ordinary_dictionary=model.ordinary_dictionary + _joined(lookalikes))
 
 
-def _documents_per_word(parts: list[_Words]) -> pd.Series:
-    """In how many documents each word occurs, commonest first."""
-    tables = []
-    for vocabulary, texts in parts:
+def _documents_per_word(*classes: list[_Words]) -> tuple[pa.Array, np.ndarray]:
+    """All words, and for each class a row that tells in how many of its documents each word occurs."""
+    parts = [(label, part) for label, of_class in enumerate(classes) for part in of_class]
+    merged = pa.concat_arrays([part.vocabulary for _, part in parts]).dictionary_encode()
+    counts, places = np.zeros((len(classes), len(merged.dictionary)), np.int64), merged.indices.to_numpy()
+    for label, (vocabulary, texts) in parts:
         pairs = np.sort(texts.owners * len(vocabulary) + texts.values)
-        counts = np.bincount(pairs[run_starts(pairs)] % len(vocabulary), minlength=len(vocabulary))
-        tables.append(pa.table({"word": pa.array(vocabulary, pa.binary()), "docs": counts}))
-    totals = pa.concat_tables(tables).filter(pc.field("word") != b"").group_by("word").aggregate([("docs", "sum")])
-    totals = totals.sort_by([("docs_sum", "descending"), ("word", "ascending")])
-    return pd.Series(totals["docs_sum"].to_numpy(), pd.Index(totals["word"].to_pylist(), dtype=object))
-
-
-def _distinctive_words(in_toxic: pd.Series, in_ordinary: pd.Series) -> list[bytes]:
-    """The words that are significantly toxic, and rarer ones that are only toxic and have such a stem."""
-    if in_toxic.empty or in_ordinary.empty:
-        return []
-    share = in_toxic.sum() / (in_toxic.sum() + in_ordinary.sum())
-
-    def significant(toxic: pd.Series, ordinary: pd.Series) -> pd.Series:
-        ordinary = ordinary.reindex(toxic.index, fill_value=0)
-        both = toxic + ordinary
-        evidence = toxic * np.log(toxic / (both * share)) + ordinary * np.log(ordinary.clip(1) / (both * (1 - share)))
+        np.add.at(counts[label], places[pairs[run_starts(pairs)] % len(vocabulary)], 1)
+        places = places[len(vocabulary) :]
+    return merged.dictionary, counts * (pc.binary_length(merged.dictionary).to_numpy() > 0)
+
+
+def _are_distinctive(words: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """Whether each word is significantly toxic, or is rarer but only toxic and has such a stem."""
+    if not counts.any(axis=1).all():
+        return np.zeros(len(words), bool)
+    share = counts[0].sum() / counts.sum()
+
+    def significant(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+        both = np.maximum(toxic + ordinary, 1)
+        evidence = sum(n * np.log(n.clip(1) / (both * rate)) for n, rate in ((toxic, share), (ordinary, 1 - share)))
         return (toxic * (1 - share) >= _MIN_RATE_RATIO * ordinary * share) & (evidence >= _MIN_EVIDENCE)
 
-    def stems(counts: pd.Series) -> pd.Index:
-        return pd.Index([word[:_STEM_BYTES] for word in counts.index], dtype=object)
+    stems = _stems(words).dictionary_encode().indices.to_numpy()
+    has_toxic_stem = significant(*(np.bincount(stems, of_class) for of_class in counts))[stems]
+    return significant(*counts) | (counts[0] > 1) & (counts[1] == 0) & has_toxic_stem
+
+
+def _commonest_first(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    occurring = pa.table({"word": words, "count": counts}).filter(counts > 0)
+    return occurring.sort_by([("count", "descending"), ("word", "ascending")])["word"].combine_chunks()
+
+
+def _stems(words: pa.Array) -> pa.Array:
+    return pc.binary_slice(words, 0, _STEM_BYTES)
+
 
-    toxic_stem = significant(*(counts.groupby(stems(counts), sort=False).sum() for counts in (in_toxic, in_ordinary)))
-    only_toxic = (in_toxic > 1) & ~in_toxic.index.isin(in_ordinary.index)
-    chosen = significant(in_toxic, in_ordinary) | only_toxic & toxic_stem.reindex(stems(in_toxic)).to_numpy()
-    return in_toxic.index[chosen].tolist()
+def _endings(words: pa.Array) -> pa.Array:
+    return _stems(pc.binary_reverse(words))
 
 
 def _train_dictionary(words: list[bytes]) -> bytes:
