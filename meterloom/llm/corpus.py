@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from contextvars import copy_context
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from meterloom.functions import ColumnOrName, as_column
@@ -41,15 +41,36 @@ def without_ids(docs: DataFrame, unwanted: DataFrame, broadcast_ids: int = BROAD
     Up to ``broadcast_ids`` unwanted ids are broadcast, so that no text moves. More take a shuffle.
     """
     ids = stage(unwanted.select("doc_id").distinct(), "unwanted-ids")
-    wrapped = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    if ids.count() <= broadcast_ids:
-        ids = F.broadcast(ids)
-    return lookup(wrapped, ids, ["doc_id"], "left_anti").select("row.*")
+    return _filter_by_id(docs, F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "left_anti")
+
+
+def merge_repeated_ids(
+    docs: DataFrame, merge: Callable[[GroupedData], DataFrame], broadcast_ids: int = BROADCAST_IDS
+) -> DataFrame:
+    """``docs``, with the rows that share a ``doc_id`` replaced by what ``merge`` aggregates from their groups.
+
+    Ids alone tell which rows those are. They are aggregated within their tasks first, so an id may have any
+    number of rows, and no other text moves unless over ``broadcast_ids`` ids repeat. Rows without an id go.
+    """
+    single, repeated = _split_off_repeated_ids(docs, broadcast_ids)
+    return single if repeated is None else single.unionByName(merge(repeated.groupBy("doc_id")))
+
+
+def counted_texts(docs: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Each distinct row of ``identified_texts`` with its ``repeats``, at the cost of ``merge_repeated_ids``."""
+    single, repeated = _split_off_repeated_ids(identified_texts(docs), broadcast_ids)
+    once = single.withColumn("repeats", F.lit(1).cast("long"))
+    return once if repeated is None else once.union(repeated.groupBy("doc_id", "text").count())
+
+
+def row_bytes() -> Column:
+    """What a row weighs in a task: the bytes of its ``text``, and 64 for the rest."""
+    return F.octet_length("text").cast("long") + 64
 
 
 def count_parts(texts: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of about ``part_bytes`` the texts fall. A row's own overhead counts as 64 bytes."""
-    (total,) = texts.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()
+    """Into how many parts of about ``part_bytes`` the texts fall."""
+    (total,) = texts.agg(F.sum(row_bytes())).first()
     return max(1, -(-(total or 0) // part_bytes))
 
 
@@ -72,3 +93,20 @@ def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame], label: st
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def _split_off_repeated_ids(docs: DataFrame, broadcast_ids: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that have an id of their own, and those that share one, if there are any."""
+    identified = docs.where(F.isnotnull("doc_id"))
+    ids = stage(identified.select("doc_id").groupBy("doc_id").count().where("count > 1").drop("count"), "repeated-ids")
+    if not (n_ids := ids.count()):
+        return identified, None
+    if n_ids <= broadcast_ids:
+        ids = F.broadcast(ids)
+    return _filter_by_id(docs, ids, "left_anti"), _filter_by_id(docs, ids, "left_semi")
+
+
+def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Rows travel as one struct, so that no column of theirs clashes with those of the join."""
+    wrapped = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    return lookup(wrapped, ids, ["doc_id"], how).select("row.*")

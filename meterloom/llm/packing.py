@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterloom.llm.corpus import count_parts, identified_texts
+from meterloom.llm.corpus import count_parts, counted_texts, identified_texts, row_bytes
 from meterloom.llm.tokenization import shared_encoder
 
 POOL_BYTES = 4 << 20
@@ -56,21 +56,21 @@ def pack_documents(
     The columns are ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``sequence_id``, ``offset``, the
     piece's ``cost``, and its ``ids`` as little-endian 32-bit integers.
 
-    Documents are dealt by hash into pools of about ``pool_bytes``, in the job's only shuffle. Each pool is
+    Documents are dealt by hash into pools of about ``pool_bytes``, which shuffles texts once. Each pool is
     tokenized and then packed by ``balance``, and needs less than one sequence of padding. The result does
     not depend on how the input is partitioned.
 
     A null or empty text is just ``end_id``. Rows without an id are left out, a repeated row is packed
-    each time, and an empty table gives no pieces.
+    each time, in as many pools as that takes, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token.")
-    texts = identified_texts(docs)
-    pools = count_parts(texts, pool_bytes)
+    pools = count_parts(identified_texts(docs), pool_bytes)
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        members = sorted(zip(pool["doc_id"].to_pylist(), encoder().encode(pool["text"])))
+        encoded = zip(pool["doc_id"].to_pylist(), encoder().encode(pool["text"]), pool["repeats"].to_pylist())
+        members = sorted((doc_id, ids) for doc_id, ids, repeats in encoded for _ in range(repeats))
         lengths = [len(ids) // _ID_BYTES for _, ids in members]
         pool_number, pieces = key[0].as_py(), []
         for document, start, length, sequence, offset in balance(lengths, capacity, cost):
@@ -89,8 +89,19 @@ def pack_documents(
             )
         return pa.Table.from_pylist(sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"])))
 
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
-    return pooled.groupBy("pool").applyInArrow(pack_pool, _PIECE)
+    return _deal(counted_texts(docs), pools, pool_bytes).groupBy("pool").applyInArrow(pack_pool, _PIECE)
+
+
+def _deal(texts: DataFrame, pools: int, pool_bytes: int) -> DataFrame:
+    """Give each row a ``pool``. Its ``repeats`` go in shares of at most a pool's size to consecutive pools."""
+    share = F.greatest(F.floor(pool_bytes / row_bytes()), F.lit(1))
+    still_to_deal = F.posexplode(F.sequence("repeats", F.lit(1), -share)).alias("step", "left")
+    return texts.select("doc_id", "text", still_to_deal).select(
+        "doc_id",
+        "text",
+        F.least("left", share).alias("repeats"),
+        ((F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)) + F.col("step")) % pools).alias("pool"),
+    )
 
 
 def balance(lengths: Sequence[int], capacity: int, cost: AttentionCost) -> Iterator[Placement]:

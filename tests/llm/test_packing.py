@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 
@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
+from meterloom.llm.corpus import count_parts
 from meterloom.llm.packing import AttentionCost, assemble_sequences, balance, pack_documents
 from meterloom.llm.queries import PACKING_VOCABULARY, STORE_VOCABULARY
 from meterloom.llm.tokenization import DocumentEncoder, tokenizer_file
@@ -90,5 +91,17 @@ def test_sequences_hold_exactly_the_ids_of_all_documents(spark):
     assert rows_of(pack_documents(docs.repartition(2), vocabulary, 0, capacity=64, pool_bytes=50_000)) == rows_of(table)
 
 
+def test_a_row_that_fills_most_of_the_table_is_spread_over_the_pools(spark):
+    repeated = text(0, 12)
+    docs = documents(spark, [(0, repeated)] * 1_003 + [(number, text(number, 12)) for number in range(1, 500)])
+    pieces = pack_documents(docs, tokenizer_file(PACKING_VOCABULARY), 0, capacity=64, pool_bytes=20_000)
+    pools, in_pool, of_document = count_parts(docs, 20_000), Counter(), Counter()
+    for doc_id, sequence_id, length in rows_of(pieces, "doc_id", "sequence_id", "length"):
+        in_pool[sequence_id % pools] += length
+        of_document[doc_id] += length
+    assert len(of_document) == 500 and of_document[0] == 1_003 * len(library_ids(PACKING_VOCABULARY, repeated, 0))
+    assert pools >= 10 and max(in_pool.values()) < 2 * in_pool.total() / pools
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(PACKING_VOCABULARY), 0).isEmpty()
