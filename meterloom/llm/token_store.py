@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.llm.corpus import count_parts, identified_texts
+from meterloom.llm.corpus import count_parts, identified_texts, merge_repeated_ids
 from meterloom.llm.perfect_hash import PerfectHash
 from meterloom.llm.tasks import SLICE_BYTES, runs, spans_by_weight, text_slices
 from meterloom.llm.tokenization import narrowest_id_type, shared_encoder
@@ -58,9 +58,10 @@ def write_token_store(
     A null or empty text is stored as just ``end_id``, and rows without an id are left out. Of rows that
     share an id, the one with the least text is stored. An empty table gives an empty store.
     """
-    spark, texts = docs.sparkSession, identified_texts(docs)
+    spark = docs.sparkSession
     if exists(spark, f"{folder}/keys"):
         raise FileExistsError(f"{folder} already holds a token store.")
+    texts = merge_repeated_ids(identified_texts(docs), lambda rows: rows.agg(F.min("text").alias("text")))
     uri, id_type = full_uri(spark, folder), narrowest_id_type(tokenizer_path, end_id)
     shards = shards or max(shuffle_partitions(spark), count_parts(texts, SHARD_TEXT_BYTES))
 
@@ -163,18 +164,17 @@ def _write_ids(texts: DataFrame, uri: str, shards: int, tokenizer_path: str, end
     schema = pa.schema({"doc_id": pa.int64(), "shard": pa.int32(), "offset": pa.int64(), "n_tokens": pa.int64()})
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, offset, previous_id = TaskContext.get().partitionId(), 0, None
+        shard, offset = TaskContext.get().partitionId(), 0
         with _creating(uri, _ids_file(shard)) as file:
             for rows in text_slices(batches, 4 * SLICE_BYTES):
                 places = []
                 for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder().encode(rows["text"])):
-                    if doc_id != previous_id:
-                        n_tokens = file.write(ids) // width
-                        places.append({"doc_id": doc_id, "shard": shard, "offset": offset, "n_tokens": n_tokens})
-                        offset, previous_id = offset + n_tokens, doc_id
+                    n_tokens = file.write(ids) // width
+                    places.append({"doc_id": doc_id, "shard": shard, "offset": offset, "n_tokens": n_tokens})
+                    offset += n_tokens
                 yield pa.RecordBatch.from_pylist(places, schema)
 
-    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     return ordered.mapInArrow(write_shard, _PLACES)
 
 
