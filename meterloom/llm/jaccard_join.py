@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterloom.llm.bloom import BloomFilter
 from meterloom.llm.cliques import clique_links, mark_cliques, shingle_arrays
-from meterloom.llm.corpus import identified_texts, stage_outcome, without_ids
+from meterloom.llm.corpus import identified_texts, merge_repeated_ids, or_empty, stage_outcome, without_ids
 from meterloom.llm.minhash import SIGNATURE_TYPE, JaccardRules, plausible, signatures
 from meterloom.llm.tasks import runs, spans_by_weight, text_slices, whole_groups
 from meterloom.llm.words import BASE, mix, shingles, spaced_words
@@ -83,11 +83,9 @@ def jaccard_join(docs: DataFrame, rules: JaccardRules = JaccardRules(), block_te
 def drop_near_duplicates(docs: DataFrame, rules: JaccardRules = JaccardRules()) -> DataFrame:
     """One unchanged row of each class: the one with the least ``doc_id``. Rows without an id go."""
     kept = without_ids(docs, jaccard_join(docs, rules).where("doc_id != class_id"))
-    if docs.select("doc_id").groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    compared_text = F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")))
+    compared_text = F.xxhash64(F.col("doc_id").cast("long"), or_empty("text"))
     first = F.min_by(F.struct("*"), F.struct(compared_text, F.to_json(F.struct("*"))))
-    return kept.groupBy("doc_id").agg(first.alias("first")).select("first.*")
+    return merge_repeated_ids(kept, lambda rows: rows.agg(first.alias("first")).select("first.*"))
 
 
 def _sign(rules: JaccardRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
