@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.llm.corpus import identified_texts
+from meterloom.session import shuffle_partitions
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.staging import stage
 
@@ -15,6 +16,7 @@ PAGE_BYTES = 1 << 16
 
 _PAGES_PER_FETCH = 64
 _PAGES_KEPT = 4096
+_SLOTS_PER_RUN = 100_000
 
 
 def assign_shards(docs: DataFrame, shards: int, page_bytes: int = PAGE_BYTES) -> DataFrame:
@@ -37,11 +39,8 @@ def assign_shards(docs: DataFrame, shards: int, page_bytes: int = PAGE_BYTES) ->
     at_cuts = rows.where(F.col("position").isin(cuts)).select("position", "rank").collect()
     first_ranks = F.lit([rank for _, rank in sorted(at_cuts)]).cast("array<long>")
     shard = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: cut <= F.col("position"))) - 1
-    first_slot = F.col("rank") - first_ranks[F.col("shard")]
-    slots = F.explode(F.sequence(first_slot, first_slot + F.col("repeats") - 1))
-    return rows.withColumn("shard", shard).select(
-        "doc_id", "size", "text_crc32", "text_sha256", "shard", slots.alias("slot")
-    )
+    placed = rows.withColumn("shard", shard).withColumn("slot", F.col("rank") - first_ranks[F.col("shard")])
+    return _one_row_per_repeat(placed.select("doc_id", "size", "text_crc32", "text_sha256", "shard", "slot", "repeats"))
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int) -> None:
@@ -160,6 +159,15 @@ class _GroupBoundaries:
             self._pages[page] = starts[max(first - 1, 0) : end]
 
 
+def _one_row_per_repeat(rows: DataFrame) -> DataFrame:
+    """Give the ``repeats`` of each row the slots from its own on. Many repeats are numbered in runs, by many tasks."""
+    repeated = rows.where("repeats > 1").withColumn("last", F.col("slot") + F.col("repeats") - 1)
+    runs = repeated.withColumn("slot", F.explode(F.sequence("slot", "last", F.lit(_SLOTS_PER_RUN))))
+    dealt = runs.repartition(shuffle_partitions(rows.sparkSession), "shard", "slot")
+    slots = F.explode(F.sequence("slot", F.least(F.col("slot") + _SLOTS_PER_RUN - 1, "last")))
+    return rows.where("repeats = 1").unionByName(dealt.withColumn("slot", slots).drop("last")).drop("repeats")
+
+
 def _digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 

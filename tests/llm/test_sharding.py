@@ -7,6 +7,7 @@ from itertools import accumulate
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from meterloom.llm.sharding import assign_shards, smallest_capacity, write_shards
 from tests.llm.support import ODD_ROWS, documents, text
@@ -56,6 +57,14 @@ def test_shards_are_contiguous_optimal_and_keep_equal_texts_together(spark, rows
     assert max(loads.values()) == best_largest_piece(group_sizes, 6)
 
 
+def test_a_row_that_repeats_very_often_is_numbered_by_several_tasks(spark):
+    repeats = 450_001
+    result = assign_shards(spark.range(repeats).selectExpr("1 AS doc_id", "'a' AS text"), 2)
+    placed = result.select("slot", F.spark_partition_id().alias("task")).toArrow()
+    assert sorted(placed["slot"].to_pylist()) == list(range(repeats))
+    assert len(placed["task"].unique()) > 1
+
+
 def test_shards_are_written_with_their_texts(spark, tmp_path):
     write_shards(documents(spark, [(1, "aaaa"), (2, "bbbbbbbbb"), (3, "aaaa"), (3, "aaaa")]), str(tmp_path / "out"), 2)
     stored = rows_of(spark.read.parquet(str(tmp_path / "out")), "shard", "slot", "doc_id", "text")
