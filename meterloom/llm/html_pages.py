@@ -25,6 +25,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 _BLOCK_TAGS = LAYOUT_TAGS | PROSE_TAGS | FURNITURE_TAGS
+_ARTICLE_TAGS = ("article", "main")
 _CELLS, _TERMS = {"td", "th"}, {"dt", "dd"}
 _ENDED_BY = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 _MARKUP = re.compile(
@@ -39,7 +40,6 @@ _LETTERS = re.compile("[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none")
 # Fewer pages than this can share a sentence or a number of paragraphs by chance.
 _PAGES_BEYOND_CHANCE = 5
-_HEADLINE_BONUS = 4
 
 
 class TemplateToken(NamedTuple):
@@ -55,7 +55,10 @@ Template = Mapping[int, TemplateToken]
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``family`` hashes the path from the root; ``token`` also tells the element from its like siblings."""
+    """``family`` hashes the path from the root; ``token`` also tells the element from its like siblings.
+
+    ``frame`` is the element itself or, for prose, the nearest element around it that is not prose.
+    """
 
     tag: str
     family: int
@@ -64,10 +67,15 @@ class Element:
     furniture: bool = False
     in_article: bool = False
     repeated_prose: bool = False
+    frame: "Element" = field(init=False)
     children: list["Element"] = field(default_factory=list)
     chars: int = 0
     holds_headline: bool = False
     holds_article: bool = False
+    holds_prose: bool = False
+
+    def __post_init__(self) -> None:
+        self.frame = self.parent.frame if self.tag in PROSE_TAGS else self
 
 
 class Block(NamedTuple):
@@ -76,6 +84,10 @@ class Block(NamedTuple):
     text: str
     unlinked_chars: int
 
+    @property
+    def mostly_links(self) -> bool:
+        return 5 * self.unlinked_chars < len(self.text)
+
 
 class Page:
     """A parsed page. ``tokens`` are hashes of its start tags, blocks of text and end tags, each in its role."""
@@ -104,63 +116,72 @@ class Page:
         self._add_up(block for block in self.blocks if not (block.element.furniture or block.token in constant_tokens))
 
     def main_text(self, template: Template) -> str:
-        """The blocks in the main slot that are not part of the template, after the headline."""
+        """The blocks of all slots in the article's container, in page order, without template and furniture."""
         self.weigh(template)
-        if template and not self.elements[0].chars:
+        root = container = self.elements[0]
+        if template and not root.chars:
             return self.main_text({})
-        slot = self.elements[0]
-        while inner := self._inner_slot(slot, template):
-            slot = inner
-        inside = {slot}
-        for element in self.elements:
+        blocks = [block for block in self.blocks if not block.element.furniture]
+        slots = {block.element.frame for block in blocks if not (block.token in template or block.mostly_links)}
+        while inner := self._inner_container(container, slots, template):
+            container = inner
+
+        filled, inside, amid_text = set(slots), {container}, set()
+        for element in reversed(self.elements[1:]):
+            if element in filled:
+                filled.add(element.parent)
+        for element in self.elements[1:]:
             if element.parent in inside:
                 inside.add(element)
+            is_part = element.parent is container and element in filled
+            if is_part or element in slots or element.tag in _ARTICLE_TAGS or element.parent in amid_text:
+                amid_text.add(element)
+
+        def is_boilerplate(block: Block) -> bool:
+            element = block.element
+            if known := template.get(block.token):
+                is_label = element.tag in LAYOUT_TAGS and element is not container and element not in slots
+                return known.pages >= _PAGES_BEYOND_CHANCE or is_label
+            if not block.mostly_links or element.tag not in {"li", *LAYOUT_TAGS}:
+                return False
+            menu = element.parent if element.tag == "li" else element
+            return menu.token in template or element not in amid_text
+
+        return "\n\n".join(block.text for block in blocks if block.element in inside and not is_boilerplate(block))
 
-        headline, kept = [], []
-        for block in self.blocks:
-            if block.element.furniture or self._is_boilerplate(block, slot, template):
-                continue
-            if block.element in inside:
-                kept.append(block.text)
-            elif block.element.tag == "h1" and not (kept or slot.holds_headline or block.token in template):
-                headline = [block.text]
-        return "\n\n".join(headline + kept)
+    @staticmethod
+    def _inner_container(outer: Element, slots: set[Element], template: Template) -> Element | None:
+        """The child that holds the headline and all of the body, or None if they are spread over ``outer``.
 
-    def _inner_slot(self, slot: Element, template: Template) -> Element | None:
-        """The one child that holds the article, or None if the article is spread over the slot itself."""
+        Text stays outside in two cases only: the markup declares the article to be elsewhere, or it is a lone
+        box of bare text, such as a teaser, after an article that is written in paragraphs.
+        """
 
         def weight(element: Element) -> float:
             usual = template[element.token].mean_chars if element.token in template else element.chars
-            return element.chars**0.25 * usual**0.75 * (_HEADLINE_BONUS if element.holds_headline else 1)
+            return element.chars**0.25 * usual**0.75
 
-        frames = [child for child in slot.children if child.chars and child.tag not in PROSE_TAGS]
-        if slot.tag == "article" or not frames:
+        frames = [child for child in outer.children if child.chars and child.tag not in PROSE_TAGS]
+        if outer.tag == "article" or not frames:
             return None
-        articles = [frame for frame in frames if frame.holds_article and frame.holds_headline >= slot.holds_headline]
-        if articles:
-            return max(articles, key=weight)
-
-        best = max(frames, key=weight)
-        headlines = [child for child in slot.children if child.tag == "h1"]
-        prose = slot.chars - sum(child.chars for child in frames + headlines)
-        if prose and not best.holds_headline and (headlines or 4 * prose > best.chars):
+        body = max(frames, key=weight)
+        marked = [frame for frame in frames if frame.holds_article]
+        if marked:
+            if any(frame.tag == "main" for frame in marked):
+                marked = [frame for frame in marked if frame.tag == "main" or frame.holds_headline]
+            first, *further = marked
+            if outer.holds_headline:
+                is_whole = first.holds_headline and (first.holds_prose or first is body)
+            else:
+                is_whole = first is body and outer.tag != "main"
+            return first if is_whole and not further else None
+
+        if outer.tag == "main" or outer in slots or outer.holds_headline > body.holds_headline:
             return None
-        alike = [frame for frame in frames if frame.family == best.family]
-        if len(alike) == 1:
-            return best
-        known = template.get(best.token)
-        is_frame = known and known.fixed_in_number and (best.children or known.pages >= _PAGES_BEYOND_CHANCE)
-        return best if best.tag != "section" and (is_frame or best.holds_headline and len(best.children) > 1) else None
-
-    @staticmethod
-    def _is_boilerplate(block: Block, slot: Element, template: Template) -> bool:
-        element = block.element
-        if known := template.get(block.token):
-            return known.pages >= _PAGES_BEYOND_CHANCE or element is not slot and element.tag in LAYOUT_TAGS
-        if 5 * block.unlinked_chars >= len(block.text) or element.tag not in {"li", *LAYOUT_TAGS}:
-            return False
-        menu = element.parent if element.tag == "li" else element
-        return menu.token in template or slot.parent is None
+        # Whatever precedes the body may be its lead, and without a headline only the template can tell its end.
+        beyond = [frame for frame in frames[frames.index(body) + 1 :] if body.holds_headline or frame.token in template]
+        boxes = [frame for frame in beyond if body.holds_prose and _is_box(frame)]
+        return body if len(frames) - len(boxes) == 1 else None
 
     def _add_text(self, text: str) -> None:
         if text:
@@ -231,15 +252,28 @@ class Page:
 
     def _add_up(self, blocks: Iterable[Block]) -> None:
         for element in self.elements:
-            element.chars, element.holds_headline, element.holds_article = 0, False, False
+            element.chars, element.holds_headline, element.holds_article, element.holds_prose = 0, False, False, False
         for block in blocks:
             block.element.chars += block.unlinked_chars
             block.element.holds_headline |= block.element.tag == "h1"
+            if block.element.tag in PROSE_TAGS and block.element.tag != "h1":
+                block.element.holds_prose |= not block.mostly_links
         for element in reversed(self.elements[1:]):
-            element.holds_article |= element.tag in ("article", "main") and element.chars > 0
+            element.holds_article |= element.tag in _ARTICLE_TAGS and element.chars > 0
             element.parent.chars += element.chars
             element.parent.holds_headline |= element.holds_headline
             element.parent.holds_article |= element.holds_article
+            element.parent.holds_prose |= element.holds_prose
+
+
+def _is_box(frame: Element) -> bool:
+    """Whether the frame only wraps a single ``div`` of bare text."""
+    if frame.holds_prose:
+        return False
+    inner = frame
+    while inner.tag == "div" and len(inner.children) == 1:
+        inner = inner.children[0]
+    return inner is not frame and inner.tag == "div" and not inner.children and inner.chars == frame.chars
 
 
 def _hash(text: str, seed: int) -> int:

@@ -4,7 +4,7 @@ The method follows Arasu and Garcia-Molina, "Extracting Structured Data from Web
 that a template writes together occur equally often on every page, so they share an occurrence vector and
 form an equivalence class. A class is valid if its tokens keep one order and if it lies within a single
 gap of the classes that more pages have. The valid classes, nested in this way, are the template. What
-fills its gaps are the slots, and the article is the slot that usually holds the most unlinked text.
+fills its gaps are the slots, and the article is all the slots in the container of its headline and body.
 
 No task sees a whole site: vectors are compared by sums that can be formed in parts.
 """

@@ -72,6 +72,49 @@ def test_a_single_page_is_judged_by_its_markup(markup, expected):
     assert Page(markup).main_text({}) == expected
 
 
+SPLIT_LAYOUTS = [
+    "<main><h1>{}</h1><div class=lead><p>{}</p></div><div class=body><p>{}</p></div></main>",
+    "<div><h1>{}</h1><div class=text><p>{}</p></div><div class=ad>Buy</div><div class=text><p>{}</p></div></div>",
+    "<div class=text><p>{}<p>{}</div><div class=ad>Buy</div><div class=text><p>{}</div>",
+    "<div class=top><h1>{}</h1><p>{}</div><div class=body>{}</div>",
+    "<div class=kicker><div>{}</div></div><div class=lead>{}</div><div class=body><p>{}</div>",
+    "<h1>{}</h1><div class=lead>{}</div><article><p>{}</article>",
+    "<main><article><h1>{}</h1><p>{}</article><article><p>{}</article></main>",
+    "<p>{}</p><div><h1>{}</h1><p>{}</div>",
+]
+
+
+@pytest.mark.parametrize("host_pages", [1, 2, 6])
+def test_an_article_in_sibling_containers_is_whole_on_hosts_of_any_size(spark, host_pages):
+    pages, expected = [], []
+    for host, layout in enumerate(SPLIT_LAYOUTS):
+        for number in range(len(pages), len(pages) + host_pages):
+            parts = [text(10 * number + k, words) for k, words in enumerate((5, 60, 12) if number % 2 else (5, 12, 60))]
+            markup = f"<div><ul><li><a href=/>Home</a></ul><div>{layout.format(*parts)}</div><footer>{number}"
+            pages.append((number, f"http://host{host}.example/{number}", markup))
+            expected.append((number, "\n\n".join(parts)))
+    assert_rows(extract_articles(frame(spark, PAGES, pages)).drop("url"), expected)
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<div><a href=/>Home</a></div><h1>T</h1><div class=lead><p>A</div><div><p>B<ul><li><a href=/c>C</a></ul></div>",
+        "<main><h1>T</h1><div class=lead><p>A</div><div><p>B<p>C</div></main><div><article><p>Another story",
+        "<div><h1>T</h1><div class=lead><p>A</div><div><p>B<p>C</div></div><div><div>9</div></div>",
+    ],
+)
+def test_a_split_article_keeps_its_links_but_not_its_surroundings(markup):
+    assert Page(markup).main_text({}) == "T\n\nA\n\nB\n\nC"
+
+
+@pytest.mark.parametrize(
+    "rest", ["<div><div>B</div><div>C</div></div>", "<table><tr><td>B<td>C", "<table><tr><td><a href=/b>B</a><td>C"]
+)
+def test_a_short_body_without_paragraph_tags_is_kept(rest):
+    assert Page(f"<div><h1>T</h1><p>A long lead</div>{rest}").main_text({}) == "T\n\nA long lead\n\nB\n\nC"
+
+
 @given(st.lists(st.sampled_from([*"<>='& x", *"</ p div li td article h1 nav script <!-- --> <div> </div>".split()])))
 @settings(max_examples=300, deadline=None)
 def test_broken_markup_never_fails(pieces):
