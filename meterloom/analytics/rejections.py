@@ -6,13 +6,13 @@ ones is a label. Of a text's other clauses, the one that most often stands alone
 are then linked to better-known ones that they resemble, and each linked group is a topic, however rare.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterloom.functions.amounts import total
 from meterloom.functions.text import strip_space
 from meterloom.toolkit.graphs import connected_components
-from meterloom.toolkit.joins import lookup
+from meterloom.toolkit.joins import hot_keys, lookup, salted_join
 from meterloom.toolkit.ordering import first_by, last_by
 from meterloom.toolkit.staging import stage
 
@@ -109,17 +109,51 @@ def _topics(causes: DataFrame) -> DataFrame:
 
 
 def _resemblances(phrases: DataFrame) -> DataFrame:
-    """Each phrase with the better-known stock phrase that it resembles most.
-
-    Phrases are never compared pairwise: each meets only the leader of each stem and of each two stems
-    that are neighbours in it.
+    """Each phrase with the one of all better-known stock phrases that it resembles most."""
+    phrases = phrases.withColumn("id", F.unhex(F.md5("node")))
+    pairs = _candidate_pairs(phrases)
+    for role in ("own", "known"):
+        whole = F.struct("is_stock", "uses", "node", "stems").alias(role)
+        pairs = lookup(pairs, phrases.select(F.col("id").alias(f"{role}_id"), whole), [f"{role}_id"])
+    shared = F.size(F.array_intersect("own.stems", "known.stems"))
+    jaccard = shared / F.size(F.array_union("own.stems", "known.stems"))
+    matches = pairs.where("own < known").where(_alike(shared, F.size("own.stems"), F.size("known.stems")))
+    best = F.max_by("known.node", F.struct(jaccard, "known"))
+    return matches.groupBy(F.col("own.node").alias("node")).agg(best.alias("other"))
+
+
+def _candidate_pairs(phrases: DataFrame) -> DataFrame:
+    """Pairs of a phrase (``own_id``) and a stock phrase (``known_id``), among them all that are alike.
+
+    This is prefix filtering: with stems ordered rarest first, a pair is found through the first stem it
+    shares, and a stem can be that one only if enough stems remain from there on in both phrases.
     """
-    signatures = F.expr("array_union(stems, transform(stems, (stem, i) -> concat_ws(' ', stem, get(stems, i + 1))))")
-    signed = phrases.withColumn("signature", F.explode(signatures))
-    leaders = signed.where("is_stock").groupBy("signature").agg(F.expr("max(struct(uses, node, stems)) AS leader"))
-    shared = F.size(F.array_intersect("stems", "leader.stems"))
-    jaccard = shared / F.size(F.array_union("stems", "leader.stems"))
-    covers_leader = shared >= _MIN_PHRASE_COVERAGE * F.size("leader.stems")
-    alike = F.when(F.col("is_stock"), jaccard > _SAME_TOPIC_JACCARD).otherwise(covers_leader)
-    pairs = lookup(signed, leaders, ["signature"]).where(alike & (F.col("node") != F.col("leader.node")))
-    return pairs.groupBy("node").agg(F.max_by("leader.node", F.struct(jaccard, "leader")).alias("other"))
+    phrase = F.struct("is_stock", "uses", F.size("stems").alias("size"), "id").alias("phrase")
+    members = phrases.select(phrase, F.explode("stems").alias("stem"))
+    recurring = members.groupBy("stem").count().where("count > 1")
+    remaining = F.row_number().over(Window.partitionBy("phrase.id").orderBy(F.desc("count"), "stem"))
+    ranked = lookup(members, recurring, ["stem"]).select("stem", "phrase.*", remaining.alias("remaining"))
+    ranked = stage(ranked, "phrase-stems")
+
+    def side(name: str, condition: Column) -> DataFrame:
+        return ranked.where(condition).select("stem", F.struct(*ranked.drop("stem").columns).alias(name))
+
+    in_prefix = F.col("remaining") >= min(_SAME_TOPIC_JACCARD, _MIN_PHRASE_COVERAGE) * F.col("size")
+    # A phrase that is not stock can cover a stock phrase with any of its stems, however many others it has.
+    own, known = side("own", in_prefix | ~F.col("is_stock")), side("known", in_prefix & F.col("is_stock"))
+    sizes = own.groupBy("stem").count().join(known.groupBy("stem").agg(F.count("*").alias("n_known")), "stem")
+    hot = hot_keys(sizes, ["stem"], "count", "n_known")
+    return (
+        salted_join(own, known, ["stem"], hot, ["own"])
+        .where("own.id != known.id AND own.uses <= known.uses")
+        .where(_alike(F.least("own.remaining", "known.remaining"), F.col("own.size"), F.col("known.size")))
+        .selectExpr("own.id AS own_id", "known.id AS known_id")
+        .distinct()
+    )
+
+
+def _alike(shared: Column, own_size: Column, known_size: Column) -> Column:
+    """Whether the phrase ``own`` resembles a stock phrase with which it has ``shared`` stems in common."""
+    jaccard = shared / (own_size + known_size - shared)
+    covers_known = shared >= _MIN_PHRASE_COVERAGE * known_size
+    return F.when(F.col("own.is_stock"), jaccard > _SAME_TOPIC_JACCARD).otherwise(covers_known)

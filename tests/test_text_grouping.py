@@ -1,9 +1,11 @@
 """Broker spellings and rejection reasons. All names and texts here are made up for the tests."""
 
+import random
 from collections import defaultdict
 
 import pytest
 
+from meterloom.analytics.rejections import _resemblances
 from meterloom.queries.accounts import rejection_reason_topics
 from meterloom.queries.cleaning import submissions_clean
 from meterloom.queries.portfolio import broker_name_resolution
@@ -114,3 +116,38 @@ def test_labels_merge_no_causes_and_rare_causes_keep_their_topic(spark, tmp_path
     folder = write_tables(tmp_path, account_responses=[{"description": "Rejected", "reason": text} for text in texts])
     expected = [(f"{label}: {cause}", cause, count) for (label, cause), count in uses.items()]
     assert_rows(rejection_reason_topics(spark, folder).select("reason", "topic", "topic_responses"), expected)
+
+
+def test_commoner_causes_with_the_same_words_do_not_split_a_topic(spark, tmp_path):
+    expected = [
+        ("No such account on file", "No such account on file", 700, 700, 700 / 1141),
+        ("Service closed by owner", "Service closed by owner", 300, 300, 300 / 1141),
+        ("Account closed", "Account closed", 100, 141, 141 / 1141),
+        ("Account already closed", "Account closed", 40, 141, 141 / 1141),
+        ("Account apparently closed", "Account closed", 1, 141, 141 / 1141),
+    ]
+    responses = [{"description": "Rejected", "reason": text} for text, _, uses, *_ in expected for _ in range(uses)]
+    assert_rows(rejection_reason_topics(spark, write_tables(tmp_path, account_responses=responses)), expected)
+
+
+def test_each_phrase_gets_the_match_that_comparing_all_pairs_gives(spark):
+    rng, vocabulary = random.Random(1), [f"w{number}" for number in range(30)]
+    weights = [1 / rank for rank in range(1, 31)]
+    drawn = sorted({tuple(sorted(set(rng.choices(vocabulary, weights, k=rng.randint(1, 14))))) for _ in range(900)})
+    phrases = [(rng.choice([1, 1, 2, 3, 50]), " ".join(stems), set(stems)) for stems in drawn]
+    stock = {node for uses, node, _ in phrases if uses > 1 or rng.random() < 0.2}
+    expected = []
+    for uses, node, stems in phrases:
+        matches = []
+        for other_uses, other, other_stems in phrases:
+            shared = len(stems & other_stems)
+            jaccard = shared / len(stems | other_stems)
+            better_known = (other_uses, other) > (uses, node)
+            alike = jaccard > 0.5 and better_known if node in stock else shared >= 0.6 * len(other_stems)
+            if alike and other in stock:
+                matches.append((jaccard, other_uses, other))
+        if matches:
+            expected.append((node, max(matches)[-1]))
+    rows = [(uses, node, sorted(stems), node in stock) for uses, node, stems in phrases]
+    table = spark.createDataFrame(rows, "uses bigint, node string, stems array<string>, is_stock boolean")
+    assert_rows(_resemblances(table), expected)
