@@ -27,10 +27,12 @@ def period_daily_rate(
     The joined reads with an unreadable date are set aside in the table ``undated_reads``.
     """
     run = pricing_run(spark, data_dir, settings)
+    # Built ahead of the block: cleaning a long sheet stages a table that the result still has to read.
+    joined = run.usage_by_rfp
     with temporary_staging(spark):
         undated = run.unprorated_reads.where("cause = 'bad_date'").drop("cause")
         Table(spark, f"{output_folder(spark, output_root)}/undated_reads").replace(undated)
-    return with_daily_rate(dated_reads(run.usage_by_rfp, settings.date_forms)).select(
+    return with_daily_rate(dated_reads(joined, settings.date_forms)).select(
         *JOINED_READ, "account", "rfp_name", "usage", "start_date", "end_date", "mtr_days", "daily_use"
     )
 
