@@ -129,15 +129,21 @@ class Publication:
         """The writes that publish the reports, one by one. A run may stop between or within any of them."""
         return [*self._report_writes(), self._record, self._notify]
 
-    def publish_and_describe(self, name: str, describe: Callable[[PricingRun], DataFrame]) -> DataFrame:
-        """Publish, and meanwhile fill the log ``name`` with the rows of ``describe`` and their RFP's decision."""
+    def publish_and_describe(
+        self, name: str, describe: Callable[[PricingRun], DataFrame], counts_only: bool = False
+    ) -> DataFrame:
+        """Publish, and meanwhile fill the log ``name`` with the rows of ``describe`` and their RFP's decision.
+
+        If the description needs ``counts_only``, a run with few due reports stages and prorates just their reads.
+        """
 
         def log_description() -> DataFrame:
-            rows = describe(self.run).drop("not_back")
+            stages_all_reads = not counts_only or (self._due is not None and self._due.source is self.run)
+            rows = describe(self.run if stages_all_reads else self.run.unstaged()).drop("not_back")
             decisions = self._decisions.select(*RFP, "not_back", "decision", "report_path")
             return self._log(name, lookup(rows, decisions, RFP, "left"))
 
-        self._may_narrow = False
+        self._may_narrow = counts_only
         _, description = side_by_side(self.run.spark, [self.publish, log_description])
         return description
 

@@ -166,7 +166,7 @@ def report_rerun_late_files(
         with temporary_staging(spark):
             archive = ReportArchive(spark, root)
             publication = Publication(inputs.received_by(day), replace(settings, run_date=day), archive)
-            log = publication.publish_and_describe("completeness", lambda run: run.completeness)
+            log = publication.publish_and_describe("completeness", lambda run: run.completeness, counts_only=True)
         logs.append(log.withColumn("run_no", F.lit(run_no)))
     both = reduce(DataFrame.unionByName, logs)
     return both.select("run_no", *RFP, "not_back", "joined_reads", "decision", "report_path")

@@ -2,8 +2,12 @@
 
 from functools import partial
 
+import pytest
+
+from meterloom import Inputs, Publication, ReportArchive
 from meterloom.operators import submissions
 from meterloom.queries.catalog import QUERIES
+from meterloom.queries.common import DEFAULT_SETTINGS
 from tests.support import rows_of, write_tables
 
 
@@ -13,3 +17,21 @@ def test_daily_rates_of_a_sheet_that_is_too_long_for_one_task(spark, tmp_path, m
     folder = write_tables(tmp_path, submissions=sheet, usage_reads=[{"account": "3"}])
     rates = QUERIES["period_daily_rate"](spark, folder, output_root=tmp_path)
     assert rows_of(rates, "rfp_name", "daily_use") == [("A", 10.0)]
+
+
+@pytest.fixture
+def five_accounts(tmp_path) -> str:
+    """Each account has one read, and only the first is in a report that is due."""
+    return write_tables(
+        tmp_path / "in",
+        submissions=[{"account": account, "rfp_name": "Due" if account == "1" else "Done"} for account in "12345"],
+        usage_reads=[{"account": account} for account in "12345"],
+        published_reports=[{"path": "out/U/Q2_2024/Done.xlsx"}],
+    )
+
+
+def test_a_run_that_logs_counts_stages_only_the_reads_that_are_due(spark, five_accounts, tmp_path, staged_tables):
+    publication = Publication(Inputs(spark, five_accounts), DEFAULT_SETTINGS, ReportArchive(spark, str(tmp_path)))
+    log = publication.publish_and_describe("completeness", lambda run: run.completeness, counts_only=True)
+    assert rows_of(log, "rfp_name", "joined_reads", "decision") == [("Done", 4, "exists"), ("Due", 1, "publish")]
+    assert [spark.read.parquet(path).count() for path in staged_tables if "/staged-reads-" in path] == [1]
