@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterloom.functions.amounts import parse_decimal
+from meterloom.functions.amounts import parse_decimal, total
 from meterloom.functions.paths import WORKBOOK_SUFFIX, parent_folder, partial_title
 from meterloom.keys import RFP
 from meterloom.session import shuffle_partitions
@@ -22,8 +22,10 @@ from meterloom.sinks.tables import Table
 from meterloom.sinks.xlsx import file_exists, pack_workbook, put_file, render_rows
 from meterloom.sources.workbooks import decode_sheets
 from meterloom.toolkit.folders import full_uri, open_folder
+from meterloom.toolkit.grouping import count_tasks
 from meterloom.toolkit.joins import join_small, small_table
 from meterloom.toolkit.ordering import number_rows
+from meterloom.toolkit.staging import stage
 
 # The format allows 1,048,576 rows per sheet, one of which is the header.
 MAX_DATA_ROWS = 1_048_575
@@ -32,6 +34,9 @@ MAX_DATA_ROWS = 1_048_575
 _UNSAFE_IN_NAME = r'[\\/:*?"<>|~\p{Cntrl}]|\A[._]|\A\z|\A(?=(?i:con|prn|aux|nul|com\d|lpt\d)(\.|\z))'
 _MAX_NAME_BYTES = 180
 
+# Usage and time series have many rows per account, and the other sheets one.
+_LONG_SHEETS = 2
+
 _FILE = [*RFP, "part"]
 _SHEET_ROW = ["path", "sheet_no", "cells", "number_cells", "date_cells"]
 
@@ -66,7 +71,8 @@ class ReportWorkbooks:
         # Only header rows carry the path, so the many rows below them need no join to find their file.
         headers = sheets.headers(files).select(*_FILE, *_SHEET_ROW)
         bodies = self._assign_parts(sheets.bodies(), oversized=small_table(files.where("part = 2").select(*RFP)))
-        self._write_rows(bodies.unionByName(headers, allowMissingColumns=True), sheets.options.real_dates)
+        (n_rows,) = reports.agg(total("longest_sheet") * _LONG_SHEETS).first()
+        self._write_rows(bodies.unionByName(headers, allowMissingColumns=True), n_rows, sheets.options.real_dates)
         self.files.append(files.join(self.files.read(), "path", "left_anti"))
 
     def read_files(self) -> DataFrame:
@@ -123,11 +129,13 @@ class ReportWorkbooks:
         """Only the rows of oversized reports need a number to find their ``part``."""
         if oversized.isEmpty():
             return bodies.withColumn("part", F.lit(1))
+        # Both kinds of report read these rows, and would each repeat all the shuffles behind them.
+        bodies = stage(bodies, "sheet-rows")
         whole = join_small(bodies, oversized, RFP, how="left_anti").withColumn("part", F.lit(1))
         numbered = number_rows(join_small(bodies, oversized, RFP), [*RFP, "sheet_no"], list(SORT_COLUMNS), "part")
         return whole.unionByName(numbered.withColumn("part", F.ceil(F.col("part") / self._rows_per_sheet)))
 
-    def _write_rows(self, rows: DataFrame, has_dates: bool) -> None:
+    def _write_rows(self, rows: DataFrame, n_rows: int, has_dates: bool) -> None:
         root_uri, names = self._root_uri, list(SHEETS)
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +150,7 @@ class ReportWorkbooks:
                     yield pa.record_batch({"path": [path]})
 
         (
-            rows.repartition(shuffle_partitions(self._spark), *_FILE)
+            rows.repartition(max(shuffle_partitions(self._spark), count_tasks(self._spark, n_rows)), *_FILE)
             .sortWithinPartitions(F.xxhash64(*_FILE), *_FILE, "sheet_no", F.isnull("path"), *SORT_COLUMNS)
             .select(*_SHEET_ROW)
             .mapInArrow(write, "path string")

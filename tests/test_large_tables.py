@@ -35,3 +35,12 @@ def test_a_run_that_logs_counts_stages_only_the_reads_that_are_due(spark, five_a
     log = publication.publish_and_describe("completeness", lambda run: run.completeness, counts_only=True)
     assert rows_of(log, "rfp_name", "joined_reads", "decision") == [("Done", 4, "exists"), ("Due", 1, "publish")]
     assert [spark.read.parquet(path).count() for path in staged_tables if "/staged-reads-" in path] == [1]
+
+
+def test_the_rows_of_reports_in_several_parts_are_computed_once(spark, tmp_path, staged_tables):
+    accounts = [{"account": account} for account in "123"]
+    inputs = Inputs(spark, write_tables(tmp_path, submissions=accounts, usage_reads=accounts))
+    archive = ReportArchive(spark, str(tmp_path), rows_per_sheet=2)
+    Publication(inputs, DEFAULT_SETTINGS, archive, formats=["workbooks"]).publish()
+    assert [spark.read.parquet(path).count() for path in staged_tables if "/staged-sheet-rows-" in path] == [15]
+    assert rows_of(archive.workbooks.outline(), "data_rows") == [(3,)] * 5
