@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -105,6 +106,17 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffles_of(result: DataFrame) -> list[tuple[list[str], list[str]]]:
+    """The keys and the columns of each shuffle in the plan. Adaptive execution must be off."""
+    nodes, shuffles = [result._jdf.queryExecution().executedPlan()], []
+    for node in nodes:
+        nodes.extend(map(node.children().apply, range(node.children().size())))
+        if node.nodeName() == "Exchange":
+            described = node.outputPartitioning().toString(), node.output().toString()
+            shuffles.append(tuple(re.findall(r"(\w+)#", text) for text in described))
+    return shuffles
+
+
 def _sorted(rows) -> list[tuple]:
     rows = list(rows)
     inexact = [any(isinstance(value, float) for value in column) for column in zip(*rows)]

@@ -4,11 +4,11 @@ from functools import partial
 
 import pytest
 
-from meterloom import Inputs, Publication, ReportArchive
+from meterloom import Inputs, Publication, ReportArchive, StagedPricingRun
 from meterloom.operators import submissions
 from meterloom.queries.catalog import QUERIES
 from meterloom.queries.common import DEFAULT_SETTINGS
-from tests.support import rows_of, write_tables
+from tests.support import frame, rows_of, shuffles_of, write_tables
 
 
 def test_daily_rates_of_a_sheet_that_is_too_long_for_one_task(spark, tmp_path, monkeypatch):
@@ -44,3 +44,20 @@ def test_the_rows_of_reports_in_several_parts_are_computed_once(spark, tmp_path,
     Publication(inputs, DEFAULT_SETTINGS, archive, formats=["workbooks"]).publish()
     assert [spark.read.parquet(path).count() for path in staged_tables if "/staged-sheet-rows-" in path] == [15]
     assert rows_of(archive.workbooks.outline(), "data_rows") == [(3,)] * 5
+
+
+@pytest.fixture
+def as_if_large(set_conf):
+    """Plan as for large tables, where Spark broadcasts nothing of its own accord."""
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+
+
+def test_staged_reads_and_months_reach_their_reports_without_a_shuffle(spark, five_accounts, as_if_large):
+    run = StagedPricingRun(Inputs(spark, five_accounts), DEFAULT_SETTINGS)
+    rfps = frame(spark, "utility string, rfp_name string", [("U", "Done")])
+    for dataset in ("usage_by_rfp", "cal_summary", "monthly_usage", "ts_summary"):
+        table = run.report_table(dataset, rfps)
+        assert not any({"path", "attr", "attr_month"} & set(columns) for _, columns in shuffles_of(table))
+        assert table.count() == 4
+    assert spark.sql("SHOW TABLES LIKE 'meterloom*'").isEmpty()
