@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from meterloom.functions.amounts import total
 from meterloom.keys import RFP
 from meterloom.operators.summaries import MONTH_COLUMNS
-from meterloom.session import shuffle_partitions
 from meterloom.sinks.tables import KeyedTable
-from meterloom.toolkit.folders import exists
+from meterloom.toolkit.folders import COMPACT_FILES, exists
+from meterloom.toolkit.grouping import count_tasks
 from meterloom.toolkit.joins import hot_keys, lookup, small_table, with_salt
 from meterloom.toolkit.staging import side_by_side
 
@@ -40,8 +40,6 @@ REPORT_SCHEMAS = {
 SLICE = ["utility", "quarter", "rfp_name"]
 INDEX_SCHEMA = "utility string, quarter string, rfp_name string, run_id string, shard int"
 
-_MIN_ROWS_PER_SHARD = 50_000
-
 
 @dataclass(frozen=True)
 class Location:
@@ -59,8 +57,7 @@ class Location:
         (n_rows,), large_rfps = side_by_side(
             spark, [rfps.agg(total(size)).first, lambda: small_table(hot_keys(rfps, RFP, size))]
         )
-        n_shards = min(n_rows // _MIN_ROWS_PER_SHARD + 1, shuffle_partitions(spark))
-        return cls(quarter, f"run{uuid.uuid4().hex[:16]}", n_shards, large_rfps)
+        return cls(quarter, f"run{uuid.uuid4().hex[:16]}", count_tasks(spark, n_rows), large_rfps)
 
     def shard(self) -> Column:
         """The shard of a row's RFP."""
@@ -79,11 +76,12 @@ class ReportTables:
         self._root = root
 
     def write(self, dataset: str, rows: DataFrame, location: Location) -> None:
-        """Store the ``rows`` of one table."""
+        """Store the ``rows`` of one table. A task sorts one shard, and its part of each large RFP."""
         columns = StructType.fromDDL(REPORT_SCHEMAS[dataset]).fieldNames()
         salted = with_salt(rows.select(*columns, location.shard().alias("shard")), RFP, location.large_rfps, columns)
-        clustered = salted.hint("rebalance", "shard", "_salt").drop("_salt").sortWithinPartitions("shard", "rfp_name")
-        clustered.write.partitionBy("shard").parquet(self._run_folder(dataset, location.quarter, location.run_id))
+        dealt = salted.repartitionById(location.n_shards, (F.col("shard") + F.col("_salt")).cast("int"))
+        writer = dealt.drop("_salt").sortWithinPartitions("shard", "rfp_name", "account").write.options(**COMPACT_FILES)
+        writer.partitionBy("shard").parquet(self._run_folder(dataset, location.quarter, location.run_id))
 
     def read(self, dataset: str, index: DataFrame) -> DataFrame:
         """The stored rows of the slices in ``index``."""

@@ -8,6 +8,7 @@ from meterloom import Inputs, Publication, ReportArchive, StagedPricingRun
 from meterloom.operators import submissions
 from meterloom.queries.catalog import QUERIES
 from meterloom.queries.common import DEFAULT_SETTINGS
+from meterloom.sinks.report_tables import Location
 from tests.support import frame, rows_of, shuffles_of, write_tables
 
 
@@ -61,3 +62,9 @@ def test_staged_reads_and_months_reach_their_reports_without_a_shuffle(spark, fi
         assert not any({"path", "attr", "attr_month"} & set(columns) for _, columns in shuffles_of(table))
         assert table.count() == 4
     assert spark.sql("SHOW TABLES LIKE 'meterloom*'").isEmpty()
+
+
+def test_shards_stay_small_however_few_shuffle_partitions_the_session_has(spark):
+    sizes = [("U", str(number), 1, 10_000) for number in range(2_000)]
+    rfps = frame(spark, "utility string, rfp_name string, n_submissions bigint, delivered_rows bigint", sizes)
+    assert 20_000_000 / Location.new("Q2_2024", rfps).n_shards <= 500_000
