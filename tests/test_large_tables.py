@@ -4,12 +4,14 @@ from functools import partial
 
 import pytest
 
-from meterloom import Inputs, Publication, ReportArchive, StagedPricingRun
+from meterloom import Inputs, PricingRun, Publication, ReportArchive, StagedPricingRun
 from meterloom.operators import submissions
-from meterloom.queries.catalog import QUERIES
+from meterloom.queries.catalog import QUERIES, sql_definition
 from meterloom.queries.common import DEFAULT_SETTINGS
 from meterloom.sinks.report_tables import Location
-from tests.support import frame, rows_of, shuffles_of, write_tables
+from meterloom.toolkit.grouping import Grouping
+from meterloom.toolkit.joins import hot_keys
+from tests.support import assert_rows, frame, rows_of, run_sql, shuffles_of, write_tables
 
 
 def test_daily_rates_of_a_sheet_that_is_too_long_for_one_task(spark, tmp_path, monkeypatch):
@@ -68,3 +70,31 @@ def test_shards_stay_small_however_few_shuffle_partitions_the_session_has(spark)
     sizes = [("U", str(number), 1, 10_000) for number in range(2_000)]
     rfps = frame(spark, "utility string, rfp_name string, n_submissions bigint, delivered_rows bigint", sizes)
     assert 20_000_000 / Location.new("Q2_2024", rfps).n_shards <= 500_000
+
+
+@pytest.fixture
+def low_limits(monkeypatch):
+    """Treat accounts with a handful of reads as large, and those with a handful of pairs as hot."""
+    monkeypatch.setattr(Grouping, "of", staticmethod(partial(Grouping.of, group_rows=12)))
+    monkeypatch.setattr("meterloom.operators.usage.hot_keys", partial(hot_keys, rows_per_salt=8))
+
+
+def test_reads_are_shuffled_once_and_by_account(spark, five_accounts, as_if_large):
+    run = PricingRun(Inputs(spark, five_accounts), DEFAULT_SETTINGS)
+    for table in (run.reads, run.monthly_usage):
+        moved = [keys for keys, columns in shuffles_of(table) if {"from_date", "attr"} & set(columns)]
+        assert moved == [["utility", "account"]]
+
+
+def test_large_groups_are_set_apart_even_if_their_key_is_null(spark):
+    rows = spark.range(100).selectExpr("CASE WHEN id < 40 THEN 0 WHEN id >= 80 THEN id END AS key")
+    dealt = Grouping.of(rows, ["key"], group_rows=10).deal(rows)
+    assert_rows(dealt.large.groupBy("key").count(), [(0, 40), (None, 40)])
+    assert_rows(dealt.rows, rows)
+
+
+def test_large_accounts_give_the_same_reports(spark, messy_dir, low_limits):
+    run = StagedPricingRun(Inputs(spark, messy_dir), DEFAULT_SETTINGS)
+    for dataset in ("usage_by_rfp", "monthly_usage"):
+        expected = run_sql(messy_dir, sql_definition(dataset))
+        assert_rows(getattr(run, dataset).select(*expected.column_names), expected)
