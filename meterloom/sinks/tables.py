@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterloom.toolkit.folders import NO_SUCCESS_FILE, create_marker, list_names, literal_path, rename, size_in_bytes
+from meterloom.toolkit.grouping import Grouping
 from meterloom.toolkit.joins import lookup
 from meterloom.toolkit.ordering import last_by
 
 MAX_UPSERTS_BEFORE_COMPACTION = 32
 # A lookup of up to so many keys tells the scan which ones it wants.
 MAX_PUSHED_KEYS = 10_000
+# Upserts below this share of a table are joined to it, which leaves the table in place if they can be broadcast.
+_SMALL_CHANGE_SHARE = 0.01
 
 
 class _Commit(NamedTuple):
@@ -189,17 +192,28 @@ class KeyedTable(Table):
 
     def _compact(self, commits: Sequence[_Commit]) -> None:
         """Old commits that outweigh all later ones are left alone, so a large table is seldom rewritten."""
-        sizes = [size_in_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
+        sizes = self._sizes(commits)
         first = 0
         while first < len(commits) - 2 and sizes[first] > sum(sizes[first + 1 :]):
             first += 1
         self._write(self._merged(commits[first:], None), f"replace{commits[first].number}", None)
 
+    def _sizes(self, commits: Sequence[_Commit]) -> list[int]:
+        return [size_in_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
+
     def _merged(self, commits: Sequence[_Commit], matching: DataFrame | None) -> DataFrame:
         oldest = self._scan(commits[:1], matching).drop("_commit")
         if len(commits) <= 1:
             return oldest
         values = [column for column in oldest.columns if column not in self.key]
+        if self._cluster_by and matching is None:
+            oldest_size, *newer_sizes = self._sizes(commits)
+            if sum(newer_sizes) > _SMALL_CHANGE_SHARE * oldest_size:
+                versions = self._scan(commits, None)
+                clusters = Grouping.of(versions, self._cluster_by)
+                latest = [F.max_by(column, "_commit").alias(column) for column in values]
+                merged = clusters.apply(lambda rows: rows.groupBy(*self.key).agg(F.max("_commit"), *latest), versions)
+                return merged.select(*self.key, *values)
         newer = self._scan(commits[1:], matching)
         newest = last_by(newer, self.key, ["_commit"], *values) if len(commits) > 2 else newer
         return oldest.join(newer, self.key, "left_anti").unionByName(newest.drop("_commit"))

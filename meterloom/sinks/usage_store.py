@@ -7,6 +7,7 @@ from meterloom.keys import ACCOUNT, DELIVERY_ORDER, METER_READ
 from meterloom.operators.history import rejected_reads, usable_reads
 from meterloom.operators.profiles import key_feed_accounts
 from meterloom.sinks.tables import KeyedTable, Table
+from meterloom.toolkit.grouping import Grouping
 from meterloom.toolkit.staging import side_by_side, stage
 
 _SCHEMA = (
@@ -47,14 +48,19 @@ class UsageStore:
         """Arrived and stored versions of a read meet in one aggregation, where a tie goes to the stored one."""
         origin = {"was_stored": F.lit(False), "stored_batch": F.lit(batch), "first_batch": F.lit(batch)}
         versions = usable_reads(deliveries, self._profiles).withColumns(origin)
+        accounts = key_feed_accounts(deliveries.select(*ACCOUNT), self._profiles)
         if self.history.exists():
-            accounts = key_feed_accounts(deliveries.select(*ACCOUNT).distinct(), self._profiles)
-            stored = self.history.read_unmerged(matching=stage(accounts, "batch-accounts"))
+            stored = self.history.read_unmerged(matching=stage(accounts.distinct(), "batch-accounts"))
             versions = versions.unionByName(stored.withColumn("was_stored", F.lit(True)))
-        reads = versions.groupBy(*METER_READ).agg(
-            F.max(F.struct(*DELIVERY_ORDER, "was_stored", "usage", "stored_batch")).alias("kept"),
-            F.min("first_batch").alias("first_batch"),
-            F.expr("min(first_batch) FILTER (WHERE was_stored) AS stored_first_batch"),
-        )
-        changed = reads.where("NOT kept.was_stored OR first_batch < stored_first_batch")
-        return changed.select(*METER_READ, "kept.*", "first_batch").drop("was_stored")
+            accounts = accounts.unionByName(stored.select(*ACCOUNT))
+        return Grouping.of(accounts, ACCOUNT).apply(_changed_reads, versions)
+
+
+def _changed_reads(versions: DataFrame) -> DataFrame:
+    reads = versions.groupBy(*METER_READ).agg(
+        F.max(F.struct(*DELIVERY_ORDER, "was_stored", "usage", "stored_batch")).alias("kept"),
+        F.min("first_batch").alias("first_batch"),
+        F.expr("min(first_batch) FILTER (WHERE was_stored) AS stored_first_batch"),
+    )
+    changed = reads.where("NOT kept.was_stored OR first_batch < stored_first_batch")
+    return changed.select(*METER_READ, "kept.*", "first_batch").drop("was_stored")

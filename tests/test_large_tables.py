@@ -9,6 +9,7 @@ from meterloom.operators import submissions
 from meterloom.queries.catalog import QUERIES, sql_definition
 from meterloom.queries.common import DEFAULT_SETTINGS
 from meterloom.sinks.report_tables import Location
+from meterloom.sinks.tables import Table
 from meterloom.toolkit.grouping import Grouping
 from meterloom.toolkit.joins import hot_keys
 from tests.support import assert_rows, frame, rows_of, run_sql, shuffles_of, write_tables
@@ -98,3 +99,26 @@ def test_large_accounts_give_the_same_reports(spark, messy_dir, low_limits):
     for dataset in ("usage_by_rfp", "monthly_usage"):
         expected = run_sql(messy_dir, sql_definition(dataset))
         assert_rows(getattr(run, dataset).select(*expected.column_names), expected)
+
+
+@pytest.fixture
+def shuffles_into(monkeypatch, as_if_large) -> dict[str, list]:
+    """The shuffles behind the writes of the test, by the name of the table."""
+    shuffles, write = {}, Table._write
+
+    def record(table, rows, mode, tag):
+        shuffles.setdefault(table.path.rpartition("/")[2], []).extend(shuffles_of(rows))
+        return write(table, rows, mode, tag)
+
+    monkeypatch.setattr(Table, "_write", record)
+    return shuffles
+
+
+def test_the_store_is_merged_and_read_without_scattering_accounts(spark, messy_dir, tmp_path, shuffles_into):
+    merged = QUERIES["usage_store_merge"](spark, messy_dir, tmp_path, batches=(1, 2))
+    assert not any("start_date" in keys for keys, _ in shuffles_into["usage_history"] + shuffles_of(merged))
+
+
+def test_large_accounts_give_the_same_store(spark, messy_dir, tmp_path, low_limits):
+    merged = QUERIES["usage_store_merge"](spark, messy_dir, tmp_path)
+    assert_rows(merged, run_sql(messy_dir, sql_definition("usage_store_merge")))
