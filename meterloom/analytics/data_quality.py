@@ -56,8 +56,14 @@ def restatements(usable: DataFrame) -> DataFrame:
 def inflation(reported: DataFrame, clean: DataFrame, submissions: DataFrame) -> DataFrame:
     """Per account: a run's monthly usage against the clean history of the same months."""
     clean_use = clean.select(*ACCOUNT_MONTH, F.col("prorated_use").alias("clean_use"))
+    reported_use = reported.select(*ACCOUNT_MONTH, "prorated_use", F.lit(True).alias("is_reported"))
+    # The calendar bounds an account's months, so they meet in one shuffle by account. A join would scatter them.
     totals = (
-        reported.join(clean_use, ACCOUNT_MONTH, "left")
+        reported_use.unionByName(clean_use, allowMissingColumns=True)
+        .repartition(*ACCOUNT)
+        .groupBy(*ACCOUNT_MONTH)
+        .agg(*(F.max(column).alias(column) for column in ("prorated_use", "clean_use", "is_reported")))
+        .where("is_reported")
         .groupBy(*ACCOUNT)
         .agg(F.sum("prorated_use").alias("reported_use"), total("clean_use").alias("clean_use"))
     )

@@ -14,7 +14,14 @@ from meterloom.analytics import data_quality, feed_statistics, load
 from meterloom.functions.dates import SERIAL_FORM, utc_midnight
 from meterloom.keys import METER_READ
 from meterloom.operators import history
-from meterloom.queries.common import DEFAULT_SETTINGS, clean_history, keyed_feed, output_folder, pricing_run
+from meterloom.queries.common import (
+    DEFAULT_SETTINGS,
+    clean_history,
+    clean_months,
+    keyed_feed,
+    output_folder,
+    pricing_run,
+)
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
 from meterloom.sinks.usage_store import UsageStore
@@ -39,7 +46,7 @@ def monthly_history(
     spark: SparkSession, data_dir: str, output_root: str | None = None, store: str | None = None
 ) -> DataFrame:
     """Store and return every account's usage per calendar month, free of double counting."""
-    months = history.monthly_history(clean_history(Inputs(spark, data_dir), store))
+    months = clean_months(Inputs(spark, data_dir), store)
     return Table(spark, f"{output_folder(spark, output_root)}/monthly_history").replace(months)
 
 
@@ -103,8 +110,7 @@ def usage_inflation_audit(
 ) -> DataFrame:
     """How far repeated submissions, respelled copies and corrections inflate each account's reported usage."""
     run = pricing_run(spark, data_dir, settings)
-    clean_months = history.monthly_history(clean_history(run.inputs, store))
-    return data_quality.inflation(run.monthly_usage, clean_months, run.submissions)
+    return data_quality.inflation(run.monthly_usage, clean_months(run.inputs, store), run.submissions)
 
 
 def feed_quality_by_file(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -120,7 +126,7 @@ def coverage_spans(spark: SparkSession, data_dir: str, store: str | None = None)
 
 def complete_month_audit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """How often the day-count test passes a month with a hidden gap, or fails one that is fully covered."""
-    return data_quality.day_count_errors(history.monthly_history(clean_history(Inputs(spark, data_dir), store)))
+    return data_quality.day_count_errors(clean_months(Inputs(spark, data_dir), store))
 
 
 def read_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +148,7 @@ def utility_daily_load(spark: SparkSession, data_dir: str, store: str | None = N
 
 def trailing_year_usage(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each account's rolling twelve-month usage, and each month against the same one a year before."""
-    return load.trailing_year(history.monthly_history(clean_history(Inputs(spark, data_dir), store)))
+    return load.trailing_year(clean_months(Inputs(spark, data_dir), store))
 
 
 def approx_accounts_delivered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from meterloom.models.forecast import backtest, fit_forecast, mean_errors
 from meterloom.models.gap_fill import fill_typical_year
 from meterloom.models.load_shapes import cluster_shapes, load_shapes
 from meterloom.models.not_back_risk import area_under_roc, fit_scorecard, risk_examples, with_risk
-from meterloom.operators.history import fully_covered, monthly_history
+from meterloom.operators.history import fully_covered
 from meterloom.queries.common import (
     DEFAULT_SETTINGS,
     all_submissions,
-    clean_history,
+    clean_months,
     keyed_feed,
     output_folder,
     pricing_run,
@@ -56,7 +56,7 @@ def load_shape_clusters(
 
 def account_usage_trend(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each account's yearly growth in daily usage, net of its seasonal pattern."""
-    return yearly_growth(monthly_history(clean_history(Inputs(spark, data_dir), store)))
+    return yearly_growth(clean_months(Inputs(spark, data_dir), store))
 
 
 def monthly_usage_forecast(
@@ -72,7 +72,7 @@ def monthly_usage_forecast(
     """
     root = output_folder(spark, output_root)
     with temporary_staging(spark):
-        months = stage(fully_covered(monthly_history(clean_history(Inputs(spark, data_dir), store))), "full-months")
+        months = stage(fully_covered(clean_months(Inputs(spark, data_dir), store)), "full-months")
         held_out = F.col("attr") >= held_out_from
         model = Table(spark, f"{root}/forecast_model").replace(fit_forecast(months.where(~held_out)))
         results = Table(spark, f"{root}/forecast_backtest").replace(backtest(model, months.where(held_out)))

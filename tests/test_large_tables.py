@@ -122,3 +122,14 @@ def test_the_store_is_merged_and_read_without_scattering_accounts(spark, messy_d
 def test_large_accounts_give_the_same_store(spark, messy_dir, tmp_path, low_limits):
     merged = QUERIES["usage_store_merge"](spark, messy_dir, tmp_path)
     assert_rows(merged, run_sql(messy_dir, sql_definition("usage_store_merge")))
+
+
+def test_the_inflation_audit_does_not_scatter_accounts(spark, five_accounts, as_if_large):
+    audit = QUERIES["usage_inflation_audit"](spark, five_accounts)
+    assert not any({"from_date", "start_date", "attr"} & set(keys) for keys, _ in shuffles_of(audit))
+    assert rows_of(audit, "inflation") == [(1.0,)] * 5
+
+
+def test_large_accounts_give_the_same_audit(spark, messy_dir, low_limits):
+    audit = QUERIES["usage_inflation_audit"](spark, messy_dir)
+    assert_rows(audit, run_sql(messy_dir, sql_definition("usage_inflation_audit")))
