@@ -14,6 +14,7 @@ from meterloom.sinks.usage_store import UsageStore
 from meterloom.sources.feed_files import RESPONSE_FEED, USAGE_FEED, FeedMatcher
 from meterloom.sources.inputs import Inputs
 from meterloom.streaming.job import StreamJob, batch_tag, first_sightings, write_batch
+from meterloom.toolkit.grouping import Grouping
 from meterloom.toolkit.staging import stage
 
 
@@ -85,7 +86,7 @@ class MonthlyHistory(StreamJob):
             reads = self._usage.history.read(matching=touched.select(*ACCOUNT).distinct())
             months = monthly_history(reads).join(touched, ACCOUNT_MONTH, "left_semi")
         else:
-            months = monthly_history(changed_reads)
+            months = Grouping.of(changed_reads, ACCOUNT).apply(monthly_history, changed_reads)
         self._months.upsert(months.select(*ACCOUNT_MONTH, "prorated_use", "read_days"), batch_tag(batch))
 
     def result(self) -> DataFrame:

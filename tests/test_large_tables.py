@@ -133,3 +133,9 @@ def test_the_inflation_audit_does_not_scatter_accounts(spark, five_accounts, as_
 def test_large_accounts_give_the_same_audit(spark, messy_dir, low_limits):
     audit = QUERIES["usage_inflation_audit"](spark, messy_dir)
     assert_rows(audit, run_sql(messy_dir, sql_definition("usage_inflation_audit")))
+
+
+def test_a_backlog_reaches_its_months_without_scattering_accounts(spark, five_accounts, tmp_path, shuffles_into):
+    months = QUERIES["stream_monthly_history"](spark, five_accounts, tmp_path)
+    assert [keys for keys, _ in shuffles_into["monthly_history"]] == [["utility", "account"]]
+    assert rows_of(months, "prorated_use") == [(300.0,)] * 5
