@@ -56,12 +56,16 @@ def replay_outcomes(
     ``superseded``.
     """
     source = ["utility", "path", "row_no"]
-    kept = history.select(*source, F.lit("recovered").alias("if_kept"))
+    # The history tells which rows it keeps as one bit each, so its paths are shuffled once per block of 64 rows.
+    block, bit = F.shiftright("row_no", 6), F.expr("shiftleft(1L, int(row_no & 63))")
+    kept = history.groupBy("utility", "path", block.alias("block")).agg(F.bit_or(bit).alias("kept_rows"))
+    if_kept = F.when(F.col("kept_rows").bitwiseAND(bit) != 0, "recovered")
     return (
         inspect_reads(undated, profiles, date_forms)
-        .join(kept, source, "left")
+        .withColumn("block", block)
+        .join(kept, ["utility", "path", "block"], "left")
         .withColumn("account", account_key("account", "acct_len"))
-        .withColumn("outcome", F.coalesce("cause", "if_kept", F.lit("superseded")))
+        .withColumn("outcome", F.coalesce("cause", if_kept, F.lit("superseded")))
         .select(*source, "account", "start_date", "end_date", "usage", "outcome")
     )
 

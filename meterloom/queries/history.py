@@ -21,6 +21,7 @@ from meterloom.queries.common import (
     keyed_feed,
     output_folder,
     pricing_run,
+    usage_accounts,
 )
 from meterloom.settings import RunSettings
 from meterloom.sinks.tables import Table
@@ -87,13 +88,14 @@ def quarantine_replay(
         return Table(spark, f"{root}/{name}").replace(rows)
 
     with temporary_staging(spark):
-        latest = history.latest_versions(history.usable_reads(reads, profiles, date_forms))
+        by_account = usage_accounts(inputs)
+        latest = by_account.apply(history.latest_versions, history.usable_reads(reads, profiles, date_forms))
         faulty = history.rejected_reads(reads, profiles)
         latest, faulty = side_by_side(spark, [lambda: store("usage_history", latest), lambda: stage(faulty, "faulty")])
         outcomes = history.replay_outcomes(faulty.where("cause = 'bad_date'"), latest, profiles, date_forms)
         writes = [
             lambda: store("replay_outcomes", outcomes),
-            lambda: store("monthly_history", history.monthly_history(latest)),
+            lambda: store("monthly_history", by_account.apply(history.monthly_history, latest)),
             lambda: store("quarantine", history.rejected_reads(faulty.drop("cause"), profiles, date_forms)),
         ]
         return side_by_side(spark, writes)[0]

@@ -139,3 +139,14 @@ def test_a_backlog_reaches_its_months_without_scattering_accounts(spark, five_ac
     months = QUERIES["stream_monthly_history"](spark, five_accounts, tmp_path)
     assert [keys for keys, _ in shuffles_into["monthly_history"]] == [["utility", "account"]]
     assert rows_of(months, "prorated_use") == [(300.0,)] * 5
+
+
+def test_a_replay_finds_the_kept_rows_by_blocks(spark, tmp_path, shuffles_into):
+    accounts = {0: "1", 62: "2", 63: "2", 64: "1", 127: "3", 1 << 40: "3"}
+    reads = [{"row_no": row_no, "account": account, "from_date": "4/1/23"} for row_no, account in accounts.items()]
+    replayed = QUERIES["quarantine_replay"](spark, write_tables(tmp_path, usage_reads=reads), tmp_path)
+    expected = {row_no: "superseded" if row_no in (0, 62, 127) else "recovered" for row_no in accounts}
+    assert_rows(replayed.select("row_no", "outcome"), expected.items())
+    assert ["utility", "path", "row_no"] not in [keys for keys, _ in shuffles_into["replay_outcomes"]]
+    for table in ("usage_history", "monthly_history"):
+        assert [keys for keys, _ in shuffles_into[table]] == [["utility", "account"]]
