@@ -9,6 +9,7 @@ from meterloom.operators.history import monthly_history
 from meterloom.operators.proration import split_by_month
 from meterloom.operators.usage import RAW_READ, with_usage
 from meterloom.plans.landing import LandingZone
+from meterloom.session import shuffle_partitions
 from meterloom.sinks.tables import KeyedTable, Table
 from meterloom.sinks.usage_store import UsageStore
 from meterloom.sources.feed_files import RESPONSE_FEED, USAGE_FEED, FeedMatcher
@@ -40,9 +41,14 @@ class WorkbookLanding(StreamJob):
 
 
 class DistinctReads(StreamJob):
-    """Appends each distinct read once, however long after the first its copies arrive."""
+    """Appends each distinct read once, however long after the first its copies arrive.
+
+    Nearly all reads are distinct, and a task holds its own in memory, both before and after the shuffle. So
+    files are read in small splits, and a backlog is taken in batches of one split per state partition.
+    """
 
     name = "stream_usage_dedup"
+    split_bytes = 4 << 20
 
     def __init__(self, inputs: Inputs, root: str):
         super().__init__(inputs, root)
@@ -50,7 +56,8 @@ class DistinctReads(StreamJob):
         self._reads = Table(self.spark, f"{self.folder}/distinct_reads", schema)
 
     def changes(self) -> DataFrame:
-        return first_sightings(with_usage(self.inputs.stream("usage_reads")).select(*RAW_READ))
+        reads = self.inputs.stream("usage_reads", maxBytesPerTrigger=self.split_bytes * shuffle_partitions(self.spark))
+        return first_sightings(with_usage(reads).select(*RAW_READ))
 
     def store(self, changes: DataFrame, batch: int) -> None:
         write_batch(self._reads, changes, batch_tag(batch))

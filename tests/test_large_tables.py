@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from meterloom import Inputs, PricingRun, Publication, ReportArchive, StagedPricingRun
@@ -10,6 +11,7 @@ from meterloom.queries.catalog import QUERIES, sql_definition
 from meterloom.queries.common import DEFAULT_SETTINGS
 from meterloom.sinks.report_tables import Location
 from meterloom.sinks.tables import Table
+from meterloom.streaming.deliveries import DistinctReads
 from meterloom.toolkit.grouping import Grouping
 from meterloom.toolkit.joins import hot_keys
 from tests.support import assert_rows, frame, rows_of, run_sql, shuffles_of, write_tables
@@ -150,3 +152,17 @@ def test_a_replay_finds_the_kept_rows_by_blocks(spark, tmp_path, shuffles_into):
     assert ["utility", "path", "row_no"] not in [keys for keys, _ in shuffles_into["replay_outcomes"]]
     for table in ("usage_history", "monthly_history"):
         assert [keys for keys, _ in shuffles_into[table]] == [["utility", "account"]]
+
+
+def test_a_backlog_of_reads_is_taken_in_bounded_batches(spark, five_accounts, tmp_path, set_conf):
+    feed, reads = tmp_path / "usage_reads.parquet", pq.read_table(f"{five_accounts}/usage_reads.parquet")
+    feed.mkdir()
+    for part in range(4):
+        pq.write_table(reads[part : part + 2], feed / f"{part}.parquet")
+    set_conf("spark.sql.shuffle.partitions", "2")
+    set_conf("spark.sql.files.maxPartitionBytes", "1g")
+    job = DistinctReads(Inputs(spark, str(tmp_path)), f"{tmp_path}/out")
+    job.split_bytes = max(path.stat().st_size for path in feed.iterdir())
+    assert rows_of(job.catch_up(), "account") == [(account,) for account in "12345"]
+    assert Table(spark, f"{job.folder}/distinct_reads").last_tag() == "batch_1"
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
