@@ -19,8 +19,14 @@ def bundled(records: np.ndarray, buckets: np.ndarray, unit: np.dtype = BY_BYTE)
     """One row for each run of records with the same bucket."""
     planes = np.ascontiguousarray(records).view(unit).reshape(*records.shape, 8 // unit.itemsize).transpose(0, 2, 1)
     compress = zstandard.ZstdCompressor(level=1).compress
-    bundles = [compress(planes[:, :, start:end].tobytes()) for start, end in runs(buckets)]
-    return pa.record_batch({"bucket": buckets[run_starts(buckets)], "bundle": pa.array(bundles, pa.binary())})
+    # Arrow takes this one buffer as it is. From a list it would make a further copy, in a memory pool of its own.
+    data, offsets = bytearray(), [0]
+    for start, end in runs(buckets):
+        data += compress(planes[:, :, start:end].tobytes())
+        offsets.append(len(data))
+    buffers = [None, pa.py_buffer(np.array(offsets, np.int32)), pa.py_buffer(data)]
+    bundles = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return pa.record_batch({"bucket": buckets[run_starts(buckets)], "bundle": bundles})
 
 
 def unbundled(rows: pa.Table, fields: int, unit: np.dtype = BY_BYTE) -> np.ndarray:

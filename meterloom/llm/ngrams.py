@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from meterloom.llm.bloom import BloomFilter
 from meterloom.llm.bundles import BUNDLES, BY_NUMBER, bundled, unbundled
 from meterloom.llm.corpus import count_parts, stage_outcome
-from meterloom.llm.tasks import run_starts, text_slices
+from meterloom.llm.tasks import release_memory, run_starts, text_slices
 from meterloom.llm.words import BASE, Ragged, mix, spaced_words
 from meterloom.session import shuffle_partitions
 
@@ -74,6 +74,7 @@ def _bundle(
     def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
         ngrams = np.concatenate(parts, axis=1)
         parts.clear()
+        release_memory()
         grams, examples, counts = _tally(ngrams)
         return bundled(np.vstack([ngrams.take(examples, axis=1), counts]), bucket_of(grams, buckets), BY_NUMBER)
 
@@ -84,6 +85,7 @@ def _bundle(
             yield flush(pending)
     if pending:
         yield flush(pending)
+    release_memory()
 
 
 def _candidates(tokens: Ragged, length: int, frequent: BloomFilter | None) -> np.ndarray:

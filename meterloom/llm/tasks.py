@@ -33,6 +33,13 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
     return get
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would else stay at their peak size."""
+    # The system pool is the C allocator, which also serves numpy and Python's own large objects.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 class Memo:
     """Remembers what a function of a list of distinct words gave for up to ``capacity`` short words."""
 

@@ -5,14 +5,14 @@ are broadcast and looked up on the spot, which leaves no hot keys. The others tr
 to the bucket that holds their weights, and their sums come back in bundles too. Texts are never shuffled.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,7 +22,7 @@ from meterloom.llm.bundles import BUNDLES, bundled, unbundled
 from meterloom.llm.corpus import or_empty, stage_outcome
 from meterloom.llm.ngrams import bucket_of, count_buckets, extend, framed_tokens
 from meterloom.llm.suffix_tree import SuffixTree
-from meterloom.llm.tasks import per_worker, text_slices
+from meterloom.llm.tasks import release_memory, text_slices
 from meterloom.llm.words import Ragged
 
 BROADCAST_NGRAMS = 1_000_000
@@ -30,6 +30,7 @@ BROADCAST_NGRAMS = 1_000_000
 _RECORDS_PER_TASK = 1_000_000
 _BYTES_PER_LOOKUP = 8
 _ROW_BITS_PER_TASK, _ROW_BITS_PER_BLOCK = 33, 11
+_WEIGHT_FIELDS = ("gram", "root", "below")
 _SUMS = ("known", "root", "below")
 # A walk gives rows of two sorts: one per document, and the bundles of its rare n-grams.
 _WALKED = pa.schema(
@@ -56,8 +57,8 @@ def score_documents(docs: DataFrame, tree: SuffixTree, broadcast_ngrams: int = B
     buckets = max(count_buckets(texts), n_rare // _RECORDS_PER_TASK)
 
     def walk() -> DataFrame:
-        commonest = tree.weights.where(is_common).drop("count").toArrow().combine_chunks()
-        common = per_worker(spark, partial(_indexed, commonest))
+        commonest = tree.weights.where(is_common).drop("count").toArrow()
+        common = spark.sparkContext.broadcast(_Weights(*(commonest[name].to_numpy() for name in _WEIGHT_FIELDS)))
         walker = partial(_walk_texts, common, BloomFilter(rare, "gram"), tree.max_depth, buckets)
         return texts.mapInArrow(walker, from_arrow_schema(_WALKED))
 
@@ -90,7 +91,7 @@ def _rare_sums(lookups: DataFrame, rare: DataFrame, n_rare: int, buckets: int) -
     tasks = max(max(n_lookups, n_rare) // _RECORDS_PER_TASK, lookups.sparkSession.sparkContext.defaultParallelism)
     together = max(buckets // tasks, 1)
     questions = lookups.selectExpr(f"bucket DIV {together} AS bucket", "bundle", "true AS asks")
-    weights = rare.select("gram", "root", "below").mapInArrow(bundle_weights, BUNDLES).withColumn("asks", F.lit(False))
+    weights = rare.select(*_WEIGHT_FIELDS).mapInArrow(bundle_weights, BUNDLES).withColumn("asks", F.lit(False))
     # A cogroup would do the same, but in Python workers of its own, next to those that hold the memory of the walk.
     answers = questions.union(weights).groupBy("bucket").applyInArrow(_look_up, BUNDLES)
     return answers.groupBy("bucket").applyInArrow(_add_up, "row long, known double, root double, below double")
@@ -105,23 +106,41 @@ def _least_broadcast_count(weights: DataFrame, limit: int) -> int:
     return 0
 
 
-def _indexed(weights: pa.Table) -> pd.DataFrame:
-    """The weights by n-gram, sharing the table's memory."""
-    gram, root, below = (weights[name].to_numpy() for name in ("gram", "root", "below"))
-    return pd.DataFrame({"root": root, "below": below}, pd.Index(gram, copy=False), copy=False)
+class _Weights:
+    """Weights sorted by n-gram. Hashes are spread evenly, so their high bits tell within a few places where one is."""
 
+    def __init__(self, grams: np.ndarray, root: np.ndarray, below: np.ndarray):
+        order = np.argsort(grams.view(np.uint64))
+        self.grams, self.root, self.below = grams.view(np.uint64)[order], root[order], below[order]
+        bits = max(len(grams).bit_length(), 1)
+        self._shift = np.uint64(64 - bits)
+        starts = np.searchsorted(self.grams, np.arange(1 << bits, dtype=np.uint64) << self._shift)
+        self._starts = starts.astype(np.int32)
 
-def _add_weights(sums: np.ndarray, owners: np.ndarray, grams: np.ndarray, weights: pd.DataFrame) -> np.ndarray:
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The place of each n-gram, or -1."""
+        grams, entries = grams.view(np.uint64), np.full(len(grams), -1)
+        asking, places = np.arange(len(grams)), self._starts[(grams >> self._shift).view(np.int64)]
+        while len(asking) and len(self.grams):
+            held = self.grams.take(places, mode="clip")
+            found = np.flatnonzero(held == grams)
+            entries[asking[found]] = places[found]
+            further = np.flatnonzero((held < grams) & (places < len(self.grams) - 1))
+            asking, grams, places = asking[further], grams[further], places[further] + 1
+        return entries
+
+
+def _add_weights(sums: np.ndarray, owners: np.ndarray, grams: np.ndarray, weights: _Weights) -> np.ndarray:
     """Add each n-gram's weights to its owner's column of ``sums``, and tell which n-grams have any."""
-    entries = weights.index.get_indexer(grams.view(np.int64))
+    entries = weights.find(grams)
     found = entries >= 0
     owners, entries = owners[found], entries[found]
-    root, below = weights["root"].to_numpy()[entries], weights["below"].to_numpy()[entries]
+    root, below = weights.root[entries], weights.below[entries]
     sums += [np.bincount(owners, terms, sums.shape[1]) for terms in (root > 0, root, below)]
     return found
 
 
-def _walk(tokens: Ragged, common: pd.DataFrame, rare: BloomFilter, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _walk(tokens: Ragged, common: _Weights, rare: BloomFilter, max_depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``_SUMS`` of each text over its common n-grams, and the n-grams that may be rare ones, with their texts."""
     owners, grams, places = tokens.owners, tokens.values, np.arange(len(tokens.values))
     sums, lookups = np.zeros((len(_SUMS), len(tokens.lengths))), []
@@ -139,7 +158,7 @@ def _walk(tokens: Ragged, common: pd.DataFrame, rare: BloomFilter, max_depth: in
 
 
 def _walk_texts(
-    common: Callable[[], pd.DataFrame],
+    common: Broadcast[_Weights],
     rare: BloomFilter,
     max_depth: int,
     buckets: int,
@@ -148,13 +167,15 @@ def _walk_texts(
     def flush() -> pa.RecordBatch:
         lookups = np.concatenate(pending, axis=1)
         pending.clear()
+        release_memory()
         bundles = _by_bucket(lookups, buckets)
         return _walked(bucket=bundles["bucket"], bundle=bundles["bundle"])
 
+    release_memory()
     first_row, pending = TaskContext.get().partitionId() << _ROW_BITS_PER_TASK, []
     for rows in text_slices(batches):
         tokens = framed_tokens(rows["text"])
-        sums, lookups = _walk(tokens, common(), rare, max_depth)
+        sums, lookups = _walk(tokens, common.value, rare, max_depth)
         numbers = first_row + np.arange(len(rows))
         yield _walked(row=numbers, doc_id=rows["doc_id"], n_tokens=tokens.lengths - 1, **dict(zip(_SUMS, sums)))
         lookups[1] += np.uint64(first_row)
@@ -164,6 +185,7 @@ def _walk_texts(
             yield flush()
     if pending:
         yield flush()
+    release_memory()
 
 
 def _walked(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -185,7 +207,7 @@ def _look_up(bundles: pa.Table) -> pa.Table:
     known_grams, root, below = unbundled(bundles.filter(~pc.field("asks")), 3)
     owners, distinct_rows = pd.factorize(rows, sort=True)
     sums = np.zeros((len(_SUMS), len(distinct_rows)))
-    _add_weights(sums, owners, grams, pd.DataFrame({"root": root.view(float), "below": below.view(float)}, known_grams))
+    _add_weights(sums, owners, grams, _Weights(known_grams, root.view(float), below.view(float)))
     return pa.table(bundled(np.vstack([distinct_rows, sums.view(np.int64)]), distinct_rows >> _ROW_BITS_PER_BLOCK))
 
 

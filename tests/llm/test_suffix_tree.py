@@ -2,11 +2,14 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from meterloom.llm.bundles import bundled, unbundled
 from meterloom.llm.queries import language_model_scores
 from meterloom.llm.suffix_tree import TreeRules, train_suffix_tree
-from meterloom.llm.tree_scoring import score_documents
+from meterloom.llm.tree_scoring import _Weights, score_documents
 from tests.llm.support import ODD_ROWS, documents, text
 from tests.support import assert_rows
 
@@ -89,3 +92,19 @@ def test_a_tree_of_no_documents_knows_nothing(spark):
     tree = train_suffix_tree(documents(spark, []), TreeRules(max_depth=1))
     assert_rows(score_documents(documents(spark, [(1, "a b")]), tree), [(1, 3, 0, 0.0, 0.0)])
     assert score_documents(documents(spark, []), tree).isEmpty()
+
+
+def test_bundles_are_not_copied_into_a_second_memory_pool():
+    records, before = np.random.default_rng(1).integers(1 << 62, size=(2, 100_000)), pa.total_allocated_bytes()
+    bundles = bundled(records, np.arange(100_000) // 30_000)
+    assert pa.total_allocated_bytes() - before < 1_000
+    assert (unbundled(pa.table(bundles), 2) == records).all()
+
+
+@pytest.mark.parametrize("n_known", [0, 1, 4, 3_000])
+def test_weights_find_exactly_their_own_ngrams(n_known):
+    grams = np.append([0, -1, 2, 1], np.random.default_rng(1).integers(-(1 << 63), (1 << 63) - 1, 5_000))
+    weights = _Weights(grams[:n_known], np.arange(n_known), np.zeros(n_known))
+    places = weights.find(grams)
+    assert weights.root[places[:n_known]].tolist() == list(range(n_known))
+    assert (places[:n_known] >= 0).all() and (places[n_known:] == -1).all()
