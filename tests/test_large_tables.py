@@ -1,5 +1,6 @@
 """What the jobs do once their tables are large: what they shuffle, stage and hold in one task."""
 
+import re
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -13,8 +14,9 @@ from meterloom.sinks.report_tables import Location
 from meterloom.sinks.tables import Table
 from meterloom.streaming.deliveries import DistinctReads
 from meterloom.toolkit.grouping import Grouping
-from meterloom.toolkit.joins import hot_keys
-from tests.support import assert_rows, frame, rows_of, run_sql, shuffles_of, write_tables
+from meterloom.toolkit.joins import MATCHES_IN_PLACE, hot_keys
+from meterloom.toolkit.staging import stage_in_buckets
+from tests.support import assert_rows, final_plan, frame, rows_of, run_sql, shuffles_of, write_tables
 
 
 def test_daily_rates_of_a_sheet_that_is_too_long_for_one_task(spark, tmp_path, monkeypatch):
@@ -89,6 +91,37 @@ def test_reads_are_shuffled_once_and_by_account(spark, five_accounts, as_if_larg
         assert moved == [["utility", "account"]]
 
 
+def test_reads_are_sorted_once_to_drop_their_repeats(spark, five_accounts, as_if_large):
+    plan = final_plan(PricingRun(Inputs(spark, five_accounts), DEFAULT_SETTINGS).reads)
+    assert len(re.findall(r"Sort \[.*from_date", plan)) == 1
+
+
+def test_rows_are_staged_in_their_buckets_without_a_sort(spark, as_if_large):
+    rows = spark.range(100).selectExpr("id % 10 AS key", "id").repartition(4, "key")
+    staged = stage_in_buckets(rows, "dealt-keys", ["key"], 4)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+    plans = [executions.apply(place).physicalPlanDescription() for place in range(executions.size())]
+    (write,) = [plan for plan in plans if "WriteFiles" in plan and "staged-dealt-keys" in plan]
+    assert "Sort" not in write and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert not shuffles_of(staged.groupBy("key").count())
+    assert_rows(staged.join(rows.select("key").distinct(), "key"), rows)
+
+
+@pytest.mark.parametrize(("n_submissions", "is_shuffled"), [(2, False), (MATCHES_IN_PLACE + 1, True)])
+def test_a_large_account_moves_again_only_if_submitted_often(
+    spark, tmp_path, monkeypatch, as_if_large, n_submissions, is_shuffled
+):
+    monkeypatch.setattr(Grouping, "of", staticmethod(partial(Grouping.of, group_rows=2)))
+    sheet = [{"account": "1"}] * n_submissions + [{"account": "2"}]
+    reads = [{"account": "1", "projected_usage": float(amount)} for amount in (1, 2, 3, 1)] + [{"account": "2"}]
+    folder = write_tables(tmp_path, submissions=sheet, usage_reads=reads)
+    joined = StagedPricingRun(Inputs(spark, folder), DEFAULT_SETTINGS).usage_by_rfp
+    assert any("path" in columns for _, columns in shuffles_of(joined)) == is_shuffled
+    expected = run_sql(folder, sql_definition("usage_by_rfp"))
+    assert_rows(joined.select(*expected.column_names), expected)
+
+
 def test_large_groups_are_set_apart_even_if_their_key_is_null(spark):
     rows = spark.range(100).selectExpr("CASE WHEN id < 40 THEN 0 WHEN id >= 80 THEN id END AS key")
     dealt = Grouping.of(rows, ["key"], group_rows=10).deal(rows)
