@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 SLICE_BYTES = 1 << 20
 
 _LONGEST_REMEMBERED = 40
+_WORDS_PER_CALL = 10_000
 
 Value = TypeVar("Value")
 
@@ -28,6 +29,7 @@ def per_worker(spark: SparkSession, build: Callable[[], Value]) -> Callable[[],
         if "value" not in shared.value:
             shared.value["value"] = cloudpickle.loads(shared.value["build"])()
             del shared.value["build"]
+            release_memory()
         return shared.value["value"]
 
     return get
@@ -41,22 +43,41 @@ def release_memory() -> None:
 
 
 class Memo:
-    """Remembers what a function of a list of distinct words gave for up to ``capacity`` short words."""
+    """Remembers what a function of a list of distinct words gave for up to ``capacity`` short words.
 
-    def __init__(self, compute: Callable[[list], list], capacity: int):
-        self._compute, self._capacity, self._known = compute, capacity, {}
+    They are kept in Arrow arrays. As Python objects they would take several times the memory, and much of it
+    could not be handed back once the worker moves on to another job.
+    """
 
-    def __call__(self, words: list) -> list:
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-            results[place] = result
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = result
-        # Common words are met early, so the entries made last are the least useful.
-        while len(self._known) > self._capacity:
-            self._known.popitem()
-        return results
+    def __init__(self, compute: Callable[[list], list], capacity: int, result_type: pa.DataType = pa.large_string()):
+        self._compute, self._capacity = compute, capacity
+        self._words, self._results = pa.array([], pa.large_binary()), pa.array([], result_type)
+
+    def __call__(self, words: pa.Array | list) -> pa.Array | list:
+        """The result of each of the distinct ``words``: an array for an array, and a list for a list."""
+        if isinstance(words, list):
+            return self(pa.array(words)).to_pylist()
+        keys = words.cast(pa.large_binary())
+        places = pc.index_in(self._words, value_set=keys)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        results = [self._results.filter(places.is_valid())]
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            unknown = words.take(missing[first : first + _WORDS_PER_CALL]).to_numpy(zero_copy_only=False)
+            results.append(pa.array(self._compute(unknown.tolist()), self._results.type))
+        results = pa.concat_arrays(results)
+        self._remember(keys.take(missing), results[len(found) :])
+
+        order = np.empty(len(words), np.int64)
+        order[np.append(found, missing)] = np.arange(len(words))
+        return results.take(order)
+
+    def _remember(self, words: pa.Array, results: pa.Array) -> None:
+        # Common words are met early, so those that find no room are the least useful.
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST_REMEMBERED)
+        if len(kept := short[: self._capacity - len(self._words)]):
+            self._words = pa.concat_arrays([self._words, words.take(kept)])
+            self._results = pa.concat_arrays([self._results, results.take(kept)])
 
 
 def spans_by_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -82,6 +103,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
         for start, end in spans_by_weight(sizes, slice_bytes):
             yield batch.slice(start, end - start)
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from meterloom.llm.tasks import Memo, per_worker
+from meterloom.llm.tasks import Memo, per_worker, release_memory
 
 CACHED_WORDS = 700_000
 
@@ -58,11 +58,12 @@ class DocumentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._id_type = np.dtype(id_type)
         self._end = np.array([end_id], id_type).tobytes()
-        self._encode_known = Memo(self._encode_whole, cached_words)
+        self._encode_known = Memo(self._encode_whole, cached_words, pa.large_binary())
         self.word_by_word = self._encode_words(pa.array([_SPACING_PROBE])) == self._encode_whole([_SPACING_PROBE])
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         encoded = self._encode_words(texts) if self.word_by_word else self._encode_whole(texts.to_pylist())
+        release_memory()
         return [ids + self._end for ids in encoded]
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
@@ -78,8 +79,7 @@ class DocumentEncoder:
     def _encode_words(self, texts: pa.Array) -> list[bytes]:
         words, first_words = _cut_into_words(texts)
         distinct = words.dictionary_encode()
-        known = self._encode_known(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, ids = pa.array(known, pa.large_binary()).take(distinct.indices).buffers()
+        _, offsets, ids = self._encode_known(distinct.dictionary).take(distinct.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_words]
         return [ids[start:end].to_pybytes() for start, end in pairwise(bounds.tolist())]
 

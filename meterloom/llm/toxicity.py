@@ -118,7 +118,7 @@ class Scorer:
     def __init__(self, model: ToxicityModel):
         self._model = model
         self._toxic, self._ordinary = _compressor(model.toxic_dictionary), _compressor(model.ordinary_dictionary)
-        self._known_advantages = Memo(self.advantages, _CACHED_WORDS)
+        self._known_advantages = Memo(self.advantages, _CACHED_WORDS, pa.int32())
 
     def advantages(self, words: list[bytes]) -> list[int]:
         """By how many bytes each word is shorter with the toxic dictionary than with the ordinary one."""
@@ -128,7 +128,7 @@ class Scorer:
         return [len(self._ordinary.compress(word)) - len(self._toxic.compress(word)) for word in padded]
 
     def advantages_in(self, words: "_Words") -> Ragged:
-        known = np.array(self._known_advantages(words.vocabulary.to_numpy(zero_copy_only=False).tolist()), np.int32)
+        known = self._known_advantages(words.vocabulary).to_numpy()
         return Ragged(known[words.texts.values], words.texts.offsets)
 
     def scores(self, texts: pa.Array) -> np.ndarray:

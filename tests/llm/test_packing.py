@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
@@ -53,6 +54,22 @@ def test_a_tokenizer_that_needs_context_gets_whole_texts():
     assert not whole.word_by_word and np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode("one.\ntwo").ids, 0]
 
 
+def test_remembered_words_take_little_more_memory_than_their_bytes_and_ids():
+    remembering = DocumentEncoder(Path(tokenizer_file(PACKING_VOCABULARY)).read_text(encoding="utf-8"), 0)
+    n_words = 30_000
+    first, overlapping = (" ".join(f"w{k}" for k in range(start, start + n_words)) for start in (0, n_words // 2))
+    in_arrow = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        remembering.encode(pa.array([first]))
+        in_python, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert in_python + pa.total_allocated_bytes() - in_arrow < 60 * n_words
+    (ids,) = remembering.encode(pa.array([overlapping]))
+    assert np.frombuffer(ids, "<u4").tolist() == library_ids(PACKING_VOCABULARY, overlapping, 0)
+
+
 def test_each_piece_goes_to_the_cheapest_sequence_with_room():
     # By tokens the 2 would join the 6; by squared length the 4 and 3 are cheaper.
     placed = balance([6, 4, 3, 2], 10, AttentionCost(linear=0, quadratic=1))
