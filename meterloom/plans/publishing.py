@@ -16,7 +16,7 @@ from meterloom.functions.amounts import total
 from meterloom.keys import ACCOUNT, RFP
 from meterloom.operators.decisions import PUBLISH, due_reports
 from meterloom.operators.profiles import with_profile
-from meterloom.operators.summaries import account_totals, annual_usage
+from meterloom.operators.summaries import account_totals, annual_usage, complete_months
 from meterloom.plans.pricing_run import PricingRun, StagedPricingRun
 from meterloom.settings import RunSettings
 from meterloom.sinks.outbox import Outbox
@@ -125,7 +125,7 @@ class Publication:
         self._notify()
         return log
 
-    def steps(self) -> list[Callable[[], None]]:
+    def steps(self) -> list[Callable[[], object]]:
         """The writes that publish the reports, one by one. A run may stop between or within any of them."""
         return [*self._report_writes(), self._record, self._notify]
 
@@ -173,15 +173,28 @@ class Publication:
         source = self.run.narrowed_to(rfps, n_submissions) if few_are_due and self._may_narrow else self.run
         return _DueReports(rfps, source, Location.new(self.run.settings.quarter, rfps))
 
-    def _report_writes(self) -> list[Callable[[], None]]:
-        tables = [partial(self._write_table, dataset) for dataset in REPORT_SCHEMAS]
-        writes = {TABLES: tables, WORKBOOKS: [self._write_workbooks]}
+    def _report_writes(self) -> list[Callable[[], object]]:
+        tables = {dataset: partial(self._write_table, dataset) for dataset in REPORT_SCHEMAS}
+        tables |= {"monthly_usage": lambda: self._stored_months, "ts_summary": self._write_complete_months}
+        writes = {TABLES: tables.values(), WORKBOOKS: [self._write_workbooks]}
         return [write for kind in writes if kind in self._formats for write in writes[kind]]
 
     def _write_table(self, dataset: str) -> None:
         if due := self._due:
             self._archive.tables.write(dataset, due.source.report_table(dataset, due.rfps), due.location)
 
+    @computed_once
+    def _stored_months(self) -> DataFrame | None:
+        """The months of the due reports, written by whichever step needs them first."""
+        if not (due := self._due):
+            return None
+        self._write_table("monthly_usage")
+        return self._archive.tables.written("monthly_usage", due.location)
+
+    def _write_complete_months(self) -> None:
+        if due := self._due:
+            self._archive.tables.write_in_place("ts_summary", complete_months(self._stored_months), due.location)
+
     def _write_workbooks(self) -> None:
         if due := self._due:
             tables = partial(due.source.report_table, rfps=due.rfps)

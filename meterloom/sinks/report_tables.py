@@ -22,7 +22,7 @@ from meterloom.sinks.tables import KeyedTable
 from meterloom.toolkit.folders import COMPACT_FILES, exists
 from meterloom.toolkit.grouping import count_tasks
 from meterloom.toolkit.joins import hot_keys, lookup, small_table, with_salt
-from meterloom.toolkit.staging import side_by_side
+from meterloom.toolkit.staging import side_by_side, unsorted_writer
 
 _ACCOUNT_OF_RFP = "utility string, rfp_name string, account string"
 REPORT_SCHEMAS = {
@@ -83,6 +83,16 @@ class ReportTables:
         writer = dealt.drop("_salt").sortWithinPartitions("shard", "rfp_name", "account").write.options(**COMPACT_FILES)
         writer.partitionBy("shard").parquet(self._run_folder(dataset, location.quarter, location.run_id))
 
+    def written(self, dataset: str, location: Location) -> DataFrame:
+        """The rows of one table that a run has stored, whether or not an index names them yet."""
+        return self._scan(dataset, self._run_folder(dataset, location.quarter, location.run_id))
+
+    def write_in_place(self, dataset: str, rows: DataFrame, location: Location) -> None:
+        """Store ``rows`` that were picked from a ``written`` table, and so need neither a shuffle nor a sort."""
+        sharded = rows.select(*StructType.fromDDL(REPORT_SCHEMAS[dataset]).names, location.shard().alias("shard"))
+        writer = unsorted_writer(sharded).options(**COMPACT_FILES)
+        writer.partitionBy("shard").parquet(self._run_folder(dataset, location.quarter, location.run_id))
+
     def read(self, dataset: str, index: DataFrame) -> DataFrame:
         """The stored rows of the slices in ``index``."""
         entry = ["run_id", "shard", *SLICE]

@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from meterloom import Inputs, PricingRun, Publication, ReportArchive, StagedPricingRun
 from meterloom.operators import submissions
@@ -71,6 +72,24 @@ def test_staged_reads_and_months_reach_their_reports_without_a_shuffle(spark, fi
     assert spark.sql("SHOW TABLES LIKE 'meterloom*'").isEmpty()
 
 
+def test_complete_months_are_published_without_a_shuffle(spark, five_accounts, tmp_path, monkeypatch, as_if_large):
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if "/ts_summary/" in path:
+            shuffles.append(shuffles_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    archive = ReportArchive(spark, str(tmp_path))
+    Publication(Inputs(spark, five_accounts), DEFAULT_SETTINGS, archive).publish()
+    assert shuffles == [[]]
+    expected = PricingRun(Inputs(spark, five_accounts), DEFAULT_SETTINGS).ts_summary.where("rfp_name = 'Due'")
+    stored = archive.tables.fetch("ts_summary", archive.ledger.read().first())
+    assert stored.count() == 1
+    assert_rows(stored.select(*expected.columns), expected)
+
+
 def test_shards_stay_small_however_few_shuffle_partitions_the_session_has(spark):
     sizes = [("U", str(number), 1, 10_000) for number in range(2_000)]
     rfps = frame(spark, "utility string, rfp_name string, n_submissions bigint, delivered_rows bigint", sizes)
